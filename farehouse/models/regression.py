@@ -154,10 +154,11 @@ def train_and_test(
 ) -> DataFrame:
     """Fit on the trips before ``cutoff`` and predict the later ones.
 
-    Writes ``model``, ``predictions`` and ``errors`` under ``base``, and returns the ``shown``
-    columns with the truth and the prediction. The baseline always answers the training median under the metric
-    ``mae`` and the training mean under ``mse``. Without training trips there are no rows.
+    Writes ``model``, ``predictions`` and ``errors`` under ``base``, and returns the pickup time,
+    the ``shown`` columns, the truth and the prediction. The baseline always answers the training
+    median under the metric ``mae`` and the mean under ``mse``. No training trips give no rows.
     """
+    shown = ["pickup_time", *shown]
     training, test = split_by_time(model.examples(trips, *shown), cutoff)
     # Outcomes are integers in a small range, so their exact median needs little memory.
     typical = {"mae": "percentile(outcome, 0.5)", "mse": "avg(outcome)"}[model.metric]

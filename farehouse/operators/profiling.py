@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from farehouse.functions.values import (
-    any_missing_sql,
     is_float,
     literal,
     missing_sql,
@@ -107,21 +106,24 @@ def estimate_distinct(rows: DataFrame, optional: Sequence[str] = ()) -> DataFram
     and input order can't move an estimate. Gaps in ``optional`` columns don't count for ``*``.
     """
     fields = rows.schema.fields
-    hashes = {f.name: f"xxhash64({null_if_missing_sql(f)})" for f in fields}
-    gaps = {f.name: missing_sql(f) for f in fields}
-    # Hashing the hashes keeps (1, null) and (null, 1) apart, which xxhash64 alone would not.
-    hashes["*"] = f"xxhash64({', '.join(hashes.values())})"
-    gaps["*"] = any_missing_sql(f for f in fields if f.name not in optional)
+    whole = len(fields)
     figures = [
         f"struct({literal(name)} AS column_name, "
         f"theta_sketch_estimate(theta_sketch_agg(hash_{i}, {_SKETCH_BITS})) AS distinct_estimate, "
         f"count_if(gap_{i}) AS missing_count)"
-        for i, name in enumerate(hashes)
+        for i, name in enumerate([*rows.columns, "*"])
     ]
-    return rows.selectExpr(
-        *[f"{value} AS hash_{i}" for i, value in enumerate(hashes.values())],
-        *[f"{value} AS gap_{i}" for i, value in enumerate(gaps.values())],
-    ).selectExpr(f"inline(array({', '.join(figures)}))")
+    # Hashing the hashes keeps (1, null) and (null, 1) apart, which xxhash64 alone would not.
+    row_hash = f"xxhash64({', '.join(f'hash_{i}' for i in range(whole))})"
+    row_gap = " OR ".join(f"gap_{i}" for i, f in enumerate(fields) if f.name not in optional)
+    return (
+        rows.selectExpr(
+            *[f"xxhash64({null_if_missing_sql(f)}) AS hash_{i}" for i, f in enumerate(fields)],
+            *[f"{missing_sql(f)} AS gap_{i}" for i, f in enumerate(fields)],
+        )
+        .selectExpr("*", f"{row_hash} AS hash_{whole}", f"{row_gap or 'false'} AS gap_{whole}")
+        .selectExpr(f"inline(array({', '.join(figures)}))")
+    )
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

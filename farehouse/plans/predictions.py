@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models import anomalies, destinations, fares, forecast, profiles, regression, selection
 from farehouse.plans.inputs import LOAD_YEAR, TEST_FROM, Inputs
+from farehouse.reports.routes import ROUTE
 from farehouse.storage import output_folder
 
-_TRIP = ["pickup_time", "pulocationid", "dolocationid"]
-
 
 def predict_trip_duration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict how long a trip takes from its start time, its zones and its distance."""
     trips, base = Inputs(spark, data_dir).trips, output_folder(spark, output)
-    return regression.train_and_test(regression.DURATION, trips, TEST_FROM, base, [*_TRIP, "distance"])
+    return regression.train_and_test(regression.DURATION, trips, TEST_FROM, base, [*ROUTE, "distance"])
 
 
 def predict_payment_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the chance that a trip is paid by card rather than in cash."""
     trips, base = Inputs(spark, data_dir).trips, output_folder(spark, output)
-    return regression.train_and_test(regression.CARD_PAYMENT, trips, TEST_FROM, base, _TRIP)
+    return regression.train_and_test(regression.CARD_PAYMENT, trips, TEST_FROM, base, ROUTE)
 
 
 def predict_passenger_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict how many riders a trip carries from its time and place."""
     trips, base = Inputs(spark, data_dir).trips, output_folder(spark, output)
-    return regression.train_and_test(regression.PARTY_SIZE, trips, TEST_FROM, base, _TRIP)
+    return regression.train_and_test(regression.PARTY_SIZE, trips, TEST_FROM, base, ROUTE)
 
 
 def predict_dropoff_zone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

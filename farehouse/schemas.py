@@ -2,6 +2,8 @@
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -19,11 +21,6 @@ def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
-def subset(schema: StructType, *names: str) -> StructType:
-    """The named fields of a schema, in the order given."""
-    return StructType([schema[name] for name in names])
-
-
 # A trip as the vendors submit it. Codes are doubles because exports write them as "1.0".
 RAW_TRIP = _schema(
     vendorid=_DOUBLE,
@@ -121,6 +118,17 @@ TRIPS = _schema(
 
 STAR = {"payments": PAYMENTS, "admin": ADMIN, "trips": TRIPS, "locations": LOCATIONS}
 
+# What became of the rows that one date of the feed brought.
+REFRESH_LEDGER = _schema(
+    load_date=DateType(),
+    received=_LONG,
+    incomplete=_LONG,
+    already_loaded=_LONG,
+    added=_LONG,
+    added_revenue=DecimalType(20, 2),
+    warehouse_trips=_LONG,
+)
+
 TRIP_CODES = _schema(field_name=_TEXT, code=_INT, code_label=_TEXT)
 TRIP_FEED = StructType(_schema(submission_id=_LONG, received_at=_TIME).fields + RAW_TRIP.fields)
 TRIP_FILES = _schema(file_id=_LONG, file_name=_TEXT, received_at=_TIME, content=_TEXT)

@@ -29,8 +29,9 @@ _WRITE_OPTIONS = {
     "parquet": {},
 }
 _READ_OPTIONS = {
-    # Without enforceSchema=False, a file with swapped columns would load silently.
-    "csv": _CSV | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"},
+    # Without enforceSchema=False, a file with swapped columns would load silently. A bare empty
+    # field is null in any case, and naming another null text lets a quoted one stay empty text.
+    "csv": _CSV | {"multiLine": True, "enforceSchema": False, "nullValue": "\uffff", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
     "parquet": {},
 }

@@ -85,20 +85,27 @@ def build_from_deliveries(
 ) -> Warehouse:
     """Build the warehouse from delivered trip CSV files and the last valid zone export.
 
-    Files and records that don't fit the schema are set aside under ``deliveries``, and invalid
-    exports under ``invalid_exports``.
+    Files and records that don't fit the schema are set aside under ``deliveries`` and counted in
+    ``delivery_ledger``. Incomplete trips go to ``rejected_trips`` and unreadable exports to
+    ``invalid_exports``.
     """
+    spark = delivered_trips.sparkSession
 
     def load_trips() -> DataFrame:
-        accepted = trip_files.load(delivered_trips, f"{base}/deliveries").accepted
-        return star.keyed_trips(clean_trips(accepted))
+        delivery = trip_files.load(delivered_trips, f"{base}/deliveries")
+        return side_by_side(
+            spark,
+            lambda: star.keyed_trips(clean_trips(delivery.accepted)),
+            lambda: write_table(delivery.ledger(delivered_trips), f"{base}/delivery_ledger"),
+            lambda: write_table(rejected_rows(delivery.accepted), f"{base}/rejected_trips"),
+        )[0]
 
     def load_zones() -> DataFrame:
         zone_exports.set_aside_invalid(delivered_zones, f"{base}/invalid_exports")
         latest = clean_locations(zone_exports.rows(zone_exports.latest_valid(delivered_zones)))
         return write_table(latest, f"{base}/staged/locations")
 
-    keyed, locations = side_by_side(delivered_trips.sparkSession, load_trips, load_zones)
+    keyed, locations = side_by_side(spark, load_trips, load_zones)
     return _finish(keyed, locations, base, strict)
 
 

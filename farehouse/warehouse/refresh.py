@@ -15,13 +15,10 @@ from farehouse import storage
 from farehouse.functions.money import money_sum
 from farehouse.operators.incremental import distinct_dates, on_dates, unseen
 from farehouse.operators.ordered import number_rows
+from farehouse.schemas import REFRESH_LEDGER
 from farehouse.warehouse import star
 from farehouse.warehouse.trips import IS_COMPLETE, RECORD, complete_records, rejected_rows, typed
 
-_LEDGER = (
-    "load_date date, received bigint, incomplete bigint, already_loaded bigint, added bigint, "
-    "added_revenue decimal(20,2), warehouse_trips bigint"
-)
 _PICKUP_DATE = "date(pickup_time)"
 
 
@@ -45,16 +42,14 @@ class DailyWarehouse:
         stopped = begun and not storage.is_written(self.spark, self._folder("ledger", begun - 1))
         return begun - 1 if stopped else begun
 
-    def read(self, table: str, schema: StructType | str) -> DataFrame:
+    def read(self, table: str, schema: StructType) -> DataFrame:
         """The rows that finished loads added to a table."""
-        folders = [self._folder(table, load) for load in range(self._finished_loads())]
-        if not folders:
-            raise FileNotFoundError(f"no warehouse has been started under {self.base}")
-        return self.spark.read.schema(schema).parquet(*folders)
+        loads = storage.read_or_empty(self.spark, f"{self.base}/{table}", StructType(list(schema)).add("load", "long"))
+        return loads.where(F.col("load") < self._finished_loads()).drop("load")
 
     def ledger(self) -> DataFrame:
         """One row per loaded date: what was received, what became of it, and the size after."""
-        return self.read("ledger", _LEDGER).where("load_date IS NOT NULL")
+        return self.read("ledger", REFRESH_LEDGER).where("load_date IS NOT NULL")
 
     def _store(self, records: DataFrame, load: int, first_id: int, **others: DataFrame) -> DataFrame:
         keyed = number_rows(records, [*star.TRIP_ORDER, "spelling"], "tripid", first_id)
@@ -78,7 +73,9 @@ class DailyWarehouse:
         Only the stored records of the pickup dates that the submissions name are read.
         """
         load = self._finished_loads()
-        loaded = self.read("ledger", _LEDGER).select("load_date", "warehouse_trips").collect()
+        if not load:
+            raise FileNotFoundError(f"no warehouse has been started under {self.base}")
+        loaded = self.read("ledger", REFRESH_LEDGER).select("load_date", "warehouse_trips").collect()
         stored_trips = max(row.warehouse_trips for row in loaded)
         due = feed.withColumn("load_date", F.to_date("received_at"))
         due = due.where(~on_dates("load_date", [row.load_date for row in loaded if row.load_date]))

@@ -16,7 +16,8 @@ def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
         files = f"{path}/*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        # Parquet statistics leave out NaN, and DuckDB trusts them unless it is told otherwise.
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
     return connection
 
 
