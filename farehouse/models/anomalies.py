@@ -16,15 +16,17 @@ from farehouse.quality.trips import CHARGES
 from farehouse.storage import materialize
 from farehouse.warehouse.zones import at_both_ends
 
-# What each coordinate measures. A trip with an unknown zone is taken to have run straight.
+# What each coordinate measures. A trip with an unknown zone is taken to have run straight. Amounts
+# are taken in the direction of the total, so a reversal is as ordinary as the charge it cancels.
+_DIRECTION = "IF(total_amount < 0, -1, 1)"
 _MEASURES = {
     "route": "coalesce(straight_miles, distance)",
     "distance": "distance",
     "duration": "duration_s / 60",
-    "fare": "fare_amount",
-    "tip": "tip_amount",
-    "total": "total_amount",
-    "itemisation": f"total_amount - ({' + '.join(CHARGES)})",
+    "fare": f"{_DIRECTION} * fare_amount",
+    "tip": f"{_DIRECTION} * tip_amount",
+    "surcharges": f"{_DIRECTION} * (extra + tolls_amount + congestion_surcharge)",
+    "itemisation": f"{_DIRECTION} * (total_amount - ({' + '.join(CHARGES)}))",
 }
 _SHOWN = [
     "vendorid",

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.codes import STANDARD_RATE
 from farehouse.functions.times import DURATION_S
-from farehouse.reports.routes import STANDARD_RATE
 from farehouse.warehouse.trips import IS_PLAUSIBLE
 
 # Miles and minutes count as collinear when this little of their variance is independent.
@@ -21,6 +21,8 @@ def meter_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     moments = [f"avg({name}) AS {name}" for name in variables] + [
         f"covar_pop({one}, {other}) AS {one}_{other}" for i, one in enumerate(variables) for other in variables[i:]
     ]
+    # Merging partial means can leave a constant with a variance just above zero.
+    both_vary = "max(miles) > min(miles) AND max(minutes) > min(minutes) AS both_vary"
     scale = "miles_miles * minutes_minutes"
     determinant = f"{scale} - pow(miles_minutes, 2)"
     residual = "fare_fare - per_mile * miles_fare - per_minute * minutes_fare"
@@ -28,9 +30,10 @@ def meter_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
         trips.where(f"ratecodeid = {STANDARD_RATE} AND fare_amount > 0 AND {IS_PLAUSIBLE}")
         .selectExpr("vendorid", "distance AS miles", f"{DURATION_S} / 60 AS minutes", "fare_amount AS fare")
         .groupBy("vendorid")
-        .agg(F.count("*").alias("trips"), *map(F.expr, moments))
+        .agg(F.count("*").alias("trips"), F.expr(both_vary), *map(F.expr, moments))
         .where(F.col("trips") >= min_trips)
-        .withColumn("determinant", F.expr(f"IF({determinant} > {_COLLINEAR} * {scale}, {determinant}, NULL)"))
+        .withColumn("is_unique", F.expr(f"both_vary AND {determinant} > {_COLLINEAR} * {scale}"))
+        .withColumn("determinant", F.expr(f"IF(is_unique, {determinant}, NULL)"))
         .selectExpr(
             "*",
             "(miles_fare * minutes_minutes - minutes_fare * miles_minutes) / determinant AS per_mile",

@@ -16,9 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from farehouse.codes import CARD, CASH
 from farehouse.functions.times import DURATION_S
 from farehouse.models.evaluation import report_errors, split_by_time
-from farehouse.reports.riders import CARD, CASH
 from farehouse.storage import side_by_side, write_table
 from farehouse.warehouse.trips import IS_PLAUSIBLE, MAX_DURATION_S, MAX_MILES, MIN_DURATION_S
 

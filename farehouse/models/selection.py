@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.times import month_start_sql
 from farehouse.models.regression import DURATION, DURATION_CANDIDATES, save
 from farehouse.operators.frames import union_all
-from farehouse.storage import materialize, side_by_side, write_table
+from farehouse.storage import materialize, no_rows, side_by_side, write_table
 
 _RESULT = (
     "test_month date, candidate string, training_trips bigint, test_trips bigint, mae_s double, "
@@ -38,7 +38,7 @@ def select_duration_model(trips: DataFrame, base: str, folds: int = 3) -> DataFr
     examples = materialize(DURATION.examples(trips, f"{month_start_sql('pickup_time')} AS month"))
     months = _test_months(examples, folds)
     if not months:
-        return spark.createDataFrame([], _RESULT)
+        return no_rows(spark, _RESULT)
 
     def trial(name: str, month: date) -> DataFrame:
         candidate = DURATION_CANDIDATES[name]

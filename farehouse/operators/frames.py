@@ -11,6 +11,8 @@ from pyspark.sql.types import DataType
 
 from farehouse.functions.values import literal, quoted
 
+_MANY_SPLITS = 256
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -42,3 +44,12 @@ def task_count(source: DataFrame) -> int:
     Adaptive execution sizes tasks by their bytes, which starves steps that do much work per byte.
     """
     return max(source.sparkSession.sparkContext.defaultParallelism, source.rdd.getNumPartitions())
+
+
+def spread(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are heavy to process evenly over the cores, unless their source is large.
+
+    A source of many splits keeps every core busy as it is, and no single cell can be much of it.
+    """
+    cores, splits = source.sparkSession.sparkContext.defaultParallelism, source.rdd.getNumPartitions()
+    return rows if splits >= max(cores, _MANY_SPLITS) else rows.repartition(max(cores, splits), *keys)

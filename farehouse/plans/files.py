@@ -44,6 +44,11 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.required_columns(data["trip_files"], data["zone_files"])
 
 
+def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find trip files whose content was delivered more than once, so that the sender can be told."""
+    return inputs.resent_files(Inputs(spark, data_dir)["trip_files"])
+
+
 def scan_json_columnar(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read column-oriented zone exports into rows, setting invalid exports aside."""
     exports = Inputs(spark, data_dir)["zone_files"]

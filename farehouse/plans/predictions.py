@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models import anomalies, destinations, fares, forecast, profiles, regression, selection
 from farehouse.plans.inputs import LOAD_YEAR, TEST_FROM, Inputs
-from farehouse.reports.routes import ROUTE
+from farehouse.schemas import ROUTE
 from farehouse.storage import output_folder
 
 

@@ -12,6 +12,7 @@ from farehouse.schemas import LOCATIONS, TRIP_VALUES
 from farehouse.sources import datasets
 from farehouse.storage import output_folder
 from farehouse.warehouse import star, trips, zone_exports, zones
+from farehouse.warehouse.repair import undisputed
 
 _RIDE = ["pickup_time", "dropoff_time", "pulocationid", "dolocationid"]
 _TRIP_TABLES = ("raw_trips", "trip_feed", "prior_payments", "prior_trips", "prior_admin")
@@ -108,9 +109,9 @@ def join_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_fact_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each stored trip beside what was paid for it."""
+    """Put each stored trip beside what was paid for it, leaving out ids whose rows conflict."""
     data = Inputs(spark, data_dir)
-    return data["prior_trips"].join(data["prior_payments"].drop("trip_type"), "tripid")
+    return undisputed(data["prior_trips"]).join(undisputed(data["prior_payments"]).drop("trip_type"), "tripid")
 
 
 def distinct_projection(spark: SparkSession, data_dir: str) -> DataFrame:

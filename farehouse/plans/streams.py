@@ -35,6 +35,13 @@ def stream_zone_hourly_demand(spark: SparkSession, data_dir: str, output: str |
     return live.hourly_demand(data.stream("trip_feed"), data.zones, output_folder(spark, output))
 
 
+def backfill_zone_hourly_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Catch the hourly demand stream up, then add the trips that came too late or too early for it."""
+    base = output_folder(spark, output)
+    stream_zone_hourly_demand(spark, data_dir, base)
+    return live.backfill_hourly_demand(Inputs(spark, data_dir).zones, base)
+
+
 def stream_crowded_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every quarter of an hour, name the zone with the most pickups in the past hour."""
     return live.crowded_zones(Inputs(spark, data_dir).stream("trip_feed"), output_folder(spark, output))

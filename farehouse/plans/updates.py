@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.plans.inputs import LOAD_YEAR, Inputs
 from farehouse.reports import dashboard
 from farehouse.storage import output_folder
-from farehouse.warehouse import append, monthly
+from farehouse.warehouse import append, monthly, repair
 from farehouse.warehouse.amendments import AmendableTrips
 from farehouse.warehouse.refresh import DailyWarehouse
 
@@ -30,6 +30,11 @@ def append_new_trips(spark: SparkSession, data_dir: str, output: str | None = No
     return append.append_trips(data.trips, data.locations, base, load=str(LOAD_YEAR))
 
 
+def repair_stored_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the stored star tables again without repeated, conflicting or dangling trip ids."""
+    return repair.repair(Inputs(spark, data_dir).stored(*append.TABLES), output_folder(spark, output))
+
+
 def upsert_amended_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge re-sent and amended submissions into the stored trips, and return those that stand."""
     data = Inputs(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.times import DAY_S, is_twelve_hour_sql, month_start_sql, parse_time_sql
 from farehouse.functions.values import any_missing_sql, is_float, literal, missing_sql
 from farehouse.operators.cleaning import count_copies
-from farehouse.operators.frames import task_count, union_all
+from farehouse.operators.frames import spread, union_all
 from farehouse.operators.ordered import percentiles
 from farehouse.schemas import RAW_TIME_COLUMNS, RAW_TRIP, TRIP_VALUES
 from farehouse.sources.columnar_json import document_sql
@@ -111,7 +111,7 @@ def required_columns(trip_files: DataFrame, zone_files: DataFrame) -> DataFrame:
         )
 
     trip_names = headers(trip_files).selectExpr("file_id AS source_id", "header AS names")
-    zone_names = zone_files.repartition(task_count(zone_files), "export_id").selectExpr(
+    zone_names = spread(zone_files, zone_files, "export_id").selectExpr(
         "export_id AS source_id", f"map_keys({document_sql('content')}) AS names"
     )
     return union_all(
@@ -122,6 +122,21 @@ def required_columns(trip_files: DataFrame, zone_files: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(trip_files: DataFrame) -> DataFrame:
+    """The file contents that were delivered more than once, whatever their names. Only digests are shuffled."""
+    return (
+        trip_files.where("content <> ''")
+        .groupBy(F.expr("sha2(content, 256) AS digest"))
+        .agg(
+            F.expr("min_by(file_id, struct(received_at, file_id)) AS first_file_id"),
+            F.expr("count(*) AS deliveries"),
+            F.expr("min(received_at) AS first_received"),
+            F.expr("max(received_at) AS last_received"),
+        )
+        .where("deliveries > 1")
+    )
+
+
 def submission_lateness(feed: DataFrame) -> DataFrame:
     """How long after the drop-off each vendor's submissions arrive, for held and direct trips."""
     received = "received_at - make_dt_interval(0, 0, 0, extract(SECOND FROM received_at) % 1)"

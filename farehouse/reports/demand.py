@@ -16,6 +16,7 @@ from farehouse.functions.times import (
 )
 from farehouse.operators.frames import union_all
 from farehouse.operators.ordered import percentiles
+from farehouse.schemas import ROUTE
 from farehouse.storage import materialize
 from farehouse.warehouse.zones import at_both_ends, at_pickup
 
@@ -200,13 +201,12 @@ def shareable_trips(trips: DataFrame, within_s: int = 300) -> DataFrame:
 
     Pairs are counted from running totals of trips per second, one day at a time, and never listed.
     """
-    route = ["pulocationid", "dolocationid"]
-    in_day = Window.partitionBy(*route, "day").orderBy("second")
+    in_day = Window.partitionBy(*ROUTE, "day").orderBy("second")
     so_far = in_day.rangeBetween(Window.unboundedPreceding, -1)
     too_early = in_day.rangeBetween(Window.unboundedPreceding, -within_s - 1)
     return (
         trips.where("total_amount > 0")
-        .groupBy(*route, F.expr(f"{_PICKUP_S} AS second"))
+        .groupBy(*ROUTE, F.expr(f"{_PICKUP_S} AS second"))
         .count()
         .select("*", _days_within(within_s, within_s))
         .withColumns(
@@ -218,7 +218,7 @@ def shareable_trips(trips: DataFrame, within_s: int = 300) -> DataFrame:
         )
         .where(f"day = second DIV {DAY_S}")
         .withColumn("just_before", F.expr("coalesce(earlier, 0) - coalesce(too_early, 0)"))
-        .groupBy(*route)
+        .groupBy(*ROUTE)
         .agg(
             F.expr("sum(count) AS trips"),
             F.expr("sum(count * just_before + count * (count - 1) DIV 2) AS pairs"),

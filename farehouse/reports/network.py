@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.times import duration
 from farehouse.operators import graphs
 from farehouse.operators.ordered import percentiles
-from farehouse.reports.routes import ROUTE
+from farehouse.schemas import ROUTE
 from farehouse.storage import materialize
 from farehouse.warehouse.trips import HAS_PLAUSIBLE_DURATION
 from farehouse.warehouse.zones import at_both_ends

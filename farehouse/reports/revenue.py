@@ -5,17 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.codes import DISPUTE
 from farehouse.functions.money import cents_sum, money, money_sum, money_total
 from farehouse.functions.times import DAY_S, from_seconds_sql, pickup_month, to_seconds_sql
 from farehouse.functions.values import in_range_sql
 from farehouse.operators.frames import union_all
 from farehouse.operators.ordered import as_of, number_rows, running_total
 from farehouse.storage import materialize, side_by_side
+from farehouse.warehouse.repair import undisputed
 from farehouse.warehouse.star import LONG_TRIP_MILES, with_label
 from farehouse.warehouse.zones import at_pickup
 
 _ROUTES_PER_BLOCK = 100_000
-_DISPUTE = 4
 
 
 def rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -118,18 +119,6 @@ def by_zone_version(trips: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def _undisputed(table: DataFrame) -> DataFrame:
-    """The trip ids whose rows are all copies of one row, with that row."""
-    row = f"struct({', '.join(name for name in table.columns if name != 'tripid')})"
-    return (
-        table.where("tripid IS NOT NULL")
-        .groupBy("tripid")
-        .agg(F.expr(f"min({row}) AS least"), F.expr(f"max({row}) AS greatest"))
-        .where("least <=> greatest")
-        .select("tripid", "least.*")
-    )
-
-
 def vendor_scorecard(tables: Mapping[str, DataFrame], codes: DataFrame) -> DataFrame:
     """Vendors month by month, over the stored trips on which all three tables agree.
 
@@ -137,14 +126,14 @@ def vendor_scorecard(tables: Mapping[str, DataFrame], codes: DataFrame) -> DataF
     """
     amount = f"IF({in_range_sql('total_amount')}, total_amount, NULL)"
     monthly = (
-        _undisputed(tables["payments"])
-        .join(_undisputed(tables["trips"]), "tripid")
-        .join(_undisputed(tables["admin"]), "tripid")
+        undisputed(tables["payments"])
+        .join(undisputed(tables["trips"]), "tripid")
+        .join(undisputed(tables["admin"]), "tripid")
         .groupBy("vendorid", pickup_month())
         .agg(
             F.expr("count(*) AS trips"),
             F.expr("count_if(store_and_fwd = 'Y') / count(*) AS held_share"),
-            F.expr(f"count_if(payment_type = {_DISPUTE}) / count(*) AS dispute_share"),
+            F.expr(f"count_if(payment_type = {DISPUTE}) / count(*) AS dispute_share"),
             F.expr(f"count_if(distance > {LONG_TRIP_MILES}D AND NOT isnan(distance)) AS long_trips"),
             money_sum(amount).alias("revenue"),
         )

@@ -5,16 +5,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.codes import CARD, PAYMENT_TYPES
 from farehouse.functions.money import cents_sql, cents_sum, money_total
 from farehouse.functions.times import pickup_hour, pickup_month, weekend
 from farehouse.operators.ordered import percentiles
 from farehouse.storage import materialize
 from farehouse.warehouse.zones import at_pickup
 
-# The payment types by code.
-PAYMENT_TYPES = {1: "card", 2: "cash", 3: "no_charge", 4: "dispute", 5: "unknown", 6: "voided"}
-CARD, CASH = 1, 2
-
 
 def payment_mix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per pickup borough and month, with one column per payment type."""

@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.codes import STANDARD_RATE
 from farehouse.functions.geo import EARTH_RADIUS_MILES, great_circle
 from farehouse.functions.money import cents, cents_sum, money, money_total
 from farehouse.functions.times import DURATION_S, HOUR_S, duration, pickup_hour, weekend
 from farehouse.operators.clipping import sigma_clip
 from farehouse.operators.frames import union_all
 from farehouse.operators.ordered import percentiles
+from farehouse.schemas import ROUTE
 from farehouse.storage import materialize
 from farehouse.warehouse.trips import IS_PLAUSIBLE
 from farehouse.warehouse.zones import at_both_ends, at_pickup
 
-ROUTE = ["pulocationid", "dolocationid"]
-STANDARD_RATE = 1
-
 
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, riders and revenue between every two boroughs, with zeros where nothing ran."""

@@ -3,7 +3,6 @@
 from pyspark.sql.types import (
     DataType,
     DateType,
-    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -80,6 +79,8 @@ CLEAN_TRIP = _schema(
     congestion_surcharge=_DOUBLE,
 )
 
+ROUTE = ["pulocationid", "dolocationid"]
+
 LOCATIONS = _schema(
     locationid=_LONG,
     borough=_TEXT,
@@ -118,16 +119,8 @@ TRIPS = _schema(
 
 STAR = {"payments": PAYMENTS, "admin": ADMIN, "trips": TRIPS, "locations": LOCATIONS}
 
-# What became of the rows that one date of the feed brought.
-REFRESH_LEDGER = _schema(
-    load_date=DateType(),
-    received=_LONG,
-    incomplete=_LONG,
-    already_loaded=_LONG,
-    added=_LONG,
-    added_revenue=DecimalType(20, 2),
-    warehouse_trips=_LONG,
-)
+# What one load adds to the figures of one date of the feed.
+LEDGER_ENTRY = _schema(load_date=DateType(), received=_LONG, incomplete=_LONG, added=_LONG, added_cents=_LONG)
 
 TRIP_CODES = _schema(field_name=_TEXT, code=_INT, code_label=_TEXT)
 TRIP_FEED = StructType(_schema(submission_id=_LONG, received_at=_TIME).fields + RAW_TRIP.fields)

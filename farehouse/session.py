@@ -7,6 +7,9 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site costs several JVM calls for every column operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and loop steps that share a stage can then share its compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

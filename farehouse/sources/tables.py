@@ -32,7 +32,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, to which more can be added."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default the source silently skips a file that is a week older than the newest.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a folder or a glob, and only a glob can also name a single file.

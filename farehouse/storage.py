@@ -86,11 +86,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, and no task is ever run for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Like ``read_table``, for a table that may not have been written yet."""
-    if exists(spark, path):
-        return read_table(spark, path, schema)
-    return spark.createDataFrame([], schema).limit(0)
+    return read_table(spark, path, schema) if exists(spark, path) else no_rows(spark, schema)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ replaying it changes nothing.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ class Batch:
         schema = like.withColumn("batch", F.lit(0).cast("long")).schema
         return storage.read_or_empty(self.spark, f"{self.output}/{table}", schema)
 
-    def on_days(self, table: str, like: DataFrame, days: Sequence) -> DataFrame:
+    def on_days(self, table: str, like: DataFrame, days: Sequence[date]) -> DataFrame:
         """The rows that ``admit`` has stored for some days."""
         months = [day.replace(day=1) for day in days]
         return self.so_far(table, like).where(on_dates("month", months) & on_dates("day", days))
@@ -84,5 +85,4 @@ def run(
         .start()
     )
     query.awaitTermination()
-    columns = [column.split()[0] for column in schema.split(", ")]
-    return storage.read_or_empty(stream.sparkSession, f"{output}/{table}", schema).selectExpr(*columns)
+    return storage.read_or_empty(stream.sparkSession, f"{output}/{table}", schema).drop("batch", "month")

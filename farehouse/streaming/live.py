@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from farehouse import storage
 from farehouse.functions.money import cents_sum, money, money_total
 from farehouse.functions.times import floor_time_sql, hour_start, pickup_date
+from farehouse.operators.frames import union_all
+from farehouse.operators.incremental import unseen
+from farehouse.schemas import RAW_TRIP
 from farehouse.streaming.batches import Batch, run
-from farehouse.warehouse.trips import RECORD, complete_records, typed
+from farehouse.warehouse.trips import RECORD, SUBMISSION, complete_records, typed
 from farehouse.warehouse.zones import at_pickup
 
 # Judged per row, so that one wrong clock can't make other rows late.
@@ -36,40 +39,54 @@ def _new_timely_trips(rows: DataFrame, batch: Batch) -> DataFrame:
     return _new_trips(complete_records(rows, "received_at").where(IS_TIMELY).drop("received_at"), batch)
 
 
+def _hourly_parts(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(hour_start("pickup_time"), "pulocationid").agg(
+        F.count("*").alias("pickups"),
+        F.sum("passengers").alias("passengers"),
+        cents_sum("total_amount").alias("cents"),
+    )
+
+
+def _hourly_totals(parts: DataFrame, zones: DataFrame) -> DataFrame:
+    totals = parts.groupBy("hour_start", "pulocationid").agg(
+        F.sum("pickups").alias("pickups"),
+        F.sum("passengers").alias("passengers"),
+        money_total("cents").alias("revenue"),
+    )
+    return at_pickup(totals, zones, "zone").select("hour_start", "pulocationid", "zone", *totals.columns[2:])
+
+
 def hourly_demand(feed: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """Keep pickups, riders and revenue per known zone and hour in ``hourly_demand``.
 
-    Complete rows that aren't timely go to ``untimely``, for a later backfill.
+    Complete rows that aren't timely go to ``untimely``, for ``backfill_hourly_demand``.
     """
-    keys = ["hour_start", "pulocationid"]
-
-    def combine(parts: DataFrame) -> DataFrame:
-        totals = parts.groupBy(*keys).agg(
-            F.sum("pickups").alias("pickups"),
-            F.sum("passengers").alias("passengers"),
-            money_total("cents").alias("revenue"),
-        )
-        return at_pickup(totals, zones, "zone")
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        parts = (
-            _new_timely_trips(rows, batch)
-            .groupBy(hour_start("pickup_time"), "pulocationid")
-            .agg(
-                F.count("*").alias("pickups"),
-                F.sum("passengers").alias("passengers"),
-                cents_sum("total_amount").alias("cents"),
-            )
-        )
-        batch.restate("hourly_demand", parts, "hour_start", combine)
+        parts = _hourly_parts(_new_timely_trips(rows, batch))
+        batch.restate("hourly_demand", parts, "hour_start", lambda stored: _hourly_totals(stored, zones))
 
     def step(rows: DataFrame, batch: Batch) -> None:
-        untimely = complete_records(rows, "submission_id", "received_at").where(f"NOT ({IS_TIMELY})")
+        untimely = complete_records(rows, *SUBMISSION).where(f"NOT ({IS_TIMELY})")
         storage.side_by_side(batch.spark, lambda: update(rows, batch), lambda: batch.append("untimely", untimely))
 
     return run(feed, output, step, "hourly_demand", _HOURLY)
 
 
+def backfill_hourly_demand(zones: DataFrame, output: str) -> DataFrame:
+    """Write ``hourly_demand_backfilled``: the live table under ``output`` plus the trips it set aside.
+
+    A trip that also came in time is already counted. The live table itself is left alone.
+    """
+    spark = zones.sparkSession
+    record = complete_records(storage.no_rows(spark, RAW_TRIP)).schema
+    untimely, seen = (storage.read_or_empty(spark, f"{output}/{name}", record) for name in ("untimely", "seen"))
+    missed = _hourly_parts(typed(unseen(untimely.select(*RECORD).distinct(), seen, RECORD)))
+    counted = storage.read_or_empty(spark, f"{output}/hourly_demand_parts", missed.schema)
+    totals = _hourly_totals(union_all([counted, missed]), zones)
+    return storage.write_table(totals, f"{output}/hourly_demand_backfilled")
+
+
 def crowded_zones(feed: DataFrame, output: str) -> DataFrame:
     """Keep the zone with the most pickups of each sliding hour in ``leading_zones``."""
     period = ["period_start", "period_end"]

@@ -80,7 +80,7 @@ def duration_predictions(feed: DataFrame, stored_trips: DataFrame, output: str)
     if not storage.exists(spark, f"{path}/_SAVED"):
         examples = storage.materialize(model.examples(stored_trips))
         if examples.isEmpty():
-            return spark.createDataFrame([], _PREDICTIONS)
+            return storage.no_rows(spark, _PREDICTIONS)
         regression.save(model.fit(examples), path)
         storage.mark(spark, f"{path}/_SAVED")
     fitted = PipelineModel.load(path)

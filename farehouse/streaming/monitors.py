@@ -127,8 +127,10 @@ def reversal_matches(feed: DataFrame, output: str) -> DataFrame:
 
     def combine(parts: DataFrame) -> DataFrame:
         pairs = parts.where("charge_id IS NOT NULL")
-        alone = parts.where("charge_id IS NULL").join(pairs.select("reversal_id").distinct(), "reversal_id", "left_anti")
-        return union_all([pairs, alone]).select("pickup_time", "reversal_id", "charge_id", money("cents").alias("amount"))
+        matched = pairs.select("reversal_id").distinct()
+        alone = parts.where("charge_id IS NULL").join(matched, "reversal_id", "left_anti")
+        amount = money("cents").alias("amount")
+        return union_all([pairs, alone]).select("pickup_time", "reversal_id", "charge_id", amount)
 
     def step(rows: DataFrame, batch: Batch) -> None:
         amounts = complete_submissions(rows).select(*SUBMISSION, *SAME_RIDE, cents("total_amount").alias("cents"))

@@ -1,7 +1,7 @@
 """The daily refresh: adding each day's submissions to the warehouse without rebuilding it.
 
-Every run is a numbered load that writes ``<table>/load=<n>`` and writes its ledger rows last. A
-load without a ledger doesn't count, and the next run takes its number and replaces its folders.
+Every run is a numbered load that writes ``<table>/load=<n>`` and writes its ledger entries last. A
+load without them doesn't count, and the next run takes its number and replaces its folders.
 """
 
 from dataclasses import dataclass
@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse import storage
-from farehouse.functions.money import money_sum
+from farehouse.functions.money import cents_sum, money_total
+from farehouse.functions.times import pickup_date
+from farehouse.operators.frames import union_all
 from farehouse.operators.incremental import distinct_dates, on_dates, unseen
 from farehouse.operators.ordered import number_rows
-from farehouse.schemas import REFRESH_LEDGER
+from farehouse.schemas import LEDGER_ENTRY
 from farehouse.warehouse import star
-from farehouse.warehouse.trips import IS_COMPLETE, RECORD, complete_records, rejected_rows, typed
-
-_PICKUP_DATE = "date(pickup_time)"
+from farehouse.warehouse.trips import RECORD, complete_records, rejected_rows, typed
 
 
 @dataclass(frozen=True)
@@ -27,96 +27,113 @@ class DailyWarehouse:
     """A warehouse under ``base``. With ``locations`` it also keeps the trip dimension.
 
     Beside the star tables it stores ``records``, each trip as written under its id, against
-    which later submissions are checked.
+    which later submissions are checked, and the incomplete submissions as ``rejected``.
     """
 
     spark: SparkSession
     base: str
     locations: DataFrame | None = None
 
-    def _folder(self, table: str, load: int) -> str:
-        return f"{self.base}/{table}/load={load}"
-
-    def _finished_loads(self) -> int:
-        begun = len(storage.partition_values(self.spark, f"{self.base}/ledger", "load"))
-        stopped = begun and not storage.is_written(self.spark, self._folder("ledger", begun - 1))
-        return begun - 1 if stopped else begun
-
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The rows that finished loads added to a table."""
-        loads = storage.read_or_empty(self.spark, f"{self.base}/{table}", StructType(list(schema)).add("load", "long"))
-        return loads.where(F.col("load") < self._finished_loads()).drop("load")
+        with_load = StructType(list(schema)).add("load", "long")
+        rows = storage.read_or_empty(self.spark, f"{self.base}/{table}", with_load)
+        return rows.where(F.col("load") < self._finished_loads()).drop("load")
 
     def ledger(self) -> DataFrame:
         """One row per loaded date: what was received, what became of it, and the size after."""
-        return self.read("ledger", REFRESH_LEDGER).where("load_date IS NOT NULL")
-
-    def _store(self, records: DataFrame, load: int, first_id: int, **others: DataFrame) -> DataFrame:
-        keyed = number_rows(records, [*star.TRIP_ORDER, "spelling"], "tripid", first_id)
-        tables = star.trip_tables(typed(keyed, "tripid"), self.locations)
-        storage.write_tables({"records": keyed, **tables, **others}, lambda name: self._folder(name, load))
-        return keyed
+        # The window holds one row per date. The opening entry has no date and so comes first.
+        so_far = F.sum("added").over(Window.orderBy("load_date"))
+        return (
+            self.read("ledger", LEDGER_ENTRY)
+            .groupBy("load_date")
+            .agg(
+                F.expr("sum(received) AS received"),
+                F.expr("sum(incomplete) AS incomplete"),
+                F.expr("sum(received - incomplete - added) AS already_loaded"),
+                F.expr("sum(added) AS added"),
+                money_total("added_cents").alias("added_revenue"),
+            )
+            .withColumn("warehouse_trips", so_far)
+            .where("load_date IS NOT NULL")
+        )
 
     def start(self, raw_trips: DataFrame) -> None:
         """Fill the warehouse with the trips it begins with, unless that is already done."""
         if self._finished_loads():
             return
-        records = complete_records(raw_trips).distinct().withColumn("pickup_date", F.expr(_PICKUP_DATE))
+        records = complete_records(raw_trips).distinct().select("*", pickup_date())
         keyed = self._store(records, load=0, first_id=0)
-        opening = keyed.selectExpr("CAST(NULL AS DATE) AS load_date", "count(*) AS warehouse_trips")
-        storage.write_table(opening, self._folder("ledger", 0))
+        self._finish(0, keyed.selectExpr("count(*) AS added"))
 
     def refresh(self, feed: DataFrame, through: date | None = None) -> None:
-        """Load every date of the feed up to ``through`` that isn't loaded yet.
+        """Load every date of the feed up to ``through`` that has more rows than the ledger knows.
 
         Several dates are caught up in one pass: a trip belongs to the first date that brought it.
-        Only the stored records of the pickup dates that the submissions name are read.
+        A date that was loaded before it was over is loaded again, and adds only what is new.
         """
         load = self._finished_loads()
         if not load:
             raise FileNotFoundError(f"no warehouse has been started under {self.base}")
-        loaded = self.read("ledger", REFRESH_LEDGER).select("load_date", "warehouse_trips").collect()
-        stored_trips = max(row.warehouse_trips for row in loaded)
-        due = feed.withColumn("load_date", F.to_date("received_at"))
-        due = due.where(~on_dates("load_date", [row.load_date for row in loaded if row.load_date]))
-        if through is not None:
-            due = due.where(F.col("load_date") <= through)
-        if due.isEmpty():
+        dated = feed.withColumn("load_date", F.to_date("received_at"))
+        dated = dated if through is None else dated.where(F.col("load_date") <= through)
+        entries = self.read("ledger", LEDGER_ENTRY)
+        outstanding = storage.materialize(_outstanding(dated, entries))
+        dates = distinct_dates(outstanding, "load_date")
+        if not dates:
             return
 
+        due = dated.where(on_dates("load_date", dates))
+        keyed, rejected = storage.side_by_side(
+            self.spark,
+            lambda: self._store(self._new_records(due), load, first_id=entries.agg(F.sum("added")).first()[0]),
+            lambda: self._set_aside(due, dates, load),
+        )
+        added = keyed.groupBy("load_date").agg(
+            F.count("*").alias("added"), cents_sum("total_amount").alias("added_cents")
+        )
+        incomplete = rejected.groupBy("load_date").agg(F.count("*").alias("incomplete"))
+        self._finish(load, union_all([outstanding, incomplete, added]))
+
+    def _folder(self, table: str, load: int) -> str:
+        return f"{self.base}/{table}/load={load}"
+
+    def _finished_loads(self) -> int:
+        begun = len(storage.partition_values(self.spark, f"{self.base}/ledger", "load"))
+        stopped = begun and not storage.is_written(self.spark, self._folder("ledger", begun - 1))
+        return begun - 1 if stopped else begun
+
+    def _new_records(self, due: DataFrame) -> DataFrame:
+        """The records that aren't stored yet. Only the stored ones of their pickup dates are read."""
         arrivals = storage.materialize(
             complete_records(due, "load_date")
             .groupBy(*RECORD)
             .agg(F.min("load_date").alias("load_date"))
-            .withColumn("pickup_date", F.expr(_PICKUP_DATE))
-        )
-        stored = self.read("records", arrivals.schema).where(
-            on_dates("pickup_date", distinct_dates(arrivals, "pickup_date"))
+            .select("*", pickup_date())
         )
-        new = storage.materialize(unseen(arrivals, stored, RECORD))
-        self._store(new, load, stored_trips, rejected=rejected_rows(due))
-        storage.write_table(_account(due, new, stored_trips), self._folder("ledger", load))
-
-
-def _account(due: DataFrame, new: DataFrame, stored_trips: int) -> DataFrame:
-    received = due.groupBy("load_date").agg(
-        F.count("*").alias("received"), F.expr(f"count_if(NOT {IS_COMPLETE}) AS incomplete")
-    )
-    added = new.groupBy("load_date").agg(
-        F.count("*").alias("added"), money_sum("total_amount").alias("added_revenue")
-    )
-    # The window holds one row per date.
-    so_far = F.sum("added").over(Window.orderBy("load_date"))
-    return (
-        received.join(added, "load_date", "left")
-        .fillna(0, ["added", "added_revenue"])
-        .select(
-            "load_date",
-            "received",
-            "incomplete",
-            F.expr("received - incomplete - added AS already_loaded"),
-            "added",
-            "added_revenue",
-            (so_far + stored_trips).alias("warehouse_trips"),
-        )
-    )
+        on_their_dates = on_dates("pickup_date", distinct_dates(arrivals, "pickup_date"))
+        return unseen(arrivals, self.read("records", arrivals.schema).where(on_their_dates), RECORD)
+
+    def _store(self, records: DataFrame, load: int, first_id: int) -> DataFrame:
+        keyed = number_rows(records, [*star.TRIP_ORDER, "spelling"], "tripid", first_id)
+        tables = {"records": keyed} | star.trip_tables(typed(keyed, "tripid"), self.locations)
+        storage.write_tables(tables, lambda name: self._folder(name, load))
+        return keyed
+
+    def _set_aside(self, due: DataFrame, dates: list[date], load: int) -> DataFrame:
+        """Write the incomplete rows, except those that an earlier load of their date has."""
+        rejected = rejected_rows(due)
+        earlier = self.read("rejected", rejected.schema).where(on_dates("load_date", dates))
+        new = rejected if earlier.isEmpty() else rejected.exceptAll(earlier)
+        return storage.write_table(new, self._folder("rejected", load))
+
+    def _finish(self, load: int, figures: DataFrame) -> None:
+        """Write a load's ledger entries, in which the figures that aren't given are 0."""
+        blank = storage.no_rows(self.spark, LEDGER_ENTRY)
+        storage.write_table(union_all([blank, figures]).fillna(0).coalesce(1), self._folder("ledger", load))
+
+
+def _outstanding(dated_feed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per date, how many more rows the feed holds than the ledger has entered."""
+    counts = [dated_feed.selectExpr("load_date", "1L AS rows"), entries.selectExpr("load_date", "-received AS rows")]
+    return union_all(counts).groupBy("load_date").agg(F.sum("rows").alias("received")).where("received > 0")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farehouse import storage
 from farehouse.functions.values import usable_sql
 from farehouse.operators import incremental
-from farehouse.operators.frames import task_count, union_all
+from farehouse.operators.frames import spread, union_all
 from farehouse.schemas import LOCATIONS
 from farehouse.sources import columnar_json
 from farehouse.warehouse.zones import ATTRIBUTES
@@ -20,7 +20,7 @@ _STATE = f"struct({', '.join(ATTRIBUTES)})"
 def rows(exports: DataFrame) -> DataFrame:
     """One lookup row per valid export and ``row_label``, incomplete and repeated rows included."""
     return columnar_json.document_rows(
-        exports.repartition(task_count(exports), "export_id"),
+        spread(exports, exports, "export_id"),
         dict(zip(JSON_KEYS, LOCATIONS)),
         keep=["export_id", "exported_at"],
     )

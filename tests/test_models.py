@@ -121,7 +121,8 @@ def test_tariffs_are_recovered_unless_miles_and_minutes_go_together(spark):
         rows.append(trip(at, minutes * 60, vendorid=1.0, trip_distance=miles, fare_amount=fare))
         rows.append(trip(at, minutes * 60, vendorid=2.0, trip_distance=minutes * 0.3, fare_amount=fare))
         rows.append(trip(at, minutes * 60, vendorid=3.0, trip_distance=0.1, fare_amount=fare))
-    exact, collinear, constant = rows_of(fares.meter_tariffs(cleaned(spark, rows + [trip(vendorid=4.0)])))
+    trips = cleaned(spark, rows + [trip(vendorid=4.0)]).repartition(7)
+    exact, collinear, constant = rows_of(fares.meter_tariffs(trips))
     assert exact == pytest.approx((1, 40, 2.5, 2.0, 0.25, 0.0), abs=1e-6)
     assert (collinear, constant) == ((2, 40, None, None, None, None), (3, 40, None, None, None, None))
 
@@ -172,10 +173,11 @@ def test_trips_whose_parts_do_not_go_together_rank_first(spark):
 
     rows = [ride(i, miles, miles) for i in range(400) for miles in [draw.uniform(1, 20)]]
     rows += [ride(500, 1.5, 19, vendorid=7.0), ride(501, 5, 5, vendorid=8.0, total_amount=40.0)]
+    rows += [ride(502, 5, 5, fare_amount=-15.0, mta_tax=-0.5, improvement_surcharge=-0.3, total_amount=-15.8)]
     ranked = anomalies.rank_unusual(cleaned(spark, rows), zones_of(spark, [location(9)]))
     assert sorted(rank for (rank,) in rows_of(ranked.select("audit_rank"))) == list(range(1, len(rows) + 1))
     leaders = dict(rows_of(ranked.where("audit_rank <= 2").select("vendorid", "reason")))
-    assert leaders.keys() == {7, 8} and leaders[8] == "itemisation"
+    assert leaders == {7: "fare", 8: "itemisation"}
 
 
 @pytest.mark.parametrize(

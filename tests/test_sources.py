@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions.cells import number_sql, whole_number_sql
@@ -94,18 +95,21 @@ def test_what_does_not_fit_is_set_aside_with_a_reason(spark, tmp_path):
     assert rejected.where("reason = 'field_count'").first().cells == ["1", "2"]
 
 
-def test_large_files_are_read_in_pieces_without_losing_a_record(spark, tmp_path):
-    numbered = [["n", "text"]] + [[str(n), 'say "a,b"'] for n in range(40_000)]
-    tables = {"large": numbered, "broken": numbered[:900] + [["0", "two\nlines"]], "small": numbered[:3]}
+def test_large_files_are_read_in_pieces_without_cutting_a_record(spark, tmp_path):
+    draw = random.Random(2)
+    kinds = {"plain": (["a,b"], 40_000), "breaks": (TEXTS + ["\n\n\n"] * 5, 90_000), "small": (["x"], 3)}
+    tables = {
+        name: [["n", "text"]] + [[str(n), draw.choice(texts)] for n in range(size)]
+        for name, (texts, size) in kinds.items()
+    }
     for name, records in tables.items():
-        (tmp_path / f"{name}.csv").write_text("\ufeff" + as_csv(records), newline="")
+        (tmp_path / name).write_text("\ufeff" + as_csv(records), encoding="utf-8", newline="")
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 500_000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200_000)
     pieces = csv_files.read_files(session, str(tmp_path), piece_bytes=1000)
 
-    per_file = rows_of(pieces.selectExpr("substring_index(file_name, '/', -1) AS name").groupBy("name").count())
-    assert dict(per_file)["large.csv"] > 2
-    assert (dict(per_file)["broken.csv"], dict(per_file)["small.csv"]) == (1, 1)
+    per_file = dict(rows_of(pieces.groupBy(F.substring_index("file_name", "/", -1)).count()))
+    assert per_file["plain"] > 2 and per_file["breaks"] > 2 and per_file["small"] == 1
     read = rows_of(csv_files.named_cells(pieces, ["n", "text"]).drop("file_id"))
     assert sorted(read) == sorted(tuple(record) for records in tables.values() for record in records[1:])
 

@@ -1,5 +1,6 @@
 """Streams give the same tables for any batch boundaries, arrival order, restarts and replays."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -101,6 +102,14 @@ def test_a_batch_rewrites_only_the_months_it_touches(spark, tmp_path):
     assert sorted((output / "daily_revenue" / "month=2020-06-01").iterdir()) == june
 
 
+def test_a_file_with_an_old_date_is_still_picked_up(spark, tmp_path):
+    output = str(tmp_path / "out")
+    loading.clean_trips(feed_of(spark, tmp_path, [sent(1)]), output)
+    add_file(tmp_path, "trip_feed", 1, [sent(2, tip_amount=1.0)])
+    os.utime(tmp_path / "trip_feed.parquet" / "part-1.parquet", (86_400, 86_400))
+    assert loading.clean_trips(feed_of(spark, tmp_path), output).count() == 2
+
+
 def test_rows_that_do_not_count_are_set_aside(spark, tmp_path):
     rows = [sent(1), sent(2, vendorid=None), sent(3, after=timedelta(hours=49), tip_amount=1.0)]
     loading.clean_trips(feed_of(spark, tmp_path, rows), str(tmp_path / "clean"))

@@ -10,6 +10,7 @@ import pytest
 from farehouse import schemas, storage
 from farehouse.plans import catalog, updates
 from farehouse.plans.inputs import Inputs
+from farehouse.quality.star import check_stored, unshared_ids
 from farehouse.warehouse import append, monthly, zone_exports
 from farehouse.warehouse.amendments import AmendableTrips
 from farehouse.warehouse.refresh import DailyWarehouse
@@ -44,10 +45,11 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
-def test_a_refresh_in_steps_with_a_stop_equals_one_run(spark, awkward_dir, tmp_path):
+def test_a_refresh_in_steps_with_half_a_day_and_a_stop_equals_one_run(spark, awkward_dir, tmp_path):
     data = Inputs(spark, awkward_dir)
     warehouse = DailyWarehouse(spark, str(tmp_path), data.locations)
     warehouse.start(data["raw_trips"])
+    warehouse.refresh(data["trip_feed"].where("received_at < TIMESTAMP_NTZ '2020-03-08 02:45:00'"))
     warehouse.refresh(data["trip_feed"], through=date(2020, 3, 8))
     earlier_files, earlier_rows = data_files(tmp_path), rows_of(warehouse.read("payments", schemas.PAYMENTS))
     assert max(day for day, *_ in rows_of(warehouse.ledger())) == date(2020, 3, 8)
@@ -92,6 +94,17 @@ def test_a_stopped_load_keeps_its_ids_while_another_overtakes_it(spark, tmp_path
     assert rows_of(ids) == [(0, "first"), (1, "first"), (2, "second")]
 
 
+def test_repaired_tables_pass_the_key_checks_and_lose_no_row(spark, awkward_dir, tmp_path):
+    updates.repair_stored_warehouse(spark, awkward_dir, str(tmp_path))
+    stored = Inputs(spark, awkward_dir).stored(*append.TABLES)
+    repaired = {role: spark.read.parquet(str(tmp_path / role)) for role in stored}
+    assert check_stored(repaired).where("NOT passed AND (column_name = 'tripid' OR column_name = '*')").isEmpty()
+    assert unshared_ids(repaired).where("finding <> 'no_trip'").isEmpty()
+    for role, rows in stored.items():
+        quarantined = spark.read.parquet(str(tmp_path / f"{role}_quarantine")).select(*rows.columns)
+        assert_same_rows(rows_of(repaired[role].union(quarantined)), rows_of(rows.distinct()))
+
+
 def test_amendments_in_any_order_and_twice_equal_one_merge(spark, awkward_dir, tmp_path):
     data = Inputs(spark, awkward_dir)
     table = AmendableTrips(spark, str(tmp_path))
@@ -116,7 +129,8 @@ def test_a_stop_while_a_month_is_swapped_loses_no_trip(spark, tmp_path):
 
     with stopping_at("replace_partitions", "trips", damage=lose_june):
         table.merge(frame(spark, [submission(1, NOON + timedelta(days=1), trip(tip_amount=3.0))], schemas.TRIP_FEED))
-    assert_same_rows(rows_of(table.read().select("tip_amount", "action")), [(3.0, "replaced"), (0.0, None), (0.0, None)])
+    stored = rows_of(table.read().select("tip_amount", "action"))
+    assert_same_rows(stored, [(3.0, "replaced"), (0.0, None), (0.0, None)])
     assert data_files(tmp_path / "trips" / "pickup_month=2020-07-01") == july
 
 
