@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.checks import ChecksFailed
@@ -88,6 +89,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ChecksFailed as failure:
         print(f"checks failed: {failure}", file=sys.stderr)
         return 1
+    except AnalysisException as mistake:
+        print(mistake.getMessage(), file=sys.stderr)
+        return 2
     return 0
 
 

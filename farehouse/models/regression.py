@@ -5,8 +5,8 @@ zone or an hour by its shrunken mean outcome, so the fitted model stays small, a
 the overall mean, and training takes a fixed number of passes however many trips there are.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,21 +28,40 @@ _RIDGE = 1e-6
 # Ids are folded into this many categories, which bounds the model whatever ids the trips have.
 _CATEGORIES = 2**16
 
-PICKUP_ZONE = f"pmod(pulocationid, {_CATEGORIES})"
-DROPOFF_ZONE = f"pmod(dolocationid, {_CATEGORIES})"
-HOUR_AND_WEEKEND = "hour(pickup_time) + IF(weekday(date(pickup_time)) >= 5, 24, 0)"
-WEEKDAY = "weekday(date(pickup_time))"
+_MILES = f"least(greatest(distance, 0.05), {MAX_MILES})"
 
-_LOG_MILES = f"ln(least(greatest(distance, 0.05), {MAX_MILES}))"
+# The features that models choose from.
+NUMBERS = {
+    "log_miles": f"ln({_MILES})",
+    "log_miles_squared": f"pow(ln({_MILES}), 2)",
+    "soft_log_miles": f"ln(1 + {_MILES})",
+    "log_fare": "ln(1 + least(abs(fare_amount), 500))",
+}
+CATEGORIES = {
+    "hour_and_weekend": "hour(pickup_time) + IF(weekday(date(pickup_time)) >= 5, 24, 0)",
+    "weekday": "weekday(date(pickup_time))",
+    "pickup_zone": f"pmod(pulocationid, {_CATEGORIES})",
+    "dropoff_zone": f"pmod(dolocationid, {_CATEGORIES})",
+    "vendor": f"pmod(vendorid, {_CATEGORIES})",
+}
 
 
 @dataclass(frozen=True)
 class TripModel:
-    """What a model predicts, from which trips and which features, all given as SQL.
-
-    ``truth`` shows a trip's real value beside the column ``output``. The regression fits
-    ``label``, categories are encoded by their mean of ``encoded``, and ``answer`` turns the raw
-    ``prediction`` back into an ``outcome``.
+    """What a model predicts, from which trips and which features.
+
+    Attributes:
+        eligible: Filter for the trips that the model applies to.
+        outcome: The value to predict, which examples carry as the column ``outcome``.
+        truth: How results show the real outcome.
+        output: The name of the predicted column.
+        numbers: Features from ``NUMBERS``.
+        categories: Features from ``CATEGORIES``.
+        label: What the regression is fitted to.
+        encoded: The value whose mean stands in for a category.
+        answer: Turns the regression's ``prediction`` back into an outcome.
+        binary: Whether the outcome is 0 or 1, and the answer a probability.
+        metric: ``mse`` or ``mae``, by which the model is judged.
     """
 
     eligible: str
@@ -57,40 +76,35 @@ class TripModel:
     binary: bool = False
     metric: str = "mse"
 
-    def examples(self, trips: DataFrame, *keep: str) -> DataFrame:
-        """The eligible trips with their ``outcome`` and features, after the ``keep`` expressions."""
-        return self.features(trips.where(self.eligible), *keep, f"{self.outcome} AS outcome")
-
     def features(self, trips: DataFrame, *keep: str) -> DataFrame:
+        """The model's features of clean trips, after the ``keep`` expressions."""
         return trips.selectExpr(
             *keep,
-            *[f"double({value}) AS {name}" for name, value in self._named("number", self.numbers).items()],
-            *[f"int({value}) AS {name}" for name, value in self._named("category", self.categories).items()],
+            *[f"double({NUMBERS[name]}) AS {name}" for name in self.numbers],
+            *[f"int({CATEGORIES[name]}) AS {name}" for name in self.categories],
         )
 
-    @staticmethod
-    def _named(prefix: str, values: Sequence[str]) -> Mapping[str, str]:
-        return {f"{prefix}_{i}": value for i, value in enumerate(values)}
+    def examples(self, trips: DataFrame, *keep: str) -> DataFrame:
+        """The eligible trips with their ``outcome`` and features, after the ``keep`` expressions."""
+        return self.features(trips.where(self.eligible), *keep, f"{self.outcome} AS outcome")
 
     def fit(self, examples: DataFrame) -> PipelineModel:
         """Fit on stored, non-empty examples."""
-        encodings = list(self._named("encoding", self.categories))
-        stages = [
-            VectorAssembler(inputCols=[*self._named("number", self.numbers), *encodings], outputCol="features"),
-            LogisticRegression(regParam=_RIDGE, maxIter=20, tol=1e-4, family="binomial")
-            if self.binary
-            else LinearRegression(regParam=_RIDGE, solver="normal"),
-        ]
-        if encodings:
-            encoder = TargetEncoder(
-                inputCols=list(self._named("category", self.categories)),
-                outputCols=encodings,
-                labelCol="encoded",
-                targetType="continuous",
-                smoothing=_SMOOTHING,
-                handleInvalid="keep",
-            )
-            stages.insert(0, encoder)
+        encodings = [f"{name}_mean" for name in self.categories]
+        encoder = TargetEncoder(
+            inputCols=list(self.categories),
+            outputCols=encodings,
+            labelCol="encoded",
+            targetType="continuous",
+            smoothing=_SMOOTHING,
+            handleInvalid="keep",
+        )
+        assembler = VectorAssembler(inputCols=[*self.numbers, *encodings], outputCol="features")
+        if self.binary:
+            regression = LogisticRegression(regParam=_RIDGE, maxIter=20, tol=1e-4, family="binomial")
+        else:
+            regression = LinearRegression(regParam=_RIDGE, solver="normal")
+        stages = [encoder, assembler, regression] if encodings else [assembler, regression]
         labelled = examples.selectExpr("*", f"double({self.label}) AS label")
         return Pipeline(stages=stages).fit(labelled.selectExpr("*", f"{self.encoded} AS encoded"))
 
@@ -101,17 +115,22 @@ class TripModel:
             scored = scored.withColumn("prediction", vector_to_array("probability")[1])
         return scored.selectExpr(*keep, f"double({self.answer}) AS {self.output}")
 
+    def score(self, path: str, trips: DataFrame) -> DataFrame:
+        """Add the answer of the model saved at ``path`` to new trips, whose outcome needn't be known."""
+        return self.predict(PipelineModel.load(path), self.features(trips, "*"), *trips.columns)
+
 
 # Duration is fitted on a log scale, where congestion multiplies and the fit aims at the median.
+# Hours and zones are encoded by their pace, so that one with long trips doesn't pass for slow.
 DURATION = TripModel(
     eligible=IS_PLAUSIBLE,
     outcome=DURATION_S,
     truth="outcome AS duration_s",
     output="predicted_s",
-    numbers=[_LOG_MILES, f"pow({_LOG_MILES}, 2)", f"ln(1 + exp({_LOG_MILES}))"],
-    categories=[HOUR_AND_WEEKEND, PICKUP_ZONE, DROPOFF_ZONE],
+    numbers=["log_miles", "log_miles_squared", "soft_log_miles"],
+    categories=["hour_and_weekend", "pickup_zone", "dropoff_zone"],
     label="ln(outcome)",
-    encoded="label - number_2",
+    encoded="label - soft_log_miles",
     answer=f"least(greatest(exp(prediction), {MIN_DURATION_S}), {MAX_DURATION_S})",
     metric="mae",
 )
@@ -122,8 +141,8 @@ CARD_PAYMENT = TripModel(
     outcome=f"int(payment_type = {CARD})",
     truth=f"IF(outcome = 1, {CARD}, {CASH}) AS payment_type",
     output="card_probability",
-    numbers=[_LOG_MILES, "ln(1 + least(abs(fare_amount), 500))"],
-    categories=[HOUR_AND_WEEKEND, PICKUP_ZONE, DROPOFF_ZONE],
+    numbers=["log_miles", "log_fare"],
+    categories=["hour_and_weekend", "pickup_zone", "dropoff_zone"],
     binary=True,
 )
 
@@ -132,18 +151,11 @@ PARTY_SIZE = TripModel(
     outcome="passengers",
     truth="outcome AS passengers",
     output="expected_passengers",
-    numbers=[_LOG_MILES],
-    categories=[HOUR_AND_WEEKEND, WEEKDAY, PICKUP_ZONE, DROPOFF_ZONE, f"pmod(vendorid, {_CATEGORIES})"],
+    numbers=["log_miles"],
+    categories=list(CATEGORIES),
     answer="least(greatest(prediction, 1), 9)",
 )
 
-# Ever richer duration models, for comparison on held-out months.
-DURATION_CANDIDATES = {
-    "distance": replace(DURATION, categories=[]),
-    "distance_and_hour": replace(DURATION, categories=DURATION.categories[:1]),
-    "distance_hour_and_zones": DURATION,
-}
-
 
 def save(fitted: PipelineModel, path: str) -> None:
     fitted.write().overwrite().save(path)

@@ -1,5 +1,6 @@
 """Choosing a duration model by how well each candidate predicts months it hasn't seen."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -7,10 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import month_start_sql
-from farehouse.models.regression import DURATION, DURATION_CANDIDATES, save
+from farehouse.models.regression import DURATION, save
 from farehouse.operators.frames import union_all
 from farehouse.storage import materialize, no_rows, side_by_side, write_table
 
+# Ever richer duration models.
+CANDIDATES = {
+    "distance": replace(DURATION, categories=[]),
+    "distance_and_hour": replace(DURATION, categories=["hour_and_weekend"]),
+    "distance_hour_and_zones": DURATION,
+}
+
 _RESULT = (
     "test_month date, candidate string, training_trips bigint, test_trips bigint, mae_s double, "
     "overall_mae_s double, selected boolean"
@@ -34,14 +42,14 @@ def select_duration_model(trips: DataFrame, base: str, folds: int = 3) -> DataFr
     to ``base/model``. Returns, and writes to ``base/comparison``, one row per month and candidate.
     """
     spark = trips.sparkSession
-    # The candidates use leading subsets of the fullest model's features, so one table serves all.
+    # The candidates use subsets of the fullest model's features, so one table serves all.
     examples = materialize(DURATION.examples(trips, f"{month_start_sql('pickup_time')} AS month"))
     months = _test_months(examples, folds)
     if not months:
         return no_rows(spark, _RESULT)
 
     def trial(name: str, month: date) -> DataFrame:
-        candidate = DURATION_CANDIDATES[name]
+        candidate = CANDIDATES[name]
         fitted = candidate.fit(examples.where(F.col("month") < month))
         return candidate.predict(
             fitted,
@@ -52,7 +60,7 @@ def select_duration_model(trips: DataFrame, base: str, folds: int = 3) -> DataFr
             "outcome",
         )
 
-    trials = side_by_side(spark, *[partial(trial, name, month) for name in DURATION_CANDIDATES for month in months])
+    trials = side_by_side(spark, *[partial(trial, name, month) for name in CANDIDATES for month in months])
     by_candidate = Window.partitionBy("candidate")
     errors = materialize(
         union_all(trials)
@@ -64,5 +72,5 @@ def select_duration_model(trips: DataFrame, base: str, folds: int = 3) -> DataFr
         )
     )
     best = errors.orderBy("overall_mae_s", "candidate").first().candidate
-    save(DURATION_CANDIDATES[best].fit(examples), f"{base}/model")
+    save(CANDIDATES[best].fit(examples), f"{base}/model")
     return write_table(errors.withColumn("selected", F.col("candidate") == best), f"{base}/comparison")

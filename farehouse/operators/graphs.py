@@ -13,6 +13,8 @@ from farehouse.operators.frames import task_count, union_all
 from farehouse.storage import materialize
 
 _WALKS_PER_CHECK = 12
+# The order in which tasks finish moves a sum of floats by less than this.
+_SUMMING_NOISE = 1e-12
 
 
 def _transitions(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
@@ -147,14 +149,13 @@ def refine_communities(edges: DataFrame, start: DataFrame, tolerance: float = 1e
         reached, top_gain, gainful = assessed.selectExpr(
             "sum(part)", "max(gain)", "count_if(gain > 0)"
         ).first()
-        if reached > modularity:
+        if reached > modularity + _SUMMING_NOISE:
             members, modularity, movers = assessed, reached, gainful
             if top_gain <= tolerance:
                 break
         else:
             movers = max(movers // 4, 1)
-        cutoff = F.desc("gain"), F.asc("node")
-        moving = members.orderBy(*cutoff).limit(movers).selectExpr("node", "target AS moved_to")
+        moving = members.orderBy(F.desc("gain"), "node").limit(movers).selectExpr("node", "target AS moved_to")
         trial = members.join(moving, "node", "left").selectExpr(
             "node", "degree", "coalesce(moved_to, community) AS community"
         )

@@ -19,6 +19,9 @@ SCHEMAS = {
     "prior_admin": schemas.ADMIN,
 }
 
+# A backlog is worked off in batches of this size, so that a stop doesn't lose all progress on it.
+_BATCH_BYTES = 256 * 2**30
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -34,7 +37,6 @@ class Tables:
         """The table as a stream of its files, to which more can be added."""
         # By default the source silently skips a file that is a week older than the newest.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
         # The file source takes a folder or a glob, and only a glob can also name a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.options(**limit).parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -11,6 +11,7 @@ from farehouse.functions.times import pickup_month
 from farehouse.operators import incremental
 from farehouse.operators.frames import union_all
 from farehouse.schemas import CLEAN_TRIP
+from farehouse.warehouse import monthly
 from farehouse.warehouse.trips import complete_submissions
 
 # What stays the same when a trip is amended. A reversal has another fare, so it is its own trip.
@@ -44,7 +45,7 @@ class AmendableTrips:
     def start(self, trips: DataFrame) -> None:
         """Store the clean trips that the table begins with, unless that is already done."""
         if not storage.is_written(self.spark, self._trips):
-            storage.write_table(trips.select("*", pickup_month()), self._trips, _BY_MONTH)
+            monthly.publish_all(trips, self._trips)
 
     def read(self) -> DataFrame:
         """All stored trips. Those that came from the feed have a ``submission_id``."""

@@ -15,8 +15,13 @@ _SCHEMA = StructType(list(CLEAN_TRIP)).add("pickup_month", "date")
 
 
 def publish_all(trips: DataFrame, path: str) -> None:
-    """Replace the whole table."""
-    storage.write_table(trips.select("*", pickup_month()), path, ["pickup_month"])
+    """Replace the whole table.
+
+    Rebalancing gathers each month and cuts it into tasks of even size. Without it, every task
+    would write a small file to every month.
+    """
+    by_month = trips.select("*", pickup_month()).hint("rebalance", "pickup_month")
+    storage.write_table(by_month, path, ["pickup_month"])
 
 
 def publish_month(trips: DataFrame, path: str, month: date) -> None:

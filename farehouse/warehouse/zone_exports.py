@@ -122,14 +122,15 @@ def merge_exports(start: DataFrame, exports: DataFrame, path: str) -> DataFrame:
     incremental.finish_rewrite(spark, path, initial.schema)
     is_stored = storage.is_written(spark, path)
     current = storage.read_table(spark, path, initial.schema) if is_stored else initial
-    incoming = observations(exports).select("locationid", "state.*", "export_id", "exported_at")
+    # One ordering ranks exports and the rows within one, so each task sends on a single row per zone.
+    standing = (
+        "min(struct(export_id IS NULL, TIMESTAMP_NTZ '2000-01-01' - exported_at, ~export_id, "
+        f"{_STATE} AS state, export_id, exported_at)) AS last"
+    )
     merged = (
-        union_all([current, incoming])
+        union_all([current, complete_rows(exports)])
         .groupBy("locationid")
-        .agg(
-            F.expr(f"max(struct(exported_at, export_id, {_STATE} AS state)) AS last"),
-            F.expr("max(initial) AS initial"),
-        )
+        .agg(F.expr(standing), F.expr("max(initial) AS initial"))
         .select("locationid", "last.state.*", "last.export_id", "last.exported_at", "initial")
     )
     incremental.rewrite(merged, path)

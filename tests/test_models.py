@@ -41,8 +41,8 @@ def test_a_regression_beats_its_baseline_and_its_saved_copy_agrees(spark, medium
 
     # A trip to be scored has no outcome yet, nor anything that would give it away.
     known = later.drop("dropoff_time", "passengers", "payment_type", "tip_amount", "total_amount")
-    again = model.predict(PipelineModel.load(str(tmp_path / "model")), model.features(known))
-    assert_same_rows(rows_of(again), rows_of(result.select(model.output)))
+    again = model.score(str(tmp_path / "model"), known)
+    assert_same_rows(*(rows_of(scored.select("pickup_time", model.output)) for scored in (again, result)))
 
 
 @pytest.mark.parametrize("name", REGRESSIONS)
