@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from farehouse.codes import CARD, CASH
@@ -103,7 +103,8 @@ class TripModel:
         if self.binary:
             regression = LogisticRegression(regParam=_RIDGE, maxIter=20, tol=1e-4, family="binomial")
         else:
-            regression = LinearRegression(regParam=_RIDGE, solver="normal")
+            # The same least squares as LinearRegression, without its second pass for a summary.
+            regression = GeneralizedLinearRegression(regParam=_RIDGE, family="gaussian")
         stages = [encoder, assembler, regression] if encodings else [assembler, regression]
         labelled = examples.selectExpr("*", f"double({self.label}) AS label")
         return Pipeline(stages=stages).fit(labelled.selectExpr("*", f"{self.encoded} AS encoded"))

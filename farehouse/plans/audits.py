@@ -82,7 +82,7 @@ def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_orphan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which zone ids make trips vanish from the trip dimension, and with how much revenue."""
     data = Inputs(spark, data_dir)
-    return trips.orphan_zones(data.trips, data["raw_locations"])
+    return trips.orphan_zones(data["raw_trips"], data["raw_locations"])
 
 
 def check_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def check_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_zone_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find zones whose coordinates lie far outside the city, and how many trips they affect."""
     data = Inputs(spark, data_dir)
-    return trips.misplaced_zones(data.trips, data.zones)
+    return trips.misplaced_zones(data["raw_trips"], data.zones)
 
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

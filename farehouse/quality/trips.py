@@ -7,11 +7,10 @@ from farehouse.functions.geo import EARTH_RADIUS_KM, great_circle
 from farehouse.functions.money import cents_sql, money, money_sql, revenue
 from farehouse.functions.times import DURATION_S, from_seconds_sql, to_seconds_sql
 from farehouse.operators.clusters import proximity_clusters
-from farehouse.operators.ordered import percentiles
 from farehouse.storage import materialize
 from farehouse.warehouse.star import CODE_LABELS
-from farehouse.warehouse.trips import MAX_DURATION_S, MAX_MILES
-from farehouse.warehouse.zones import clean_locations
+from farehouse.warehouse.trips import MAX_DURATION_S, MAX_MILES, clean_trips
+from farehouse.warehouse.zones import at_both_ends, clean_locations
 
 # The charges that a total is made of.
 CHARGES = (
@@ -50,13 +49,22 @@ def unlisted_codes(trips: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def orphan_zones(trips: DataFrame, raw_locations: DataFrame) -> DataFrame:
+def _trips_touching(raw_trips: DataFrame, zones: DataFrame, inside: bool) -> DataFrame:
+    """The clean trips with an end inside, or outside, some zones. Only those are deduplicated."""
+    marked = at_both_ends(raw_trips, zones, how="left", listed="true")
+    test = "IS NOT NULL" if inside else "IS NULL"
+    return clean_trips(marked.where(f"pickup_listed {test} OR dropoff_listed {test}"))
+
+
+def orphan_zones(raw_trips: DataFrame, raw_locations: DataFrame) -> DataFrame:
     """The zone ids that keep trips out of the trip dimension, and the revenue that goes with them."""
-    ends = "stack(2, 'pickup', pulocationid, 'dropoff', dolocationid) AS (role, locationid)"
+    known = clean_locations(raw_locations).select("locationid").distinct()
     listed = raw_locations.selectExpr("locationid", "'incomplete' AS reason").distinct()
+    ends = "stack(2, 'pickup', pulocationid, 'dropoff', dolocationid) AS (role, locationid)"
     return (
-        trips.selectExpr(ends, "pickup_time", "total_amount")
-        .join(clean_locations(raw_locations), "locationid", "left_anti")
+        _trips_touching(raw_trips, known, inside=False)
+        .selectExpr(ends, "pickup_time", "total_amount")
+        .join(known, "locationid", "left_anti")
         .groupBy("role", "locationid")
         .agg(
             F.count("*").alias("trips"),
@@ -70,28 +78,27 @@ def orphan_zones(trips: DataFrame, raw_locations: DataFrame) -> DataFrame:
     )
 
 
-def misplaced_zones(trips: DataFrame, zones: DataFrame, max_km: float = 100.0) -> DataFrame:
-    """The zones far from the city's median point or off the globe, and the trips that touch them."""
-    coordinates = zones.selectExpr("stack(2, 0, latitude, 1, longitude) AS (axis, degrees)")
-    medians = percentiles(coordinates.groupBy("axis", "degrees").count(), ["axis"], "degrees", {"median": 50})
-    centre = dict(medians.collect())
-    distance = great_circle(
-        ("latitude", "longitude"), (f"({centre.get(0, 0.0)}D)", f"({centre.get(1, 0.0)}D)"), EARTH_RADIUS_KM
-    )
+def _far_from_centre(zones: DataFrame, max_km: float) -> DataFrame:
+    """The zones far from the median point of all zones, and with a null distance those off the globe."""
+    medians = [f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {axis})" for axis in ("latitude", "longitude")]
+    centre = tuple(f"({degrees or 0.0}D)" for degrees in zones.selectExpr(*medians).first())
+    distance = great_circle(("latitude", "longitude"), centre, EARTH_RADIUS_KM)
     on_globe = F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    return zones.select(
+        "locationid", "zone", "latitude", "longitude", F.when(on_globe, distance).alias("km_from_centre")
+    ).where(f"km_from_centre IS NULL OR km_from_centre > {float(max_km)}D")
+
+
+def misplaced_zones(raw_trips: DataFrame, zones: DataFrame, max_km: float = 100.0) -> DataFrame:
+    """The zones whose coordinates lie far outside the city, and the clean trips that touch them."""
+    misplaced = _far_from_centre(zones, max_km)
     touching = (
-        trips.selectExpr("explode(array(pulocationid, nullif(dolocationid, pulocationid))) AS locationid")
+        _trips_touching(raw_trips, misplaced, inside=True)
+        .selectExpr("explode(array(pulocationid, nullif(dolocationid, pulocationid))) AS locationid")
         .groupBy("locationid")
         .agg(F.count("*").alias("trips"))
     )
-    return (
-        zones.select(
-            "locationid", "zone", "latitude", "longitude", F.when(on_globe, distance).alias("km_from_centre")
-        )
-        .where(f"km_from_centre IS NULL OR km_from_centre > {float(max_km)}D")
-        .join(touching, "locationid", "left")
-        .fillna(0, ["trips"])
-    )
+    return misplaced.join(touching, "locationid", "left").fillna(0, ["trips"])
 
 
 def range_violations(trips: DataFrame, year: int) -> DataFrame:

@@ -7,7 +7,7 @@ a batch reads only for the days it touches, and a batch writes to folders named
 replaying it changes nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -39,7 +39,7 @@ class Batch:
         schema = like.withColumn("batch", F.lit(0).cast("long")).schema
         return storage.read_or_empty(self.spark, f"{self.output}/{table}", schema)
 
-    def on_days(self, table: str, like: DataFrame, days: Sequence[date]) -> DataFrame:
+    def on_days(self, table: str, like: DataFrame, days: Collection[date]) -> DataFrame:
         """The rows that ``admit`` has stored for some days."""
         months = [day.replace(day=1) for day in days]
         return self.so_far(table, like).where(on_dates("month", months) & on_dates("day", days))

@@ -1,10 +1,10 @@
 """Streams that keep the live view current: demand, revenue and busy spells."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse import storage
-from farehouse.functions.money import cents_sum, money, money_total
+from farehouse.functions.money import cents_sql, cents_sum, money, money_total
 from farehouse.functions.times import floor_time_sql, hour_start, pickup_date
 from farehouse.operators.frames import union_all
 from farehouse.operators.incremental import unseen
@@ -140,7 +140,7 @@ def daily_revenue(feed: DataFrame, output: str) -> DataFrame:
     return run(feed, output, step, "daily_revenue", _DAILY)
 
 
-def _merge_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
+def _merge(stretches: DataFrame, *keys: str | Column) -> DataFrame:
     return stretches.groupBy("pulocationid", *keys).agg(
         F.min("first_pickup").alias("first_pickup"),
         F.max("last_pickup").alias("last_pickup"),
@@ -149,36 +149,37 @@ def _merge_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _join_up(stretches: DataFrame, pause_s: int, *within: str) -> DataFrame:
+    """Merge a zone's consecutive stretches of pickups unless over ``pause_s`` lie between them."""
+    in_order = Window.partitionBy("pulocationid", *within).orderBy("first_pickup")
+    paused = F.col("first_pickup") > F.lag("last_pickup").over(in_order) + F.expr(f"INTERVAL {pause_s} SECONDS")
+    numbered = stretches.withColumn("paused", paused).withColumn("spell", F.count_if("paused").over(in_order))
+    return _merge(numbered, *within, "spell").drop("spell")
+
+
 def busy_spells(feed: DataFrame, output: str, pause_s: int = 600) -> DataFrame:
     """Keep in ``spells`` the runs of pickups in a zone without a pause of over ``pause_s``.
 
-    No such pause fits in a slot of that length, so each slot is kept as one summary row. Spells
-    are joined up anew from those rows, because a late trip can unite any two. A zone has 144
-    slots a day at most, however busy it is.
+    No such pause fits in a slot of that length, so a zone's pickups shrink to one row per slot,
+    however busy it is. A late trip can unite any two spells, so the slots of each touched month
+    are joined up again into ``stretches``, and those are then joined across the months' ends.
     """
-    in_zone = Window.partitionBy("pulocationid").orderBy("slot")
-    paused = F.col("first_pickup") > F.lag("last_pickup").over(in_zone) + F.expr(f"INTERVAL {pause_s} SECONDS")
+    slot = F.expr(f"{floor_time_sql('first_pickup', pause_s)} AS slot")
+
+    def combine(slots: DataFrame) -> DataFrame:
+        return _join_up(_merge(slots, "month", "slot"), pause_s, "month")
 
     def step(rows: DataFrame, batch: Batch) -> None:
-        slots = batch.append(
-            "slots",
-            _new_timely_trips(rows, batch)
-            .groupBy("pulocationid", F.expr(f"{floor_time_sql('pickup_time', pause_s)} AS slot"))
-            .agg(
-                F.min("pickup_time").alias("first_pickup"),
-                F.max("pickup_time").alias("last_pickup"),
-                F.count("*").alias("pickups"),
-                cents_sum("total_amount").alias("cents"),
-            ),
-        )
-        numbered = (
-            _merge_stretches(batch.so_far("slots", slots), "slot")
-            .withColumn("paused", paused)
-            .withColumn("spell", F.count_if("paused").over(in_zone))
-        )
-        spells = _merge_stretches(numbered, "spell").where("pickups > 1")
-        storage.write_table(
-            spells.withColumn("revenue", money("cents")).drop("spell", "cents"), f"{output}/spells"
+        pickups = _new_timely_trips(rows, batch).selectExpr(
+            "pulocationid",
+            "pickup_time AS first_pickup",
+            "pickup_time AS last_pickup",
+            "1L AS pickups",
+            f"{cents_sql('total_amount')} AS cents",
         )
+        batch.restate("stretches", _merge(pickups, slot), "first_pickup", combine)
+        stretches = storage.read_or_empty(batch.spark, f"{output}/stretches", pickups.schema)
+        spells = _join_up(stretches, pause_s).where("pickups > 1").withColumn("revenue", money("cents"))
+        storage.write_table(spells.drop("cents"), f"{output}/spells")
 
     return run(feed, output, step, "spells", _SPELLS)

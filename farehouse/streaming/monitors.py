@@ -1,16 +1,16 @@
 """Streams that watch the feed itself: its quality, its outages and its reversals."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse import storage
 from farehouse.functions.money import cents, money
-from farehouse.functions.times import HOUR_S, floor_time_sql, hour_start
+from farehouse.functions.times import hour_start
 from farehouse.functions.values import any_missing_sql, in_range_sql
 from farehouse.operators.frames import union_all
-from farehouse.operators.incremental import distinct_dates
+from farehouse.operators.incremental import distinct_dates, on_dates
 from farehouse.quality.inputs import REQUIRED_IN_TRIP_FILES
 from farehouse.quality.trips import SAME_RIDE
 from farehouse.schemas import RAW_TRIP
@@ -57,48 +57,54 @@ def hourly_quality(feed: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     return run(feed, output, step, "hourly_quality", _QUALITY)
 
 
-def _silences(hours: DataFrame) -> DataFrame:
-    """Gaps of over an hour. None fits in a clock hour, so each hour's first and last receipt suffice."""
+def _hourly_receipts(receipts: DataFrame, days: set[date]) -> DataFrame:
+    """Per vendor and hour of some days: its first and last receipt, and the ``backlog`` after the first.
+
+    The backlog's ten minutes can reach into the next hour, so each hour is joined to both.
+    """
+    receipts = receipts.select("vendorid", "received_at", "day", hour_start("received_at"))
+    hours = (
+        receipts.where(on_dates("day", days))
+        .groupBy("vendorid", "hour_start")
+        .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    )
     return (
-        hours.groupBy("vendorid", "hour_start")
-        .agg(F.min("first").alias("first_after"), F.max("last").alias("last"))
-        .withColumn("last_before", F.lag("last").over(Window.partitionBy("vendorid").orderBy("hour_start")))
-        .where("first_after > last_before + INTERVAL 1 HOUR")
-        .select("vendorid", "last_before", "first_after")
+        storage.materialize(hours)
+        .withColumn("hour_start", F.explode(F.expr("array(hour_start, hour_start + INTERVAL 1 HOUR)")))
+        .join(receipts, ["vendorid", "hour_start"])
+        .where(f"received_at < first + {_BACKLOG_SPAN}")
+        .groupBy("vendorid", "first", "last")
+        .agg(F.count("*").alias("backlog"))
     )
 
 
-def _with_backlog(silences: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Count the receipts that follow each silence, joining on the one or two hours they can fall in."""
-    first_hour = floor_time_sql("first_after", HOUR_S)
+def _outages(hours: DataFrame) -> DataFrame:
+    """Gaps of over an hour. None fits inside a clock hour, so each hour's latest summary suffices."""
     return (
-        silences.selectExpr("*", f"explode(array({first_hour}, {first_hour} + INTERVAL 1 HOUR)) AS hour_start")
-        .join(receipts.select("vendorid", "received_at", hour_start("received_at")), ["vendorid", "hour_start"])
-        .where(f"received_at >= first_after AND received_at < first_after + {_BACKLOG_SPAN}")
-        .groupBy("vendorid", "last_before", "first_after")
-        .agg(F.count("*").alias("backlog"))
+        hours.groupBy("vendorid", hour_start("first"))
+        .agg(F.expr("max_by(struct(first, last, backlog), batch) AS hour"))
+        .withColumn("last_before", F.lag("hour.last").over(Window.partitionBy("vendorid").orderBy("hour_start")))
+        .where("hour.first > last_before + INTERVAL 1 HOUR")
+        .selectExpr("vendorid", "last_before", "hour.first AS first_after", "hour.backlog")
     )
 
 
 def vendor_outages(feed: DataFrame, output: str) -> DataFrame:
     """Keep in ``outages`` each vendor's silences of over an hour, and the backlog that followed.
 
-    The table is derived anew from hourly summaries, because a late row can split or close a gap.
+    A late row can split or close a gap. So a batch summarises the hours of the days it touches
+    again, and the outages are derived from those summaries, 24 per vendor and day.
     """
+    one_day = timedelta(days=1)
 
     def step(rows: DataFrame, batch: Batch) -> None:
         vendors = rows.where(in_range_sql("vendorid")).selectExpr(*SUBMISSION, "int(vendorid) AS vendorid")
         new = admit_submissions(batch, "seen", vendors)
-        hours = batch.append(
-            "hours",
-            new.groupBy("vendorid", hour_start("received_at")).agg(
-                F.min("received_at").alias("first"), F.max("received_at").alias("last")
-            ),
-        )
-        silences = _silences(batch.so_far("hours", hours))
-        returns = distinct_dates(silences.selectExpr("date(first_after) AS day"), "day")
-        receipts = batch.on_days("seen", new, [*returns, *(day + timedelta(days=1) for day in returns)])
-        storage.write_table(_with_backlog(silences, receipts), f"{output}/outages")
+        # A backlog can cross midnight, so the day before changes too and the day after is needed.
+        changed = {day for touched in distinct_dates(new, "day") for day in (touched - one_day, touched)}
+        receipts = batch.on_days("seen", new, changed | {day + one_day for day in changed})
+        hours = batch.append("hours", _hourly_receipts(receipts, changed))
+        storage.write_table(_outages(batch.so_far("hours", hours)), f"{output}/outages")
 
     return run(feed, output, step, "outages", _OUTAGES)
 

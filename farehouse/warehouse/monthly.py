@@ -28,7 +28,8 @@ def publish_month(trips: DataFrame, path: str, month: date) -> None:
     """Replace one month with its trips among those given, and leave the other months alone.
 
     The filter is applied before deduplication, so only that month is shuffled. Spark stages the
-    new files and swaps the folder at the end, so a rerun never finds half a month.
+    new files and swaps the folder at the end, so a rerun never finds half a month. If the input
+    has no trip in that month, the stored one stays.
     """
     dated = trips.select("*", pickup_month())
     in_month = dated.where(F.col("pickup_month") == month.replace(day=1))

@@ -81,6 +81,14 @@ def test_a_late_trip_unites_two_spells(spark, tmp_path):
     assert rows_of(spells) == [(1, NOON, NOON + timedelta(minutes=30), 5, Decimal("54.00"))]
 
 
+def test_late_rows_split_an_outage_and_add_to_a_backlog_across_midnight(spark, tmp_path):
+    evening, back = NOON.replace(hour=20), NOON.replace(hour=23, minute=58)
+    times = [[evening, back], [back + timedelta(minutes=9), back + timedelta(minutes=10)], [NOON.replace(hour=22)]]
+    batches = [[submission(10 * i + j, at, trip()) for j, at in enumerate(batch)] for i, batch in enumerate(times)]
+    outages = monitors.vendor_outages(feed_of(spark, tmp_path, *batches), str(tmp_path / "out"))
+    assert_same_rows(rows_of(outages), [(2, evening, times[2][0], 1), (2, times[2][0], back, 2)])
+
+
 def test_a_charge_that_comes_later_takes_its_reversal_off_the_unmatched(spark, tmp_path):
     output = str(tmp_path / "out")
     reversal = [sent(1, total_amount=-10.8)]
