@@ -19,6 +19,9 @@ from farehouse.warehouse import load, star
 _JOB_OPTIONS = {
     "output": {"help": "where the job writes; reuse it to resume a stream or a refresh"},
     "through": {"type": date.fromisoformat, "help": "the last date to load"},
+    "year": {"type": int, "help": "the year that the raw trips belong to"},
+    "start": {"type": date.fromisoformat, "help": "the first date that a model predicts"},
+    "reload": {"type": date.fromisoformat, "help": "a date in the month to publish again"},
     "miles": {"type": float, "help": "the distance beyond which a trip is long"},
     "url": {"help": "the JDBC address to load"},
     "strict": {"action": "store_true", "default": None, "help": "fail once a failed check is reported"},

@@ -37,9 +37,9 @@ def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.vendor_scorecard(data.stored("payments", "trips", "admin"), data["trip_codes"])
 
 
-def daily_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_dashboard(spark: SparkSession, data_dir: str, output: str | None = None, year: int = LOAD_YEAR) -> DataFrame:
     """Write the dashboard's trips, riders and revenue for every day of the year."""
-    figures = dashboard.daily_figures(Inputs(spark, data_dir).trips, LOAD_YEAR)
+    figures = dashboard.daily_figures(Inputs(spark, data_dir).trips, year)
     return write_table(figures, f"{output_folder(spark, output)}/daily_dashboard")
 
 
@@ -65,9 +65,9 @@ def busiest_zones_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.busiest_zones(data.trips, data.zones)
 
 
-def zone_demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_demand_surges(spark: SparkSession, data_dir: str, year: int = LOAD_YEAR) -> DataFrame:
     """Find days on which a zone had far more pickups than in the four weeks before."""
-    return demand.surges(Inputs(spark, data_dir).trips, LOAD_YEAR)
+    return demand.surges(Inputs(spark, data_dir).trips, year)
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +98,10 @@ def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.shareable_trips(Inputs(spark, data_dir).trips)
 
 
-def year_over_year_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year_pickups(spark: SparkSession, data_dir: str, year: int = LOAD_YEAR) -> DataFrame:
     """Compare each zone's monthly pickups in the new load with the stored year before."""
     data = Inputs(spark, data_dir)
-    return demand.year_over_year(data.trips, data.zones, data["prior_trips"], LOAD_YEAR)
+    return demand.year_over_year(data.trips, data.zones, data["prior_trips"], year)
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,9 @@ def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.top_routes(Inputs(spark, data_dir).trips)
 
 
-def approx_rolling_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_rolling_routes(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = LOAD_YEAR
+) -> DataFrame:
     """Store a route sketch per day, and estimate from those the routes served in the last 28 days."""
-    daily = estimates.daily_route_sketches(Inputs(spark, data_dir).trips, LOAD_YEAR)
-    return estimates.rolling_routes(write_table(daily, f"{output_folder(spark, output)}/route_sketches"), LOAD_YEAR)
+    daily = estimates.daily_route_sketches(Inputs(spark, data_dir).trips, year)
+    return estimates.rolling_routes(write_table(daily, f"{output_folder(spark, output)}/route_sketches"), year)

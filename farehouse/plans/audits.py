@@ -97,9 +97,9 @@ def check_zone_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.misplaced_zones(data["raw_trips"], data.zones)
 
 
-def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_value_ranges(spark: SparkSession, data_dir: str, year: int = LOAD_YEAR) -> DataFrame:
     """Count, per vendor, the implausible trips that cleaning lets through."""
-    return trips.range_violations(Inputs(spark, data_dir).trips, LOAD_YEAR)
+    return trips.range_violations(Inputs(spark, data_dir).trips, year)
 
 
 def reconcile_fare_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Jobs that fit models. Those that predict write their model, predictions and test errors."""
+"""Jobs that fit models. Those that predict train on the trips before ``start`` and test on the rest."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,33 +10,43 @@ from farehouse.schemas import ROUTE
 from farehouse.storage import output_folder
 
 
-def predict_trip_duration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_trip_duration(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: date = TEST_FROM
+) -> DataFrame:
     """Predict how long a trip takes from its start time, its zones and its distance."""
     trips, base = Inputs(spark, data_dir).trips, output_folder(spark, output)
-    return regression.train_and_test(regression.DURATION, trips, TEST_FROM, base, [*ROUTE, "distance"])
+    return regression.train_and_test(regression.DURATION, trips, start, base, [*ROUTE, "distance"])
 
 
-def predict_payment_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_payment_type(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: date = TEST_FROM
+) -> DataFrame:
     """Predict the chance that a trip is paid by card rather than in cash."""
     trips, base = Inputs(spark, data_dir).trips, output_folder(spark, output)
-    return regression.train_and_test(regression.CARD_PAYMENT, trips, TEST_FROM, base, ROUTE)
+    return regression.train_and_test(regression.CARD_PAYMENT, trips, start, base, ROUTE)
 
 
-def predict_passenger_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_passenger_count(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: date = TEST_FROM
+) -> DataFrame:
     """Predict how many riders a trip carries from its time and place."""
     trips, base = Inputs(spark, data_dir).trips, output_folder(spark, output)
-    return regression.train_and_test(regression.PARTY_SIZE, trips, TEST_FROM, base, ROUTE)
+    return regression.train_and_test(regression.PARTY_SIZE, trips, start, base, ROUTE)
 
 
-def predict_dropoff_zone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_dropoff_zone(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: date = TEST_FROM
+) -> DataFrame:
     """Guess a trip's three likeliest destinations at the moment of pickup."""
-    return destinations.train_and_test(Inputs(spark, data_dir).trips, TEST_FROM, output_folder(spark, output))
+    return destinations.train_and_test(Inputs(spark, data_dir).trips, start, output_folder(spark, output))
 
 
-def forecast_zone_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Forecast hourly pickups in every zone for the first two weeks of December."""
+def forecast_zone_demand(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: date = date(LOAD_YEAR, 12, 1)
+) -> DataFrame:
+    """Forecast hourly pickups in every zone for the two weeks from ``start``, from that year's trips before."""
     data = Inputs(spark, data_dir)
-    since, start = date(LOAD_YEAR, 1, 1), date(LOAD_YEAR, 12, 1)
+    since = date((start - timedelta(days=1)).year, 1, 1)
     return forecast.forecast_demand(data.trips, data.zones, since, start, 14, output_folder(spark, output))
 
 

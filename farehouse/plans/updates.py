@@ -23,11 +23,11 @@ def daily_refresh(
     return warehouse.ledger()
 
 
-def append_new_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def append_new_trips(spark: SparkSession, data_dir: str, output: str | None = None, year: int = LOAD_YEAR) -> DataFrame:
     """Append the new year's trips to copies of the stored star tables, continuing their ids."""
     data, base = Inputs(spark, data_dir), output_folder(spark, output)
     append.copy_tables(data.stored(*append.TABLES), base)
-    return append.append_trips(data.trips, data.locations, base, load=str(LOAD_YEAR))
+    return append.append_trips(data.trips, data.locations, base, load=str(year))
 
 
 def repair_stored_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

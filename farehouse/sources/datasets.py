@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from farehouse.storage import side_by_side
 
-# Spark's own CSV defaults trim spaces and escape quotes with a backslash, which changes values.
+# Spark's own CSV defaults trim spaces, escape quotes with a backslash and drop quoted NUL characters.
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -22,6 +23,9 @@ _CSV = {
 }
 # A CSV file with quoted line breaks can't be split, so each is kept to a size that suits a task.
 _CSV_RECORDS_PER_FILE = 2_000_000
+# A bare empty field reads as null in any case. Naming a null text that never occurs, made of
+# Unicode noncharacters, lets a quoted empty field stay empty text.
+_NO_TEXT = "\uffff\ufdd0\uffff"
 
 _WRITE_OPTIONS = {
     "csv": _CSV | {"maxRecordsPerFile": _CSV_RECORDS_PER_FILE},
@@ -29,9 +33,8 @@ _WRITE_OPTIONS = {
     "parquet": {},
 }
 _READ_OPTIONS = {
-    # Without enforceSchema=False, a file with swapped columns would load silently. A bare empty
-    # field is null in any case, and naming another null text lets a quoted one stay empty text.
-    "csv": _CSV | {"multiLine": True, "enforceSchema": False, "nullValue": "\uffff", "mode": "FAILFAST"},
+    # Without enforceSchema=False, a file with swapped columns would load silently.
+    "csv": _CSV | {"multiLine": True, "enforceSchema": False, "nullValue": _NO_TEXT, "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
     "parquet": {},
 }

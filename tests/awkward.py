@@ -233,9 +233,9 @@ def _stored(draw: random.Random) -> dict[str, list[dict]]:
     return tables
 
 
-def tables() -> dict[str, list[dict]]:
-    """All input tables, the same on every call."""
-    draw = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    """All input tables, the same for the same seed."""
+    draw = random.Random(seed)
     raw = _raw_trips(draw)
     codes = {"vendorid": [1, 2], "ratecodeid": [1, 5], "payment_type": [1, 2, 3, 4], "trip_type": [1, 2]}
     return {

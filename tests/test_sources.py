@@ -17,7 +17,8 @@ from farehouse.warehouse import trip_files, zone_exports
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import NOON, frame, trip
 
-TEXTS = ["", " ", "plain", " padded ", "NA", '"', '""', 'a,"b"', "two\nlines", "cr\r\nlf", "back\\", '\\"', "é😀", "#"]
+TEXTS = ["", " ", "plain", " padded ", "NA", "#", "é😀", "two\nlines", "cr\r\nlf"]
+TEXTS += ['"', '""', 'a,"b"', "back\\", '\\"', '"\0']
 
 
 def files(spark, contents: list[str | None]):
