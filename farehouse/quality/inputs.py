@@ -74,7 +74,10 @@ def integer_casts(raw: DataFrame) -> DataFrame:
 
 
 def loss_by_month(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Account for every raw row: repeated, missing a value, unreadable, in an unknown zone or kept."""
+    """Account for every raw row: repeated, missing a value, unreadable, in an unknown zone or kept.
+
+    A row counts under the first of these that applies, in the month of its pickup if that is readable.
+    """
     fates = ("missing", "unreadable", "unknown_zone", "kept")
     fate = (
         f"CASE WHEN {any_missing_sql(TRIP_VALUES)} THEN 'missing' WHEN NOT {IS_COMPLETE} THEN 'unreadable' "

@@ -122,7 +122,10 @@ def range_violations(trips: DataFrame, year: int) -> DataFrame:
 
 
 def unreconciled_totals(trips: DataFrame) -> DataFrame:
-    """The trips whose total differs from the sum of their charges, compared in cents."""
+    """The trips whose total differs from the sum of their charges, compared in cents.
+
+    The ``cause`` singles out the common case of a total that omits the congestion surcharge.
+    """
     trip = ["vendorid", "pickup_time", "pulocationid", "dolocationid"]
     return (
         trips.selectExpr(

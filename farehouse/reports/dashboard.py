@@ -20,7 +20,10 @@ def days_of(spark: SparkSession, year: int) -> DataFrame:
 
 
 def daily_figures(trips: DataFrame, year: int) -> DataFrame:
-    """Trips, riders and revenue for every day of a year, with trailing and week-on-week figures."""
+    """Trips, riders and revenue for every day of a year, with trailing and week-on-week figures.
+
+    Days without trips show zeros. ``week_change`` compares a day's trips with those seven days before.
+    """
     daily = (
         trips.where(picked_up_in(year))
         .groupBy(pickup_date())

@@ -46,7 +46,10 @@ def busiest_zones(trips: DataFrame, zones: DataFrame, top: int = 3) -> DataFrame
 
 
 def surges(trips: DataFrame, year: int, days: int = 28, factor: int = 3) -> DataFrame:
-    """The days on which a zone had ``factor`` times its mean pickups of the ``days`` before."""
+    """The days on which a zone had ``factor`` times its mean pickups of the ``days`` before.
+
+    Days without trips count as 0 in the ``baseline``, and a surge needs at least ``factor`` pickups.
+    """
     before = (
         Window.partitionBy("pulocationid").orderBy(F.unix_date("pickup_date")).rangeBetween(-days, -1)
     )
@@ -122,7 +125,8 @@ def peak_concurrency(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def nearby_demand(trips: DataFrame, zones: DataFrame, radius_km: float = 2.0) -> DataFrame:
     """Each zone's pickups together with those of all zones within a radius.
 
-    Zones at one point are merged first, and only points in touching cubes of space are compared.
+    A ``local_peak`` has pickups and no busier neighbour. Zones at one point are merged first,
+    and only points in touching cubes of space are compared.
     """
     pickups = trips.groupBy(F.col("pulocationid").alias("locationid")).agg(F.count("*").alias("own_pickups"))
     place = ["latitude", "longitude"]
@@ -231,7 +235,11 @@ def shareable_trips(trips: DataFrame, within_s: int = 300) -> DataFrame:
 
 
 def year_over_year(trips: DataFrame, zones: DataFrame, stored_trips: DataFrame, year: int) -> DataFrame:
-    """Monthly pickups of a year against the stored year before. Stored trips only have zone names."""
+    """Monthly pickups of a year against the stored year before.
+
+    Stored trips only have zone names, so ids that share a name merge. Like the stored ones, the
+    new trips count only if both of their zones are known.
+    """
     now, before = f"trips_{year}", f"trips_{year - 1}"
     month = F.expr("month(date(pickup_time)) AS month_of_year")
     loaded = (

@@ -30,7 +30,11 @@ def zone_ranks(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def fastest_paths(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFrame:
-    """The quickest chain of observed routes between any two zones, each at its median duration."""
+    """The quickest chain of observed routes between any two zones, each at its median duration.
+
+    A route needs ``min_trips`` of plausible duration to serve as a leg. ``direct_seconds`` is the
+    pair's own leg, if it has one.
+    """
     histogram = trips.where(HAS_PLAUSIBLE_DURATION).groupBy(*ROUTE, duration()).count()
     medians = percentiles(
         histogram, ROUTE, "duration_s", {"median_s": 50}, [F.expr("sum(count) AS trips")], few_values=True

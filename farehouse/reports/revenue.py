@@ -20,7 +20,10 @@ _ROUTES_PER_BLOCK = 100_000
 
 
 def rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Revenue and its parts by borough, zone and month, with subtotals and a grand total."""
+    """Revenue and its parts by pickup borough, zone and month, with subtotals and a grand total.
+
+    ``level`` is ``month``, ``zone``, ``borough`` or ``all``. Trips from unknown zones don't count.
+    """
     amounts = {"revenue": "total_amount", "fares": "fare_amount", "tips": "tip_amount", "tolls": "tolls_amount"}
     monthly = trips.groupBy("pulocationid", pickup_month()).agg(
         F.count("*").alias("trips"), *[cents_sum(column).alias(name) for name, column in amounts.items()]
@@ -43,7 +46,10 @@ def rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def borough_growth(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each borough's monthly revenue with its rank, its share and its growth on the month before."""
+    """Each borough's monthly revenue with its rank, its share and its growth on the month before.
+
+    Ties share a rank. A share or growth is null unless what it is measured against is positive.
+    """
     by_zone = trips.groupBy("pulocationid", pickup_month()).agg(cents_sum("total_amount").alias("cents"))
     month = Window.partitionBy("pickup_month")
     borough = Window.partitionBy("borough").orderBy("pickup_month")
@@ -73,7 +79,10 @@ def borough_growth(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def route_concentration(trips: DataFrame) -> DataFrame:
-    """Routes ranked by revenue, marking those that together bring in the first 80% of it."""
+    """Routes ranked by revenue, marking those that together bring in the first 80% of it.
+
+    Routes that earned nothing are left out. The route that crosses the 80% line is still marked.
+    """
     routes = (
         trips.groupBy("pulocationid", "dolocationid")
         .agg(F.count("*").alias("trips"), cents_sum("total_amount").alias("cents"))
@@ -93,7 +102,10 @@ def route_concentration(trips: DataFrame) -> DataFrame:
 
 
 def by_zone_version(trips: DataFrame, observations: DataFrame) -> DataFrame:
-    """Revenue under the zone name and service zone that held when each trip started."""
+    """Revenue under the zone name and service zone that held when each trip started.
+
+    Both are null for trips that started before any export described their zone.
+    """
     pickups = trips.groupBy("pulocationid", F.expr(f"{to_seconds_sql('pickup_time')} AS second")).agg(
         F.count("*").alias("trips"), cents_sum("total_amount").alias("cents")
     )

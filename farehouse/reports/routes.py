@@ -17,7 +17,11 @@ from farehouse.warehouse.zones import at_both_ends, at_pickup
 
 
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips, riders and revenue between every two boroughs, with zeros where nothing ran."""
+    """Trips, riders and revenue between every two boroughs, with zeros where nothing ran.
+
+    ``return_trips`` counts the opposite direction, and ``origin_share`` is the pair's share of all
+    trips from its pickup borough.
+    """
     pair = ["pickup_borough", "dropoff_borough"]
     by_route = trips.groupBy(*ROUTE).agg(
         F.count("*").alias("trips"),
@@ -49,7 +53,10 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def speed_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Average speed by pickup borough, weekend and hour, and how it compares with the borough's."""
+    """Average speed by pickup borough, weekend and hour, and how it compares with the borough's.
+
+    A speed is total miles over total hours of plausible trips, so short rides can't dominate it.
+    """
     borough = Window.partitionBy("borough")
     mph = F.col("miles") / F.col("hours")
     return (
@@ -87,7 +94,11 @@ def duration_stats(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def detour_ratios(trips: DataFrame, zones: DataFrame, min_miles: float = 0.5) -> DataFrame:
-    """Each route's median metered distance over the straight line between its zones' centres."""
+    """Each route's median metered distance over the straight line between its zones' centres.
+
+    Zones closer than ``min_miles`` say nothing and are left out. A ratio far below 1 points to a
+    misplaced zone.
+    """
     histogram = trips.where("distance > 0").groupBy(*ROUTE, "distance").count()
     medians = percentiles(histogram, ROUTE, "distance", {"median_miles": 50}, [F.expr("sum(count) AS trips")])
     straight = great_circle(("pickup_lat", "pickup_lon"), ("dropoff_lat", "dropoff_lon"), EARTH_RADIUS_MILES)
@@ -100,7 +111,10 @@ def detour_ratios(trips: DataFrame, zones: DataFrame, min_miles: float = 0.5) ->
 
 
 def fare_outliers(trips: DataFrame, min_trips: int = 10) -> DataFrame:
-    """Standard-rate trips whose fare lies over three interquartile ranges above their route's."""
+    """Standard-rate trips whose fare lies over three interquartile ranges above their route's.
+
+    The ``fence`` is the upper quartile plus that margin. Routes with few trips have none.
+    """
     priced = materialize(
         trips.where(f"ratecodeid = {STANDARD_RATE}")
         .select(*ROUTE, "pickup_time", "distance", cents("fare_amount").alias("fare"))

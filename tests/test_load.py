@@ -1,6 +1,8 @@
 """Whole loads, from files on disk to the written star schema, and the command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -95,3 +97,8 @@ def test_the_command_line_reports_failed_checks_and_wrong_options(spark, awkward
         main(["run", "payment_mix", awkward_dir, "--miles", "3"])
     assert main(["list"]) == 0
     assert catalog.jobs().keys() <= set(capsys.readouterr().out.split())
+
+
+def test_every_job_is_documented():
+    documented = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "JOBS.md").read_text(), re.MULTILINE)
+    assert documented == list(catalog.jobs())

@@ -51,7 +51,8 @@ def test_the_lookup_is_broadcast_only_while_it_is_small(spark, small_dir):
 
 def test_the_long_trips_question_reads_few_columns_and_sorts_nothing(spark, small_dir):
     assert "struct<tripid:bigint,total_amount:double>" in final_plan(loading.sql_over_views(spark, small_dir))
-    assert "TakeOrderedAndProject" in final_plan(loading.long_trips(spark, small_dir))
+    plan = final_plan(loading.long_trips(spark, small_dir))
+    assert "TakeOrderedAndProject" in plan and "hashpartitioning(tripid" not in plan
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
