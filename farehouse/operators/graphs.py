@@ -94,7 +94,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _best_moves(members: DataFrame, edges: DataFrame, total: int, step: int) -> DataFrame:
-    """For each node, its part of the modularity and the move that would raise that the most."""
+    """For each node, its ``part`` of the modularity, and the ``target`` and ``gain`` of its best move.
+
+    A community's pull on a node is the weight between them less what chance would give for their
+    degrees. A move gains twice the new pull less the old, over the total weight. Beside its
+    neighbours' communities, each node is offered a new and empty one.
+    """
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
     placed = members.join(volumes, "community")
     neighbours = placed.selectExpr("node AS dst", "community AS target", "volume AS target_volume")

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+# Resuming relies on both, whatever the session's own settings are.
+_REPLACE_AND_MARK = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -98,7 +100,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table and return it as read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(**_REPLACE_AND_MARK)
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 

@@ -14,8 +14,8 @@ from farehouse.operators.checks import raise_on_failure
 from farehouse.operators.frames import union_all
 from farehouse.operators.profiling import summarize
 from farehouse.quality.star import check_load
-from farehouse.sources import columnar_json, csv_files
 from farehouse.sources.datasets import publish
+from farehouse.sources.folders import read_csv_files, read_json_files
 from farehouse.storage import side_by_side, write_table, write_tables
 from farehouse.warehouse import star, trip_files, zone_exports
 from farehouse.warehouse.trips import clean_trips, rejected_rows
@@ -113,10 +113,7 @@ def build_from_files(
     spark: SparkSession, trip_folder: str, zone_file: str, base: str, strict: bool = False
 ) -> Warehouse:
     """Build the warehouse from a folder of trip CSV files and a column-oriented zone JSON file."""
-    delivered_trips = csv_files.read_files(spark, trip_folder)
-    return build_from_deliveries(
-        delivered_trips, columnar_json.read_documents(spark, zone_file), base, strict
-    )
+    return build_from_deliveries(read_csv_files(spark, trip_folder), read_json_files(spark, zone_file), base, strict)
 
 
 def table_totals(tables: dict[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions.cells import number_sql, whole_number_sql
-from farehouse.sources import csv_files, datasets
+from farehouse.sources import csv_files, datasets, folders
 from farehouse.sources.database import Database, LoadMismatch, private_database
 from farehouse.warehouse import trip_files, zone_exports
 from tests.comparison import assert_same_rows, rows_of
@@ -107,7 +107,7 @@ def test_large_files_are_read_in_pieces_without_cutting_a_record(spark, tmp_path
         (tmp_path / name).write_text("\ufeff" + as_csv(records), encoding="utf-8", newline="")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 200_000)
-    pieces = csv_files.read_files(session, str(tmp_path), piece_bytes=1000)
+    pieces = folders.read_csv_files(session, str(tmp_path), piece_bytes=1000)
 
     per_file = dict(rows_of(pieces.groupBy(F.substring_index("file_name", "/", -1)).count()))
     assert per_file["plain"] > 2 and per_file["breaks"] > 2 and per_file["small"] == 1

@@ -118,6 +118,13 @@ def test_amendments_in_any_order_and_twice_equal_one_merge(spark, awkward_dir, t
     assert_same_rows(rows_of(untouched.select(*unnamed.columns)), rows_of(unnamed))
 
 
+def test_finished_writes_are_recognised_where_markers_are_switched_off(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    storage.write_table(session.range(1), str(tmp_path))
+    assert storage.is_written(session, str(tmp_path))
+
+
 def test_a_stop_while_a_month_is_swapped_loses_no_trip(spark, tmp_path):
     table = AmendableTrips(spark, str(tmp_path))
     table.start(cleaned(spark, [trip(), trip(lasting=60), trip(datetime(2020, 7, 1))]))
