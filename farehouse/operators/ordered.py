@@ -44,7 +44,8 @@ def number_rows(
     for task, first_slot, size in tasks:
         shifts[task] = start - first_slot
         start += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_task]"
+    # One text literal parses quickly however many tasks there are, and is folded into an array.
+    shift = f"CAST(split('{','.join(map(str, shifts))}', ',') AS ARRAY<BIGINT>)[_task]"
     return placed.selectExpr(f"_slot + {shift} AS {quoted(name)}", *columns)
 
 
