@@ -13,8 +13,15 @@ from farehouse.functions.values import quoted
 from farehouse.operators.frames import join_with_nulls
 from farehouse.storage import materialize
 
-# Each doubling of a value spans about 90 bands, so all doubles fit in under 200,000 of them.
-_BANDS_PER_LOG_UNIT = 128
+
+def _sorted_across_tasks(rows: DataFrame, order_by: Sequence[str | Column], *columns: str) -> DataFrame:
+    """Sort by range partitioning and store each row with its ``_task`` and its ``_slot`` there.
+
+    The ranges are cut on the whole ordering, so a hot leading value spreads over many tasks. They
+    come from a sample, and storing the result is what lets several readers agree on them.
+    """
+    placed = ["spark_partition_id() AS _task", "monotonically_increasing_id() AS _slot"]
+    return materialize(rows.orderBy(*order_by).selectExpr(*placed, *columns))
 
 
 def number_rows(
@@ -26,19 +33,14 @@ def number_rows(
 ) -> DataFrame:
     """Prepend each row's position in a global order, dense and counted from ``start``.
 
-    Rows are range-partitioned on the whole ordering, so a hot leading value spreads over many
-    tasks, and written once with their position in the task. Adding each task's offset then needs
-    one count per task. Every reader of the result sees the same numbers, whatever is retried.
-    Order by all columns to make the numbers independent of the input's order as well.
+    Beyond the sort, this needs only one count per task. Every reader of the result sees the same
+    numbers, whatever is retried. Order by all columns to make them independent of the input's
+    order as well.
 
     ``keep`` narrows the columns that are written and returned.
     """
     columns = [quoted(column) for column in keep or rows.columns]
-    placed = materialize(
-        rows.orderBy(*order_by).selectExpr(
-            "spark_partition_id() AS _task", "monotonically_increasing_id() AS _slot", *columns
-        )
-    )
+    placed = _sorted_across_tasks(rows, order_by, *columns)
     tasks = sorted(placed.groupBy("_task").agg(F.min("_slot"), F.count("*")).collect())
     shifts = [0] * (tasks[-1][0] + 1 if tasks else 1)
     for task, first_slot, size in tasks:
@@ -49,34 +51,27 @@ def number_rows(
     return placed.selectExpr(f"_slot + {shift} AS {quoted(name)}", *columns)
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], block: Column, order_by: Sequence[str], weight: str
-) -> DataFrame:
-    """Add ``running``, the sum of ``weight`` up to and including each row, and its group's ``total``.
-
-    ``block`` must never decrease along ``order_by``.
-    """
-    blocked = rows.withColumn("_block", block)
-    across = Window.partitionBy(*keys).orderBy("_block")
-    block_total = F.sum("_weight")
+def running_total(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], weight: str) -> DataFrame:
+    """Add each row's ``position`` from 1 in its group, the ``running`` sum of ``weight`` and the group's ``total``."""
+    placed = _sorted_across_tasks(rows, [*keys, *order_by], "*")
+    across = Window.partitionBy(*keys).orderBy("_task")
     offsets = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.sum(weight).alias("_weight"))
+        placed.groupBy(*keys, "_task")
+        .agg(F.sum(weight).alias("_weight"), F.count("*").alias("_rows"), F.min("_slot").alias("_first_slot"))
         .select(
             *keys,
-            "_block",
-            (block_total.over(across) - F.col("_weight")).alias("_before"),
-            block_total.over(
-                across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ).alias("total"),
+            "_task",
+            (F.sum("_rows").over(across) - F.expr("_rows + _first_slot - 1")).alias("_shift"),
+            (F.sum("_weight").over(across) - F.col("_weight")).alias("_before"),
+            F.sum("_weight").over(Window.partitionBy(*keys)).alias("total"),
         )
     )
-    within = Window.partitionBy(*keys, "_block").orderBy(*order_by)
-    so_far = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        join_with_nulls(blocked, offsets, [*keys, "_block"])
-        .withColumn("running", so_far + F.col("_before"))
-        .drop("_block", "_before")
+    so_far = F.sum(weight).over(Window.partitionBy(*keys, "_task").orderBy("_slot"))
+    return join_with_nulls(placed, offsets, [*keys, "_task"]).select(
+        *map(quoted, rows.columns),
+        F.expr("_slot + _shift AS position"),
+        (so_far + F.col("_before")).alias("running"),
+        "total",
     )
 
 
@@ -94,8 +89,8 @@ def percentiles(
     combined before any shuffle. ``wanted`` maps result columns to percentages, and ``others``
     are further aggregates over the histogram.
 
-    A group's values are split into logarithmic bands that are ranked in parallel. ``few_values``
-    skips that step; set it only where the values come from a small fixed range.
+    A large group's values are ranked by many tasks. ``few_values`` ranks each group in one, which
+    is quicker; set it only where the values come from a small fixed range.
     """
     if few_values:
         group = Window.partitionBy(*keys)
@@ -105,8 +100,7 @@ def percentiles(
             F.sum("count").over(group).alias("total"),
         )
     else:
-        band = F.expr(f"bigint(signum({value}) * log1p(abs({value})) * {_BANDS_PER_LOG_UNIT})")
-        ranked = running_total(histogram, keys, band, [value], "count")
+        ranked = running_total(histogram, keys, [value], "count")
     picks = [
         F.expr(f"min(IF(running * 100 >= total * {int(percent)}, {value}, NULL)) AS {name}")
         for name, percent in wanted.items()

@@ -10,14 +10,13 @@ from farehouse.functions.money import cents_sum, money, money_sum, money_total
 from farehouse.functions.times import DAY_S, from_seconds_sql, pickup_month, to_seconds_sql
 from farehouse.functions.values import in_range_sql
 from farehouse.operators.frames import union_all
-from farehouse.operators.ordered import as_of, number_rows, running_total
+from farehouse.operators.ordered import as_of, running_total
+from farehouse.schemas import ROUTE
 from farehouse.storage import materialize, side_by_side
 from farehouse.warehouse.repair import undisputed
 from farehouse.warehouse.star import LONG_TRIP_MILES, with_label
 from farehouse.warehouse.zones import at_pickup
 
-_ROUTES_PER_BLOCK = 100_000
-
 
 def rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Revenue and its parts by pickup borough, zone and month, with subtotals and a grand total.
@@ -84,15 +83,12 @@ def route_concentration(trips: DataFrame) -> DataFrame:
     Routes that earned nothing are left out. The route that crosses the 80% line is still marked.
     """
     routes = (
-        trips.groupBy("pulocationid", "dolocationid")
+        trips.groupBy(*ROUTE)
         .agg(F.count("*").alias("trips"), cents_sum("total_amount").alias("cents"))
         .where("cents > 0")
     )
-    ranked = number_rows(routes, [F.desc("cents"), "pulocationid", "dolocationid"], "position", start=1)
-    block = F.expr(f"position DIV {_ROUTES_PER_BLOCK}")
-    return running_total(ranked, [], block, ["position"], "cents").select(
-        "pulocationid",
-        "dolocationid",
+    return running_total(routes, [], [F.desc("cents"), *ROUTE], "cents").select(
+        *ROUTE,
         "trips",
         money("cents").alias("revenue"),
         "position",

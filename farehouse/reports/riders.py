@@ -9,7 +9,6 @@ from farehouse.codes import CARD, PAYMENT_TYPES
 from farehouse.functions.money import cents_sql, cents_sum, money_total
 from farehouse.functions.times import pickup_hour, pickup_month, weekend
 from farehouse.operators.ordered import percentiles
-from farehouse.storage import materialize
 from farehouse.warehouse.zones import at_pickup
 
 
@@ -35,7 +34,7 @@ def passenger_mix(trips: DataFrame) -> DataFrame:
     """
     attributes = ["passengers", "trip_type", "weekend"]
     subsets = [[*chosen, "distance"] for size in range(4) for chosen in combinations(attributes, size)]
-    histogram = materialize(
+    histogram = (
         trips.groupBy("passengers", "trip_type", weekend(), "distance")
         .agg(
             F.count("*").alias("count"),
@@ -59,7 +58,7 @@ def card_tip_rates(trips: DataFrame) -> DataFrame:
     """Tipping by hour and trip length. Only card trips count, because cash tips aren't recorded."""
     band = "CASE WHEN distance <= 2 THEN 'short' WHEN distance > 10 THEN 'long' ELSE 'medium' END"
     keys = ["pickup_hour", "distance_band"]
-    histogram = materialize(
+    histogram = (
         trips.where(f"payment_type = {CARD}")
         .select(
             pickup_hour(),

@@ -34,12 +34,24 @@ def test_numbering_skips_over_empty_tasks(many_tasks):
     assert rows_of(numbered) == [(0, 2), (1, 2), (2, 1)]
 
 
-def test_running_totals_carry_across_blocks_and_null_keys(many_tasks):
+def test_running_totals_carry_across_tasks_and_null_keys(many_tasks):
     weights = list(range(-20, 80))
     rows = [(key, i, weight) for key in ("a", None) for i, weight in enumerate(weights)]
-    totals = running_total(frame(many_tasks, rows, "key string, i int, w long"), ["key"], F.expr("i DIV 7"), ["i"], "w")
-    expected = [(key, i, so_far, sum(weights)) for key in ("a", None) for i, so_far in enumerate(accumulate(weights))]
-    assert_same_rows(rows_of(totals.select("key", "i", "running", "total")), expected)
+    totals = running_total(frame(many_tasks, rows, "key string, i int, w long"), ["key"], ["i"], "w")
+    expected = [
+        (key, i, weights[i], i + 1, so_far, sum(weights))
+        for key in ("a", None)
+        for i, so_far in enumerate(accumulate(weights))
+    ]
+    assert len(totals.inputFiles()) == 8
+    assert_same_rows(rows_of(totals), expected)
+
+
+def test_a_group_of_nearly_equal_values_is_still_ranked_by_many_tasks(many_tasks):
+    histogram = many_tasks.range(1001).selectExpr("'hot' AS key", "2.5D + id * 1e-12 AS x", "1L AS count")
+    median = percentiles(histogram, ["key"], "x", {"median": 50})
+    assert len(median.inputFiles()) == 8
+    assert rows_of(median) == [("hot", 2.5 + 500e-12)]
 
 
 @pytest.mark.parametrize("few_values", [False, True])

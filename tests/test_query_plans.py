@@ -5,6 +5,7 @@ import re
 import pytest
 
 from farehouse import storage
+from farehouse.operators import ordered
 from farehouse.plans import analytics, audits, loading, steps
 
 
@@ -20,6 +21,9 @@ def final_plan(result) -> str:
         analytics.revenue_rollup,
         analytics.route_duration_stats,
         analytics.route_detour_ratio,
+        analytics.route_revenue_concentration,
+        analytics.passenger_mix,
+        analytics.card_tip_rates,
         analytics.borough_flow_matrix,
         analytics.peak_concurrent_trips,
         analytics.next_pickup_wait,
@@ -28,8 +32,16 @@ def final_plan(result) -> str:
         audits.check_orphan_zones,
     ],
 )
-def test_trips_are_scanned_once_without_python_or_cross_joins(spark, small_dir, job):
-    plan = final_plan(job(spark, small_dir))
+def test_trips_are_scanned_once_without_python_or_cross_joins(spark, small_dir, monkeypatch, job):
+    plans = []
+
+    def materialize(rows):
+        plans.append(final_plan(rows))
+        return storage.materialize(rows)
+
+    monkeypatch.setattr(ordered, "materialize", materialize)
+    last = final_plan(job(spark, small_dir))
+    plan = "".join([*plans, last])
     assert len(re.findall(r"FileScan parquet \[vendorid", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|Python|InPandas", plan)
 
