@@ -1,13 +1,15 @@
 """Cleaning rules on hand-made rows with known outcomes. The damaged values are made up."""
 
+import random
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from math import inf, nextafter
 
 import pytest
 from pyspark.sql import functions as F
 
 from farehouse import schemas
-from farehouse.functions.money import money_sum
+from farehouse.functions.money import cents, money_sum
 from farehouse.functions.times import DURATION_S, floor_time_sql, parse_time_sql
 from farehouse.operators import cleaning, profiling
 from farehouse.warehouse import star
@@ -53,6 +55,16 @@ def test_amounts_go_to_cents_before_they_are_added(spark, amounts, total):
     assert rows.agg(money_sum("amount")).first()[0] == Decimal(total)
 
 
+def test_cents_follow_the_shortest_decimal_form_next_to_every_half(spark):
+    draw = random.Random(1)
+    halves = [draw.randint(-(10**digits), 10**digits) / 200 for digits in range(12) for _ in range(3000)]
+    amounts = [near for half in halves for near in (half, nextafter(half, inf), nextafter(half, -inf))]
+    converted = frame(spark, [(amount,) for amount in amounts], "amount double").select("amount", cents("amount"))
+    assert dict(rows_of(converted)) == {
+        amount: int(Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) * 100) for amount in amounts
+    }
+
+
 def test_rows_count_once_if_equal_as_written(spark):
     rows = [trip(), trip(), trip(ehail_fee=1.0), trip(extra=-0.0), trip(spelling=TWELVE_HOUR), trip(vendorid=2.5)]
     trips = cleaned(spark, rows)

@@ -180,6 +180,22 @@ def test_trips_whose_parts_do_not_go_together_rank_first(spark):
     assert leaders == {7: "fare", 8: "itemisation"}
 
 
+@pytest.mark.parametrize(
+    ("job", "answer"),
+    [
+        (predictions.predict_trip_duration, "predicted_s"),
+        (predictions.predict_payment_type, "card_probability"),
+        (predictions.predict_passenger_count, "expected_passengers"),
+        (predictions.forecast_zone_demand, "forecast"),
+        (predictions.select_duration_model, "mae_s"),
+        (predictions.score_unusual_trips, "score"),
+    ],
+)
+def test_extreme_values_and_stray_years_give_finite_answers(spark, awkward_dir, job, answer):
+    answers = [value for (value,) in rows_of(job(spark, awkward_dir).select(answer))]
+    assert answers and all(math.isfinite(value) and value >= 0 for value in answers)
+
+
 @pytest.mark.parametrize(
     "job",
     [
