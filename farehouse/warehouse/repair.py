@@ -1,12 +1,13 @@
 """Repairing stored star tables whose trip ids repeat, conflict or lead nowhere."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import stack_named
-from farehouse.storage import materialize, write_tables
+from farehouse.storage import materialize, side_by_side, write_tables
 
 
 def _versions(table: DataFrame) -> DataFrame:
@@ -38,6 +39,16 @@ def _faulty_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _judged(table: DataFrame, faulty: DataFrame) -> DataFrame:
+    """A table's distinct rows with their ``copies`` and their ``outcome``."""
+    return materialize(
+        table.groupBy(*table.columns)
+        .agg(F.count("*").alias("copies"))
+        .join(faulty, "tripid", "left")
+        .withColumn("outcome", F.expr("IF(tripid IS NULL, 'no_id', coalesce(outcome, 'kept'))"))
+    )
+
+
 def repair(tables: Mapping[str, DataFrame], base: str) -> DataFrame:
     """Write ``payments``, ``trips`` and ``admin`` again so that they pass the key checks.
 
@@ -46,14 +57,8 @@ def repair(tables: Mapping[str, DataFrame], base: str) -> DataFrame:
     Returns the stored rows per table and outcome, and how many distinct rows were written for them.
     """
     faulty = materialize(_faulty_ids(tables))
-    judged = {
-        role: rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(faulty, "tripid", "left")
-        .withColumn("outcome", F.expr("IF(tripid IS NULL, 'no_id', coalesce(outcome, 'kept'))"))
-        for role, rows in tables.items()
-    }
-    judged = {role: materialize(rows) for role, rows in judged.items()}
+    steps = [partial(_judged, rows, faulty) for rows in tables.values()]
+    judged = dict(zip(tables, side_by_side(faulty.sparkSession, *steps)))
     kept = {role: rows.where("outcome = 'kept'").select(*tables[role].columns) for role, rows in judged.items()}
     quarantined = {f"{role}_quarantine": rows.where("outcome <> 'kept'") for role, rows in judged.items()}
     write_tables(kept | quarantined, lambda name: f"{base}/{name}")

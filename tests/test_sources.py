@@ -160,6 +160,8 @@ def test_a_database_load_keeps_values_and_can_be_repeated(spark):
         assert database.replace(rows, "things", "id") == (3, 1, 1)
         stored = rows_of(database.read(spark, "things"))
     assert_same_rows(stored, [(1, long_text, 0.1, at), (1, "", None, None), (None, None, None, at)])
+    with pytest.raises(Exception, match="not found"):
+        database.read(spark, "things")
 
 
 def test_a_database_load_that_keeps_doubling_rows_fails(spark, monkeypatch):
