@@ -71,11 +71,14 @@ class DailyWarehouse:
 
         Several dates are caught up in one pass: a trip belongs to the first date that brought it.
         A date that was loaded before it was over is loaded again, and adds only what is new.
+
+        Parquet can't skip data by a zone-less time, so a plain feed is scanned whole. Store it in
+        folders by ``load_date``, the date of ``received_at``, and only the due ones are read.
         """
         load = self._finished_loads()
         if not load:
             raise FileNotFoundError(f"no warehouse has been started under {self.base}")
-        dated = feed.withColumn("load_date", F.to_date("received_at"))
+        dated = feed if "load_date" in feed.columns else feed.withColumn("load_date", F.to_date("received_at"))
         dated = dated if through is None else dated.where(F.col("load_date") <= through)
         entries = self.read("ledger", LEDGER_ENTRY)
         outstanding = storage.materialize(_outstanding(dated, entries))

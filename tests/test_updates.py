@@ -73,6 +73,19 @@ def test_a_refresh_in_steps_with_half_a_day_and_a_stop_equals_one_run(spark, awk
     assert set_aside == sum(row[2] for row in rows_of(warehouse.ledger()))
 
 
+def test_a_refresh_takes_a_feed_stored_by_date(spark, tmp_path):
+    days = [NOON + timedelta(days=day) for day in range(3)]
+    feed = frame(spark, [submission(i, at, trip(at)) for i, at in enumerate(days)], schemas.TRIP_FEED)
+    by_date = storage.write_table(
+        feed.selectExpr("*", "date(received_at) AS load_date"), str(tmp_path / "feed"), ["load_date"]
+    )
+    warehouse = DailyWarehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.start(frame(spark, [trip(days[0])], schemas.RAW_TRIP))
+    warehouse.refresh(by_date, through=days[1].date())
+    ledger = warehouse.ledger().select("load_date", "already_loaded", "added", "warehouse_trips")
+    assert rows_of(ledger) == [(days[0].date(), 1, 0, 1), (days[1].date(), 0, 1, 2)]
+
+
 def test_an_append_that_stopped_is_completed_and_then_adds_nothing(spark, awkward_dir, tmp_path):
     with stopping_at("write_table", "admin/load=2020"):
         updates.append_new_trips(spark, awkward_dir, str(tmp_path))
