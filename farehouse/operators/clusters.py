@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.storage import materialize
+from farehouse.storage import materialize, release
 
 # Points that are alone in a square of this many reaches, away from its rim, are set aside early.
 _REACHES_PER_BLOCK = 120
@@ -29,14 +29,17 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         least = F.expr(f"min(least(xxhash64({step}, a), xxhash64({step}, b))) AS merged")
         merged = materialize(edges.groupBy(*keys, F.col("a").alias("node")).agg(least))
         merges.append(merged)
-        edges = materialize(
+        contracted = materialize(
             edges.join(merged.selectExpr(*keys, "node AS a", "merged AS merged_a"), [*keys, "a"])
             .join(merged.selectExpr(*keys, "node AS b", "merged AS merged_b"), [*keys, "b"])
             .selectExpr(*keys, "merged_a AS a", "merged_b AS b")
             .where("a <> b")
             .distinct()
         )
+        release(edges)
+        edges = contracted
         if edges.isEmpty():
+            release(edges)
             break
 
     labels = None

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 # Resuming relies on both, whatever the session's own settings are.
 _REPLACE_AND_MARK = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Where each table that ``materialize`` wrote lies. Nothing else can be released.
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -34,8 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='farehouse-')}"
 
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
@@ -120,7 +128,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return read_table(spark, path, rows.schema)
+    stored = read_table(spark, path, rows.schema)
+    _SCRATCH_TABLES[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        if path := _SCRATCH_TABLES.pop(table, None):
+            files, located = _locate(table.sparkSession.sparkContext, path)
+            files.delete(located, True)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
