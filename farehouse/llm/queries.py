@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 from farehouse.llm.bpe import encode_documents, read_vocabulary
 from farehouse.llm.corpus import whole_text
 from farehouse.llm.decontamination import find_contamination
+from farehouse.llm.language_id import fit_languages, identify_languages
 from farehouse.llm.line_dedup import dedup_lines
+from farehouse.llm.quality import fit_quality, score_quality
 from farehouse.llm.sharding import assign_shards
+from farehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 40
+QUALITY_THRESHOLD = 0.3
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -28,6 +39,10 @@ def _digest(value: Column | str, name: str) -> Column:
     return F.sha2(value, 256).alias(name)
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words inside 10-word windows of benchmark items, and which items those are."""
     found = find_contamination(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
@@ -35,6 +50,27 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block each page: by the longest rule that fits, else by trees trained on the ruled URLs."""
+    judged = filter_urls(table(spark, sf_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, by a model that hasn't seen the labels of a held-out fifth."""
+    documents, held_out = table(spark, sf_dir, "documents"), _in_fold(0, 5)
+    scored = score_quality(documents, fit_quality(documents, table(spark, sf_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model that hasn't seen a held-out quarter."""
+    documents, held_out = table(spark, sf_dir, "documents"), _in_fold(2, 4)
+    identified = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the bytes that they decode to."""
     vocabulary = read_vocabulary(spark, VOCABULARY_FILE)
