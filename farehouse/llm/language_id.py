@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import chunks, offsets, per_text, run_starts
@@ -179,17 +179,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_size: int = 200
     return LanguageModel(found["lang"].to_pylist(), idf, columns, centroids, np.array(found["usual"].to_pylist()))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, min_closeness: float = 0.25) -> DataFrame:
-    """Add ``lang_pred``, its cosine as ``score``, and ``rejected``.
-
-    A text is rejected if its cosine is under ``min_closeness`` times the usual one for its language
-    and length; ``lang_pred`` still names the nearest language. Ties go to the first language by name.
-
-    A text that is null or has no letter is ``und``, scores 0 and is rejected. A model that has learned
-    no language calls every text ``und`` and rejects no others. Long texts are read whole. Rows don't
-    affect each other, so repeated rows get equal results and nothing is shuffled. Clashing columns
-    and empty tables follow the package's rules.
-    """
+def _identified(documents: DataFrame, model: LanguageModel, min_closeness: float) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
     def prepare() -> Callable[[list[bytes]], Iterable]:
@@ -207,4 +197,23 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_closeness
 
         return classify
 
-    return with_fields(documents, per_text(whole_text(), "lang_pred string, score double, rejected boolean", prepare))
+    return per_text(whole_text(), "lang_pred string, score double, rejected boolean", prepare)
+
+
+def identify_languages(documents: DataFrame, model: LanguageModel, min_closeness: float = 0.25) -> DataFrame:
+    """Add ``lang_pred``, its cosine as ``score``, and ``rejected``.
+
+    A text is rejected if its cosine is under ``min_closeness`` times the usual one for its language
+    and length; ``lang_pred`` still names the nearest language. Ties go to the first language by name.
+
+    A text that is null or has no letter is ``und``, scores 0 and is rejected. A model that has learned
+    no language calls every text ``und`` and rejects no others. Long texts are read whole. Rows don't
+    affect each other, so repeated rows get equal results and nothing is shuffled. Clashing columns
+    and empty tables follow the package's rules.
+    """
+    return with_fields(documents, _identified(documents, model, min_closeness))
+
+
+def drop_unidentified(documents: DataFrame, model: LanguageModel, min_closeness: float = 0.25) -> DataFrame:
+    """The documents that ``identify_languages`` doesn't reject, with their own columns."""
+    return documents.where(~_identified(documents, model, min_closeness)["rejected"])

@@ -19,13 +19,29 @@ def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
     return hashed.groupBy("row", *_HASH).agg(F.collect_list("position").alias("positions"))
 
 
-def _reassembled(lines: Column, dropped: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    return F.struct(
-        F.array_join(F.transform(kept, lambda position: lines[position]), "\n").alias("kept_text"),
-        F.size(lines).cast("long").alias("n_lines"),
-        F.size(dropped).cast("long").alias("n_dropped"),
-    )
+def _dropped_positions(corpus: Corpus, min_documents: int, min_length: int) -> DataFrame:
+    with freeing_shuffles(corpus.rows.sparkSession):
+        held = materialize(_hashed_lines(corpus.texts, min_length))
+        holders = held.groupBy(*_HASH).agg(F.count("*").alias("holders"), F.min("row").alias("earliest"))
+        shared = materialize(holders.where(F.col("holders") >= min_documents))
+        later = join_counted(held, shared, _HASH, "holders", F.col("row")).where("row <> earliest")
+        drops = materialize(later.groupBy("row").agg(F.flatten(F.collect_list("positions")).alias("dropped")))
+    release(held, shared)
+    return drops
+
+
+def _reassembled(facts: Column) -> Column:
+    dropped = F.coalesce(facts["dropped"], F.array().cast("array<int>"))
+
+    def join(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.struct(
+            F.array_join(F.transform(kept, lambda position: lines[position]), "\n").alias("kept_text"),
+            F.size(lines).cast("long").alias("n_lines"),
+            F.size(dropped).cast("long").alias("n_dropped"),
+        )
+
+    return let(F.split(whole_text(), "\n"), join)
 
 
 def dedup_lines(documents: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
@@ -43,16 +59,14 @@ def dedup_lines(documents: DataFrame, min_documents: int = 2, min_length: int =
     the join back is salted for the commonest lines. Built-in functions do all of the work.
     """
     corpus = Corpus.of(documents)
-    with freeing_shuffles(documents.sparkSession):
-        held = materialize(_hashed_lines(corpus.texts, min_length))
-        holders = held.groupBy(*_HASH).agg(F.count("*").alias("holders"), F.min("row").alias("earliest"))
-        shared = materialize(holders.where(F.col("holders") >= min_documents))
-        later = join_counted(held, shared, _HASH, "holders", F.col("row")).where("row <> earliest")
-        drops = materialize(later.groupBy("row").agg(F.flatten(F.collect_list("positions")).alias("dropped")))
-    release(held, shared)
+    return corpus.annotate(_dropped_positions(corpus, min_documents, min_length), _reassembled)
+
+
+def drop_shared_lines(documents: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
+    """The documents with their own columns and the ``text`` that ``dedup_lines`` keeps. Null stays null."""
 
     def result(facts: Column) -> Column:
-        dropped = F.coalesce(facts["dropped"], F.array().cast("array<int>"))
-        return let(F.split(whole_text(), "\n"), lambda lines: _reassembled(lines, dropped))
+        return F.struct(F.when(facts.isNull(), F.col("text")).otherwise(_reassembled(facts)["kept_text"]).alias("text"))
 
-    return corpus.annotate(drops, result)
+    corpus = Corpus.of(documents)
+    return corpus.annotate(_dropped_positions(corpus, min_documents, min_length), result)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from farehouse.llm.bpe import encode_documents, read_vocabulary
 from farehouse.llm.corpus import whole_text
 from farehouse.llm.decontamination import find_contamination
+from farehouse.llm.jaccard_join import jaccard_classes
 from farehouse.llm.language_id import fit_languages, identify_languages
 from farehouse.llm.line_dedup import dedup_lines
 from farehouse.llm.quality import fit_quality, score_quality
 from farehouse.llm.sharding import assign_shards
+from farehouse.llm.substring_dedup import dedup_substrings
 from farehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -56,6 +58,18 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
+def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the bytes that it loses to earlier 100-byte strings and a digest of what stays."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return dedup_substrings(table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _digest("kept", "kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality, by a model that hasn't seen the labels of a held-out fifth."""
     documents, held_out = table(spark, sf_dir, "documents"), _in_fold(0, 5)
@@ -90,3 +104,8 @@ def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many lines it loses to earlier documents and a digest of what stays."""
     deduped = dedup_lines(table(spark, sf_dir, "documents"))
     return deduped.select("doc_id", "n_lines", "n_dropped", _digest("kept_text", "kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_classes(table(spark, sf_dir, "documents")).select("doc_id", "class_id", "n_links")
