@@ -73,7 +73,9 @@ class Corpus:
         """The documents with the fields of ``result``, given their row of ``facts`` as a struct or null."""
         name = unused_name(self.rows, "_facts")
         packed = facts.select(F.col("row").alias(self.key), F.struct(*facts.drop("row").columns).alias(name))
-        return with_fields(self.rows.join(packed, self.key, "left"), result(F.col(name))).drop(self.key, name)
+        # Facts grow with the corpus and can be far larger than their files, so they are never broadcast.
+        joined = self.rows.join(packed.hint("merge"), self.key, "left")
+        return with_fields(joined, result(F.col(name))).drop(self.key, name)
 
     def without(self, stored: DataFrame) -> DataFrame:
         """The documents other than the ``row`` values of a stored table."""
