@@ -66,18 +66,21 @@ class OrderMinHash:
 
     def _dealt(self, elements: Column) -> Column:
         """Packed entry, deal, rank and position, sorted. Fillers of the worst rank complete every entry."""
-        wanted = _SUPPLY * self.entries * self.tuple_size
-        deal_shift = self._entry_shift - (wanted - 1).bit_length()
-        from_hash = (2**63 - 2**self._entry_shift) | (2**deal_shift - 1 - _POSITION)
+        deal_shift = self._entry_shift - (self.entries - 1).bit_length()
 
         def deal(number: Column) -> Column:
             def pack(element: Column) -> Column:
-                drawn = F.xxhash64(F.shiftright(element, _POSITION_BITS), number).bitwiseAND(from_hash)
-                return drawn.bitwiseOR(F.shiftleft(number, deal_shift)).bitwiseOR(element.bitwiseAND(_POSITION))
+                # An odd stride takes an element to another entry in every deal.
+                identity = F.shiftright(element, _POSITION_BITS)
+                entry = (identity + number * F.shiftright(element, 48).bitwiseOR(1)).bitwiseAND(self.entries - 1)
+                rank = F.xxhash64(identity, number).bitwiseAND(2**deal_shift - 1 - _POSITION)
+                place = F.shiftleft(entry * self.entries + number, deal_shift)
+                return place.bitwiseOR(rank).bitwiseOR(element.bitwiseAND(_POSITION))
 
             return F.transform(elements, pack)
 
-        deals = F.transform(F.sequence(F.lit(0).cast("long"), F.ceil(wanted / F.size(elements)) - 1), deal)
+        needed = F.least(F.ceil(_SUPPLY * self.entries * self.tuple_size / F.size(elements)), F.lit(self.entries))
+        deals = F.transform(F.sequence(F.lit(0).cast("long"), needed - 1), deal)
         fillers = [((entry + 1) << self._entry_shift) - 1 for entry in range(self.entries)] * self.tuple_size
         return F.sort_array(F.concat(F.flatten(deals), F.expr(f"array({', '.join(f'{x}L' for x in fillers)})")))
 
