@@ -49,6 +49,8 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             merged = merged.join(labels.withColumnRenamed("node", "merged"), [*keys, "merged"], "left")
             component = f"coalesce(component, {component})"
         labels = merged.selectExpr(*keys, "node", f"{component} AS component")
+    labels = materialize(labels)
+    release(*merges)
     return labels
 
 

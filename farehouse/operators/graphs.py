@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import task_count, union_all
-from farehouse.storage import materialize
+from farehouse.storage import materialize, release
 
 _WALKS_PER_CHECK = 12
 # The order in which tasks finish moves a sum of floats by less than this.
@@ -62,7 +62,9 @@ def pagerank(
             .selectExpr("sum(abs(change))", "sum(IF(node IS NULL, 0, score))")
             .first()
         )
+        release(earlier)
         if moved < tolerance:
+            release(moves)
             return scores.where("node IS NOT NULL").withColumn("score", F.col("score") / on_nodes)
 
 
@@ -84,12 +86,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .where("src <> dst")
             .selectExpr("src", "dst", "cost + step AS cost")
         )
-        best = materialize(
+        earlier, best = best, materialize(
             union_all([best.selectExpr("src", "dst", "cost", "cost AS known"), longer])
             .groupBy("src", "dst")
             .agg(F.min("cost").alias("cost"), F.min("known").alias("known"))
             .selectExpr("src", "dst", "cost", "known IS NULL OR cost < known AS improved")
         )
+        release(earlier)
     return best.selectExpr("src", "dst", f"cost DIV {base} AS weight", f"int(cost % {base}) AS hops")
 
 
@@ -148,17 +151,19 @@ def refine_communities(edges: DataFrame, start: DataFrame, tolerance: float = 1e
     if not total:
         return trial.selectExpr("node", "degree", "node AS community")
 
-    modularity, movers = float("-inf"), 0
+    members, modularity, movers = trial, float("-inf"), 0
     for step in count():
         assessed = materialize(_best_moves(trial, edges, total, step))
         reached, top_gain, gainful = assessed.selectExpr(
             "sum(part)", "max(gain)", "count_if(gain > 0)"
         ).first()
         if reached > modularity + _SUMMING_NOISE:
+            release(members)
             members, modularity, movers = assessed, reached, gainful
             if top_gain <= tolerance:
                 break
         else:
+            release(assessed)
             movers = max(movers // 4, 1)
         moving = members.orderBy(F.desc("gain"), "node").limit(movers).selectExpr("node", "target AS moved_to")
         trial = members.join(moving, "node", "left").selectExpr(

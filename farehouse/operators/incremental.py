@@ -37,23 +37,26 @@ def _staged_steps(spark: SparkSession, path: str) -> list[int]:
     return sorted(map(int, storage.partition_values(spark, f"{path}_staged", "step")))
 
 
-def _publish(rows: DataFrame, staged: str, path: str, partition_by: Sequence[str]) -> None:
+def _publish(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the table, and mark all copies beside it as done with."""
     if partition_by:
         storage.replace_partitions(rows, path, partition_by)
     else:
         storage.write_table(rows, path)
-    storage.mark(rows.sparkSession, f"{staged}/{_PUBLISHED}")
+    for step in _staged_steps(rows.sparkSession, path):
+        storage.mark(rows.sparkSession, f"{path}_staged/step={step}/{_PUBLISHED}")
 
 
 def rewrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table, or the partitions that the rows fall in, with rows derived from itself.
 
-    The rows are first written in full beside the table, under ``<path>_staged``. If the job
-    stops while the table is being replaced, ``finish_rewrite`` completes it from that copy.
+    The rows are first written in full beside the table, under ``<path>_staged``, and that copy is
+    removed at the end. If the job stops while the table is being replaced, the copy stays and
+    ``finish_rewrite`` completes the table from it.
     """
     steps = _staged_steps(rows.sparkSession, path)
-    staged = f"{path}_staged/step={steps[-1] + 1 if steps else 0}"
-    _publish(storage.write_table(rows, staged), staged, path, partition_by)
+    with storage.staging_table(rows, f"{path}_staged/step={steps[-1] + 1 if steps else 0}") as staged:
+        _publish(staged, path, partition_by)
 
 
 def finish_rewrite(
@@ -63,4 +66,4 @@ def finish_rewrite(
     for step in _staged_steps(spark, path)[-1:]:
         staged = f"{path}_staged/step={step}"
         if storage.is_written(spark, staged) and not storage.exists(spark, f"{staged}/{_PUBLISHED}"):
-            _publish(storage.read_table(spark, staged, schema), staged, path, partition_by)
+            _publish(storage.read_table(spark, staged, schema), path, partition_by)

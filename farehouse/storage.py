@@ -6,8 +6,9 @@ the executor that computed them.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache, partial
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_ACTIONS_AT_ONCE = 12
 # Resuming relies on both, whatever the session's own settings are.
 _REPLACE_AND_MARK = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -141,10 +143,21 @@ def release(*tables: DataFrame) -> None:
             files.delete(located, True)
 
 
+@contextmanager
+def staging_table(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+    """Write rows to a folder that must not exist yet, and remove it again unless the block fails."""
+    rows.write.mode("errorifexists").options(**_REPLACE_AND_MARK).parquet(path)
+    yield read_table(rows.sparkSession, path, rows.schema)
+    # The marker goes first, so that a half-removed table never passes for a whole one.
+    for own in (f"{path}/_SUCCESS", path):
+        files, located = _locate(rows.sparkSession.sparkContext, own)
+        files.delete(located, True)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's tail doesn't idle the cluster."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inherit(step)) for step in steps]
     return [step.result() for step in running]
 

@@ -56,11 +56,11 @@ class AmendableTrips:
         """Apply submissions. Their order, repeats and reruns don't change the outcome."""
         incoming = storage.materialize(complete_submissions(feed).distinct().select("*", pickup_month()))
         months = incremental.distinct_dates(incoming, "pickup_month")
-        if not months:
-            return
-        touched = incremental.on_dates("pickup_month", months)
-        winners = _latest_versions(self._remember(incoming, touched))
-        incremental.rewrite(_replace(self.read().where(touched), winners), self._trips, _BY_MONTH)
+        if months:
+            touched = incremental.on_dates("pickup_month", months)
+            winners = _latest_versions(self._remember(incoming, touched))
+            incremental.rewrite(_replace(self.read().where(touched), winners), self._trips, _BY_MONTH)
+        storage.release(incoming)
 
     def _remember(self, incoming: DataFrame, touched: Column) -> DataFrame:
         """Add unseen submissions to the log, and return all that it has for the touched months."""
