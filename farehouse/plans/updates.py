@@ -13,13 +13,20 @@ from farehouse.warehouse.refresh import DailyWarehouse
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, through: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    through: date | None = None,
+    with_zones: bool = False,
 ) -> DataFrame:
-    """Add the feed's dates up to ``through`` to the warehouse, and return the ledger of all loads."""
+    """Add the feed's dates up to ``through`` to the warehouse, and return the ledger of all loads.
+
+    ``with_zones``, given from the first run on, also keeps ``trips`` and ``locations`` from the lookup.
+    """
     data = Inputs(spark, data_dir)
-    warehouse = DailyWarehouse(spark, output_folder(spark, output))
+    warehouse = DailyWarehouse(spark, output_folder(spark, output), data.locations if with_zones else None)
     warehouse.start(data["raw_trips"])
-    warehouse.refresh(data["trip_feed"], through)
+    warehouse.refresh_from(data.path("trip_feed"), through)
     return warehouse.ledger()
 
 

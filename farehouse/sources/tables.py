@@ -30,8 +30,11 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name])
+        return read_table(self.spark, self.path(name), SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, to which more can be added."""

@@ -13,21 +13,27 @@ from pyspark.sql.types import StructType
 
 from farehouse import storage
 from farehouse.functions.money import cents_sum, money_total
-from farehouse.functions.times import pickup_date
+from farehouse.functions.times import pickup_date, pickup_month
 from farehouse.operators.frames import union_all
 from farehouse.operators.incremental import distinct_dates, on_dates, unseen
 from farehouse.operators.ordered import number_rows
-from farehouse.schemas import LEDGER_ENTRY
+from farehouse.schemas import LEDGER_ENTRY, TRIP_FEED
 from farehouse.warehouse import star
 from farehouse.warehouse.trips import RECORD, complete_records, rejected_rows, typed
 
+_RECEIPT = "load_date date, receipt struct<submission_id: bigint, digest: bigint>, copies bigint"
+_FILE = ["_metadata.file_path AS path", "_metadata.file_size AS size", "_metadata.file_modification_time AS modified"]
+_FILE_KEY = ["path", "size", "modified"]
+_FILE_DATE = "path string, size bigint, modified timestamp, load_date date"
+
 
 @dataclass(frozen=True)
 class DailyWarehouse:
-    """A warehouse under ``base``. With ``locations`` it also keeps the trip dimension.
+    """A warehouse under ``base``. With ``locations`` it also keeps the trip dimension and its first lookup.
 
     Beside the star tables it stores ``records``, each trip as written under its id, against
-    which later submissions are checked, and the incomplete submissions as ``rejected``.
+    which later submissions are checked, the incomplete submissions as ``rejected``, and
+    ``receipts`` that say how often each submission has been received.
     """
 
     spark: SparkSession
@@ -62,41 +68,74 @@ class DailyWarehouse:
         """Fill the warehouse with the trips it begins with, unless that is already done."""
         if self._finished_loads():
             return
+        if self.locations is not None:
+            storage.write_table(self.locations, f"{self.base}/locations")
         records = complete_records(raw_trips).distinct().select("*", pickup_date())
         keyed = self._store(records, load=0, first_id=0)
         self._finish(0, keyed.selectExpr("count(*) AS added"))
+        storage.release(keyed)
 
-    def refresh(self, feed: DataFrame, through: date | None = None) -> None:
-        """Load every date of the feed up to ``through`` that has more rows than the ledger knows.
+    def refresh_from(self, feed_path: str, through: date | None = None) -> None:
+        """Load the Parquet files under a path up to ``through``, without opening those that are done with.
 
-        Several dates are caught up in one pass: a trip belongs to the first date that brought it.
-        A date that was loaded before it was over is loaded again, and adds only what is new.
+        Files may be added, replaced or rotated away. A finished file is read again only if a new one
+        holds one of its dates, so that a submission delivered in both counts twice.
+        """
+        listing = self.spark.read.format("binaryFile").load(feed_path).selectExpr(*_FILE)
+        finished = storage.read_or_empty(self.spark, f"{self.base}/finished_files", _FILE_DATE)
+        fresh = listing.join(finished, _FILE_KEY, "left_anti")
+        feed = _dated(storage.read_table(self.spark, feed_path, TRIP_FEED))
+
+        def rows_of(files: DataFrame) -> DataFrame:
+            """Spark applies a filter on paths to its listing. It names only the files of the due dates."""
+            paths = [path for (path,) in files.select("path").distinct().collect()]
+            return feed.where(F.col("_metadata.file_path").isin(paths))
+
+        held = storage.materialize(rows_of(fresh).selectExpr(*_FILE, "load_date").distinct())
+        is_due = F.col("load_date") <= (through or date.max)
+        if dates := distinct_dates(held.where(is_due), "load_date"):
+            still_there = finished.join(listing, _FILE_KEY, "left_semi")
+            due_files = union_all([held, still_there]).where(on_dates("load_date", dates))
+            self._load(rows_of(due_files), dates)
+            done = held.join(held.where(~is_due), "path", "left_anti")
+            done.coalesce(1).write.mode("append").parquet(f"{self.base}/finished_files")
+        storage.release(held)
+
+    def refresh(self, feed: DataFrame, through: date | None = None) -> None:
+        """Load the feed's rows up to ``through`` that no earlier load has received.
 
-        Parquet can't skip data by a zone-less time, so a plain feed is scanned whole. Store it in
-        folders by ``load_date``, the date of ``received_at``, and only the due ones are read.
+        The feed may hold its whole history or only the latest delivery. Several dates are caught up in
+        one pass: a trip belongs to the first date that brought it. All of the feed up to that date is
+        read, which ``refresh_from`` avoids.
         """
+        dated = _dated(feed)
+        self._load(dated, distinct_dates(dated.where(F.col("load_date") <= (through or date.max)), "load_date"))
+
+    def _load(self, dated_feed: DataFrame, dates: list[date]) -> None:
         load = self._finished_loads()
         if not load:
             raise FileNotFoundError(f"no warehouse has been started under {self.base}")
-        dated = feed if "load_date" in feed.columns else feed.withColumn("load_date", F.to_date("received_at"))
-        dated = dated if through is None else dated.where(F.col("load_date") <= through)
-        entries = self.read("ledger", LEDGER_ENTRY)
-        outstanding = storage.materialize(_outstanding(dated, entries))
-        dates = distinct_dates(outstanding, "load_date")
-        if not dates:
-            return
-
-        due = dated.where(on_dates("load_date", dates))
-        keyed, rejected = storage.side_by_side(
-            self.spark,
-            lambda: self._store(self._new_records(due), load, first_id=entries.agg(F.sum("added")).first()[0]),
-            lambda: self._set_aside(due, dates, load),
-        )
-        added = keyed.groupBy("load_date").agg(
-            F.count("*").alias("added"), cents_sum("total_amount").alias("added_cents")
-        )
-        incomplete = rejected.groupBy("load_date").agg(F.count("*").alias("incomplete"))
-        self._finish(load, union_all([outstanding, incomplete, added]))
+        due = storage.materialize(self._unreceived(dated_feed, dates))
+        if not due.isEmpty():
+            first_id = self.read("ledger", LEDGER_ENTRY).agg(F.sum("added")).first()[0]
+            arrivals, receipts = _arrivals(due), due.select("load_date", "receipt", "copies")
+            repeated = rejected_rows(due).withColumn("copies", F.expr("explode(sequence(1, copies))"))
+            set_aside = repeated.drop("receipt", "copies")
+            keyed, rejected, _ = storage.side_by_side(
+                self.spark,
+                lambda: self._store(self._unstored(arrivals), load, first_id),
+                lambda: storage.write_table(set_aside, self._folder("rejected", load)),
+                lambda: storage.write_table(receipts, self._folder("receipts", load)),
+            )
+            added = F.count("*").alias("added"), cents_sum("total_amount").alias("added_cents")
+            figures = [
+                due.groupBy("load_date").agg(F.sum("copies").alias("received")),
+                rejected.groupBy("load_date").agg(F.count("*").alias("incomplete")),
+                keyed.groupBy("load_date").agg(*added),
+            ]
+            self._finish(load, union_all(figures))
+            storage.release(arrivals, keyed)
+        storage.release(due)
 
     def _folder(self, table: str, load: int) -> str:
         return f"{self.base}/{table}/load={load}"
@@ -106,37 +145,51 @@ class DailyWarehouse:
         stopped = begun and not storage.is_written(self.spark, self._folder("ledger", begun - 1))
         return begun - 1 if stopped else begun
 
-    def _new_records(self, due: DataFrame) -> DataFrame:
-        """The records that aren't stored yet. Only the stored ones of their pickup dates are read."""
-        arrivals = storage.materialize(
-            complete_records(due, "load_date")
-            .groupBy(*RECORD)
-            .agg(F.min("load_date").alias("load_date"))
-            .select("*", pickup_date())
+    def _unreceived(self, dated_feed: DataFrame, dates: list[date]) -> DataFrame:
+        """The distinct rows of some dates, with the ``copies`` that the feed has beyond those received before."""
+        on_those_dates = on_dates("load_date", dates)
+        distinct = dated_feed.where(on_those_dates).groupBy(*TRIP_FEED.names, "load_date").count()
+        receipt = F.struct("submission_id", F.xxhash64(*TRIP_FEED.names).alias("digest"))
+        receipts = self.read("receipts", StructType.fromDDL(_RECEIPT)).where(on_those_dates)
+        earlier = receipts.groupBy("receipt").agg(F.sum("copies").alias("copies"))
+        return (
+            distinct.withColumn("receipt", receipt)
+            .join(earlier, "receipt", "left")
+            .withColumn("copies", F.expr("count - coalesce(copies, 0)"))
+            .where("copies > 0")
+            .drop("count")
         )
-        on_their_dates = on_dates("pickup_date", distinct_dates(arrivals, "pickup_date"))
-        return unseen(arrivals, self.read("records", arrivals.schema).where(on_their_dates), RECORD)
+
+    def _unstored(self, arrivals: DataFrame) -> DataFrame:
+        """Only the stored records of the arrivals' pickup months are opened."""
+        days = distinct_dates(arrivals, "pickup_date")
+        in_reach = on_dates("pickup_month", [day.replace(day=1) for day in days]) & on_dates("pickup_date", days)
+        stored = self.read("records", StructType(list(arrivals.schema)).add("pickup_month", "date"))
+        return unseen(arrivals, stored.where(in_reach), RECORD)
 
     def _store(self, records: DataFrame, load: int, first_id: int) -> DataFrame:
         keyed = number_rows(records, [*star.TRIP_ORDER, "spelling"], "tripid", first_id)
-        tables = {"records": keyed} | star.trip_tables(typed(keyed, "tripid"), self.locations)
-        storage.write_tables(tables, lambda name: self._folder(name, load))
+        tables = star.trip_tables(typed(keyed, "tripid"), self.locations)
+        by_month = keyed.select("*", pickup_month())
+        storage.side_by_side(
+            self.spark,
+            lambda: storage.write_table(by_month, self._folder("records", load), ["pickup_month"]),
+            lambda: storage.write_tables(tables, lambda name: self._folder(name, load)),
+        )
         return keyed
 
-    def _set_aside(self, due: DataFrame, dates: list[date], load: int) -> DataFrame:
-        """Write the incomplete rows, except those that an earlier load of their date has."""
-        rejected = rejected_rows(due)
-        earlier = self.read("rejected", rejected.schema).where(on_dates("load_date", dates))
-        new = rejected if earlier.isEmpty() else rejected.exceptAll(earlier)
-        return storage.write_table(new, self._folder("rejected", load))
-
     def _finish(self, load: int, figures: DataFrame) -> None:
         """Write a load's ledger entries, in which the figures that aren't given are 0."""
         blank = storage.no_rows(self.spark, LEDGER_ENTRY)
         storage.write_table(union_all([blank, figures]).fillna(0).coalesce(1), self._folder("ledger", load))
 
 
-def _outstanding(dated_feed: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per date, how many more rows the feed holds than the ledger has entered."""
-    counts = [dated_feed.selectExpr("load_date", "1L AS rows"), entries.selectExpr("load_date", "-received AS rows")]
-    return union_all(counts).groupBy("load_date").agg(F.sum("rows").alias("received")).where("received > 0")
+def _dated(feed: DataFrame) -> DataFrame:
+    """A feed that is stored in folders by ``load_date`` has that column already."""
+    return feed if "load_date" in feed.columns else feed.withColumn("load_date", F.to_date("received_at"))
+
+
+def _arrivals(due: DataFrame) -> DataFrame:
+    """The distinct complete records, each with the first date that brought it."""
+    records = complete_records(due, "load_date").groupBy(*RECORD).agg(F.min("load_date").alias("load_date"))
+    return storage.materialize(records.select("*", pickup_date()))

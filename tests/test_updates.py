@@ -1,5 +1,6 @@
 """Incremental loads: splitting them, repeating them and stopping them half-way changes nothing."""
 
+import os
 import re
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -8,15 +9,16 @@ from pathlib import Path
 import pytest
 
 from farehouse import schemas, storage
+from farehouse.operators import incremental
 from farehouse.plans import catalog, updates
 from farehouse.plans.inputs import Inputs
 from farehouse.quality.star import check_stored, unshared_ids
-from farehouse.warehouse import append, monthly, zone_exports
+from farehouse.warehouse import append, monthly, star, zone_exports
 from farehouse.warehouse.amendments import AmendableTrips
 from farehouse.warehouse.refresh import DailyWarehouse
 from farehouse.warehouse.trips import clean_trips
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables, rows_of
-from tests.rows import NOON, cleaned, frame, location, submission, trip
+from tests.rows import NOON, add_file, cleaned, frame, location, submission, trip, write_inputs
 
 STATEMENTS = catalog.statements()
 
@@ -86,6 +88,51 @@ def test_a_refresh_takes_a_feed_stored_by_date(spark, tmp_path):
     assert rows_of(ledger) == [(days[0].date(), 1, 0, 1), (days[1].date(), 0, 1, 2)]
 
 
+def test_a_smaller_second_delivery_for_a_loaded_date_arrives(spark, tmp_path):
+    rows = [submission(i, NOON, trip(NOON + timedelta(minutes=i))) for i in range(12)]
+    warehouse = DailyWarehouse(spark, str(tmp_path))
+    warehouse.start(frame(spark, [], schemas.RAW_TRIP))
+    for delivery in (rows[:10], rows[10:], rows[10:], rows):
+        warehouse.refresh(frame(spark, delivery, schemas.TRIP_FEED))
+    assert rows_of(warehouse.ledger().select("received", "added", "warehouse_trips")) == [(12, 12, 12)]
+
+
+def test_the_daily_job_opens_no_finished_file_and_keeps_the_trip_dimension(spark, tmp_path):
+    days, output = [NOON + timedelta(days=day) for day in range(3)], str(tmp_path / "warehouse")
+    rows = [submission(i, at, trip(at, trip_distance=11.0)) for i, at in enumerate(days)]
+    data_dir = write_inputs(tmp_path / "data", trip_feed=rows[:1], raw_locations=[location(1), location(2)])
+    [first_file] = Path(data_dir, "trip_feed.parquet").iterdir()
+    add_file(data_dir, "trip_feed", 1, rows[1:])
+    updates.daily_refresh(spark, data_dir, output, through=days[1].date(), with_zones=True)
+
+    # Reading the finished file would now fail, although its size and time are as before.
+    before = first_file.stat()
+    first_file.write_bytes(bytes(before.st_size))
+    os.utime(first_file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    updates.daily_refresh(spark, data_dir, output, with_zones=True)
+    add_file(data_dir, "trip_feed", 2, [rows[2], submission(7, days[2], trip(NOON, trip_distance=12.0))])
+    ledger = updates.daily_refresh(spark, data_dir, output, with_zones=True)
+
+    assert [row[1:] for row in rows_of(ledger.select("load_date", "received", "added"))] == [(1, 1), (1, 1), (3, 2)]
+    assert star.long_trips(star.read_star(spark, output)).count() == 4
+
+
+def test_repeated_rewrites_leave_no_copies(spark, tmp_path):
+    path = str(tmp_path / "table")
+    table = storage.write_table(spark.range(3), path)
+    for _ in range(3):
+        incremental.rewrite(storage.read_table(spark, path, table.schema).selectExpr("id + 1 AS id"), path)
+    assert rows_of(storage.read_table(spark, path, table.schema)) == [(3,), (4,), (5,)]
+    assert not list((tmp_path / "table_staged").iterdir())
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    scratch, written = storage.materialize(spark.range(3)), storage.write_table(spark.range(3), str(tmp_path))
+    folder = scratch.inputFiles()[0].rpartition("/")[0]
+    storage.release(scratch, written, scratch)
+    assert not storage.exists(spark, folder) and written.count() == 3
+
+
 def test_an_append_that_stopped_is_completed_and_then_adds_nothing(spark, awkward_dir, tmp_path):
     with stopping_at("write_table", "admin/load=2020"):
         updates.append_new_trips(spark, awkward_dir, str(tmp_path))
