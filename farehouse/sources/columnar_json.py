@@ -21,12 +21,14 @@ def document_sql(text: str) -> str:
     """A map from column names to their cells, or null unless the text is one object of objects.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed inside an
-    array whose closing element only arrives intact if nothing followed.
+    array whose closing element only arrives intact if nothing followed. That element is named by
+    the text's digest, which the text itself can't hold.
     """
-    wrapped = f"""try_parse_json(concat('[', {text}, ', {{"end": {{}}}}]'))"""
+    marker = f"sha2({text}, 256)"
+    wrapped = f"""try_parse_json(concat('[', {text}, ', {{"', {marker}, '": {{}}}}]'))"""
     parsed = f"try_cast({wrapped} AS ARRAY<MAP<STRING, {_COLUMN}>>)"
     valid = (
-        "size(parts) = 2 AND map_contains_key(get(parts, 1), 'end') "
+        f"size(parts) = 2 AND map_contains_key(get(parts, 1), {marker}) "
         "AND forall(map_values(get(parts, 0)), cells -> cells IS NOT NULL)"
     )
     return f"transform(array({parsed}), parts -> IF({valid}, get(parts, 0), NULL))[0]"
