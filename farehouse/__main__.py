@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,13 @@ from farehouse.plans import catalog
 from farehouse.session import create_session
 from farehouse.warehouse import load, star
 
+
+def _read_options(path: str) -> dict[str, str]:
+    """Options come from a file, so that no password shows in the list of processes."""
+    lines = [line.partition("=") for line in Path(path).read_text(encoding="utf-8").splitlines()]
+    return {name.strip(): value.strip() for name, equals, value in lines if equals}
+
+
 # The options of "run" that only some jobs take, by the name of the job's parameter.
 _JOB_OPTIONS = {
     "output": {"help": "where the job writes; reuse it to resume a stream or a refresh"},
@@ -24,6 +32,8 @@ _JOB_OPTIONS = {
     "reload": {"type": date.fromisoformat, "help": "a date in the month to publish again"},
     "miles": {"type": float, "help": "the distance beyond which a trip is long"},
     "url": {"help": "the JDBC address to load"},
+    "jdbc": {"type": _read_options, "help": "a file of name=value lines with JDBC options such as the login"},
+    "with_zones": {"action": "store_true", "default": None, "help": "also keep the trip dimension"},
     "strict": {"action": "store_true", "default": None, "help": "fail once a failed check is reported"},
 }
 
@@ -39,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("data_dir", help="the folder with raw_trips.parquet and the other tables")
     for name, settings in _JOB_OPTIONS.items():
-        run.add_argument(f"--{name}", **settings)
+        run.add_argument(f"--{name.replace('_', '-')}", **settings)
 
     build = commands.add_parser("build", help="build the star schema from CSV and JSON files")
     build.add_argument("trips", help="a trip CSV file or a folder of them")
@@ -82,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "run":
         accepted = inspect.signature(catalog.jobs()[arguments.job]).parameters
         for name in _job_options(arguments).keys() - accepted.keys():
-            parser.error(f"{arguments.job} takes no --{name}")
+            parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("farehouse").setLevel(logging.INFO)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions.cells import number_sql, whole_number_sql
-from farehouse.sources import csv_files, datasets, folders
+from farehouse.sources import columnar_json, csv_files, datasets, folders
 from farehouse.sources.database import Database, LoadMismatch, private_database
 from farehouse.warehouse import trip_files, zone_exports
 from tests.comparison import assert_same_rows, rows_of
@@ -115,6 +115,33 @@ def test_large_files_are_read_in_pieces_without_cutting_a_record(spark, tmp_path
     assert sorted(read) == sorted(tuple(record) for records in tables.values() for record in records[1:])
 
 
+def test_a_delivery_is_accounted_for_alike_at_any_piece_size(spark, tmp_path):
+    folder = tmp_path / "delivered files"
+    folder.mkdir()
+    flags = ["N", "two\nlines", "Y"]
+    rows = [trip(NOON, store_and_fwd_flag=flags[n % 3], extra="junk" if n % 70 == 9 else 0.5) for n in range(400)]
+    contents = {"good": "\n" * 5000 + trips_csv(rows), "bad": "a,b\n" + "1,2\n" * 3000, "blank": "\n" * 9000}
+    for name, content in (contents | {"no bytes é%.csv": ""}).items():
+        (folder / name).write_text(content, encoding="utf-8", newline="")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    accounts = []
+    for piece_bytes in (10**9, 1000):
+        delivered = folders.read_csv_files(session, str(folder), piece_bytes)
+        delivery = trip_files.load(delivered, str(tmp_path / str(piece_bytes)))
+        accounts.append((rows_of(delivery.ledger(delivered)), rows_of(delivery.rejected), rows_of(delivery.accepted)))
+    assert delivered.count() > 10 and accounts[0] == accounts[1]
+    outcomes = [("bad_header", 3000, 0, 3000), ("empty", 0, 0, 0), ("empty", 0, 0, 0), ("loaded", 400, 394, 6)]
+    assert sorted(entry[2:] for entry in accounts[0][0]) == outcomes
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_LINES_PER_RUN", 10)
+    (tmp_path / "trips.csv").write_text('a,b\n1,"open\n' + "1,2\n" * 5000)
+    sizes = [size for (size,) in rows_of(folders.read_csv_files(spark, str(tmp_path), 100).select(F.length("content")))]
+    assert max(sizes) < 1500 and sum(sizes) > 20_000
+
+
 def test_each_file_keeps_its_complete_records_without_its_empty_columns(spark):
     summary, records = csv_files.clean_each_file(files(spark, ["a,b,c\n1,,x\n1,NA,x\n2,,\n3,null,y\n"]))
     assert rows_of(summary) == [(0, 4, 3, ["b"], 2, 2)]
@@ -135,6 +162,12 @@ def test_invalid_exports_are_set_aside(spark, tmp_path):
     assert rows_of(set_aside.select("export_id")) == [(i,) for i in range(2, len(contents))]
 
 
+def test_an_export_cannot_supply_its_own_end(spark):
+    crafted = exports(spark, ['{"Zone":{"0":"a"}}, {"end":{}}] junk'])
+    assert columnar_json.invalid_documents(crafted).count() == 1
+    assert zone_exports.rows(crafted).isEmpty()
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_a_dataset_reads_back_unchanged_and_replaces_earlier_output(spark, tmp_path, file_format):
     rows = [(i, text, 0.1 * i, datetime(2020, 3, 8, 2, 30)) for i, text in enumerate(TEXTS)] + [(9, None, None, None)]
@@ -168,3 +201,14 @@ def test_a_database_load_that_keeps_doubling_rows_fails(spark, monkeypatch):
     monkeypatch.setattr(Database, "_figures", lambda *_: (2, 1, 1))
     with private_database(spark) as url, pytest.raises(LoadMismatch):
         Database(url, attempts=2).replace(frame(spark, [(1,)], "id bigint"), "things", "id")
+
+
+def test_a_failed_database_load_leaves_the_live_table_alone(spark, monkeypatch):
+    with private_database(spark) as url:
+        database = Database(url, {"user": "loader", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}, attempts=1)
+        database.replace(frame(spark, [(1,)], "id bigint"), "things", "id")
+        monkeypatch.setattr(Database, "_figures", lambda *_: (9, 9, 9))
+        with pytest.raises(LoadMismatch):
+            database.replace(frame(spark, [(2,), (3,)], "id bigint"), "things", "id")
+        # Derby keeps a user's tables in a schema of that name, so this also shows that the login was used.
+        assert rows_of(Database(url).read(spark, "loader.things")) == [(1,)]
