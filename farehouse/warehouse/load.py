@@ -16,7 +16,7 @@ from farehouse.operators.profiling import summarize
 from farehouse.quality.star import check_load
 from farehouse.sources.datasets import publish
 from farehouse.sources.folders import read_csv_files, read_json_files
-from farehouse.storage import side_by_side, write_table, write_tables
+from farehouse.storage import materialize, release, side_by_side, write_table, write_tables
 from farehouse.warehouse import star, trip_files, zone_exports
 from farehouse.warehouse.trips import clean_trips, rejected_rows
 from farehouse.warehouse.zones import clean_locations
@@ -77,7 +77,11 @@ def build_warehouse(
         lambda: stage(raw_trips, raw_locations, f"{base}/staged"),
         lambda: write_table(rejected_rows(raw_trips), f"{base}/rejected_trips"),
     )
-    return _finish(star.keyed_trips(staged["trips"]), staged["locations"], base, strict)
+    # Keying samples its input and then reads it again, which would parse the CSV twice.
+    parsed = materialize(staged["trips"])
+    keyed = star.keyed_trips(parsed)
+    release(parsed)
+    return _finish(keyed, staged["locations"], base, strict)
 
 
 def build_from_deliveries(
