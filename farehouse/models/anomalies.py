@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from farehouse.functions.geo import EARTH_RADIUS_MILES, great_circle
 from farehouse.functions.times import duration
 from farehouse.operators.ordered import number_rows
-from farehouse.quality.trips import CHARGES
-from farehouse.storage import materialize
+from farehouse.quality.trips import CHARGES, far_from_centre
+from farehouse.storage import materialize, release
 from farehouse.warehouse.zones import at_both_ends
 
-# What each coordinate measures. A trip with an unknown zone is taken to have run straight. Amounts
-# are taken in the direction of the total, so a reversal is as ordinary as the charge it cancels.
+# What each coordinate measures. A trip with an unknown or misplaced zone is taken to have run straight.
+# Amounts are taken in the direction of the total, so a reversal is as ordinary as the charge it cancels.
 _DIRECTION = "IF(total_amount < 0, -1, 1)"
 _MEASURES = {
     "route": "coalesce(straight_miles, distance)",
@@ -79,8 +79,9 @@ def _scored(points: DataFrame, mean: np.ndarray, precision: np.ndarray) -> DataF
 def rank_unusual(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Every trip with its ``score``, its ``audit_rank`` from 1 and the main ``reason`` for it."""
     straight = great_circle(("pickup_lat", "pickup_lon"), ("dropoff_lat", "dropoff_lon"), EARTH_RADIUS_MILES)
+    placed = zones.join(far_from_centre(zones), "locationid", "left_anti")
     points = materialize(
-        at_both_ends(trips, zones, how="left", lat="latitude", lon="longitude")
+        at_both_ends(trips, placed, how="left", lat="latitude", lon="longitude")
         .select("*", duration(), straight.alias("straight_miles"))
         .selectExpr(*_SHOWN, *[f"asinh({value}) AS x_{name}" for name, value in _MEASURES.items()])
     )
@@ -88,4 +89,6 @@ def rank_unusual(trips: DataFrame, zones: DataFrame) -> DataFrame:
     for _ in range(_REFITS):
         model = _estimate(_scored(points, *model).where(F.col("score") <= _BULK_SCORE)) or model
     scored = _scored(points, *model).select(*_SHOWN, "score", "reason")
-    return number_rows(scored, [F.desc("score"), *_SHOWN], "audit_rank", start=1)
+    ranked = number_rows(scored, [F.desc("score"), *_SHOWN], "audit_rank", start=1)
+    release(points)
+    return ranked

@@ -1,7 +1,6 @@
 """Grouping zones by the time of day at which they are busy."""
 
 from functools import partial
-from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +11,7 @@ from farehouse.storage import materialize, side_by_side, write_table
 
 _HOURS = range(24)
 _STARTS = 3
+_MOST_STARTS = 30
 _ZONES_PER_TASK = 100_000
 
 
@@ -39,12 +39,13 @@ def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=500, tol=0.0, predictionCol="cluster").fit(points)
 
-    for first_seed in count(step=_STARTS):
+    for first_seed in range(0, _MOST_STARTS, _STARTS):
         seeds = range(first_seed, first_seed + _STARTS)
         fits = side_by_side(points.sparkSession, *[partial(fit, seed) for seed in seeds])
         for fitted in sorted(fits, key=lambda model: model.summary.trainingCost):
             if min(fitted.summary.clusterSizes) > 0:
                 return fitted
+    raise RuntimeError(f"each of {_MOST_STARTS} starts left one of the {clusters} clusters empty; ask for fewer")
 
 
 def cluster_zones(trips: DataFrame, path: str, clusters: int = 4, min_pickups: int = 20) -> DataFrame:

@@ -1,16 +1,18 @@
 """Choosing a duration model by how well each candidate predicts months it hasn't seen."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import month_start_sql
-from farehouse.models.regression import DURATION, save
-from farehouse.operators.frames import union_all
-from farehouse.storage import materialize, no_rows, side_by_side, write_table
+from farehouse.models.regression import DURATION, TripModel, save
+from farehouse.operators.frames import literal_rows
+from farehouse.storage import materialize, release, side_by_side, write_table
 
 # Ever richer duration models.
 CANDIDATES = {
@@ -19,58 +21,45 @@ CANDIDATES = {
     "distance_hour_and_zones": DURATION,
 }
 
-_RESULT = (
-    "test_month date, candidate string, training_trips bigint, test_trips bigint, mae_s double, "
-    "overall_mae_s double, selected boolean"
-)
-# Wrong clocks create months of a few trips, on which nothing should be decided.
-_MIN_MONTH_SHARE = 0.01
+_TRIAL = "test_month date, candidate string, training_trips bigint, test_trips bigint, mae_s double"
 
 
-def _test_months(examples: DataFrame, folds: int) -> dict[date, int]:
-    """The last well-filled months that have one before them, each with the trips that precede it."""
+def _test_months(examples: DataFrame) -> dict[date, int]:
+    """Every month that has trips before it, with their number. The calendar bounds how many there are."""
     sizes = sorted(examples.groupBy("month").count().collect())
-    total = sum(size for _, size in sizes)
-    filled = [month for month, size in sizes if size >= total * _MIN_MONTH_SHARE]
-    return {month: sum(size for m, size in sizes if m < month) for month in filled[1:][-folds:]}
+    return dict(zip((month for month, _ in sizes[1:]), accumulate(size for _, size in sizes)))
 
 
-def select_duration_model(trips: DataFrame, base: str, folds: int = 3) -> DataFrame:
-    """Test each candidate on the last ``folds`` months, training on all months before each.
+def select_duration_model(trips: DataFrame, base: str, candidates: Mapping[str, TripModel] = CANDIDATES) -> DataFrame:
+    """Test each candidate on every month but the first, training on all months before it.
 
-    The candidate with the least error over all test trips is refitted on every trip and saved
-    to ``base/model``. Returns, and writes to ``base/comparison``, one row per month and candidate.
+    Wrong clocks create months of a few trips, which say little as a test and as training for the next
+    month. So in ``overall_mae_s`` a month weighs the lesser of its training and its test trips.
+
+    The candidate with the least overall error is refitted on every trip and saved to ``base/model``.
+    Returns, and writes to ``base/comparison``, one row per month and candidate. With fewer than two
+    months there is nothing to compare: the result is empty, and the first candidate is saved if there
+    are any trips.
     """
     spark = trips.sparkSession
-    # The candidates use subsets of the fullest model's features, so one table serves all.
-    examples = materialize(DURATION.examples(trips, f"{month_start_sql('pickup_time')} AS month"))
-    months = _test_months(examples, folds)
-    if not months:
-        return no_rows(spark, _RESULT)
+    # The candidates use subsets of the fullest model's features, so one table serves all. Sorting
+    # lets Parquet skip the months that a fit or a test doesn't need.
+    examples = DURATION.examples(trips, f"{month_start_sql('pickup_time')} AS month")
+    examples = materialize(examples.sortWithinPartitions("month"))
+    months = _test_months(examples)
 
-    def trial(name: str, month: date) -> DataFrame:
-        candidate = CANDIDATES[name]
+    def trial(name: str, month: date) -> tuple:
+        candidate = candidates[name]
         fitted = candidate.fit(examples.where(F.col("month") < month))
-        return candidate.predict(
-            fitted,
-            examples.where(F.col("month") == month),
-            "month AS test_month",
-            f"'{name}' AS candidate",
-            f"{months[month]}L AS training_trips",
-            "outcome",
-        )
+        predicted = candidate.predict(fitted, examples.where(F.col("month") == month), "outcome")
+        return month, name, months[month], *predicted.selectExpr("count(*)", "avg(abs(outcome - predicted_s))").first()
 
-    trials = side_by_side(spark, *[partial(trial, name, month) for name in CANDIDATES for month in months])
-    by_candidate = Window.partitionBy("candidate")
-    errors = materialize(
-        union_all(trials)
-        .groupBy("test_month", "candidate", "training_trips")
-        .agg(F.expr("count(*) AS test_trips"), F.expr("avg(abs(outcome - predicted_s)) AS mae_s"))
-        .withColumn(
-            "overall_mae_s",
-            F.sum(F.expr("mae_s * test_trips")).over(by_candidate) / F.sum("test_trips").over(by_candidate),
-        )
-    )
-    best = errors.orderBy("overall_mae_s", "candidate").first().candidate
-    save(CANDIDATES[best].fit(examples), f"{base}/model")
+    trials = side_by_side(spark, *[partial(trial, name, month) for name in candidates for month in months])
+    by_candidate, weight = Window.partitionBy("candidate"), F.least("training_trips", "test_trips")
+    overall = F.sum(F.col("mae_s") * weight).over(by_candidate) / F.sum(weight).over(by_candidate)
+    errors = literal_rows(spark, trials, _TRIAL).withColumn("overall_mae_s", overall)
+    best = errors.orderBy("overall_mae_s", "candidate").first().candidate if trials else next(iter(candidates))
+    if not examples.isEmpty():
+        save(candidates[best].fit(examples), f"{base}/model")
+    release(examples)
     return write_table(errors.withColumn("selected", F.col("candidate") == best), f"{base}/comparison")

@@ -13,6 +13,7 @@ from farehouse.warehouse.trips import MAX_DURATION_S, MAX_MILES, clean_trips
 from farehouse.warehouse.zones import at_both_ends, clean_locations
 
 # The charges that a total is made of.
+CITY_RADIUS_KM = 100.0
 CHARGES = (
     "fare_amount",
     "extra",
@@ -78,7 +79,7 @@ def orphan_zones(raw_trips: DataFrame, raw_locations: DataFrame) -> DataFrame:
     )
 
 
-def _far_from_centre(zones: DataFrame, max_km: float) -> DataFrame:
+def far_from_centre(zones: DataFrame, max_km: float = CITY_RADIUS_KM) -> DataFrame:
     """The zones far from the median point of all zones, and with a null distance those off the globe."""
     medians = [f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {axis})" for axis in ("latitude", "longitude")]
     centre = tuple(f"({degrees or 0.0}D)" for degrees in zones.selectExpr(*medians).first())
@@ -89,9 +90,9 @@ def _far_from_centre(zones: DataFrame, max_km: float) -> DataFrame:
     ).where(f"km_from_centre IS NULL OR km_from_centre > {float(max_km)}D")
 
 
-def misplaced_zones(raw_trips: DataFrame, zones: DataFrame, max_km: float = 100.0) -> DataFrame:
+def misplaced_zones(raw_trips: DataFrame, zones: DataFrame, max_km: float = CITY_RADIUS_KM) -> DataFrame:
     """The zones whose coordinates lie far outside the city, and the clean trips that touch them."""
-    misplaced = _far_from_centre(zones, max_km)
+    misplaced = far_from_centre(zones, max_km)
     touching = (
         _trips_touching(raw_trips, misplaced, inside=True)
         .selectExpr("explode(array(pulocationid, nullif(dolocationid, pulocationid))) AS locationid")

@@ -4,17 +4,19 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 
 from farehouse.functions.times import pickup_hour
 from farehouse.models import anomalies, destinations, fares, forecast, profiles, regression, selection
 from farehouse.plans import predictions, streams
 from farehouse.plans.inputs import TEST_FROM, Inputs
 from tests.comparison import assert_same_rows, rows_of
-from tests.rows import NOON, cleaned, location, trip, zones_of
+from tests.rows import NOON, cleaned, frame, location, trip, zones_of
 
 DECEMBER = datetime(2020, 12, 5, 18)
 
@@ -154,15 +156,39 @@ def test_each_different_profile_gets_a_cluster_while_there_are_enough(spark, tmp
 
 
 def test_selection_tests_on_later_months_and_keeps_the_best(spark, medium_dir, tmp_path):
-    rows = selection.select_duration_model(Inputs(spark, medium_dir).trips, str(tmp_path), folds=2).collect()
-    assert {row.test_month for row in rows} == {date(2020, 11, 1), date(2020, 12, 1)}
+    rows = selection.select_duration_model(Inputs(spark, medium_dir).trips, str(tmp_path)).collect()
+    assert {row.test_month for row in rows} >= {date(2020, month, 1) for month in range(1, 13)}
     best = min(rows, key=lambda row: row.overall_mae_s).candidate
     assert {row.candidate for row in rows if row.selected} == {best} != {"distance"}
-    november, december = sorted((row.training_trips, row.test_trips) for row in rows if row.selected)
-    assert sum(november) == december[0]
+    months = sorted((row.training_trips, row.test_trips) for row in rows if row.selected)
+    assert all(sum(month) == following[0] for month, following in pairwise(months))
     assert PipelineModel.load(str(tmp_path / "model")).stages
 
 
+def test_selection_tests_every_month_of_a_long_history(spark, tmp_path):
+    starts = [datetime(2010 + month // 12, 1 + month % 12, 5, 12) for month in range(120)]
+    trips = cleaned(spark, [trip(at, 200 * miles, trip_distance=float(miles)) for at in starts for miles in (2, 5)])
+    rows = selection.select_duration_model(trips, str(tmp_path), {"distance": selection.CANDIDATES["distance"]})
+    assert sorted(row.test_month for row in rows.collect()) == [at.date().replace(day=1) for at in starts[1:]]
+    assert PipelineModel.load(str(tmp_path / "model")).stages
+
+
+def test_clustering_gives_up_if_a_cluster_stays_empty(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "_MOST_STARTS", 3)
+    points = frame(spark, [([0.0],), ([1.0],), ([1.0],)], "profile array<double>")
+    with pytest.raises(RuntimeError, match="empty"):
+        profiles._best_fit(points.select(array_to_vector("profile").alias("features")), 3)
+
+
+def test_a_misplaced_zone_does_not_make_its_trips_unusual(spark):
+    rows = [trip(NOON + timedelta(minutes=i), pulocationid=1, dolocationid=2) for i in range(200)]
+    rows += [trip(NOON, pulocationid=1, dolocationid=3), trip(NOON, pulocationid=1, dolocationid=4)]
+    lookup = [location(1), location(2), location(3, latitude=-30.0, longitude=150.0)]
+    ranked = anomalies.rank_unusual(cleaned(spark, rows), zones_of(spark, lookup))
+    scores = dict(rows_of(ranked.select("dolocationid", "score")))
+    assert scores[3] == scores[4]
+
+
 def test_trips_whose_parts_do_not_go_together_rank_first(spark):
     draw = random.Random(2)
 
