@@ -30,19 +30,27 @@ class Batch:
     def folder(self, table: str) -> str:
         return f"{self.output}/{table}/batch={self.number}"
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add this batch's rows to a table and return them as read back."""
-        return storage.write_table(rows, self.folder(table), partition_by)
-
-    def so_far(self, table: str, like: DataFrame) -> DataFrame:
-        """All rows of an appended table, each with the number of its ``batch``."""
-        schema = like.withColumn("batch", F.lit(0).cast("long")).schema
-        return storage.read_or_empty(self.spark, f"{self.output}/{table}", schema)
+        return storage.write_table(rows, self.folder(table))
+
+    def _add(self, table: str, rows: DataFrame, period: str) -> None:
+        """Add this batch's rows under ``<period>=<date>/batch=<n>``, so that a period is found without the others."""
+        numbered = rows.withColumn("batch", F.lit(self.number))
+        storage.replace_partitions(numbered, f"{self.output}/{table}", [period, "batch"])
+
+    def _periods(self, table: str, like: DataFrame, period: str, dates: Collection[date]) -> DataFrame:
+        """What ``_add`` has stored for some periods, with the ``batch`` of each row. No other folder is listed."""
+        root, schema = f"{self.output}/{table}", like.withColumn("batch", F.lit(0).cast("long")).schema
+        stored = set(storage.partition_values(self.spark, root, period)) & set(map(str, dates))
+        if not stored:
+            return storage.no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{period}={value}" for value in sorted(stored))).select(*schema.names)
 
     def on_days(self, table: str, like: DataFrame, days: Collection[date]) -> DataFrame:
         """The rows that ``admit`` has stored for some days."""
-        months = [day.replace(day=1) for day in days]
-        return self.so_far(table, like).where(on_dates("month", months) & on_dates("day", days))
+        return self._periods(table, like, "month", [day.replace(day=1) for day in days]).where(on_dates("day", days))
 
     def admit(self, table: str, rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
         """Append and return the rows whose key no batch has brought before, each once.
@@ -50,28 +58,31 @@ class Batch:
         Rows with the same key must be copies, so that they agree on ``time``, by whose ``day``
         and ``month`` they are stored and looked up.
         """
+        days = distinct_dates(rows.selectExpr(f"date({time}) AS day"), "day")
         dated = rows.distinct().selectExpr("*", f"date({time}) AS day", f"{month_start_sql(time)} AS month")
-        if self.number > 0:
-            days = distinct_dates(rows.selectExpr(f"date({time}) AS day"), "day")
-            earlier = self.on_days(table, dated, days).where(F.col("batch") < self.number)
-            dated = unseen(dated, earlier, key)
-        return self.append(table, dated.sortWithinPartitions("month", "day"), ["month"])
+        earlier = self.on_days(table, dated, days).where(F.col("batch") < self.number)
+        new = unseen(dated, earlier, key) if self.number else dated
+        self._add(table, new.sortWithinPartitions("month", "day"), "month")
+        return self.on_days(table, dated, days).where(F.col("batch") == self.number).drop("batch")
 
     def restate(
         self, table: str, parts: DataFrame, time: str, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Bring a table of totals up to date from what this batch adds to them.
 
-        The batch's ``parts`` are stored, and ``combine`` turns all parts of the months they fall
-        in, by ``time``, into those months' rows. Other months are neither read nor written.
+        The batch's ``parts`` are stored, and ``combine`` turns all parts of the days they fall
+        in, by ``time``, into those days' rows. Other days are neither listed, read nor written.
         """
-        month = F.expr(month_start_sql(time))
-        stored = self.append(f"{table}_parts", parts.withColumn("month", month), ["month"])
-        months = storage.partition_values(self.spark, self.folder(f"{table}_parts"), "month")
-        if months:
-            touched = self.so_far(f"{table}_parts", stored).where(on_dates("month", months))
-            totals = combine(touched).withColumn("month", month)
-            storage.replace_partitions(totals, f"{self.output}/{table}", ["month"])
+        day = F.expr(f"date({time})")
+        stored = storage.materialize(parts.withColumn("day", day))
+        if days := distinct_dates(stored, "day"):
+            self._add(f"{table}_parts", stored, "day")
+            self.replace_days(table, combine(self._periods(f"{table}_parts", stored, "day", days)), time)
+        storage.release(stored)
+
+    def replace_days(self, table: str, rows: DataFrame, time: str) -> None:
+        """Replace the days of a table that these rows fall in."""
+        storage.replace_partitions(rows.withColumn("day", F.expr(f"date({time})")), f"{self.output}/{table}", ["day"])
 
 
 def run(
@@ -85,4 +96,4 @@ def run(
         .start()
     )
     query.awaitTermination()
-    return storage.read_or_empty(stream.sparkSession, f"{output}/{table}", schema).drop("batch", "month")
+    return storage.read_or_empty(stream.sparkSession, f"{output}/{table}", schema).drop("batch", "month", "day")

@@ -161,13 +161,13 @@ def busy_spells(feed: DataFrame, output: str, pause_s: int = 600) -> DataFrame:
     """Keep in ``spells`` the runs of pickups in a zone without a pause of over ``pause_s``.
 
     No such pause fits in a slot of that length, so a zone's pickups shrink to one row per slot,
-    however busy it is. A late trip can unite any two spells, so the slots of each touched month
-    are joined up again into ``stretches``, and those are then joined across the months' ends.
+    however busy it is. A late trip can unite any two spells, so the slots of each touched day
+    are joined up again into ``stretches``, and those are then joined across midnights.
     """
     slot = F.expr(f"{floor_time_sql('first_pickup', pause_s)} AS slot")
 
     def combine(slots: DataFrame) -> DataFrame:
-        return _join_up(_merge(slots, "month", "slot"), pause_s, "month")
+        return _join_up(_merge(slots, "day", "slot"), pause_s, "day")
 
     def step(rows: DataFrame, batch: Batch) -> None:
         pickups = _new_timely_trips(rows, batch).selectExpr(

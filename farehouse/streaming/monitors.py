@@ -27,7 +27,10 @@ _OUTAGES = "vendorid int, last_before timestamp_ntz, first_after timestamp_ntz,
 _MATCHES = "reversal_id bigint, charge_id bigint, amount decimal(20,2)"
 
 _BACKLOG_SPAN = "INTERVAL 10 MINUTES"
-_MATCH_SPAN = "INTERVAL 48 HOURS"
+_MATCH_HOURS = 48
+_MATCH_SPAN = f"INTERVAL {_MATCH_HOURS} HOURS"
+_IDS_PER_BLOCK = 1024
+_RIDE_SALTS = 16
 
 
 def hourly_quality(feed: DataFrame, zones: DataFrame, output: str) -> DataFrame:
@@ -69,8 +72,7 @@ def _hourly_receipts(receipts: DataFrame, days: set[date]) -> DataFrame:
         .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )
     return (
-        storage.materialize(hours)
-        .withColumn("hour_start", F.explode(F.expr("array(hour_start, hour_start + INTERVAL 1 HOUR)")))
+        hours.withColumn("hour_start", F.explode(F.expr("array(hour_start, hour_start + INTERVAL 1 HOUR)")))
         .join(receipts, ["vendorid", "hour_start"])
         .where(f"received_at < first + {_BACKLOG_SPAN}")
         .groupBy("vendorid", "first", "last")
@@ -79,13 +81,11 @@ def _hourly_receipts(receipts: DataFrame, days: set[date]) -> DataFrame:
 
 
 def _outages(hours: DataFrame) -> DataFrame:
-    """Gaps of over an hour. None fits inside a clock hour, so each hour's latest summary suffices."""
+    """Gaps of over an hour. None fits inside a clock hour, so the hours' summaries suffice."""
     return (
-        hours.groupBy("vendorid", hour_start("first"))
-        .agg(F.expr("max_by(struct(first, last, backlog), batch) AS hour"))
-        .withColumn("last_before", F.lag("hour.last").over(Window.partitionBy("vendorid").orderBy("hour_start")))
-        .where("hour.first > last_before + INTERVAL 1 HOUR")
-        .selectExpr("vendorid", "last_before", "hour.first AS first_after", "hour.backlog")
+        hours.withColumn("last_before", F.lag("last").over(Window.partitionBy("vendorid").orderBy("first")))
+        .where("first > last_before + INTERVAL 1 HOUR")
+        .selectExpr("vendorid", "last_before", "first AS first_after", "backlog")
     )
 
 
@@ -103,28 +103,51 @@ def vendor_outages(feed: DataFrame, output: str) -> DataFrame:
         # A backlog can cross midnight, so the day before changes too and the day after is needed.
         changed = {day for touched in distinct_dates(new, "day") for day in (touched - one_day, touched)}
         receipts = batch.on_days("seen", new, changed | {day + one_day for day in changed})
-        hours = batch.append("hours", _hourly_receipts(receipts, changed))
-        storage.write_table(_outages(batch.so_far("hours", hours)), f"{output}/outages")
+        hours = _hourly_receipts(receipts, changed)
+        batch.replace_days("hours", hours, "first")
+        all_hours = storage.read_or_empty(batch.spark, f"{output}/hours", hours.schema)
+        storage.write_table(_outages(all_hours), f"{output}/outages")
 
     return run(feed, output, step, "outages", _OUTAGES)
 
 
-def _new_pairs(seen: DataFrame, batch_number: int) -> DataFrame:
-    """The matching reversals and charges of which at least one came in this batch."""
-    reversals = seen.where("cents < 0").selectExpr(
-        *SAME_RIDE, "cents", "submission_id AS reversal_id", "received_at AS reversed_at", "batch AS reversal_batch"
+def _blocks(submissions: DataFrame, name: str) -> DataFrame:
+    """Submissions of one ride, amount and span of time, in lists that a range of unique ids bounds."""
+    span = f"floor(timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at) / {_MATCH_HOURS * 3600}) AS span"
+    block = f"submission_id DIV {_IDS_PER_BLOCK} AS {name}_block"
+    return submissions.groupBy(*SAME_RIDE, F.expr("-abs(cents) AS cents"), F.expr(span), F.expr(block)).agg(
+        F.expr(f"min(received_at) AS {name}_from"),
+        F.expr(f"max(received_at) AS {name}_to"),
+        F.expr(f"collect_list(struct(submission_id AS {name}_id, received_at AS {name}_at)) AS {name}s"),
     )
-    charges = seen.where("cents > 0").selectExpr(
-        *SAME_RIDE, "-cents AS cents", "submission_id AS charge_id", "received_at", "batch"
+
+
+def _pairs(reversals: DataFrame, charges: DataFrame) -> DataFrame:
+    """The matching pairs. Blocks meet only if their times allow a match, and each meeting can go to any task."""
+    probes = (
+        _blocks(reversals, "reversal")
+        .withColumn("span", F.expr("explode(sequence(span - 1, span + 1))"))
+        .withColumn("salt", F.expr(f"explode(sequence(0L, {_RIDE_SALTS - 1}L))"))
     )
+    stored = _blocks(charges, "charge").withColumn("salt", F.expr(f"pmod(coalesce(charge_block, 0), {_RIDE_SALTS})"))
     return (
-        reversals.join(charges, [*SAME_RIDE, "cents"])
-        .where(f"greatest(reversal_batch, batch) = {batch_number}")
-        .where(f"received_at BETWEEN reversed_at - {_MATCH_SPAN} AND reversed_at + {_MATCH_SPAN}")
+        probes.join(stored, [*SAME_RIDE, "cents", "span", "salt"])
+        .where(f"charge_from <= reversal_to + {_MATCH_SPAN} AND charge_to >= reversal_from - {_MATCH_SPAN}")
+        .repartition("pickup_time", "reversal_block", "charge_block")
+        .selectExpr("pickup_time", "cents", "charges", "inline(reversals)")
+        .selectExpr("pickup_time", "cents", "reversal_id", "reversal_at", "inline(charges)")
+        .where(f"charge_at BETWEEN reversal_at - {_MATCH_SPAN} AND reversal_at + {_MATCH_SPAN}")
         .select("pickup_time", "reversal_id", "charge_id", "cents")
     )
 
 
+def _new_pairs(seen: DataFrame, batch_number: int) -> DataFrame:
+    """The matching reversals and charges of which at least one came in this batch. Old ones never meet again."""
+    reversals, charges, is_new = seen.where("cents < 0"), seen.where("cents > 0"), F.col("batch") == batch_number
+    pairs = _pairs(reversals.where(is_new), charges)
+    return pairs.unionByName(_pairs(reversals.where(~is_new), charges.where(is_new))) if batch_number else pairs
+
+
 def reversal_matches(feed: DataFrame, output: str) -> DataFrame:
     """Keep in ``matches`` each reversal's possible charges, or a null charge while it has none.
 

@@ -11,6 +11,7 @@ import pytest
 from farehouse.plans import catalog, streams
 from farehouse.plans.inputs import Inputs
 from farehouse.streaming import live, loading, monitors
+from farehouse.streaming.batches import Batch
 from tests import awkward
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables, rows_of
 from tests.rows import NOON, add_file, location, submission, trip, write_inputs, zones_of
@@ -100,14 +101,32 @@ def test_a_charge_that_comes_later_takes_its_reversal_off_the_unmatched(spark, t
     assert rows_of(matches) == [(1, 2, Decimal("-10.80"))]
 
 
-def test_a_batch_rewrites_only_the_months_it_touches(spark, tmp_path):
+def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
     output = tmp_path / "out"
     live.daily_revenue(feed_of(spark, tmp_path, [sent(1), sent(2, datetime(2020, 7, 1))]), str(output))
-    june = sorted((output / "daily_revenue" / "month=2020-06-01").iterdir())
+    june = sorted((output / "daily_revenue" / f"day={NOON.date()}").iterdir())
     add_file(tmp_path, "trip_feed", 1, [sent(3, datetime(2020, 7, 1, 9))])
     totals = live.daily_revenue(feed_of(spark, tmp_path), str(output))
     assert [row[2] for row in rows_of(totals)] == [1, 2]
-    assert sorted((output / "daily_revenue" / "month=2020-06-01").iterdir()) == june
+    assert sorted((output / "daily_revenue" / f"day={NOON.date()}").iterdir()) == june
+
+
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    listed, periods = [], Batch._periods
+
+    def counted(batch, *arguments):
+        rows = periods(batch, *arguments)
+        listed.append((batch.number, len(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(Batch, "_periods", counted)
+    months = [NOON.replace(month=month) for month in range(1, 9)]
+    late = [sent(2 * i + 1, months[max(i - 1, 0)], tip_amount=i + 1.0) for i in range(len(months))]
+    batches = [[sent(2 * i, at), late[i]] for i, at in enumerate(months)]
+    totals = live.daily_revenue(feed_of(spark, tmp_path, *batches), str(tmp_path / "out"))
+    assert sorted(row.trips for row in totals.collect()) == [1, 2, 2, 2, 2, 2, 2, 3]
+    per_batch = [sum(files for number, files in listed if number == batch) for batch in range(len(batches))]
+    assert 0 < max(per_batch[4:]) <= max(per_batch[:4])
 
 
 def test_a_file_with_an_old_date_is_still_picked_up(spark, tmp_path):
@@ -125,3 +144,15 @@ def test_rows_that_do_not_count_are_set_aside(spark, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "clean" / "rejected"))
     assert rows_of(rejected.select("submission_id", "missing_columns")) == [(2, ["vendorid"])]
     assert rows_of(spark.read.parquet(str(tmp_path / "demand" / "untimely")).select("submission_id")) == [(3,)]
+
+
+def test_a_much_resent_ride_gives_just_its_matching_pairs(spark, tmp_path):
+    def sent(submission_id: int, total: float) -> dict:
+        return submission(submission_id * 7, NOON + timedelta(minutes=submission_id * 5), trip(total_amount=total))
+
+    rows = [sent(i, -9.5 if i % 100 == 0 else 9.5) for i in range(3000)] + [sent(9000, -9.5)]
+    data_dir, output = write_inputs(tmp_path / "data", trip_feed=rows[0::3]), str(tmp_path / "output")
+    streams.stream_match_reversals(spark, data_dir, output)
+    add_file(data_dir, "trip_feed", 1, rows[1::3] + rows[2::3])
+    result = streams.stream_match_reversals(spark, data_dir, output)
+    assert_matches_sql(result, open_tables(data_dir), STATEMENTS["stream_match_reversals"])
