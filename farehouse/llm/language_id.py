@@ -145,7 +145,7 @@ def _cluster_language(idf: np.ndarray, clusters: int) -> Callable[[pa.Table], pa
 
 
 def _sample(texts: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:
-    """At most ``sample_size`` distinct texts per language. About as many are shuffled."""
+    """At most ``sample_size`` distinct texts per language. ``sizes`` says about how many each has."""
     shares = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, sample_size / size)))
     share = shares.cast("map<string,double>")[F.col("lang")]
     drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53).where(F.col("draw") < share)
@@ -161,13 +161,14 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_size: int = 200
     """
     texts = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}"))
     texts = texts.select(F.col("lang").cast("string"), whole_text().cast("binary").alias("text"))
-    sizes = texts.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()
+    counts = texts.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
+    sizes = counts.limit(_MAX_LANGUAGES + 1).collect()
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"more than {_MAX_LANGUAGES} languages")
-    idf = _inverse_frequencies(texts, sum(size for _, size in sizes))
+    idf = _inverse_frequencies(texts, sum(rows for _, rows, _ in sizes))
 
     schema = "lang string, buckets array<long>, weights array<float>, usual array<double>"
-    samples = _sample(texts, dict(sizes), sample_size).groupBy("lang")
+    samples = _sample(texts, {lang: distinct for lang, _, distinct in sizes}, sample_size).groupBy("lang")
     found = samples.applyInArrow(_cluster_language(idf, clusters), schema).toArrow().sort_by("lang")
 
     used = np.unique(found["buckets"].combine_chunks().flatten().to_numpy())

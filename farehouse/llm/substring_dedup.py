@@ -27,7 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import GOLDEN, chunks, merge_spans, octets, offsets, opens_run, run_starts, span_hashes
+from farehouse.llm.arrays import GOLDEN, chunks, merge_spans, mix, octets, offsets, opens_run, run_starts, span_hashes
 from farehouse.llm.corpus import Corpus, few_ids, freeing_shuffles, shuffle_partitions, whole_text
 from farehouse.storage import materialize, release
 
@@ -53,7 +53,8 @@ def _parcels(records: np.ndarray, keys: np.ndarray, parts: int) -> pa.RecordBatc
 
     Records that are already decided only pass through, so they go with their document.
     """
-    part = np.where(np.isin(records["state"], (_REPEATED, _TO_SORT)), records["row"], keys) % parts
+    by_document = mix(records["row"].astype(np.uint64)).view(np.int64)
+    part = np.where(np.isin(records["state"], (_REPEATED, _TO_SORT)), by_document, keys) % parts
     order = np.argsort(part, kind="stable")
     starts = run_starts(part[order])
     groups = np.split(records[order], starts[1:])[: len(starts)]

@@ -50,6 +50,11 @@ def test_languages_of_odd_rows(spark, languages):
     assert identify_languages(documents(spark, {}), languages).collect() == []
 
 
+def test_a_language_of_one_much_copied_text_is_learned(spark):
+    copies = spark.range(5000).select(F.lit(prose(20, 0)).alias("text"), F.lit("aa").alias("lang"))
+    assert fit_languages(copies, sample_size=5).languages == ["aa"]
+
+
 def test_a_model_without_languages_rejects_only_texts_without_letters(spark):
     model = fit_languages(literal_rows(spark, [], "text string, lang string"))
     found = identify_languages(documents(spark, {1: "word", 2: None}), model)
