@@ -168,7 +168,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, window: int, block_bytes: i
 def _summary(facts: Column) -> Column:
     def extend(so_far: Column, span: Column) -> Column:
         covered = F.greatest(span["stop"] - F.greatest(span["start"], so_far["reach"]), F.lit(0))
-        return F.struct((so_far["hit"] + covered).alias("hit"), F.greatest(so_far["reach"], span["stop"]).alias("reach"))
+        reach = F.greatest(so_far["reach"], span["stop"])
+        return F.struct((so_far["hit"] + covered).alias("hit"), reach.alias("reach"))
 
     nothing = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).cast("long").alias("reach"))
     return F.struct(

@@ -235,13 +235,15 @@ def _classes(links: DataFrame) -> DataFrame:
     ends = materialize(ends.withColumn("root", F.array_min("roots")))
     # Most components are found whole by one meeting, so only links between different roots are left.
     bridges = ends.select(F.col("root").alias("a"), F.explode("roots").alias("b")).where("a <> b").distinct()
-    labels = connected_components(bridges, []).select(F.col("node").alias("root"), "component")
-    roots = ends.groupBy("root").count().join(labels, "root", "left")
-    roots = materialize(roots.withColumn("component", F.expr("coalesce(component, struct(-1 AS step, root AS merged))")))
+    components = connected_components(bridges, [])
+    roots = ends.groupBy("root").count().join(components.withColumnRenamed("node", "root"), "root", "left")
+    own_component = F.expr("coalesce(component, struct(-1 AS step, root AS merged))")
+    roots = materialize(roots.withColumn("component", own_component))
     least = materialize(roots.groupBy("component").agg(F.min("root").alias("least"), F.count("*").alias("roots")))
-    labelled = materialize(join_counted(roots, least, ["component"], "roots", F.col("root")).select("root", "count", "least"))
-    classes = materialize(join_counted(ends, labelled, ["root"], "count", F.col("node")).select("node", "links", "least"))
-    release(ends, roots, least, labelled)
+    labelled = materialize(join_counted(roots, least, ["component"], "roots", F.col("root")).drop("component"))
+    classes = join_counted(ends, labelled.drop("roots"), ["root"], "count", F.col("node"))
+    classes = materialize(classes.select("node", "links", "least"))
+    release(ends, components, roots, least, labelled)
     return classes
 
 

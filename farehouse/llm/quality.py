@@ -179,4 +179,5 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     rows get equal scores and nothing is shuffled. Clashing columns and empty tables follow the
     package's rules.
     """
-    return with_fields(documents, per_text(whole_text(), "score double, line_scores array<double>", lambda: model.score))
+    scores = per_text(whole_text(), "score double, line_scores array<double>", lambda: model.score)
+    return with_fields(documents, scores)

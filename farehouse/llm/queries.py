@@ -89,7 +89,8 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the bytes that they decode to."""
     vocabulary = read_vocabulary(spark, VOCABULARY_FILE)
     encoded = encode_documents(table(spark, sf_dir, "documents"), vocabulary, round_trip=True)
-    return encoded.select("doc_id", "n_tokens", _digest("token_ids", "ids_sha256"), _digest("decoded", "decoded_sha256"))
+    digests = _digest("token_ids", "ids_sha256"), _digest("decoded", "decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

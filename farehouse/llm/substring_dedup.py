@@ -39,7 +39,9 @@ _PHRASES_PER_PART = 2**15
 # A trigger outside the busiest ones has less than this share of the phrases.
 _BUSIEST_TRIGGERS = 2**16
 
-# What is known about the suffixes that start ``near`` to ``far`` bytes before a trigger.
+# A record stands for the suffixes that start ``near`` to ``far`` bytes before the trigger ``at`` some byte.
+# Its state says that nothing is known of them yet, that they are repeats, or that only sorting can tell.
+# A witness has no place: it tells a trigger's part that some task has seen it in several contexts.
 _UNDECIDED, _REPEATED, _TO_SORT, _WITNESS = range(4)
 _PLACE = [("row", "<i8"), ("at", "<i4"), ("near", "<i2"), ("far", "<i2"), ("state", "u1"), ("trigger", "<i8")]
 _OCCURRENCE = np.dtype([*_PLACE, ("context", "<u8")])
@@ -188,7 +190,8 @@ class _Parser:
         """The repeats of one trigger overlap, so the nearest and the farthest describe them all."""
         found = repeated.any(axis=1)
         repeats = phrases[found]
-        repeats["near"], repeats["far"] = repeated[found].argmax(axis=1), self.gap - repeated[found, ::-1].argmax(axis=1)
+        repeats["near"] = repeated[found].argmax(axis=1)
+        repeats["far"] = self.gap - repeated[found, ::-1].argmax(axis=1)
         repeats["state"], repeats["trigger"], repeats["bytes"] = _REPEATED, 0, 0
         return repeats
 
@@ -247,6 +250,7 @@ def _settle_part(parcels: pa.Table) -> pa.Table:
 
 
 def _by_part(rows: DataFrame, send: Callable, receive: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Shuffle the parcels that ``send`` makes, and store the marks that ``receive`` finds in each part."""
     parcels = rows.mapInArrow(send, _PARCELS)
     return materialize(parcels.groupBy("part").applyInArrow(lambda part: receive(part), _MARKS))
 
@@ -263,7 +267,7 @@ def _repeats(texts: DataFrame, length: int, hot_trigger: int) -> DataFrame:
     hot = busiest.limit(_BUSIEST_TRIGGERS).toArrow()
     hot_triggers, singles = hot["trigger"].to_numpy(), int(hot["count"].to_numpy().sum()) * parser.gap // 2
     parts = max(least_parts, (open_.count() + singles) // _PHRASES_PER_PART)
-    wanted = materialize(open_.groupBy("row").agg(F.collect_list(F.struct("at", "near", "far", "trigger")).alias("marks")))
+    wanted = materialize(open_.groupBy("row").agg(F.expr("collect_list(struct(at, near, far, trigger)) AS marks")))
     sources = texts.join(few_ids(wanted.select("row")), "row", "left_semi").join(wanted, "row")
     found = _by_part(sources, lambda batches: parser.phrases(batches, hot_triggers, parts), parser.sort_part)
 
@@ -277,10 +281,12 @@ def _repeats(texts: DataFrame, length: int, hot_trigger: int) -> DataFrame:
 def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     kept, spans = texts.to_pylist(), [[] for _ in range(len(texts))]
     for row in np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False)):
-        first, last = (ends.tolist() for ends in merge_spans(starts[row].values.to_numpy(), stops[row].values.to_numpy()))
+        merged = merge_spans(starts[row].values.to_numpy(), stops[row].values.to_numpy())
+        first, last = (ends.tolist() for ends in merged)
         spans[row] = list(zip(first, last))
         kept[row] = b"".join(kept[row][a:b] for a, b in zip([0, *last], [*first, None]))
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.list_(_SPAN))], ["kept", "spans"])
+    columns = [pa.array(kept, pa.binary()), pa.array(spans, pa.list_(_SPAN))]
+    return pa.StructArray.from_arrays(columns, ["kept", "spans"])
 
 
 def dedup_substrings(documents: DataFrame, length: int = 100, hot_trigger: int = 1000) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.corpus import fold_ascii, let, unused_name, whole_text, with_fields
-from farehouse.storage import materialize
+from farehouse.storage import materialize, release
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -103,7 +103,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     best = F.when(F.lit(False), F.lit(None).cast("struct<rule:string,verdict:string>"))
     for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule)):
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
-        best = best.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")))
+        named = F.lit(rule.host + rule.path).alias("rule")
+        best = best.when(fits, F.struct(named, F.lit(rule.verdict).alias("verdict")))
     return with_fields(parsed, best)
 
 
@@ -122,9 +123,11 @@ def fit_url_model(labelled: DataFrame, sample_size: int = 50_000, trees: int = 2
     if block_rate in (0, 1):
         return UrlModel(None, suffixes, block_rate)
     # The sample is bounded, and boosting's many small steps are quickest on one partition.
-    training = materialize(_with_features(sample, suffixes, "features").select("label", "features")).coalesce(1)
+    training = materialize(_with_features(sample, suffixes, "features").select("label", "features"))
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=0)
-    return UrlModel(booster.fit(training), suffixes, block_rate)
+    fitted = booster.fit(training.coalesce(1))
+    release(sample, training)
+    return UrlModel(fitted, suffixes, block_rate)
 
 
 def filter_urls(

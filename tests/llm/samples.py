@@ -36,12 +36,14 @@ def keeps_clashes(rows: list) -> bool:
 
 
 def by_id(rows: DataFrame, *columns: str) -> dict:
-    return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows.select("doc_id", *columns).collect()}
+    found = rows.select("doc_id", *columns).collect()
+    return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in found}
 
 
 REPEATED, LONG = prose(60, seed=1), prose(60_000, seed=2)
 # Null and empty texts, a repeated row, an id with two texts, a row without an id and a very long text.
-ODD = [(1, None), (2, ""), (3, REPEATED), (3, REPEATED), (4, prose(40, 3)), (4, prose(40, 4)), (None, REPEATED), (5, LONG)]
+ODD = [(1, None), (2, ""), (3, REPEATED), (3, REPEATED), (4, prose(40, 3)), (4, prose(40, 4))]
+ODD += [(None, REPEATED), (5, LONG)]
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:

@@ -1,6 +1,6 @@
-import hashlib
 import random
 import struct
+from hashlib import sha256
 
 import pytest
 import tiktoken
@@ -27,7 +27,7 @@ def library_ids(vocabulary: Vocabulary, texts: dict) -> dict[int, bytes]:
 
 def test_the_query_gives_the_librarys_ids_and_decodes_them(spark, small_dir, small_texts, vocabulary):
     expected = {
-        doc_id: (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(small_texts[doc_id].encode()).hexdigest())
+        doc_id: (len(ids) // 4, sha256(ids).hexdigest(), sha256(small_texts[doc_id].encode()).hexdigest())
         for doc_id, ids in library_ids(vocabulary, small_texts).items()
     }
     assert by_id(queries.token_round_trip(spark, small_dir), "n_tokens", "ids_sha256", "decoded_sha256") == expected

@@ -89,7 +89,8 @@ def test_lines_are_labelled_and_weighed_by_length(spark):
     mixed = f"{prose(120, 200)}\n{junk(201)}"
     [row] = score_quality(documents(spark, {1: mixed}), model).collect()
     assert [score > 0.5 for score in row.line_scores] == [True] * 10 + [False] * 3
-    assert row.score == pytest.approx(np.average(row.line_scores, weights=[len(line) + 1 for line in mixed.split("\n")]))
+    weights = [len(line) + 1 for line in mixed.split("\n")]
+    assert row.score == pytest.approx(np.average(row.line_scores, weights=weights))
     rows = score_quality(odd_documents(spark), model).collect()
     assert len(rows) == 8 and keeps_clashes(rows) and all((0.5 if row.text else 0) <= row.score <= 1 for row in rows)
     assert score_quality(documents(spark, {}), model).collect() == []
@@ -123,7 +124,8 @@ def test_trees_judge_unseen_urls_where_no_rule_fits(spark):
 
     def url(bad: bool) -> str:
         name = prose(1, draw.random()).strip(".")
-        return f"http://{name}{draw.getrandbits(20)}.test/go?a=1&id={draw.getrandbits(30)}" if bad else f"http://{name}.test/a/b"
+        number = draw.getrandbits(30)
+        return f"http://{name}{number % 999}.test/go?a=1&id={number}" if bad else f"http://{name}.test/a/b"
 
     labelled = [(url(n % 2), BLOCK if n % 2 else ALLOW) for n in range(200)] + [(None, ALLOW), ("x", None)]
     model = fit_url_model(literal_rows(spark, labelled, "url string, verdict string"), trees=3)

@@ -19,7 +19,8 @@ def test_a_hot_key_is_joined_whole_and_over_many_tasks(spark):
 
 
 def test_ids_that_are_too_many_to_broadcast_are_shuffled(spark, monkeypatch):
-    docs, gone = corpus.Corpus.of(documents(spark, {1: "a", 2: "b", 3: "c"})), materialize(spark.range(2, 4).toDF("row"))
+    docs = corpus.Corpus.of(documents(spark, {1: "a", 2: "b", 3: "c"}))
+    gone = materialize(spark.range(2, 4).toDF("row"))
     assert [row.doc_id for row in docs.without(gone).collect()] == [1]
     monkeypatch.setattr(corpus, "_BROADCAST_IDS", 1)
     kept = docs.without(gone)
@@ -29,7 +30,7 @@ def test_ids_that_are_too_many_to_broadcast_are_shuffled(spark, monkeypatch):
 
 def test_keys_follow_ids_then_texts_with_null_ids_last(spark):
     texts = corpus.Corpus.of(documents(spark, [(None, "a"), (7, "b"), (7, "a"), (-1, None)])).texts
-    assert [(row.doc_id, row.text) for row in texts.orderBy("row").collect()] == [(-1, ""), (7, "a"), (7, "b"), (None, "a")]
+    assert texts.orderBy("row").select("doc_id", "text").collect() == [(-1, ""), (7, "a"), (7, "b"), (None, "a")]
 
 
 def test_words_match_the_pattern_and_equal_words_hash_alike():

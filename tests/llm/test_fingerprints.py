@@ -16,7 +16,8 @@ def likenesses(spark, pairs: list[tuple[str, str]], method: OrderMinHash) -> lis
 
 def test_likeness_falls_with_the_number_of_edits(spark):
     words = prose(3000, seed=0).split()
-    edited = [" ".join("x" if at % every == 0 else word for at, word in enumerate(words, 1)) for every in (9999, 200, 20, 2)]
+    gaps = 9999, 200, 20, 2
+    edited = [" ".join("x" if at % gap == 0 else word for at, word in enumerate(words, 1)) for gap in gaps]
     same, few, many, most = likenesses(spark, [(" ".join(words), other) for other in edited], OrderMinHash())
     assert same == 1 and 1 > few > 0.7 > many > 0.15 > most
 

@@ -22,7 +22,8 @@ def test_groups_chains_and_borderline_pairs_match_brute_force(spark, tile):
         edits = set(draw.sample(range(200), draw.randrange(5)))
         texts.append(" ".join(f"x{draw.random()}" if at in edits else word for at, word in enumerate(original)))
     exactly = [f"e{n}" for n in range(14)]
-    texts += [" ".join(exactly[:size]) for size in (14, 12, 11)] + ["Two words", "two, WORDS!", "words two", "?!", "?!", "!?"]
+    texts += [" ".join(exactly[:size]) for size in (14, 12, 11)]
+    texts += ["Two words", "two, WORDS!", "words two", "?!", "?!", "!?"]
     texts += texts[::7] + [texts[50]] * 100
     texts = dict(zip(draw.sample(range(-5000, 5000), len(texts)), texts))
     found = jaccard_classes(documents(spark, texts), JaccardSearch(tile=tile))

@@ -30,7 +30,8 @@ def test_only_the_earliest_document_keeps_a_shared_line(spark):
 
 
 def test_the_threshold_counts_documents_and_a_hot_line_is_dropped_everywhere(spark):
-    texts = {n: f"{FOOTER}\nline of its own {n}" for n in range(300)} | {300: "shared by two\n" * 5, 301: "shared by two"}
+    texts = {n: f"{FOOTER}\nline of its own {n}" for n in range(300)}
+    texts |= {300: "shared by two\n" * 5, 301: "shared by two"}
     dropped = by_id(dedup_lines(documents(spark, texts), min_documents=3), "n_dropped")
     assert dropped == {n: int(0 < n < 300) for n in texts}
 
@@ -44,5 +45,6 @@ def test_odd_rows(spark):
 
 
 def test_null_stays_null_and_an_empty_table_stays_empty(spark):
-    assert by_id(drop_shared_lines(documents(spark, {1: None, 2: FOOTER, 3: FOOTER})), "text") == {1: None, 2: FOOTER, 3: ""}
+    deduped = drop_shared_lines(documents(spark, {1: None, 2: FOOTER, 3: FOOTER}))
+    assert by_id(deduped, "text") == {1: None, 2: FOOTER, 3: ""}
     assert dedup_lines(documents(spark, {})).collect() == []

@@ -41,7 +41,8 @@ def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, copies, bloc
     for row in (row for shard in shards.values() for row in shard):
         groups[row.text] += len(row.text.encode()) + 16
     assert len(rows) == len(texts) and list(shards) == list(range(7))
-    assert max(sum(row.size for row in shard) for shard in shards.values()) == least_largest_shard([*groups.values()], 7)
+    largest = max(sum(row.size for row in shard) for shard in shards.values())
+    assert largest == least_largest_shard([*groups.values()], 7)
 
 
 def test_the_query_places_every_document(spark, small_dir, small_texts):
