@@ -14,8 +14,8 @@ from farehouse.storage import materialize, release
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
-# A suffix's block rate is pulled towards one half as if by this many more URLs.
-_SUFFIX_PRIOR = 10
+# A token's block rate is pulled towards the overall one as if by this many more URLs.
+_PRIOR_URLS = 10
 
 
 class Rule(NamedTuple):
@@ -27,10 +27,13 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """``trees`` is None if the labels held fewer than two verdicts; ``block_rate`` then scores every URL."""
+    """``tokens`` has the statistics of suffixes and sections, and ``block_rate`` stands in for unseen ones.
+
+    ``trees`` is None if the labels held fewer than two verdicts. ``block_rate`` then scores every URL.
+    """
 
     trees: GBTClassificationModel | None
-    suffixes: DataFrame
+    tokens: DataFrame
     block_rate: float
 
 
@@ -42,9 +45,10 @@ def _path(url: Column) -> Column:
     return F.regexp_extract(url, _PARTS, 2)
 
 
-def _suffix(url: Column) -> Column:
-    """The hash of the host's last label, which keeps the table of suffixes small whatever they are."""
-    return F.xxhash64(F.substring_index(_host(url), ".", -1))
+def _tokens(url: Column) -> list[Column]:
+    """The host's suffix and the path's first section, as hashes, which are small whatever the URL."""
+    suffix, section = F.substring_index(_host(url), ".", -1), F.regexp_extract(_path(url), "^/([^/]*)/", 1)
+    return [F.xxhash64(F.lit("suffix"), suffix), F.xxhash64(F.lit("section"), section)]
 
 
 def _entropy(text: Column) -> Column:
@@ -55,8 +59,8 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(F.array_remove(F.array_distinct(F.split(text, "")), ""), F.lit(0.0), add)
 
 
-def _features(url: Column, suffix: Column) -> Column:
-    """Lexical features of a URL, with the statistics of its suffix among the labelled URLs."""
+def _features(url: Column, statistics: Sequence[Column], block_rate: float) -> Column:
+    """Lexical features of a URL, with the statistics of its tokens among the labelled URLs."""
     host, path, query = _host(url), _path(url), F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
 
     def count(text: Column, pattern: str) -> Column:
@@ -78,17 +82,20 @@ def _features(url: Column, suffix: Column) -> Column:
         count(query, "="),
         F.length(F.substring_index(host, ".", -1)),
         F.length(F.regexp_extract(F.substring_index(path, "/", -1), r"\.([^.]*)$", 1)),
-        F.coalesce(suffix["urls"], F.lit(0)),
-        F.coalesce(suffix["block_rate"], F.lit(0.5)),
+        *(F.coalesce(token["block_rate"], F.lit(block_rate)) for token in statistics),
+        *(F.coalesce(token["urls"], F.lit(0)) for token in statistics),
     ]
     return array_to_vector(F.array(*(value.cast("double") for value in values)))
 
 
-def _with_features(pages: DataFrame, suffixes: DataFrame, name: str) -> DataFrame:
-    """``suffixes`` has no more rows than the training sample, which is what allows the broadcast."""
-    known, url = F.broadcast(suffixes.select(F.struct("*").alias(name))), whole_text("url")
-    joined = pages.join(known, _suffix(url) == F.col(name)["suffix"], "left")
-    return joined.withColumn(name, _features(url, F.col(name)))
+def _with_features(pages: DataFrame, model: UrlModel, name: str) -> DataFrame:
+    """The model has at most two tokens per URL of its bounded sample, which is what allows the broadcast."""
+    url, found = whole_text("url"), []
+    for token in _tokens(url):
+        found.append(column := unused_name(pages, "_token"))
+        known = F.broadcast(model.tokens.select(F.struct("*").alias(column)))
+        pages = pages.join(known, token == F.col(column)["token"], "left")
+    return pages.withColumn(name, _features(url, [F.col(column) for column in found], model.block_rate)).drop(*found)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -116,18 +123,18 @@ def fit_url_model(labelled: DataFrame, sample_size: int = 50_000, trees: int = 2
     blocked = (F.col("verdict") == BLOCK).cast("double").alias("label")
     rows = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(whole_text("url").alias("url"), blocked)
     sample = materialize(rows.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(sample_size))
-    rate = (F.sum("label") + _SUFFIX_PRIOR / 2) / (F.count("*") + _SUFFIX_PRIOR)
-    by_suffix = sample.groupBy(_suffix(F.col("url")).alias("suffix"))
-    suffixes = materialize(by_suffix.agg(F.count("*").alias("urls"), rate.alias("block_rate")))
     block_rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    if block_rate in (0, 1):
-        return UrlModel(None, suffixes, block_rate)
-    # The sample is bounded, and boosting's many small steps are quickest on one partition.
-    training = materialize(_with_features(sample, suffixes, "features").select("label", "features"))
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=0)
-    fitted = booster.fit(training.coalesce(1))
-    release(sample, training)
-    return UrlModel(fitted, suffixes, block_rate)
+    rate = (F.sum("label") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
+    by_token = sample.select("label", F.explode(F.array(*_tokens(F.col("url")))).alias("token")).groupBy("token")
+    model = UrlModel(None, materialize(by_token.agg(F.count("*").alias("urls"), rate.alias("block_rate"))), block_rate)
+    if 0 < block_rate < 1:
+        training = materialize(_with_features(sample, model, "features").select("label", "features"))
+        booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=0)
+        # The sample is bounded, and boosting's many small steps are quickest on one partition.
+        model = model._replace(trees=booster.fit(training.coalesce(1)))
+        release(training)
+    release(sample)
+    return model
 
 
 def filter_urls(
@@ -149,9 +156,7 @@ def filter_urls(
         scored = ruled.withColumn("block_score", F.lit(float(model.block_rate)))
     else:
         trees = model.trees.copy().setFeaturesCol(features).setProbabilityCol(odds)
-        scored = trees.setRawPredictionCol("").setPredictionCol("").transform(
-            _with_features(ruled, model.suffixes, features)
-        )
+        scored = trees.setRawPredictionCol("").setPredictionCol("").transform(_with_features(ruled, model, features))
         scored = scored.withColumn("block_score", vector_to_array(F.col(odds))[1]).drop(features, odds)
     learned = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learned))

@@ -149,3 +149,10 @@ def test_the_query_judges_every_page(spark, small_dir):
     rows = queries.url_verdicts(spark, small_dir).collect()
     assert len(rows) == queries.table(spark, small_dir, "pages").count()
     assert {row.verdict for row in rows} == {ALLOW, BLOCK}
+
+
+def test_held_out_ruled_urls_are_judged_as_the_rules_would(spark, medium_dir):
+    ruled = apply_rules(queries.table(spark, medium_dir, "pages"), queries.URL_RULES).where("rule IS NOT NULL")
+    model = fit_url_model(ruled.where("page_id % 3 <> 0"), trees=5)
+    held_out = ruled.where("page_id % 3 = 0").select("url", F.col("verdict").alias("truth"))
+    assert np.mean([row.verdict == row.truth for row in filter_urls(held_out, [], model).collect()]) > 0.95
