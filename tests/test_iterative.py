@@ -4,14 +4,16 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from farehouse import storage
 from farehouse.functions.times import DURATION_S
 from farehouse.operators import graphs
 from farehouse.operators.clipping import sigma_clip
-from farehouse.operators.clusters import proximity_clusters
+from farehouse.operators.clusters import connected_components, proximity_clusters
 from farehouse.plans import analytics, audits
 from farehouse.plans.inputs import Inputs
 from tests.comparison import assert_same_rows, rows_of
@@ -200,3 +202,14 @@ def test_two_nodes_that_would_swap_places_settle_together(spark):
 )
 def test_no_input_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_a_loop_leaves_only_its_result_however_many_steps_it_takes(spark):
+    def scratch_tables() -> set[Path]:
+        return set(Path(storage.shared_folder(spark).removeprefix("file:")).glob("farehouse-scratch-*/*"))
+
+    chain = frame(spark, [(node, node + 1, 1) for node in range(6)], EDGES)
+    for loop in (lambda: connected_components(chain.toDF("a", "b", "w"), []), lambda: graphs.shortest_paths(chain)):
+        before = scratch_tables()
+        assert loop().count() > 0
+        assert len(scratch_tables() - before) == 1

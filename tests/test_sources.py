@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions.cells import number_sql, whole_number_sql
+from farehouse.quality.inputs import required_columns
 from farehouse.sources import columnar_json, csv_files, datasets, folders
 from farehouse.sources.database import Database, LoadMismatch, private_database
 from farehouse.warehouse import trip_files, zone_exports
@@ -166,6 +167,7 @@ def test_an_export_cannot_supply_its_own_end(spark):
     crafted = exports(spark, ['{"Zone":{"0":"a"}}, {"end":{}}] junk'])
     assert columnar_json.invalid_documents(crafted).count() == 1
     assert zone_exports.rows(crafted).isEmpty()
+    assert rows_of(required_columns(files(spark, []), crafted).select("passed")) == [(False,)] * 4
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
