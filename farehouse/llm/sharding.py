@@ -10,10 +10,9 @@ number of blocks depends on the number of shards rather than on the size of the
 """
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 from itertools import accumulate
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,13 +24,17 @@ from farehouse.operators.ordered import number_rows
 from farehouse.storage import materialize, release, write_table
 
 _GROUP_BITS = 62
+_LEAST_BITS_PER_PASS = 3
 
 
 class _Block(NamedTuple):
+    """The groups whose hashes differ only in their lowest ``free_bits``."""
+
     first_group: int
     last_group: int
     size: int
     rows: int
+    free_bits: int
 
 
 class _Order:
@@ -70,6 +73,9 @@ class _Order:
         low, high = self.least_capacity(shards, divisible=True), self.least_capacity(shards)
         if low == high:
             return set()
+        # A block that may hide a group above the capacity keeps the bounds far apart, so it goes first.
+        if oversized := {at for at, block in enumerate(self.blocks) if block.size > low and not self.is_atomic(at)}:
+            return oversized
         zones = zip(self.greedy_cuts(shards, low), self.greedy_cuts(shards, high, divisible=True))
         touched = {block for a, b in zones for block in range(self.block_at(a), self.block_at(b) + 1)}
         return {block for block in touched if block < len(self.blocks) and not self.is_atomic(block)}
@@ -89,27 +95,31 @@ class _Order:
         return cuts
 
 
-def _within(blocks: Sequence[_Block], chosen: set[int]) -> Column:
-    firsts = [blocks[block].first_group for block in sorted(chosen) if block - 1 not in chosen]
-    lasts = [blocks[block].last_group for block in sorted(chosen) if block + 1 not in chosen]
-    tests = [F.col("group").between(first, last) for first, last in zip(firsts, lasts)]
-    while len(tests) > 1:
-        tests = [reduce(or_, tests[at : at + 2]) for at in range(0, len(tests), 2)]
-    return tests[0]
+def _split(sizes: DataFrame, parents: Sequence[_Block], bits: int) -> list[_Block]:
+    """Total the groups of some blocks by ``bits`` more bits of their hash."""
+    prefixes = defaultdict(list)
+    for block in parents:
+        prefixes[block.free_bits].append(f"{block.first_group >> block.free_bits}L")
+    cases = " ".join(
+        f"WHEN shiftright(hash, {free}) IN ({', '.join(wanted)}) THEN {max(free - bits, 0)}"
+        for free, wanted in prefixes.items()
+    )
+    inside = sizes.withColumn("free", F.expr(f"CASE {cases} END")).where("free IS NOT NULL")
+    parts = inside.groupBy(F.expr("shiftright(hash, free)"), "free")
+    totals = parts.agg(F.min("hash"), F.max("hash"), F.sum("size"), F.count("*")).toArrow()
+    _, free, *figures = (column.to_pylist() for column in totals.columns)
+    return list(map(_Block, *figures, free))
 
 
 def _refined_order(sizes: DataFrame, shards: int, blocks_per_pass: int) -> _Order:
-    blocks, wanted, parents, shift = [], F.lit(True), 1, _GROUP_BITS
-    while True:
-        shift = max(shift - max((blocks_per_pass // parents).bit_length() - 1, 1), 0)
-        parts = sizes.where(wanted).groupBy(F.shiftright("group", shift))
-        totals = parts.agg(F.min("group"), F.max("group"), F.sum("size"), F.count("*")).collect()
-        order = _Order(sorted([*blocks, *(_Block(*total[1:]) for total in totals)]))
+    settled, parents = [], [_Block(0, 2**_GROUP_BITS - 1, 0, 0, _GROUP_BITS)]
+    while parents:
+        bits = max((blocks_per_pass // len(parents)).bit_length() - 1, _LEAST_BITS_PER_PASS)
+        order = _Order(sorted([*settled, *_split(sizes, parents, bits)]))
         doubtful = order.doubtful_blocks(shards)
-        if not doubtful:
-            return order
-        blocks = [block for at, block in enumerate(order.blocks) if at not in doubtful]
-        wanted, parents = _within(order.blocks, doubtful), len(doubtful)
+        parents = [order.blocks[at] for at in doubtful]
+        settled = [block for at, block in enumerate(order.blocks) if at not in doubtful]
+    return order
 
 
 def _place(position: Column, starts: Sequence[tuple[int, int]]) -> Column:
@@ -118,7 +128,8 @@ def _place(position: Column, starts: Sequence[tuple[int, int]]) -> Column:
         [(shard, first)] = starts
         return F.struct(F.lit(shard).alias("shard"), (position - first).alias("slot"))
     half = len(starts) // 2
-    return F.when(position < starts[half][1], _place(position, starts[:half])).otherwise(_place(position, starts[half:]))
+    earlier, later = _place(position, starts[:half]), _place(position, starts[half:])
+    return F.when(position < starts[half][1], earlier).otherwise(later)
 
 
 def assign_shards(
@@ -152,7 +163,7 @@ def assign_shards(
             F.col("doc_id").alias(tie),
         )
     )
-    order = _refined_order(measured.select(F.col(group).alias("group"), "size"), shards, blocks_per_pass)
+    order = _refined_order(measured.select(F.col(group).alias("hash"), "size"), shards, blocks_per_pass)
     rows_before = [0, *accumulate(block.rows for block in order.blocks)]
     starts = [(shard, rows_before[order.block_at(cut)]) for shard, cut in enumerate(order.even_cuts(shards)[:-1])]
     numbered = number_rows(measured, [group, tie], position, keep=[*kept, "size"])
