@@ -32,6 +32,12 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def documents_in(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents. Text takes much work per byte, so a table of fewer splits than cores is dealt out."""
+    documents, cores = table(spark, sf_dir, "documents"), spark.sparkContext.defaultParallelism
+    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores)
+
+
 def statement(name: str) -> str:
     """A DuckDB statement over the input tables that gives the result of the query of this name."""
     return (resources.files("farehouse.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
@@ -47,7 +53,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words inside 10-word windows of benchmark items, and which items those are."""
-    found = find_contamination(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+    found = find_contamination(documents_in(spark, sf_dir), table(spark, sf_dir, "benchmark"))
     items = F.size("item_ids").cast("long").alias("n_items"), _digest(F.array_join("item_ids", ","), "items_sha256")
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
@@ -61,7 +67,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the bytes that it loses to earlier 100-byte strings and a digest of what stays."""
     n_bytes = F.octet_length(whole_text()).cast("long")
-    return dedup_substrings(table(spark, sf_dir, "documents")).select(
+    return dedup_substrings(documents_in(spark, sf_dir)).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
@@ -72,7 +78,7 @@ def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality, by a model that hasn't seen the labels of a held-out fifth."""
-    documents, held_out = table(spark, sf_dir, "documents"), _in_fold(0, 5)
+    documents, held_out = documents_in(spark, sf_dir), _in_fold(0, 5)
     scored = score_quality(documents, fit_quality(documents, table(spark, sf_dir, "labels").where(~held_out)))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
@@ -80,7 +86,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that hasn't seen a held-out quarter."""
-    documents, held_out = table(spark, sf_dir, "documents"), _in_fold(2, 4)
+    documents, held_out = documents_in(spark, sf_dir), _in_fold(2, 4)
     identified = identify_languages(documents, fit_languages(documents.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
@@ -88,14 +94,14 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the bytes that they decode to."""
     vocabulary = read_vocabulary(spark, VOCABULARY_FILE)
-    encoded = encode_documents(table(spark, sf_dir, "documents"), vocabulary, round_trip=True)
+    encoded = encode_documents(documents_in(spark, sf_dir), vocabulary, round_trip=True)
     digests = _digest("token_ids", "ids_sha256"), _digest("decoded", "decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place among 40 shards of nearly equal bytes, with equal texts side by side."""
-    documents = table(spark, sf_dir, "documents").withColumn("text_crc32", F.crc32(whole_text().cast("binary")))
+    documents = documents_in(spark, sf_dir).withColumn("text_crc32", F.crc32(whole_text().cast("binary")))
     placed = assign_shards(documents, SHARDS, keep=["doc_id", "text_crc32"])
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
@@ -103,10 +109,10 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many lines it loses to earlier documents and a digest of what stays."""
-    deduped = dedup_lines(table(spark, sf_dir, "documents"))
+    deduped = dedup_lines(documents_in(spark, sf_dir))
     return deduped.select("doc_id", "n_lines", "n_dropped", _digest("kept_text", "kept_sha256"))
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
-    return jaccard_classes(table(spark, sf_dir, "documents")).select("doc_id", "class_id", "n_links")
+    return jaccard_classes(documents_in(spark, sf_dir)).select("doc_id", "class_id", "n_links")
