@@ -13,7 +13,7 @@ from farehouse.llm.decontamination import drop_contaminated
 from farehouse.llm.jaccard_join import drop_near_duplicates
 from farehouse.llm.language_id import drop_unidentified, fit_languages
 from farehouse.llm.line_dedup import drop_shared_lines
-from farehouse.llm.queries import VOCABULARY_FILE, table
+from farehouse.llm.queries import VOCABULARY_FILE, documents_in, table
 from farehouse.storage import materialize, release
 
 
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet in the shared folder."""
-    docs = table(spark, sf_dir, "documents")
+    docs = documents_in(spark, sf_dir)
     for _, stage in STAGES:
         before, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(before)
