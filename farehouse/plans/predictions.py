@@ -4,10 +4,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.models import anomalies, destinations, fares, forecast, profiles, regression, selection
+from farehouse.models import anomalies, destinations, drift, fares, forecast, profiles, recovery, regression, selection
 from farehouse.plans.inputs import LOAD_YEAR, TEST_FROM, Inputs
 from farehouse.schemas import ROUTE
 from farehouse.storage import output_folder
+from farehouse.warehouse.trips import clean_feed_trips
 
 
 def predict_trip_duration(
@@ -69,3 +70,17 @@ def score_unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all trips for a revenue audit by how unusual their route, time and charges are together."""
     data = Inputs(spark, data_dir)
     return anomalies.rank_unusual(data.trips, data.zones)
+
+
+def recover_incomplete_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimate the codes, riders and surcharges that dropped trips lack, and mark them as estimates."""
+    data = Inputs(spark, data_dir)
+    return recovery.recover(data["raw_trips"], data.trips, output_folder(spark, output))
+
+
+def detect_trip_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Measure how far each day's new trips differ from the stored ones, feature by feature."""
+    data, monitor = Inputs(spark, data_dir), drift.DriftMonitor(spark, output_folder(spark, output))
+    monitor.start(data.trips)
+    monitor.judge(clean_feed_trips(data["trip_feed"]))
+    return monitor.report()

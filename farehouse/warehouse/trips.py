@@ -8,6 +8,7 @@ one *clean trip*. No range is checked: negative amounts and unknown zones stay.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
 from farehouse.functions.times import DURATION_S, is_twelve_hour_sql, parse_time_sql
@@ -81,6 +82,12 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     return typed(complete_records(raw).distinct())
 
 
+def clean_feed_trips(feed: DataFrame) -> DataFrame:
+    """The feed's distinct, complete trips, each after the ``load_date`` on which it first came."""
+    records = complete_records(feed, "date(received_at) AS load_date")
+    return typed(records.groupBy(*RECORD).agg(F.min("load_date").alias("load_date")), "load_date")
+
+
 def complete_submissions(feed: DataFrame) -> DataFrame:
     """The feed's complete rows as typed trips with their id and time of receipt, repeats included."""
     return typed(complete_records(feed, *SUBMISSION), *SUBMISSION)
