@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.plans.inputs import LOAD_YEAR, Inputs
 from farehouse.reports import dashboard
 from farehouse.storage import output_folder
-from farehouse.warehouse import append, monthly, repair
+from farehouse.warehouse import append, linking, monthly, repair
 from farehouse.warehouse.amendments import AmendableTrips
+from farehouse.warehouse.deliveries import DeliveredWarehouse
 from farehouse.warehouse.refresh import DailyWarehouse
 
 
@@ -30,6 +31,15 @@ def daily_refresh(
     return warehouse.ledger()
 
 
+def update_star_from_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None, through: date | None = None
+) -> DataFrame:
+    """Bring the four star tables up to date from new trip files and zone exports, and return each trip's dates."""
+    data, warehouse = Inputs(spark, data_dir), DeliveredWarehouse(spark, output_folder(spark, output))
+    warehouse.update(data["trip_files"], data["zone_files"], through)
+    return warehouse.history()
+
+
 def append_new_trips(spark: SparkSession, data_dir: str, output: str | None = None, year: int = LOAD_YEAR) -> DataFrame:
     """Append the new year's trips to copies of the stored star tables, continuing their ids."""
     data, base = Inputs(spark, data_dir), output_folder(spark, output)
@@ -42,6 +52,13 @@ def repair_stored_warehouse(spark: SparkSession, data_dir: str, output: str | No
     return repair.repair(Inputs(spark, data_dir).stored(*append.TABLES), output_folder(spark, output))
 
 
+def link_stored_trips_to_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give the stored trips the location ids of their zone names, and flag names that fit no single zone."""
+    data = Inputs(spark, data_dir)
+    linked = linking.migrate(data["prior_trips"], data.locations, output_folder(spark, output))
+    return linked.select("tripid", *linking.LINK_COLUMNS)
+
+
 def upsert_amended_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge re-sent and amended submissions into the stored trips, and return those that stand."""
     data = Inputs(spark, data_dir)

@@ -122,6 +122,22 @@ STAR = {"payments": PAYMENTS, "admin": ADMIN, "trips": TRIPS, "locations": LOCAT
 # What one load adds to the figures of one date of the feed.
 LEDGER_ENTRY = _schema(load_date=DateType(), received=_LONG, incomplete=_LONG, added=_LONG, added_cents=_LONG)
 
+# What a warehouse that is fed by delivered files keeps beside its star tables.
+DELIVERY = _schema(kind=_TEXT, delivery_id=_LONG, delivered_on=DateType())
+NAMING = _schema(tripid=_LONG, named_on=DateType())
+ZONE_DAY = StructType(LOCATIONS.fields + _schema(exported_at=_TIME, export_id=_LONG, seen_in=_LONG).fields)
+HELD_TRIP = _schema(
+    tripid=_LONG,
+    loaded_on=DateType(),
+    pickup_time=_TIME,
+    dropoff_time=_TIME,
+    pulocationid=_LONG,
+    dolocationid=_LONG,
+    distance=_DOUBLE,
+    passengers=_INT,
+    trip_type=_INT,
+)
+
 TRIP_CODES = _schema(field_name=_TEXT, code=_INT, code_label=_TEXT)
 TRIP_FEED = StructType(_schema(submission_id=_LONG, received_at=_TIME).fields + RAW_TRIP.fields)
 TRIP_FILES = _schema(file_id=_LONG, file_name=_TEXT, received_at=_TIME, content=_TEXT)

@@ -1,24 +1,21 @@
-"""The daily refresh: adding each day's submissions to the warehouse without rebuilding it.
-
-Every run is a numbered load that writes ``<table>/load=<n>`` and writes its ledger entries last. A
-load without them doesn't count, and the next run takes its number and replaces its folders.
-"""
+"""The daily refresh: adding each day's submissions to the warehouse without rebuilding it."""
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse import storage
 from farehouse.functions.money import cents_sum, money_total
-from farehouse.functions.times import pickup_date, pickup_month
+from farehouse.functions.times import pickup_date
 from farehouse.operators.frames import union_all
-from farehouse.operators.incremental import distinct_dates, on_dates, unseen
+from farehouse.operators.incremental import distinct_dates, on_dates
 from farehouse.operators.ordered import number_rows
 from farehouse.schemas import LEDGER_ENTRY, TRIP_FEED
 from farehouse.warehouse import star
+from farehouse.warehouse.loads import NumberedLoads
 from farehouse.warehouse.trips import RECORD, complete_records, rejected_rows, typed
 
 _RECEIPT = "load_date date, receipt struct<submission_id: bigint, digest: bigint>, copies bigint"
@@ -28,7 +25,7 @@ _FILE_DATE = "path string, size bigint, modified timestamp, load_date date"
 
 
 @dataclass(frozen=True)
-class DailyWarehouse:
+class DailyWarehouse(NumberedLoads):
     """A warehouse under ``base``. With ``locations`` it also keeps the trip dimension and its first lookup.
 
     Beside the star tables it stores ``records``, each trip as written under its id, against
@@ -36,16 +33,8 @@ class DailyWarehouse:
     ``receipts`` that say how often each submission has been received.
     """
 
-    spark: SparkSession
-    base: str
     locations: DataFrame | None = None
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """The rows that finished loads added to a table."""
-        with_load = StructType(list(schema)).add("load", "long")
-        rows = storage.read_or_empty(self.spark, f"{self.base}/{table}", with_load)
-        return rows.where(F.col("load") < self._finished_loads()).drop("load")
-
     def ledger(self) -> DataFrame:
         """One row per loaded date: what was received, what became of it, and the size after."""
         # The window holds one row per date. The opening entry has no date and so comes first.
@@ -137,14 +126,6 @@ class DailyWarehouse:
             storage.release(arrivals, keyed)
         storage.release(due)
 
-    def _folder(self, table: str, load: int) -> str:
-        return f"{self.base}/{table}/load={load}"
-
-    def _finished_loads(self) -> int:
-        begun = len(storage.partition_values(self.spark, f"{self.base}/ledger", "load"))
-        stopped = begun and not storage.is_written(self.spark, self._folder("ledger", begun - 1))
-        return begun - 1 if stopped else begun
-
     def _unreceived(self, dated_feed: DataFrame, dates: list[date]) -> DataFrame:
         """The distinct rows of some dates, with the ``copies`` that the feed has beyond those received before."""
         on_those_dates = on_dates("load_date", dates)
@@ -160,22 +141,9 @@ class DailyWarehouse:
             .drop("count")
         )
 
-    def _unstored(self, arrivals: DataFrame) -> DataFrame:
-        """Only the stored records of the arrivals' pickup months are opened."""
-        days = distinct_dates(arrivals, "pickup_date")
-        in_reach = on_dates("pickup_month", [day.replace(day=1) for day in days]) & on_dates("pickup_date", days)
-        stored = self.read("records", StructType(list(arrivals.schema)).add("pickup_month", "date"))
-        return unseen(arrivals, stored.where(in_reach), RECORD)
-
     def _store(self, records: DataFrame, load: int, first_id: int) -> DataFrame:
         keyed = number_rows(records, [*star.TRIP_ORDER, "spelling"], "tripid", first_id)
-        tables = star.trip_tables(typed(keyed, "tripid"), self.locations)
-        by_month = keyed.select("*", pickup_month())
-        storage.side_by_side(
-            self.spark,
-            lambda: storage.write_table(by_month, self._folder("records", load), ["pickup_month"]),
-            lambda: storage.write_tables(tables, lambda name: self._folder(name, load)),
-        )
+        self._write_load(load, keyed, star.trip_tables(typed(keyed, "tripid"), self.locations))
         return keyed
 
     def _finish(self, load: int, figures: DataFrame) -> None:
