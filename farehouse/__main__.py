@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.checks import ChecksFailed
+from farehouse.operators.compaction import TARGET_BYTES, DatedTable
 from farehouse.plans import catalog
 from farehouse.session import create_session
 from farehouse.warehouse import load, star
@@ -57,6 +58,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("warehouse", help="where to write")
     build.add_argument("--strict", action="store_true", help="fail once a failed check is reported")
 
+    compact = commands.add_parser("compact", help="merge the small files of a table that has one folder per date")
+    compact.add_argument("table", help="the folder that holds the date folders")
+    compact.add_argument("--column", default="pickup_date", help="the column that names the folders")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="the file size to aim for")
+
     ask = commands.add_parser("sql", help="query payments, trips, admin and locations")
     ask.add_argument("warehouse", help="where the star schema was written")
     ask.add_argument("question", help="the SQL text")
@@ -78,6 +84,10 @@ def _results(spark: SparkSession, arguments: argparse.Namespace) -> list[DataFra
     if arguments.command == "build":
         built = load.build_from_files(spark, arguments.trips, arguments.zones, arguments.warehouse, arguments.strict)
         return [built.report, built.long_trips]
+    if arguments.command == "compact":
+        table = DatedTable(spark, arguments.table, arguments.column)
+        table.compact(arguments.target_bytes)
+        return [table.folder_sizes().orderBy(arguments.column)]
     if arguments.command == "sql":
         return [star.ask(star.read_star(spark, arguments.warehouse), arguments.question)]
     return [catalog.jobs()[arguments.job](spark, arguments.data_dir, **_job_options(arguments))]
