@@ -11,6 +11,7 @@ import os
 import struct
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -67,31 +68,30 @@ class _Memo(dict):
         return value
 
 
-class _Encoder:
-    def __init__(self, ranks: dict[str, int], pattern: str):
+def _survives_merging(vocabulary: dict[str, int], pair: tuple[str, str]) -> bool:
+    """Whether merging the bytes of two tokens by rank ends in just these two. The first may be empty."""
+    rank, never = vocabulary.get, float("inf")
+    parts = list(pair[0] + pair[1])
+    ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
+    while ranks and (best := min(ranks)) != never:
+        at = ranks.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del ranks[at]
+        if at:
+            ranks[at - 1] = rank(parts[at - 1] + parts[at], never)
+        if at < len(ranks):
+            ranks[at] = rank(parts[at] + parts[at + 1], never)
+    return parts == [token for token in pair if token]
+
+
+class _PieceEncoder:
+    def __init__(self, ranks: dict[str, int]):
         self.ranks = ranks
-        self.split = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton()
         for token in filter(None, ranks):
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
-        self.compatible = _Memo(self._survives_merging)
-        self.packed = _Memo(self._pack)
-
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens by rank ends in just these two. The first may be empty."""
-        rank, never = self.ranks.get, float("inf")
-        parts = list(pair[0] + pair[1])
-        ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) != never:
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank(parts[at - 1] + parts[at], never)
-            if at < len(ranks):
-                ranks[at] = rank(parts[at] + parts[at + 1], never)
-        return parts == [token for token in pair if token]
+        self.compatible = _Memo(partial(_survives_merging, ranks))
 
     def _tokens(self, piece: str) -> list[str]:
         if piece in self.ranks:
@@ -108,12 +108,15 @@ class _Encoder:
                 at += len(longest)
         return tokens[1:]
 
-    def _pack(self, piece: str) -> bytes:
+    def pack(self, piece: str) -> bytes:
         tokens = self._tokens(piece.encode().decode("latin-1"))
         return struct.pack(f"<{len(tokens)}I", *map(self.ranks.__getitem__, tokens))
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.packed.__getitem__, self.split(text.decode(errors="replace"))))
+
+def _encoder(ranks: dict[str, int], pattern: str) -> Callable[[bytes], bytes]:
+    """No memo refers back to its owner, so a reused worker frees them as soon as their task ends."""
+    split, packed = regex.compile(pattern).findall, _Memo(_PieceEncoder(ranks).pack)
+    return lambda text: b"".join(map(packed.__getitem__, split(text.decode(errors="replace"))))
 
 
 def _decoder(ranks: dict[str, int]) -> Callable[[list[bytes]], list[bytes]]:
@@ -142,10 +145,10 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, round_trip: b
     shared, pattern = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
 
     def prepare() -> Callable[[list[bytes]], Iterable]:
-        encoder, decode = _Encoder(shared.value, pattern), _decoder(shared.value)
+        encode_one, decode = _encoder(shared.value, pattern), _decoder(shared.value)
 
         def encode(texts: list[bytes]) -> Iterable:
-            packed = [encoder.encode(text) for text in texts]
+            packed = [encode_one(text) for text in texts]
             yield packed
             yield [len(ids) // _ID_BYTES for ids in packed]
             if round_trip:
