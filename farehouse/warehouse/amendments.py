@@ -7,32 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse import storage
-from farehouse.functions.times import pickup_month
+from farehouse.functions.times import pickup_date
 from farehouse.operators import incremental
 from farehouse.operators.frames import union_all
 from farehouse.schemas import CLEAN_TRIP
-from farehouse.warehouse import monthly
 from farehouse.warehouse.trips import complete_submissions
 
 # What stays the same when a trip is amended. A reversal has another fare, so it is its own trip.
 IDENTITY = ["vendorid", "pickup_time", "dropoff_time", "pulocationid", "dolocationid", "fare_amount"]
 
 _AMENDABLE = [name for name in CLEAN_TRIP.names if name not in IDENTITY]
-_BY_MONTH = ["pickup_month"]
+_BY_DAY = ["pickup_date"]
 _STORED = (
     StructType(list(CLEAN_TRIP))
     .add("submission_id", "long")
     .add("submissions", "long")
     .add("action", "string")
-    .add("pickup_month", "date")
+    .add("pickup_date", "date")
 )
 
 
 @dataclass(frozen=True)
 class AmendableTrips:
-    """A table ``trips`` under ``base``, one folder per month, and the ``submissions`` it has seen.
+    """A table ``trips`` under ``base``, one folder per pickup date, and the ``submissions`` it has seen.
 
-    A merge reads and rewrites only the months that its submissions name.
+    A merge reads and rewrites only the days that its submissions name.
     """
 
     spark: SparkSession
@@ -45,29 +44,30 @@ class AmendableTrips:
     def start(self, trips: DataFrame) -> None:
         """Store the clean trips that the table begins with, unless that is already done."""
         if not storage.is_written(self.spark, self._trips):
-            monthly.publish_all(trips, self._trips)
+            by_day = trips.select("*", pickup_date()).hint("rebalance", *_BY_DAY)
+            storage.write_table(by_day, self._trips, _BY_DAY)
 
     def read(self) -> DataFrame:
         """All stored trips. Those that came from the feed have a ``submission_id``."""
-        incremental.finish_rewrite(self.spark, self._trips, _STORED, _BY_MONTH)
+        incremental.finish_rewrite(self.spark, self._trips, _STORED, _BY_DAY)
         return storage.read_table(self.spark, self._trips, _STORED)
 
     def merge(self, feed: DataFrame) -> None:
         """Apply submissions. Their order, repeats and reruns don't change the outcome."""
-        incoming = storage.materialize(complete_submissions(feed).distinct().select("*", pickup_month()))
-        months = incremental.distinct_dates(incoming, "pickup_month")
-        if months:
-            touched = incremental.on_dates("pickup_month", months)
+        incoming = storage.materialize(complete_submissions(feed).distinct().select("*", pickup_date()))
+        days = incremental.distinct_dates(incoming, "pickup_date")
+        if days:
+            touched = incremental.on_dates("pickup_date", days)
             winners = _latest_versions(self._remember(incoming, touched))
-            incremental.rewrite(_replace(self.read().where(touched), winners), self._trips, _BY_MONTH)
+            incremental.rewrite(_replace(self.read().where(touched), winners), self._trips, _BY_DAY)
         storage.release(incoming)
 
     def _remember(self, incoming: DataFrame, touched: Column) -> DataFrame:
-        """Add unseen submissions to the log, and return all that it has for the touched months."""
+        """Add unseen submissions to the log, and return all that it has for the touched days."""
         path = f"{self.base}/submissions"
         logged = storage.read_or_empty(self.spark, path, incoming.schema).where(touched)
         new = incremental.unseen(incoming, logged, ["submission_id"])
-        new.write.mode("append").partitionBy(*_BY_MONTH).parquet(path)
+        new.write.mode("append").partitionBy(*_BY_DAY).parquet(path)
         return storage.read_table(self.spark, path, incoming.schema).where(touched)
 
     def amended(self) -> DataFrame:
@@ -81,7 +81,7 @@ def _latest_versions(submissions: DataFrame) -> DataFrame:
     return (
         submissions.groupBy(*IDENTITY)
         .agg(F.expr(latest), F.count("*").alias("submissions"))
-        .select(*IDENTITY, "latest.*", "submissions", pickup_month())
+        .select(*IDENTITY, "latest.*", "submissions", pickup_date())
         .drop("received_at")
     )
 

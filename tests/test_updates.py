@@ -185,20 +185,20 @@ def test_finished_writes_are_recognised_where_markers_are_switched_off(spark, tm
     assert storage.is_written(session, str(tmp_path))
 
 
-def test_a_stop_while_a_month_is_swapped_loses_no_trip(spark, tmp_path):
+def test_a_stop_while_a_day_is_swapped_loses_no_trip(spark, tmp_path):
     table = AmendableTrips(spark, str(tmp_path))
-    table.start(cleaned(spark, [trip(), trip(lasting=60), trip(datetime(2020, 7, 1))]))
-    july = data_files(tmp_path / "trips" / "pickup_month=2020-07-01")
+    table.start(cleaned(spark, [trip(), trip(lasting=60), trip(datetime(2020, 6, 2))]))
+    next_day = data_files(tmp_path / "trips" / "pickup_date=2020-06-02")
 
-    def lose_june(path: Path) -> None:
-        for file in data_files(path / "pickup_month=2020-06-01"):
+    def lose_the_day(path: Path) -> None:
+        for file in data_files(path / "pickup_date=2020-06-01"):
             file.unlink()
 
-    with stopping_at("replace_partitions", "trips", damage=lose_june):
+    with stopping_at("replace_partitions", "trips", damage=lose_the_day):
         table.merge(frame(spark, [submission(1, NOON + timedelta(days=1), trip(tip_amount=3.0))], schemas.TRIP_FEED))
     stored = rows_of(table.read().select("tip_amount", "action"))
     assert_same_rows(stored, [(3.0, "replaced"), (0.0, None), (0.0, None)])
-    assert data_files(tmp_path / "trips" / "pickup_month=2020-07-01") == july
+    assert next_day and data_files(tmp_path / "trips" / "pickup_date=2020-06-02") == next_day
 
 
 def test_exports_in_any_order_and_twice_equal_one_merge(spark, awkward_dir, tmp_path):
