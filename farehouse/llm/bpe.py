@@ -31,6 +31,8 @@ _ID_BYTES = 4
 _MAX_TOKENS = 2_000_000
 _MEMO_ENTRIES = 500_000
 _MEMO_KEY_LENGTH = 64
+# The id of the empty token that stands before a piece's first.
+_START = -1
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,10 @@ class _Memo(dict):
         return value
 
 
-def _survives_merging(vocabulary: dict[str, int], pair: tuple[str, str]) -> bool:
+def _survives_merging(vocabulary: dict[str, int], tokens: dict[int, str], ids: tuple[int, int]) -> bool:
     """Whether merging the bytes of two tokens by rank ends in just these two. The first may be empty."""
     rank, never = vocabulary.get, float("inf")
+    pair = tokens[ids[0]], tokens[ids[1]]
     parts = list(pair[0] + pair[1])
     ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
     while ranks and (best := min(ranks)) != never:
@@ -86,36 +89,42 @@ def _survives_merging(vocabulary: dict[str, int], pair: tuple[str, str]) -> bool
 
 class _PieceEncoder:
     def __init__(self, ranks: dict[str, int]):
-        self.ranks = ranks
-        self.automaton = ahocorasick.Automaton()
+        self.ranks, self.reach = ranks, max(map(len, ranks))
+        self.tokens = {rank: token for token, rank in ranks.items()} | {_START: ""}
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in filter(None, ranks):
-            self.automaton.add_word(token, token)
-        self.automaton.make_automaton()
-        self.compatible = _Memo(partial(_survives_merging, ranks))
-
-    def _tokens(self, piece: str) -> list[str]:
-        if piece in self.ranks:
-            return [piece]
-        untried = [[] for _ in piece]
-        for last, token in self.automaton.iter(piece):
-            untried[last + 1 - len(token)].append(token)
-        tokens, at, compatible = [""], 0, self.compatible
+            automaton.add_word(token)
+        self.longest_match = automaton.longest_prefix
+        self.compatible = _Memo(partial(_survives_merging, ranks, self.tokens))
+
+    def _ids(self, piece: str) -> list[int]:
+        """Shorter matches are prefixes of the longest, so they are only looked up when it fails."""
+        rank, compatible = self.ranks.get, self.compatible
+        if (whole := rank(piece)) is not None:
+            return [whole]
+        ids, at = [_START], 0
         while at < len(piece):
-            if not untried[at]:
-                at -= len(tokens.pop())
-            elif compatible[tokens[-1], longest := untried[at].pop()]:
-                tokens.append(longest)
-                at += len(longest)
-        return tokens[1:]
+            ahead = piece[at : at + self.reach]
+            token = ahead[: self.longest_match(ahead)]
+            while not token or (found := rank(token)) is None or not compatible[ids[-1], found]:
+                if not token:
+                    token = self.tokens[ids.pop()]
+                    at -= len(token)
+                token = token[:-1]
+            ids.append(found)
+            at += len(token)
+        return ids[1:]
 
     def pack(self, piece: str) -> bytes:
-        tokens = self._tokens(piece.encode().decode("latin-1"))
-        return struct.pack(f"<{len(tokens)}I", *map(self.ranks.__getitem__, tokens))
+        ids = self._ids(piece.encode().decode("latin-1"))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _encoder(ranks: dict[str, int], pattern: str) -> Callable[[bytes], bytes]:
     """No memo refers back to its owner, so a reused worker frees them as soon as their task ends."""
-    split, packed = regex.compile(pattern).findall, _Memo(_PieceEncoder(ranks).pack)
+    # By default the interpreter lock is given up and taken again for every match.
+    split = partial(regex.compile(pattern).findall, concurrent=False)
+    packed = _Memo(_PieceEncoder(ranks).pack)
     return lambda text: b"".join(map(packed.__getitem__, split(text.decode(errors="replace"))))
 
 
