@@ -49,6 +49,12 @@ def test_backtracking_equals_merging_for_any_ranks(spark):
     assert by_id(encode_documents(documents(spark, texts), vocabulary), "token_ids") == library_ids(vocabulary, texts)
 
 
+def test_backing_up_skips_an_empty_token_and_matches_that_are_no_token(spark):
+    vocabulary = Vocabulary(BYTES | {"cd": 256, "ab": 257, "abc": 258, "abcxy": 259, "": 260})
+    texts = {0: "abcd", 1: "abcx", 2: "abcdabcxabcxy" * 500}
+    assert by_id(encode_documents(documents(spark, texts), vocabulary), "token_ids") == library_ids(vocabulary, texts)
+
+
 def test_odd_rows_survive_the_round_trip(spark, vocabulary):
     rows = decode_documents(encode_documents(odd_documents(spark), vocabulary), vocabulary).collect()
     assert len(rows) == 8 and keeps_clashes(rows)
