@@ -1,4 +1,4 @@
-"""Wall-clock times: reading their two spellings, and calendar arithmetic on TIMESTAMP_NTZ.
+"""Calendar arithmetic on wall-clock times, which are TIMESTAMP_NTZ.
 
 Spark's ``date_trunc``, ``timestampdiff`` and ``unix_timestamp`` pass through the session time
 zone, which moves 02:30 on a daylight-saving day. The expressions here never do.
@@ -10,38 +10,12 @@ from pyspark.sql import functions as F
 HOUR_S = 3600
 DAY_S = 86400
 
-# The two accepted spellings, for the years 1900 to 2199.
-_ISO = r"(?:19|20|21)\d\d-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_TWELVE_HOUR = r"\d\d/\d\d/(?:19|20|21)\d\d (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M"
-
 # Seconds are counted from the first readable time, so they are never negative.
 _ORIGIN = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
 
 DURATION_S = "bigint(dropoff_time - pickup_time)"
 
 
-def is_twelve_hour_sql(text: str) -> str:
-    """Tells the two spellings of a readable time apart."""
-    return f"endswith({text}, 'M')"
-
-
-def parse_time_sql(text: str) -> str:
-    """The time in ``yyyy-MM-dd HH:mm:ss`` or ``MM/dd/yyyy hh:mm:ss AM``; null for anything else.
-
-    The patterns settle the shape and the cast settles the calendar, such as 30 February.
-    """
-    year_first = (
-        f"concat(substr({text}, 7, 4), '-', substr({text}, 1, 2), '-', substr({text}, 4, 2), "
-        f"substr({text}, 11, 9))"
-    )
-    half_days = f"int(endswith({text}, 'PM')) - int(substr({text}, 12, 2) = '12')"
-    return (
-        rf"CASE WHEN {text} RLIKE r'\A{_ISO}\z' THEN try_cast({text} AS TIMESTAMP_NTZ) "
-        rf"WHEN {text} RLIKE r'\A{_TWELVE_HOUR}\z' "
-        f"THEN try_cast({year_first} AS TIMESTAMP_NTZ) + INTERVAL 12 HOURS * ({half_days}) END"
-    )
-
-
 def to_seconds_sql(time: str) -> str:
     """A time as whole seconds since 1900, for integer arithmetic and range frames."""
     return f"bigint({time} - {_ORIGIN})"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farehouse import storage
 from farehouse.functions.money import cents_sql
-from farehouse.functions.times import parse_time_sql
+from farehouse.functions.spellings import parse_time_sql
 from farehouse.functions.values import any_missing_sql, missing_sql, null_if_missing_sql, usable_sql
 from farehouse.schemas import CLEAN_NAMES, CLEAN_TRIP, RAW_TIME_COLUMNS, TRIP_VALUES
 from farehouse.warehouse.trips import typed, with_clean_names

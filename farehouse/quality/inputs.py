@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.times import DAY_S, is_twelve_hour_sql, month_start_sql, parse_time_sql
+from farehouse.functions.spellings import is_twelve_hour_sql, parse_time_sql
+from farehouse.functions.times import DAY_S, month_start_sql
 from farehouse.functions.values import any_missing_sql, is_float, literal, missing_sql
 from farehouse.operators.cleaning import count_copies
 from farehouse.operators.frames import spread, union_all

@@ -5,14 +5,15 @@ is a *record*. Records that are equal as written, which includes the spelling of
 one *clean trip*. No range is checked: negative amounts and unknown zones stay.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
-from farehouse.functions.times import DURATION_S, is_twelve_hour_sql, parse_time_sql
-from farehouse.functions.values import in_range_sql, is_float, missing_sql, usable_sql
+from farehouse.functions.spellings import SPELLINGS, parse_time_sql, spelling_index_sql
+from farehouse.functions.times import DURATION_S
+from farehouse.functions.values import in_range_sql, is_float, literal, missing_sql, usable_sql
 from farehouse.schemas import CLEAN_NAMES, CLEAN_TRIP, RAW_TIME_COLUMNS, TRIP_VALUES
 
 # The columns on which two records are equal exactly when their raw rows are equal as written.
@@ -27,14 +28,19 @@ IS_PLAUSIBLE = f"{HAS_PLAUSIBLE_DURATION} AND distance > 0 AND distance <= {MAX_
 
 _OTHER_FIELDS = [field for field in TRIP_VALUES if field.name not in RAW_TIME_COLUMNS]
 _OTHERS_USABLE = " AND ".join(usable_sql(field) for field in _OTHER_FIELDS)
-_TIMES_READABLE = " AND ".join(f"{parse_time_sql(name)} IS NOT NULL" for name in RAW_TIME_COLUMNS)
 
-IS_COMPLETE = f"coalesce({_OTHERS_USABLE} AND {_TIMES_READABLE}, false)"
 
+def _is_complete_sql(spellings: Sequence[str]) -> str:
+    readable = " AND ".join(f"{parse_time_sql(name, spellings)} IS NOT NULL" for name in RAW_TIME_COLUMNS)
+    return f"coalesce({_OTHERS_USABLE} AND {readable}, false)"
 
-def _unreadable_sql(field: StructField) -> str:
+
+IS_COMPLETE = _is_complete_sql(SPELLINGS)
+
+
+def _unreadable_sql(field: StructField, spellings: Sequence[str]) -> str:
     if field.name in RAW_TIME_COLUMNS:
-        return f"(NOT {missing_sql(field)} AND {parse_time_sql(field.name)} IS NULL)"
+        return f"(NOT {missing_sql(field)} AND {parse_time_sql(field.name, spellings)} IS NULL)"
     if is_float(field):
         return f"(NOT {missing_sql(field)} AND NOT {in_range_sql(field.name)})"
     return "false"
@@ -45,15 +51,15 @@ def with_clean_names(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(CLEAN_NAMES)
 
 
-def complete_records(raw: DataFrame, *keep: str) -> DataFrame:
+def complete_records(raw: DataFrame, *keep: str, spellings: Sequence[str] = SPELLINGS) -> DataFrame:
     """The complete rows as records, repeats included, after the ``keep`` expressions.
 
-    Each time text is replaced by its parsed value and one bit of ``spelling``. That loses nothing
-    and makes the rows that deduplication shuffles a fifth narrower.
+    The time texts are replaced by their parsed values and one number for their ``spelling``. That
+    loses nothing and makes the rows that deduplication shuffles a fifth narrower.
     """
-    pickup, dropoff = RAW_TIME_COLUMNS
-    spelling = f"int({is_twelve_hour_sql(pickup)}) * 2 + int({is_twelve_hour_sql(dropoff)})"
-    times = ", ".join(f"{parse_time_sql(name)} AS {CLEAN_NAMES[name]}" for name in RAW_TIME_COLUMNS)
+    pickup, dropoff = (spelling_index_sql(name, spellings) for name in RAW_TIME_COLUMNS)
+    spelling = f"{pickup} * {len(spellings)} + {dropoff}"
+    times = ", ".join(f"{parse_time_sql(name, spellings)} AS {CLEAN_NAMES[name]}" for name in RAW_TIME_COLUMNS)
     others = [f"{field.name} AS {CLEAN_NAMES.get(field.name, field.name)}" for field in _OTHER_FIELDS]
     # As a plain projection, the parsing would be copied into every filter on a time.
     parsed_once = f"inline(array(struct({times})))"
@@ -73,13 +79,13 @@ def typed(records: DataFrame, *keep: str) -> DataFrame:
     return records.selectExpr(*keep, *columns)
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
+def clean_trips(raw: DataFrame, spellings: Sequence[str] = SPELLINGS) -> DataFrame:
     """The distinct, complete trips in 19 typed columns.
 
     This is one scan and one shuffle on the whole record, so no zone or vendor can skew it, and a
     record that was sent a billion times leaves each map task once.
     """
-    return typed(complete_records(raw).distinct())
+    return typed(complete_records(raw, spellings=spellings).distinct())
 
 
 def clean_feed_trips(feed: DataFrame) -> DataFrame:
@@ -93,15 +99,20 @@ def complete_submissions(feed: DataFrame) -> DataFrame:
     return typed(complete_records(feed, *SUBMISSION), *SUBMISSION)
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The incomplete rows, whole, with their ``missing_columns`` and ``unreadable_columns``."""
+def rejected_rows(
+    raw: DataFrame, spellings: Sequence[str] = SPELLINGS, required: Sequence[StructField] = ()
+) -> DataFrame:
+    """The incomplete rows, whole, with their ``missing_columns`` and ``unreadable_columns``.
+
+    ``required`` are further columns in which a complete row has a value.
+    """
 
-    def names_where(fault: Callable[[StructField], str]) -> str:
-        names = ", ".join(f"IF({fault(field)}, '{field.name}', NULL)" for field in TRIP_VALUES)
+    def names_where(fault: Callable[[StructField], str], fields: Iterable[StructField]) -> str:
+        names = ", ".join(f"IF({fault(field)}, {literal(field.name)}, NULL)" for field in fields)
         return f"array_compact(array({names}))"
 
-    return raw.where(f"NOT {IS_COMPLETE}").selectExpr(
+    return raw.where(" OR ".join([f"NOT {_is_complete_sql(spellings)}", *map(missing_sql, required)])).selectExpr(
         "*",
-        f"{names_where(missing_sql)} AS missing_columns",
-        f"{names_where(_unreadable_sql)} AS unreadable_columns",
+        f"{names_where(missing_sql, [*TRIP_VALUES, *required])} AS missing_columns",
+        f"{names_where(lambda field: _unreadable_sql(field, spellings), TRIP_VALUES)} AS unreadable_columns",
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions.money import cents, money_sum
-from farehouse.functions.times import DURATION_S, floor_time_sql, parse_time_sql
+from farehouse.functions.spellings import parse_time_sql
+from farehouse.functions.times import DURATION_S, floor_time_sql
 from farehouse.operators import cleaning, profiling
 from farehouse.warehouse import star
 from farehouse.warehouse.trips import clean_trips, rejected_rows
