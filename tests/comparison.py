@@ -56,3 +56,9 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     actual, expected = result.toArrow(), connection.sql(statement).to_arrow_table()
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def final_plan(result: DataFrame) -> str:
+    """The plan as it was executed, after adaptive changes."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

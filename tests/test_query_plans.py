@@ -7,12 +7,7 @@ import pytest
 from farehouse import storage
 from farehouse.operators import ordered
 from farehouse.plans import analytics, audits, loading, steps
-
-
-def final_plan(result) -> str:
-    """The plan as it was executed, after adaptive changes."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.comparison import final_plan
 
 
 @pytest.mark.parametrize(
