@@ -189,7 +189,8 @@ valid_exports AS (
 ),
 export_rows AS (
     SELECT export_id, exported_at, row_label,
-           max(CASE WHEN name = 'LocationID' AND kind IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(cell AS BIGINT) END) AS locationid,
+           max(CASE WHEN name = 'LocationID' AND kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    THEN if(cell::DOUBLE = trunc(cell::DOUBLE), TRY_CAST(cell AS BIGINT), NULL) END) AS locationid,
            max(CASE WHEN name = 'Borough' AND kind = 'VARCHAR' THEN cell END) AS borough,
            max(CASE WHEN name = 'Zone' AND kind = 'VARCHAR' THEN cell END) AS "zone",
            max(CASE WHEN name = 'service_zone' AND kind = 'VARCHAR' THEN cell END) AS service_zone,

@@ -9,12 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
+from farehouse.functions.cells import whole_number_sql
 from farehouse.functions.values import literal, quoted
 
 _COLUMN = "MAP<STRING, VARIANT>"
 
 # The kinds of JSON value that fill a column of each type.
-_KINDS = {"bigint": "BIGINT", "double": "BIGINT|DOUBLE|DECIMAL.*", "string": "STRING"}
+_NUMBERS = "BIGINT|DOUBLE|DECIMAL.*"
+_KINDS = {"bigint": _NUMBERS, "double": _NUMBERS, "string": "STRING"}
 
 
 def document_sql(text: str) -> str:
@@ -42,7 +44,8 @@ def invalid_documents(documents: DataFrame) -> DataFrame:
 def _value_sql(field: StructField, cell: str) -> str:
     kind = field.dataType.simpleString()
     fits = f"schema_of_variant({cell}) RLIKE '^({_KINDS[kind]})$'"
-    return f"IF({fits}, try_cast({cell} AS {kind}), NULL)"
+    value = whole_number_sql(f"try_cast({cell} AS STRING)") if kind == "bigint" else f"try_cast({cell} AS {kind})"
+    return f"IF({fits}, {value}, NULL)"
 
 
 def document_rows(
@@ -51,7 +54,7 @@ def document_rows(
     """One row per valid document and ``row_label``, with the ``keep`` columns of its document.
 
     ``columns`` maps JSON keys to the fields they fill. A cell that is absent, null or of the
-    wrong kind is null.
+    wrong kind is null. A bigint takes any whole number that fits, as pandas writes 74.0 beside a null.
     """
     no_cells = f"CAST(map() AS {_COLUMN})"
     rows = "CAST(map() AS MAP<STRING, ARRAY<VARIANT>>)"

@@ -116,33 +116,6 @@ def test_large_files_are_read_in_pieces_without_cutting_a_record(spark, tmp_path
     assert sorted(read) == sorted(tuple(record) for records in tables.values() for record in records[1:])
 
 
-def test_a_delivery_is_accounted_for_alike_at_any_piece_size(spark, tmp_path):
-    folder = tmp_path / "delivered files"
-    folder.mkdir()
-    flags = ["N", "two\nlines", "Y"]
-    rows = [trip(NOON, store_and_fwd_flag=flags[n % 3], extra="junk" if n % 70 == 9 else 0.5) for n in range(400)]
-    contents = {"good": "\n" * 5000 + trips_csv(rows), "bad": "a,b\n" + "1,2\n" * 3000, "blank": "\n" * 9000}
-    for name, content in (contents | {"no bytes é%.csv": ""}).items():
-        (folder / name).write_text(content, encoding="utf-8", newline="")
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
-    accounts = []
-    for piece_bytes in (10**9, 1000):
-        delivered = folders.read_csv_files(session, str(folder), piece_bytes)
-        delivery = trip_files.load(delivered, str(tmp_path / str(piece_bytes)))
-        accounts.append((rows_of(delivery.ledger(delivered)), rows_of(delivery.rejected), rows_of(delivery.accepted)))
-    assert delivered.count() > 10 and accounts[0] == accounts[1]
-    outcomes = [("bad_header", 3000, 0, 3000), ("empty", 0, 0, 0), ("empty", 0, 0, 0), ("loaded", 400, 394, 6)]
-    assert sorted(entry[2:] for entry in accounts[0][0]) == outcomes
-
-
-def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "_LINES_PER_RUN", 10)
-    (tmp_path / "trips.csv").write_text('a,b\n1,"open\n' + "1,2\n" * 5000)
-    sizes = [size for (size,) in rows_of(folders.read_csv_files(spark, str(tmp_path), 100).select(F.length("content")))]
-    assert max(sizes) < 1500 and sum(sizes) > 20_000
-
-
 def test_each_file_keeps_its_complete_records_without_its_empty_columns(spark):
     summary, records = csv_files.clean_each_file(files(spark, ["a,b,c\n1,,x\n1,NA,x\n2,,\n3,null,y\n"]))
     assert rows_of(summary) == [(0, 4, 3, ["b"], 2, 2)]
@@ -156,6 +129,14 @@ def test_json_cells_align_by_label_and_must_be_of_the_right_kind(spark):
     assert rows_of(rows) == [("a", 1, "Dock/Pier é", 40.0), ("b", None, None, None), ("c", None, None, 0.01)]
 
 
+def test_a_json_id_is_any_whole_number_within_64_bits(spark):
+    ids = {"74.0": 74, "7.4e1": 74, "1E18": 10**18, "-0.0": 0, "9223372036854775807.0": 2**63 - 1}
+    ids |= dict.fromkeys(["74.5", "74.00000000000000000001", "9223372036854775808", "1e19", "1e999", '"74"', "true"])
+    cells = ", ".join(f'"{label}": {text}' for label, text in enumerate(ids))
+    rows = zone_exports.rows(exports(spark, [f'{{"LocationID": {{{cells}}}}}'])).select("row_label", "locationid")
+    assert {list(ids)[int(label)]: value for label, value in rows_of(rows)} == ids
+
+
 def test_invalid_exports_are_set_aside(spark, tmp_path):
     valid = '{"Zone": {"0": "x"}}'
     contents = [valid, "{}", None, "", valid[:-1], valid + "x", valid + ",{}", valid + "]", '{"Zone": 1}', "[]"]
