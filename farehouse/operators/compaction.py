@@ -1,10 +1,16 @@
 """Merging the small files of a Parquet table that has one folder per date.
 
-The rows of the crowded folders are copied beside the table and confirmed. Spark's partition overwrite
-then replaces just those folders from the copy, and they are confirmed again before the copy goes.
+The rows of the crowded folders are copied beside the table, each with the file that it came from, and
+confirmed. Spark's partition overwrite then replaces just those folders from the copy, and they are confirmed
+again before the copy goes.
+
+After a stop, the copy says what became of each folder. One that still has all its source files is whole. Any
+other is restored from the copy, together with the files that were appended to it since. Those are the ones
+that are no source and don't bear the name that the stopped run gave its own.
 """
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,14 +19,18 @@ from pyspark.sql import functions as F
 
 from farehouse import storage
 from farehouse.functions.values import quoted
-from farehouse.operators.frames import literal_rows
-from farehouse.operators.incremental import distinct_dates
+from farehouse.operators.frames import literal_rows, union_all
+from farehouse.operators.incremental import distinct_dates, on_dates
+from farehouse.operators.profiling import row_digest
 
 log = logging.getLogger(__name__)
 
 TARGET_BYTES = 128 * 2**20
 
-_CONFIRMED, _PUBLISHED = "_CONFIRMED", "_PUBLISHED"
+_CONFIRMED, _SETTLED = "_CONFIRMED", "_SETTLED"
+# What a copy holds beside the table's columns.
+_ORIGIN = ("_source", "_source_bytes", "_source_row")
+_DESTINATION = ("_file_name", "_file")
 
 
 @dataclass(frozen=True)
@@ -33,76 +43,110 @@ class DatedTable:
 
     def folder_sizes(self) -> DataFrame:
         """The ``files`` and ``bytes`` of each date, from a listing that opens no file."""
-        listing = self.spark.read.format("binaryFile").load(self.path)
-        day = F.try_to_date(F.regexp_extract("path", f"/{self.column}=([^/]+)/[^/]+$", 1)).alias(self.column)
-        sizes = listing.groupBy(day).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-        return sizes.dropna()
+        return self._listing().groupBy(self.column).agg(F.count("*").alias("files"), F.sum("_bytes").alias("bytes"))
 
     def compact(self, target_bytes: int = TARGET_BYTES) -> list[date]:
         """Rewrite the folders that have over one file plus two per ``target_bytes``, and return their dates.
 
-        No row changes or leaves its folder, and other folders aren't opened. Nothing else may write
-        to the table meanwhile. After a stop, compact again before the table is read or added to.
+        No row changes or leaves its folder, and other folders aren't opened. Nothing else should write to the
+        table meanwhile; if something has by the time of the swap, this raises and replaces nothing. After a
+        stop, files may be appended, but compact again before the table is read.
         """
         if target_bytes < 1:
             raise ValueError("target_bytes must be positive")
-        self._finish_stopped_run()
+        self._finish_stopped_run(target_bytes)
         is_crowded, rewritten = F.col("files") > 1 + 2 * F.col("bytes") / target_bytes, set()
         # Tiny files shrink so much when merged that their folder can be crowded still.
         while crowded := self.folder_sizes().where(is_crowded).collect():
-            self._rewrite({day: -(-size // target_bytes) for day, _, size in crowded})
-            rewritten.update(day for day, _, _ in crowded)
+            files = {day: -(-size // target_bytes) for day, _, size in crowded}
+            listing = self._listing()
+            self._replace(_with_origin(self._folders(list(files))), files, listing, f"part-{uuid.uuid4().hex}")
+            rewritten.update(files)
         return sorted(rewritten)
 
-    @property
-    def _copies(self) -> str:
-        return f"{self.path.rstrip('/')}_compacting"
+    def _listing(self) -> DataFrame:
+        """The data files as they are at this call, whenever the result is computed."""
+        files = self.spark.read.format("binaryFile").load(self.path)
+        day = F.try_to_date(F.regexp_extract("path", f"/{self.column}=([^/]+)/[^/]+$", 1)).alias(self.column)
+        facts = "_metadata.file_path AS _path", "_metadata.file_name AS _name", "length AS _bytes"
+        return files.select(day, *map(F.expr, facts)).dropna()
 
-    def _last_step(self) -> int:
-        return max(map(int, storage.partition_values(self.spark, self._copies, "step")), default=-1)
+    def _read(self, paths: list[str]) -> DataFrame:
+        """The rows of some files or folders, with every column that any of them has."""
+        return self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*paths)
 
     def _folders(self, dates: list[date]) -> DataFrame:
-        """The rows of some dates, with every column that any of their files has."""
-        reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
-        return reader.parquet(*(f"{self.path}/{self.column}={day}" for day in dates))
+        return self._read([f"{self.path}/{self.column}={day}" for day in dates])
+
+    def _copy(self, step: int) -> str:
+        return f"{self.path.rstrip('/')}_compacting/step={step}"
+
+    def _steps(self) -> list[int]:
+        return sorted(map(int, storage.partition_values(self.spark, self._copy(0).rpartition("/")[0], "step")))
+
+    def _settle(self, steps: list[int]) -> None:
+        for step in steps:
+            storage.mark(self.spark, f"{self._copy(step)}/{_SETTLED}")
 
-    def _rewrite(self, files: dict[date, int]) -> None:
-        """Deal each date's rows to so many files by where they lie now, so that equal rows spread too."""
+    def _dealt(self, rows: DataFrame, files: dict[date, int]) -> DataFrame:
+        """Deal each date's rows to so many files by where they lay, so that equal rows spread too."""
         plan, first = [], 0
         for day, count in files.items():
             plan.append((day, first, count))
             first += count
         places = literal_rows(self.spark, plan, f"{quoted(self.column)} date, _first int, _files int")
-        old = self._folders(list(files))
-        dealt = old.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS _place")
-        dealt = dealt.join(places, self.column).selectExpr(
-            *map(quoted, old.columns), "int(_first + pmod(_place, _files)) AS _file"
-        )
-        path = f"{self._copies}/step={self._last_step() + 1}"
-        with storage.staging_table(dealt, path) as copy:
-            self._confirm(old, copy.drop("_file"))
-            storage.mark(self.spark, f"{path}/{_CONFIRMED}")
-            self._publish(copy, path)
+        file = "int(_first + pmod(xxhash64(_source, _source_row), _files)) AS _file"
+        return rows.join(places, self.column).selectExpr(*map(quoted, rows.columns), file)
+
+    def _replace(self, rows: DataFrame, files: dict[date, int], listing: DataFrame, file_name: str) -> None:
+        """Replace some folders by so many files of these rows, unless the folders differ from ``listing`` by then."""
+        earlier = self._steps()
+        step, dates = max(earlier, default=-1) + 1, list(files)
+        dealt = self._dealt(rows, files).withColumn("_file_name", F.lit(file_name))
+        with storage.staging_table(dealt, self._copy(step)) as copy:
+            self._confirm(rows, copy)
+            if undisturbed := self._listing().where(on_dates(quoted(self.column), dates)).exceptAll(listing).isEmpty():
+                storage.mark(self.spark, f"{self._copy(step)}/{_CONFIRMED}")
+                self._settle(earlier)
+                merged = copy.repartitionById(sum(files.values()), "_file").drop(*_ORIGIN, *_DESTINATION)
+                storage.replace_partitions(merged, self.path, [self.column], file_name)
+                self._confirm(copy, self._folders(distinct_dates(copy, self.column) or dates))
+                self._settle([step])
+        if not undisturbed:
+            raise RuntimeError(f"{self.path} was written to while it was being compacted; nothing was replaced")
 
     def _confirm(self, rows: DataFrame, others: DataFrame) -> None:
-        """Compare each date's number of rows and the sum of their hashes, in which nulls have a place."""
-        names = sorted(map(quoted, rows.columns))
-        digest = f"sum(CAST(xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)}) AS DECIMAL(38, 0)))"
-        totals = [side.groupBy(self.column).agg(F.count("*"), F.expr(digest)) for side in (rows, others)]
+        """Compare each date's number of rows and the sum of their digests."""
+        digest = F.sum(row_digest(rows.drop(*_ORIGIN, *_DESTINATION).columns))
+        totals = [side.groupBy(self.column).agg(F.count("*"), digest) for side in (rows, others)]
         one, other = storage.side_by_side(self.spark, *(total.collect for total in totals))
         if differing := set(one) ^ set(other):
             raise RuntimeError(f"compacting {self.path} would change the rows of {min(differing)[0]}")
 
-    def _publish(self, copy: DataFrame, path: str) -> None:
-        if dates := distinct_dates(copy, self.column):
-            files = copy.agg(F.max("_file")).first()[0] + 1
-            storage.replace_partitions(copy.repartitionById(files, "_file").drop("_file"), self.path, [self.column])
-            self._confirm(copy.drop("_file"), self._folders(dates))
-        storage.mark(self.spark, f"{path}/{_PUBLISHED}")
-
-    def _finish_stopped_run(self) -> None:
-        path = f"{self._copies}/step={self._last_step()}"
-        is_whole = storage.is_written(self.spark, path) and storage.exists(self.spark, f"{path}/{_CONFIRMED}")
-        if is_whole and not storage.exists(self.spark, f"{path}/{_PUBLISHED}"):
-            self._publish(self.spark.read.parquet(path), path)
-            log.warning("finished a stopped compaction; its copy at %s is no longer needed", path)
+    def _stopped_copy(self) -> DataFrame | None:
+        """The last confirmed copy, unless the folders that it was made for have been confirmed too."""
+        for path in map(self._copy, reversed(self._steps())):
+            if storage.is_written(self.spark, path) and storage.exists(self.spark, f"{path}/{_CONFIRMED}"):
+                return None if storage.exists(self.spark, f"{path}/{_SETTLED}") else self.spark.read.parquet(path)
+        return None
+
+    def _finish_stopped_run(self, target_bytes: int) -> None:
+        if (copy := self._stopped_copy()) is None:
+            return
+        listing, [file_name] = self._listing(), copy.agg(F.max("_file_name")).first()
+        sources = copy.selectExpr(quoted(self.column), "_source AS _name", "_source_bytes AS _bytes").distinct()
+        if dates := distinct_dates(sources.join(listing, sources.columns, "left_anti"), self.column):
+            is_broken = on_dates(quoted(self.column), dates)
+            foreign = listing.where(is_broken & ~F.col("_name").startswith(file_name))
+            appended = foreign.join(sources, [self.column, "_name"], "left_anti")
+            paths = [storage.exact_path(uri) for (uri,) in appended.select("_path").collect()]
+            rows = [copy.where(is_broken).drop(*_DESTINATION), *([_with_origin(self._read(paths))] if paths else [])]
+            sizes = union_all([sources.where(is_broken), appended]).groupBy(self.column).sum("_bytes").collect()
+            self._replace(union_all(rows), {day: -(-size // target_bytes) for day, size in sizes}, listing, file_name)
+        self._settle(self._steps())
+        log.warning("finished a stopped compaction of %s; the copies beside it are no longer needed", self.path)
+
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    fields = "file_name", "file_size", "row_index"
+    return scan.selectExpr("*", *(f"_metadata.{field} AS {name}" for field, name in zip(fields, _ORIGIN)))

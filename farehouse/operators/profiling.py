@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
@@ -25,6 +25,12 @@ def _row_per_column(fields: Sequence[StructField], figures: Callable[[StructFiel
     return f"inline(array({', '.join(structs)}))"
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A hash of a row in which nulls have a place. Its sum tells tables apart, whatever their order."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in sorted(map(quoted, columns)))
+    return F.expr(f"CAST(xxhash64({values}) AS DECIMAL(28, 0))")
+
+
 def shape(rows: DataFrame) -> DataFrame:
     """One row: ``row_count`` and ``column_count``."""
     return rows.selectExpr("count(*) AS row_count", f"{len(rows.columns)} AS column_count")

@@ -4,13 +4,16 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 the executor that computed them.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from functools import cache, partial
 from typing import TypeVar
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -73,15 +76,51 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, located = _locate(spark.sparkContext, path)
+    return files.exists(located) and files.getFileStatus(located).isDirectory()
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file that records a finished step."""
+def mark(spark: SparkSession, path: str) -> bool:
+    """Create an empty file that records a step, and say whether it is new."""
+    files, located = _locate(spark.sparkContext, path)
+    return files.createNewFile(located)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet, without a Spark job."""
+    files, located = _locate(spark.sparkContext, path)
+    with closing(files.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, located = _locate(spark.sparkContext, path)
+    with closing(files.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    files, located = _locate(spark.sparkContext, path)
+    return files.makeQualified(located).toString()
+
+
+def exact_path(uri: str) -> str:
+    """What to give a reader for the file that a scan's ``_metadata.file_path`` names. Readers take globs."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def modification_times(spark: SparkSession, path: str) -> dict[str, datetime]:
+    """The names directly under a path, if it exists, with the times at which they last changed."""
     files, located = _locate(spark.sparkContext, path)
-    files.createNewFile(located)
+    entries = files.listStatus(located) if files.exists(located) else []
+    return {one.getPath().getName(): datetime.fromtimestamp(one.getModificationTime() / 1000, UTC) for one in entries}
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
@@ -115,10 +154,10 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that these rows fall in and leave all others alone."""
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], file_name: str = "part") -> None:
+    """Replace the partitions that these rows fall in by files whose names begin so, and leave all others alone."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.option("mapreduce.output.basename", file_name).partitionBy(*partition_by).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
