@@ -6,9 +6,17 @@ A verdict is ``check_name, table_name, column_name, observed, passed``.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from farehouse.functions.values import literal, quoted
 
+_CHECK = ("check_name", "table_name", "column_name")
+VERDICT = StructType(
+    [StructField(name, StringType()) for name in _CHECK]
+    + [StructField("observed", LongType()), StructField("passed", BooleanType())]
+)
+
 _FAILURES_SHOWN = 50
 
 
@@ -60,6 +68,12 @@ def check_table(
     return source.selectExpr(f"inline(array({', '.join(verdicts)}))")
 
 
+def add_up(verdicts: DataFrame) -> DataFrame:
+    """The null, key and row-count verdicts on whole tables, from what was observed on their parts."""
+    totals = verdicts.groupBy(*_CHECK).agg(F.sum("observed").alias("observed"))
+    return totals.withColumn("passed", F.expr("IF(check_name = 'not_empty', observed > 0, observed = 0) IS TRUE"))
+
+
 def raise_on_failure(report: DataFrame) -> None:
     """Raise ``ChecksFailed`` if any verdict of the report failed."""
     failures = report.where("NOT passed").take(_FAILURES_SHOWN)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from farehouse import schemas, storage
 from farehouse.functions.times import pickup_date
+from farehouse.operators.checks import VERDICT, add_up
 from farehouse.operators.frames import stack_named, union_all
 from farehouse.operators.ordered import as_of, number_rows
 from farehouse.quality.star import check_stored
@@ -25,6 +26,7 @@ from farehouse.warehouse.zones import ATTRIBUTES, at_both_ends
 _ENDS = {"pulocationid": "pickup_location", "dolocationid": "dropoff_location"}
 _LOAD_ORDER = ["loaded_on", *star.TRIP_ORDER, "spelling"]
 _DAYS_PER_BLOCK = 366
+_GROWING = ("payments", "admin", "trips")
 
 
 class DeliveredWarehouse(NumberedLoads):
@@ -50,6 +52,7 @@ class DeliveredWarehouse(NumberedLoads):
                 lambda: self._load_exports(_due_rows(exports, "export_id", due.where("kind = 'export'")), load),
             )
             self._add_trips(keyed, union_all([self.read("zone_days", ZONE_DAY), zone_days]), load)
+            storage.write_table(self._check_load(load), self._folder("checks", load))
             storage.write_table(due, self._folder("ledger", load))
             storage.release(keyed)
         storage.release(due)
@@ -57,7 +60,7 @@ class DeliveredWarehouse(NumberedLoads):
 
     def tables(self) -> dict[str, DataFrame]:
         """The four star tables, as the finished loads left them."""
-        tables = {name: self.read(name, schemas.STAR[name]) for name in ("payments", "admin", "trips")}
+        tables = {name: self.read(name, schemas.STAR[name]) for name in _GROWING}
         return tables | {"locations": storage.read_or_empty(self.spark, f"{self.base}/locations", schemas.LOCATIONS)}
 
     def waiting(self) -> DataFrame:
@@ -124,11 +127,27 @@ class DeliveredWarehouse(NumberedLoads):
         self._write_load(load, keyed, star.trip_tables(new, None) | tables)
         storage.release(known, names)
 
+    def _check_load(self, load: int) -> DataFrame:
+        """What a load's written rows add to each verdict, so that no later run has to read them again."""
+        folders = {name: self._folder(name, load) for name in _GROWING}
+        added = {name: storage.read_table(self.spark, path, schemas.STAR[name]) for name, path in folders.items()}
+        clashes = [self._ids_stored_before(name, rows) for name, rows in added.items()] if load else []
+        return union_all([check_stored(added), *clashes]).repartition(1)
+
+    def _ids_stored_before(self, name: str, added: DataFrame) -> DataFrame:
+        """The range of the new ids lets the scan skip nearly all earlier files."""
+        first, last = added.agg(F.min("tripid"), F.max("tripid")).first()
+        earlier = self.read(name, schemas.STAR[name]).where(F.col("tripid").between(F.lit(first), F.lit(last)))
+        check = "'unique_key' AS check_name", f"'{name}' AS table_name", "'tripid' AS column_name"
+        return earlier.join(added, "tripid", "left_semi").selectExpr(*check, "count(DISTINCT tripid) AS observed")
+
     def _report(self) -> None:
         current = _last_said(self.read("zone_days", ZONE_DAY)).select(*schemas.LOCATIONS.names)
         storage.write_table(current, f"{self.base}/locations")
         tables = self.tables()
-        results = {"quality_report": check_stored(tables), "long_trips": star.long_trips(tables)}
+        before_any_load = check_stored(tables | {name: tables[name].limit(0) for name in _GROWING})
+        report = add_up(before_any_load.unionByName(self.read("checks", VERDICT)))
+        results = {"quality_report": report, "long_trips": star.long_trips(tables)}
         storage.write_tables(results, lambda name: f"{self.base}/{name}")
 
 

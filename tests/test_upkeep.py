@@ -11,12 +11,13 @@ from farehouse import schemas, storage
 from farehouse.models import drift, recovery
 from farehouse.operators.compaction import DatedTable
 from farehouse.plans.inputs import Inputs
+from farehouse.quality.star import check_stored
 from farehouse.warehouse import linking
 from farehouse.warehouse.deliveries import DeliveredWarehouse
 from farehouse.warehouse.zone_exports import JSON_KEYS
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.rows import NOON, TWELVE_HOUR, cleaned, frame, location, trip
-from tests.test_updates import data_files, stopping_at
+from tests.test_updates import Stopped, data_files, stopping_at
 
 
 def june(day: int) -> date:
@@ -69,6 +70,8 @@ def test_deliveries_in_steps_with_a_stop_name_each_trip_when_its_zones_are_known
     assert sizes == [1, 1]
     assert rows_of(spark.read.parquet(f"{tmp_path}/long_trips")) == [(1, "Renamed", "Zone 3", 20.0, 10.8)]
     assert spark.read.parquet(f"{tmp_path}/quality_report").where("NOT passed").isEmpty()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quality_report")) == rows_of(check_stored(warehouse.tables()))
+    assert warehouse._ids_stored_before("trips", frame(spark, [(1,), (2,)], "tripid long")).first().observed == 1
 
 
 @pytest.fixture
@@ -101,11 +104,56 @@ def test_a_compaction_that_stops_while_replacing_a_folder_is_finished_by_the_nex
     assert len(data_files(Path(crowded.path))) == 2
 
 
+def append_rows(table: DatedTable, *values: str) -> list[tuple]:
+    rows = [(value, june(1)) for value in values]
+    frame(table.spark, rows, "v string, day date").write.mode("append").partitionBy("day").parquet(table.path)
+    return rows
+
+
+def stop_swap(table: DatedTable, when: str) -> None:
+    replace = storage.replace_partitions
+
+    def stop(rows, path, *arguments):
+        if when == "during":
+            min(data_files(Path(path))).unlink()
+        if when == "after":
+            replace(rows, path, *arguments)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "replace_partitions", stop)
+        table.compact()
+
+
+@pytest.mark.parametrize("stops", [["before"], ["after"], ["during", "after"]], ids="+".join)
+def test_rows_that_are_appended_after_a_stopped_swap_are_kept_once(spark, crowded, stops):
+    expected = rows_of(spark.read.parquet(crowded.path))
+    for when in stops:
+        stop_swap(crowded, when)
+        expected += append_rows(crowded, when, expected[0][0])
+    crowded.compact()
+    assert_same_rows(rows_of(spark.read.parquet(crowded.path)), expected)
+    assert len(data_files(Path(crowded.path))) == 2 and crowded.compact() == []
+
+
+def test_rows_that_are_appended_during_a_compaction_stop_it(spark, crowded, monkeypatch):
+    expected, stage = rows_of(spark.read.parquet(crowded.path)), storage.staging_table
+
+    def append_and_stage(rows, path):
+        expected.extend(append_rows(crowded, "meanwhile"))
+        return stage(rows, path)
+
+    monkeypatch.setattr(storage, "staging_table", append_and_stage)
+    with pytest.raises(RuntimeError, match="nothing was replaced"):
+        crowded.compact()
+    assert_same_rows(rows_of(spark.read.parquet(crowded.path)), expected)
+
+
 def test_a_copy_that_differs_never_replaces_a_folder(spark, crowded, monkeypatch):
     files, before = data_files(Path(crowded.path)), rows_of(spark.read.parquet(crowded.path))
     stage = storage.staging_table
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="2020-06-01"):
-        patch.setattr(storage, "staging_table", lambda rows, path: stage(rows.distinct(), path))
+        patch.setattr(storage, "staging_table", lambda rows, path: stage(rows.dropDuplicates(["v"]), path))
         crowded.compact()
     assert data_files(Path(crowded.path)) == files
     crowded.compact()
