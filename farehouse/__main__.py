@@ -11,11 +11,16 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.functions.spellings import SPELLINGS, parse_time_sql
 from farehouse.operators.checks import ChecksFailed
 from farehouse.operators.compaction import TARGET_BYTES, DatedTable
 from farehouse.plans import catalog
 from farehouse.session import create_session
+from farehouse.sources.folders import PIECE_BYTES
+from farehouse.sources.versions import VersionedTables, VersionError
 from farehouse.warehouse import load, star
+from farehouse.warehouse.trip_csv import load_trip_csv
+from farehouse.warehouse.withdrawals import RevocableWarehouse
 
 
 def _read_options(path: str) -> dict[str, str]:
@@ -24,6 +29,14 @@ def _read_options(path: str) -> dict[str, str]:
     return {name.strip(): value.strip() for name, equals, value in lines if equals}
 
 
+def _spelling(text: str) -> str:
+    try:
+        parse_time_sql("text", [text])
+    except ValueError as mistake:
+        raise argparse.ArgumentTypeError(str(mistake)) from mistake
+    return text
+
+
 # The options of "run" that only some jobs take, by the name of the job's parameter.
 _JOB_OPTIONS = {
     "output": {"help": "where the job writes; reuse it to resume a stream or a refresh"},
@@ -31,6 +44,7 @@ _JOB_OPTIONS = {
     "year": {"type": int, "help": "the year that the raw trips belong to"},
     "start": {"type": date.fromisoformat, "help": "the first date that a model predicts"},
     "reload": {"type": date.fromisoformat, "help": "a date in the month to publish again"},
+    "loads": {"type": date.fromisoformat, "nargs": "*", "help": "the dates whose loads to withdraw"},
     "miles": {"type": float, "help": "the distance beyond which a trip is long"},
     "url": {"help": "the JDBC address to load"},
     "jdbc": {"type": _read_options, "help": "a file of name=value lines with JDBC options such as the login"},
@@ -52,11 +66,29 @@ def _parser() -> argparse.ArgumentParser:
     for name, settings in _JOB_OPTIONS.items():
         run.add_argument(f"--{name.replace('_', '-')}", **settings)
 
-    build = commands.add_parser("build", help="build the star schema from CSV and JSON files")
-    build.add_argument("trips", help="a trip CSV file or a folder of them")
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument("trips", help="a trip CSV file or a folder of them")
+    csv.add_argument("--piece-bytes", type=int, default=PIECE_BYTES, help="how much text is parsed at a time")
+    csv.add_argument(
+        "--spellings", type=_spelling, nargs="+", default=SPELLINGS, help="the accepted times, as in 'd.M.yyyy HH:mm'"
+    )
+
+    typing = commands.add_parser("load-csv", parents=[csv], help="type and number the records of trip CSV files")
+    typing.add_argument("output", help="where to write")
+    typing.add_argument("--extra-columns", help="the sender's own columns, as in 'note string, batch bigint'")
+
+    build = commands.add_parser("build", parents=[csv], help="build the star schema from CSV and JSON files")
     build.add_argument("zones", help="the column-oriented zone JSON file")
     build.add_argument("warehouse", help="where to write")
-    build.add_argument("--strict", action="store_true", help="fail once a failed check is reported")
+    build.add_argument("--strict", action="store_true", help="report a failed check, and then publish nothing")
+
+    versions = commands.add_parser("versions", help="list a warehouse's publications and rollbacks")
+    rollback = commands.add_parser("rollback", help="make an earlier version of a warehouse current again")
+    withdraw = commands.add_parser("withdraw", help="take daily loads back out of a warehouse")
+    for command in (versions, rollback, withdraw):
+        command.add_argument("warehouse", help="where the versions were published")
+    rollback.add_argument("--to", type=int, help="the version, if not the one before the current")
+    withdraw.add_argument("dates", type=date.fromisoformat, nargs="+", help="the dates of the faulty loads")
 
     compact = commands.add_parser("compact", help="merge the small files of a table that has one folder per date")
     compact.add_argument("table", help="the folder that holds the date folders")
@@ -66,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     ask = commands.add_parser("sql", help="query payments, trips, admin and locations")
     ask.add_argument("warehouse", help="where the star schema was written")
     ask.add_argument("question", help="the SQL text")
+    ask.add_argument("--version", type=int, help="the version to read, if not the current one")
     return parser
 
 
@@ -80,17 +113,30 @@ def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
     return {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
 
 
-def _results(spark: SparkSession, arguments: argparse.Namespace) -> list[DataFrame]:
-    if arguments.command == "build":
-        built = load.build_from_files(spark, arguments.trips, arguments.zones, arguments.warehouse, arguments.strict)
-        return [built.report, built.long_trips]
-    if arguments.command == "compact":
-        table = DatedTable(spark, arguments.table, arguments.column)
-        table.compact(arguments.target_bytes)
-        return [table.folder_sizes().orderBy(arguments.column)]
-    if arguments.command == "sql":
-        return [star.ask(star.read_star(spark, arguments.warehouse), arguments.question)]
-    return [catalog.jobs()[arguments.job](spark, arguments.data_dir, **_job_options(arguments))]
+def _results(spark: SparkSession, given: argparse.Namespace) -> list[DataFrame]:
+    match given.command:
+        case "load-csv":
+            reading = given.spellings, given.piece_bytes, given.extra_columns
+            loaded = load_trip_csv(spark, given.trips, given.output, *reading)
+            return [loaded.ledger, loaded.set_aside.groupBy("reason").count()]
+        case "build":
+            reading = given.spellings, given.piece_bytes
+            built = load.build_from_files(spark, given.trips, given.zones, given.warehouse, given.strict, *reading)
+            refused = spark.read.parquet(f"{given.warehouse}/delivery_ledger").where("status <> 'loaded'")
+            return [refused, built.report, built.long_trips]
+        case "compact":
+            table = DatedTable(spark, given.table, given.column)
+            table.compact(given.target_bytes)
+            return [table.folder_sizes().orderBy(given.column)]
+        case "sql":
+            return [star.ask(star.read_star(spark, given.warehouse, given.version), given.question)]
+        case "run":
+            return [catalog.jobs()[given.job](spark, given.data_dir, **_job_options(given))]
+        case "rollback":
+            VersionedTables(spark, given.warehouse).roll_back(given.to)
+        case "withdraw":
+            RevocableWarehouse(spark, given.warehouse).withdraw(given.dates)
+    return [VersionedTables(spark, given.warehouse).history().orderBy("entry", ascending=False)]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -112,6 +158,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ChecksFailed as failure:
         print(f"checks failed: {failure}", file=sys.stderr)
         return 1
+    except VersionError as mistake:
+        print(mistake, file=sys.stderr)
+        return 2
     except AnalysisException as mistake:
         print(mistake.getMessage(), file=sys.stderr)
         return 2

@@ -7,11 +7,11 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from farehouse.plans import analytics, audits, files, loading, predictions, steps, streams, updates
+from farehouse.plans import analytics, audits, files, loading, predictions, releases, steps, streams, updates
 
 Job = Callable[..., DataFrame]
 
-MODULES = (loading, files, updates, audits, analytics, predictions, streams, steps)
+MODULES = (loading, files, updates, releases, audits, analytics, predictions, streams, steps)
 
 _SQL = resources.files("farehouse.plans") / "sql"
 
@@ -29,11 +29,15 @@ def jobs() -> dict[str, Job]:
     return {name: job for module in MODULES for name, job in jobs_of(module).items()}
 
 
+def statement(query: str) -> str:
+    """A DuckDB query, preceded by the shared relations that it may use."""
+    return f"{(_SQL / '_shared.sql').read_text(encoding='utf-8')}\nSELECT * FROM (\n{query})"
+
+
 def statements() -> dict[str, str]:
     """For each job that has one, a DuckDB statement over the input tables that gives its result."""
-    shared = (_SQL / "_shared.sql").read_text(encoding="utf-8")
     return {
-        name: f"{shared}\nSELECT * FROM (\n{source.read_text(encoding='utf-8')})"
+        name: statement(source.read_text(encoding="utf-8"))
         for name in jobs()
         if (source := _SQL / f"{name}.sql").is_file()
     }

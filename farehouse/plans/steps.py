@@ -10,6 +10,7 @@ from farehouse.plans.inputs import STORED_NAMES, Inputs
 from farehouse.quality.star import FILLED, KEYS, REQUIRED_TRIP_COLUMNS
 from farehouse.schemas import LOCATIONS, TRIP_VALUES
 from farehouse.sources import datasets
+from farehouse.sources.versions import VersionedTables
 from farehouse.storage import output_folder
 from farehouse.warehouse import star, trips, zone_exports, zones
 from farehouse.warehouse.repair import undisputed
@@ -45,9 +46,9 @@ def sink_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 
 
 def publish_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the stored star tables by name under one location, and give the shape of each copy."""
-    stored = {role: (rows, "parquet") for role, rows in Inputs(spark, data_dir).stored().items()}
-    published = datasets.publish(stored, output_folder(spark, output))
+    """Publish the stored star tables by name as one version, and give the shape of each copy."""
+    versions = VersionedTables(spark, output_folder(spark, output))
+    published = versions.publish(Inputs(spark, data_dir).stored(), star.LAYOUTS)
     return stack_named({name: profiling.shape(rows) for name, rows in published.items()})
 
 
@@ -108,10 +109,14 @@ def join_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.at_dropoff(data.trips, data.zones, "zone AS dropoff_location").select(*_RIDE, "dropoff_location")
 
 
-def join_fact_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each stored trip beside what was paid for it, leaving out ids whose rows conflict."""
-    data = Inputs(spark, data_dir)
-    return undisputed(data["prior_trips"]).join(undisputed(data["prior_payments"]).drop("trip_type"), "tripid")
+def join_fact_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Put each stored trip beside what was paid for it, leaving out ids whose rows conflict.
+
+    The two tables are published in buckets first. Neither this question nor any later one shuffles them.
+    """
+    versions = VersionedTables(spark, output_folder(spark, output))
+    tables = versions.publish(Inputs(spark, data_dir).stored("payments", "trips"), star.LAYOUTS)
+    return undisputed(tables["trips"]).join(undisputed(tables["payments"]).drop("trip_type"), "tripid")
 
 
 def distinct_projection(spark: SparkSession, data_dir: str) -> DataFrame:

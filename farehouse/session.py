@@ -10,6 +10,8 @@ _DEFAULTS = {
     # Jobs and loop steps that share a stage can then share its compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Buckets of one sorted file each are then joined without sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 

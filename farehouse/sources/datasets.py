@@ -40,7 +40,7 @@ _READ_OPTIONS = {
 }
 
 
-def read_dataset(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
+def read_dataset(spark: SparkSession, path: str | list[str], file_format: str, schema: StructType) -> DataFrame:
     """Read a dataset with a declared schema, failing on records that don't fit it."""
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     return reader.schema(schema).load(path)
@@ -57,8 +57,11 @@ def write_dataset(
     return read_dataset(rows.sparkSession, path, file_format, rows.schema)
 
 
-def publish(datasets: Mapping[str, tuple[DataFrame, str]], base: str) -> dict[str, DataFrame]:
-    """Write ``{name: (rows, format)}`` to ``base/name`` and return each as read back."""
+def write_datasets(datasets: Mapping[str, tuple[DataFrame, str]], base: str) -> dict[str, DataFrame]:
+    """Write ``{name: (rows, format)}`` to ``base/name`` and return each as read back.
+
+    They are replaced in place, which suits a job's own steps. Publish what others read with ``versions``.
+    """
     spark = next(iter(datasets.values()))[0].sparkSession
     steps = [
         partial(write_dataset, rows, f"{base}/{name}", file_format)

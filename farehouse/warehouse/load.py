@@ -1,46 +1,52 @@
 """Full loads: from raw inputs to a written and checked star schema.
 
-Every step replaces its own folder under the base location, so a load that stopped is repaired by
-running it again.
+The star tables are written as a new version, checked, and only then shown to readers, all four at once.
+Every other step replaces its own folder under the base location. So a load that stops leaves the previous
+star as it was, and is repaired by running it again.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.money import revenue
+from farehouse.functions.spellings import SPELLINGS
 from farehouse.operators.checks import raise_on_failure
 from farehouse.operators.frames import union_all
 from farehouse.operators.profiling import summarize
 from farehouse.quality.star import check_load
-from farehouse.sources.datasets import publish
-from farehouse.sources.folders import read_csv_files, read_json_files
+from farehouse.sources.datasets import write_datasets
+from farehouse.sources.folders import PIECE_BYTES, read_csv_files, read_json_files
+from farehouse.sources.versions import Layout, Version, VersionedTables
 from farehouse.storage import materialize, release, side_by_side, write_table, write_tables
 from farehouse.warehouse import star, trip_files, zone_exports
 from farehouse.warehouse.trips import clean_trips, rejected_rows
 from farehouse.warehouse.zones import clean_locations
 
+_STAGED_AS = {"trips": "csv", "locations": "json"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """What a load wrote, as read back."""
 
-    tables: dict[str, DataFrame]
+    tables: Version
     report: DataFrame
     long_trips: DataFrame
 
 
-def stage(raw_trips: DataFrame, raw_locations: DataFrame, base: str) -> dict[str, DataFrame]:
-    """Publish clean ``trips`` as headed CSV and clean ``locations`` as JSON records."""
-    datasets = {
-        "trips": (clean_trips(raw_trips), "csv"),
-        "locations": (clean_locations(raw_locations), "json"),
-    }
-    return publish(datasets, base)
+def publish_clean(raw_trips: DataFrame, raw_locations: DataFrame, base: str) -> Version:
+    """Publish clean ``trips`` as headed CSV and clean ``locations`` as JSON records, as one version."""
+    clean = {"trips": materialize(clean_trips(raw_trips)), "locations": clean_locations(raw_locations)}
+    layouts = {name: Layout(file_format) for name, file_format in _STAGED_AS.items()}
+    published = VersionedTables(raw_trips.sparkSession, base).publish(clean, layouts)
+    release(clean["trips"])
+    return published
 
 
-def staging_summary(raw: dict[str, DataFrame], staged: dict[str, DataFrame]) -> DataFrame:
+def staging_summary(raw: dict[str, DataFrame], staged: Mapping[str, DataFrame]) -> DataFrame:
     """Size, gaps and repeats of each dataset before and after cleaning."""
     return union_all(
         summarize(rows).selectExpr(f"'{name}' AS dataset", f"'{step}' AS stage", "*")
@@ -49,33 +55,33 @@ def staging_summary(raw: dict[str, DataFrame], staged: dict[str, DataFrame]) ->
     )
 
 
-def write_star(keyed: DataFrame, locations: DataFrame, base: str) -> dict[str, DataFrame]:
-    """Write the four star tables and return them as read back."""
-    tables = star.trip_tables(keyed, locations) | {"locations": locations}
-    return write_tables(tables, lambda name: f"{base}/{name}")
-
-
 def _finish(keyed: DataFrame, locations: DataFrame, base: str, strict: bool) -> Warehouse:
-    tables = write_star(keyed, locations, base)
-    results = {"quality_report": check_load(keyed, tables), "long_trips": star.long_trips(tables)}
+    draft = VersionedTables(keyed.sparkSession, base).draft("full load")
+    draft.write(star.star_tables(keyed, locations), star.LAYOUTS)
+    results = {"quality_report": check_load(keyed, draft), "long_trips": star.long_trips(draft)}
     report, long_trips = write_tables(results, lambda name: f"{base}/{name}").values()
     if strict:
         raise_on_failure(report)
-    return Warehouse(tables, report, long_trips)
+    return Warehouse(draft.commit(), report, long_trips)
 
 
 def build_warehouse(
-    raw_trips: DataFrame, raw_locations: DataFrame, base: str, strict: bool = False
+    raw_trips: DataFrame,
+    raw_locations: DataFrame,
+    base: str,
+    strict: bool = False,
+    spellings: Sequence[str] = SPELLINGS,
 ) -> Warehouse:
     """Clean, stage, model and check the inputs, and answer the long-trips question.
 
     Rows that cleaning drops go to ``rejected_trips``. A failed check stops nothing; with
-    ``strict`` it raises once everything is written.
+    ``strict`` it raises once everything is written, and readers keep the previous version.
     """
+    clean = {"trips": clean_trips(raw_trips, spellings), "locations": clean_locations(raw_locations)}
     staged, _ = side_by_side(
         raw_trips.sparkSession,
-        lambda: stage(raw_trips, raw_locations, f"{base}/staged"),
-        lambda: write_table(rejected_rows(raw_trips), f"{base}/rejected_trips"),
+        lambda: write_datasets({name: (rows, _STAGED_AS[name]) for name, rows in clean.items()}, f"{base}/staged"),
+        lambda: write_table(rejected_rows(raw_trips, spellings), f"{base}/rejected_trips"),
     )
     # Keying samples its input and then reads it again, which would parse the CSV twice.
     parsed = materialize(staged["trips"])
@@ -85,7 +91,11 @@ def build_warehouse(
 
 
 def build_from_deliveries(
-    delivered_trips: DataFrame, delivered_zones: DataFrame, base: str, strict: bool = False
+    delivered_trips: DataFrame,
+    delivered_zones: DataFrame,
+    base: str,
+    strict: bool = False,
+    spellings: Sequence[str] = SPELLINGS,
 ) -> Warehouse:
     """Build the warehouse from delivered trip CSV files and the last valid zone export.
 
@@ -99,9 +109,9 @@ def build_from_deliveries(
         delivery = trip_files.load(delivered_trips, f"{base}/deliveries")
         return side_by_side(
             spark,
-            lambda: star.keyed_trips(clean_trips(delivery.accepted)),
+            lambda: star.keyed_trips(clean_trips(delivery.accepted, spellings)),
             lambda: write_table(delivery.ledger(delivered_trips), f"{base}/delivery_ledger"),
-            lambda: write_table(rejected_rows(delivery.accepted), f"{base}/rejected_trips"),
+            lambda: write_table(rejected_rows(delivery.accepted, spellings), f"{base}/rejected_trips"),
         )[0]
 
     def load_zones() -> DataFrame:
@@ -114,13 +124,23 @@ def build_from_deliveries(
 
 
 def build_from_files(
-    spark: SparkSession, trip_folder: str, zone_file: str, base: str, strict: bool = False
+    spark: SparkSession,
+    trip_folder: str,
+    zone_file: str,
+    base: str,
+    strict: bool = False,
+    spellings: Sequence[str] = SPELLINGS,
+    piece_bytes: int = PIECE_BYTES,
 ) -> Warehouse:
-    """Build the warehouse from a folder of trip CSV files and a column-oriented zone JSON file."""
-    return build_from_deliveries(read_csv_files(spark, trip_folder), read_json_files(spark, zone_file), base, strict)
+    """Build the warehouse from a folder of trip CSV files of any size and a column-oriented zone JSON file.
+
+    A file whose quotes would garble its records loads nothing. ``delivery_ledger`` says why, and at which line.
+    """
+    files = read_csv_files(spark, trip_folder, piece_bytes), read_json_files(spark, zone_file)
+    return build_from_deliveries(*files, base, strict, spellings)
 
 
-def table_totals(tables: dict[str, DataFrame]) -> DataFrame:
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per star table, and the revenue that ``payments`` and ``trips`` each account for."""
     paid = tables["payments"].select("tripid", "total_amount")
     priced = {"payments": paid, "trips": tables["trips"].select("tripid").join(paid, "tripid")}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farehouse import schemas
 from farehouse.functions.times import duration, hour_start, weekend
 from farehouse.operators.ordered import number_rows
+from farehouse.sources.versions import Layout, VersionedTables
 from farehouse.storage import read_table
 from farehouse.warehouse.zones import at_both_ends
 
@@ -19,6 +20,9 @@ PAYMENT_COLUMNS = schemas.PAYMENTS.names[1:]
 ADMIN_COLUMNS = schemas.ADMIN.names[1:]
 TRIP_COLUMNS = [*_TIMES, "pulocationid", "dolocationid", "distance", "passengers", "trip_type"]
 
+# The three large tables are bucketed alike, so that no question has to shuffle them to join them.
+LAYOUTS = dict.fromkeys(["payments", "admin", "trips"], Layout(bucket_by="tripid"))
+
 # The code columns and the columns that hold their labels.
 CODE_LABELS = {
     "vendorid": "vendor_name",
@@ -58,35 +62,44 @@ def keyed_trips(trips: DataFrame, first_id: int = 0, keep: Sequence[str] | None
     return number_rows(trips, TRIP_ORDER, "tripid", first_id, keep)
 
 
-def payments(keyed: DataFrame) -> DataFrame:
+def payments(keyed: DataFrame, *keep: str) -> DataFrame:
     """The itemised charges, one row per trip."""
-    return keyed.selectExpr(*schemas.PAYMENTS.names)
+    return keyed.selectExpr(*schemas.PAYMENTS.names, *keep)
 
 
-def admin(keyed: DataFrame) -> DataFrame:
+def admin(keyed: DataFrame, *keep: str) -> DataFrame:
     """The vendor, store-and-forward flag and rate code, one row per trip."""
-    return keyed.selectExpr(*schemas.ADMIN.names)
+    return keyed.selectExpr(*schemas.ADMIN.names, *keep)
 
 
-def trips_dimension(keyed: DataFrame, locations: DataFrame) -> DataFrame:
+def trips_dimension(keyed: DataFrame, locations: DataFrame, *keep: str) -> DataFrame:
     """Times, distance and zone names: one row per trip and distinct pair of names.
 
     Trips in unknown zones drop out. Making the lookup's names distinct, rather than the joined
     rows, gives the same table without shuffling the trips.
     """
     names = locations.select("locationid", "zone").distinct()
-    return at_both_ends(keyed, names, location="zone").selectExpr(*schemas.TRIPS.names)
+    return at_both_ends(keyed, names, location="zone").selectExpr(*schemas.TRIPS.names, *keep)
+
+
+def trip_tables(keyed: DataFrame, locations: DataFrame | None, *keep: str) -> dict[str, DataFrame]:
+    """The tables that share ``tripid``, each with the ``keep`` columns. Without a lookup there is no trip dimension."""
+    tables = {"payments": payments(keyed, *keep), "admin": admin(keyed, *keep)}
+    return tables if locations is None else tables | {"trips": trips_dimension(keyed, locations, *keep)}
 
 
-def trip_tables(keyed: DataFrame, locations: DataFrame | None) -> dict[str, DataFrame]:
-    """The tables that share ``tripid``. Without a lookup there is no trip dimension."""
-    tables = {"payments": payments(keyed), "admin": admin(keyed)}
-    return tables if locations is None else tables | {"trips": trips_dimension(keyed, locations)}
+def star_tables(keyed: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
+    """All four tables."""
+    return trip_tables(keyed, locations) | {"locations": locations}
 
 
-def read_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The four tables of a warehouse written under ``base``."""
-    return {name: read_table(spark, f"{base}/{name}", schema) for name, schema in schemas.STAR.items()}
+def read_star(spark: SparkSession, base: str, version: int | None = None) -> dict[str, DataFrame]:
+    """The four tables of the warehouse under ``base``: one version of them, or those that daily loads add to."""
+    versions = VersionedTables(spark, base)
+    if version is None and versions.current() is None:
+        return {name: read_table(spark, f"{base}/{name}", schema) for name, schema in schemas.STAR.items()}
+    opened = versions.open(version)
+    return {name: opened[name] for name in schemas.STAR}
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

@@ -10,8 +10,9 @@ from farehouse import schemas
 from farehouse.__main__ import main
 from farehouse.operators.checks import ChecksFailed
 from farehouse.plans import catalog, loading
+from farehouse.sources.versions import VersionedTables
 from farehouse.warehouse import load, star
-from tests.comparison import assert_matches_sql, open_tables, rows_of
+from tests.comparison import assert_matches_sql, final_plan, open_tables, rows_of
 from tests.rows import frame, location, trip
 
 # Trips and zones made up for the test. Zones 3 and 4 share a name, and zone 5 is incomplete.
@@ -56,10 +57,26 @@ def test_files_become_a_checked_star_schema(spark, delivered):
     assert built.report.where("passed").count() == 24
     assert rows_of(built.long_trips) == [(0, "Dock/Pier", "Airfield", 16.5, 57.8), (3, "Twin", "Twin", 10.04, 0.0)]
 
+    analyst = spark.newSession()
+    analyst.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = final_plan(star.ask(star.read_star(analyst, delivered[2]), star.LONG_TRIPS_QUESTION, miles=10.0))
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_a_folder_load_keeps_every_two_line_record_and_reports_a_stray_quote(spark, delivered, capsys):
+    header, record = TRIPS.splitlines()[0], '2,{0},{0},N,1,1,2,1,{1},9,0,0.5,0,0,,0.3,9.8,1,1,0,"two\n{1}"\n'
+    notes = f"{header},note\n" + "".join(record.format("5.1.2020 8:00", n) for n in range(3000))
+    Path(delivered[0], "notes.csv").write_text(notes)
+    Path(delivered[0], "stray.csv").write_text(notes.replace(",N,", ',N",', 2))
+    assert main(["build", *delivered, "--piece-bytes", "2000", "--spellings", "d.M.yyyy H:mm"]) == 0
+    assert re.search(r"stray\.csv\|stray_quote.*\|3 ", capsys.readouterr().out)
+    assert sorted(star.read_star(spark, delivered[2])["trips"].toArrow()["distance"].to_pylist()) == list(range(3000))
+
 
 def test_a_rerun_replaces_partial_output_with_the_right_tables(spark, awkward_dir, tmp_path):
-    (tmp_path / "payments").mkdir()
-    (tmp_path / "payments" / "part-half-written.parquet").write_text("made-up debris of a stopped run")
+    for folder in ("version=1/payments", "staged/trips"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "part-half-written.parquet").write_text("made-up debris of a stopped run")
     loading.build_trip_warehouse(spark, awkward_dir, str(tmp_path))
     written = star.read_star(spark, str(tmp_path)) | {"answer": spark.read.parquet(str(tmp_path / "long_trips"))}
     jobs = ["fact_payments", "dim_admin", "dim_trips", "dim_locations", "long_trips"]
@@ -74,6 +91,7 @@ def test_a_zone_with_two_names_fails_both_key_checks_after_everything_is_written
         load.build_warehouse(raw, lookup, str(tmp_path), strict=True)
     failed = spark.read.parquet(str(tmp_path / "quality_report")).where("NOT passed")
     assert rows_of(failed.select("check_name", "table_name")) == [("unique_key", "locations"), ("unique_key", "trips")]
+    assert VersionedTables(spark, str(tmp_path)).current() is None
 
 
 def test_registering_a_name_again_rebinds_it_and_parameters_stay_values(spark):
