@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import TargetEncoder, VectorAssembler
+from pyspark.ml.feature import StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -25,8 +25,6 @@ from farehouse.warehouse.trips import IS_PLAUSIBLE, MAX_DURATION_S, MAX_MILES, M
 # A category needs this many trips for its own mean to weigh as much as the overall mean.
 _SMOOTHING = 20.0
 _RIDGE = 1e-6
-# Ids are folded into this many categories, which bounds the model whatever ids the trips have.
-_CATEGORIES = 2**16
 
 _MILES = f"least(greatest(distance, 0.05), {MAX_MILES})"
 
@@ -40,10 +38,12 @@ NUMBERS = {
 CATEGORIES = {
     "hour_and_weekend": "hour(pickup_time) + IF(weekday(date(pickup_time)) >= 5, 24, 0)",
     "weekday": "weekday(date(pickup_time))",
-    "pickup_zone": f"pmod(pulocationid, {_CATEGORIES})",
-    "dropoff_zone": f"pmod(dolocationid, {_CATEGORIES})",
-    "vendor": f"pmod(vendorid, {_CATEGORIES})",
+    "pickup_zone": "pulocationid",
+    "dropoff_zone": "dolocationid",
+    "vendor": "vendorid",
 }
+# These can be any integers, so the model first gives the ones that it meets a dense index.
+_IDS = ("pickup_zone", "dropoff_zone", "vendor")
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class TripModel:
         return trips.selectExpr(
             *keep,
             *[f"double({NUMBERS[name]}) AS {name}" for name in self.numbers],
-            *[f"int({CATEGORIES[name]}) AS {name}" for name in self.categories],
+            *[f"{CATEGORIES[name]} AS {name}" for name in self.categories],
         )
 
     def examples(self, trips: DataFrame, *keep: str) -> DataFrame:
@@ -91,8 +91,10 @@ class TripModel:
     def fit(self, examples: DataFrame) -> PipelineModel:
         """Fit on stored, non-empty examples."""
         encodings = [f"{name}_mean" for name in self.categories]
+        indexes = {name: f"{name}_index" for name in self.categories if name in _IDS}
+        indexer = StringIndexer(inputCols=list(indexes), outputCols=list(indexes.values()), handleInvalid="keep")
         encoder = TargetEncoder(
-            inputCols=list(self.categories),
+            inputCols=[indexes.get(name, name) for name in self.categories],
             outputCols=encodings,
             labelCol="encoded",
             targetType="continuous",
@@ -105,7 +107,7 @@ class TripModel:
         else:
             # The same least squares as LinearRegression, without its second pass for a summary.
             regression = GeneralizedLinearRegression(regParam=_RIDGE, family="gaussian")
-        stages = [encoder, assembler, regression] if encodings else [assembler, regression]
+        stages = [*([indexer] if indexes else []), *([encoder] if encodings else []), assembler, regression]
         labelled = examples.selectExpr("*", f"double({self.label}) AS label")
         return Pipeline(stages=stages).fit(labelled.selectExpr("*", f"{self.encoded} AS encoded"))
 
