@@ -73,16 +73,19 @@ class Batch:
         The batch's ``parts`` are stored, and ``combine`` turns all parts of the days they fall
         in, by ``time``, into those days' rows. Other days are neither listed, read nor written.
         """
-        day = F.expr(f"date({time})")
-        stored = storage.materialize(parts.withColumn("day", day))
-        if days := distinct_dates(stored, "day"):
-            self._add(f"{table}_parts", stored, "day")
-            self.replace_days(table, combine(self._periods(f"{table}_parts", stored, "day", days)), time)
-        storage.release(stored)
+        dated = _by_day(parts, time)
+        if days := distinct_dates(parts.selectExpr(f"date({time}) AS day"), "day"):
+            self._add(f"{table}_parts", dated, "day")
+            self.replace_days(table, combine(self._periods(f"{table}_parts", dated, "day", days)), time)
 
     def replace_days(self, table: str, rows: DataFrame, time: str) -> None:
         """Replace the days of a table that these rows fall in."""
-        storage.replace_partitions(rows.withColumn("day", F.expr(f"date({time})")), f"{self.output}/{table}", ["day"])
+        storage.replace_partitions(_by_day(rows, time), f"{self.output}/{table}", ["day"])
+
+
+def _by_day(rows: DataFrame, time: str) -> DataFrame:
+    """Add the ``day`` and gather its rows, so that its folder gets few files. A large day still has several tasks."""
+    return rows.withColumn("day", F.expr(f"date({time})")).hint("rebalance", "day")
 
 
 def run(

@@ -73,19 +73,16 @@ class DailyWarehouse(NumberedLoads):
         listing = self.spark.read.format("binaryFile").load(feed_path).selectExpr(*_FILE)
         finished = storage.read_or_empty(self.spark, f"{self.base}/finished_files", _FILE_DATE)
         fresh = listing.join(finished, _FILE_KEY, "left_anti")
-        feed = _dated(storage.read_table(self.spark, feed_path, TRIP_FEED))
-
-        def rows_of(files: DataFrame) -> DataFrame:
-            """Spark applies a filter on paths to its listing. It names only the files of the due dates."""
-            paths = [path for (path,) in files.select("path").distinct().collect()]
-            return feed.where(F.col("_metadata.file_path").isin(paths))
-
-        held = storage.materialize(rows_of(fresh).selectExpr(*_FILE, "load_date").distinct())
+        if not (fresh_paths := _paths(fresh)):
+            return
+        folders = {"basePath": feed_path} if storage.is_folder(self.spark, feed_path) else {}
+        reader = self.spark.read.schema(TRIP_FEED).options(**folders)
+        held = storage.materialize(_dated(reader.parquet(*fresh_paths)).selectExpr(*_FILE, "load_date").distinct())
         is_due = F.col("load_date") <= (through or date.max)
         if dates := distinct_dates(held.where(is_due), "load_date"):
             still_there = finished.join(listing, _FILE_KEY, "left_semi")
             due_files = union_all([held, still_there]).where(on_dates("load_date", dates))
-            self._load(rows_of(due_files), dates)
+            self._load(_dated(reader.parquet(*_paths(due_files))), dates)
             done = held.join(held.where(~is_due), "path", "left_anti")
             done.coalesce(1).write.mode("append").parquet(f"{self.base}/finished_files")
         storage.release(held)
@@ -152,6 +149,10 @@ class DailyWarehouse(NumberedLoads):
         storage.write_table(union_all([blank, figures]).fillna(0).coalesce(1), self._folder("ledger", load))
 
 
+def _paths(files: DataFrame) -> list[str]:
+    return [storage.exact_path(uri) for (uri,) in files.select("path").distinct().collect()]
+
+
 def _dated(feed: DataFrame) -> DataFrame:
     """A feed that is stored in folders by ``load_date`` has that column already."""
     return feed if "load_date" in feed.columns else feed.withColumn("load_date", F.to_date("received_at"))
