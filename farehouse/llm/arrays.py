@@ -93,6 +93,17 @@ def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def least_connected(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the least node that the links from ``ones`` to ``others`` connect it with."""
+    roots = np.arange(size)
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = values * GOLDEN

@@ -1,8 +1,13 @@
 """Plain versions of the operators, for inputs small enough to compare everything with everything."""
 
+import base64
+import os
 import re
 import string
 from collections import Counter, defaultdict
+from pathlib import Path
+
+import xxhash
 
 from farehouse.llm.decontamination import WORD_PATTERN
 
@@ -40,11 +45,34 @@ def jaccard_classes(texts: dict[int, str | None], threshold: float = 0.8) -> dic
     for one, shingles in sets.items():
         shared = Counter(other for shingle in shingles for other in holders[shingle] if other != one)
         links[one] = [other for other, n in shared.items() if n / (len(shingles) + len(sets[other]) - n) >= threshold]
-    classes = {}
-    for first in sorted(texts):
+    classes = least_reachable(links)
+    return {doc_id: (classes[doc_id], len(links[doc_id])) for doc_id in texts}
+
+
+def least_reachable(links: dict[int, list[int]]) -> dict[int, int]:
+    least = {}
+    for first in sorted(links):
         waiting = [first]
         while waiting:
-            if (one := waiting.pop()) not in classes:
-                classes[one] = first
+            if (one := waiting.pop()) not in least:
+                least[one] = first
                 waiting += links[one]
-    return {doc_id: (classes[doc_id], len(links[doc_id])) for doc_id in texts}
+    return least
+
+
+def simhash(text: str | None) -> int:
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
+    shingles = [words[at : at + 3] for at in range(len(words) - 2)] or ([words] if words else [])
+    hashes = Counter(xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles)
+    ones = [sum(copies for value, copies in hashes.items() if value >> bit & 1) for bit in range(64)]
+    return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(shingles))
+
+
+def hamming_components(bits: dict[int, int], radius: int) -> dict[int, int]:
+    """The least id that each reaches by steps of at most ``radius`` bits."""
+    return least_reachable({a: [b for b in bits if (bits[a] ^ bits[b]).bit_count() <= radius] for a in bits})
+
+
+def rank_file(name: str) -> dict[bytes, int]:
+    lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
