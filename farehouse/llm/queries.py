@@ -13,10 +13,16 @@ from farehouse.llm.language_id import fit_languages, identify_languages
 from farehouse.llm.line_dedup import dedup_lines
 from farehouse.llm.quality import fit_quality, score_quality
 from farehouse.llm.sharding import assign_shards
+from farehouse.llm.simhash import simhash_components
 from farehouse.llm.substring_dedup import dedup_substrings
+from farehouse.llm.token_alignment import align_tokens, score_links
+from farehouse.llm.tokenizer_files import read_tokenizer
 from farehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from farehouse.llm.whitening import whiten
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+WHITENED_COMPONENTS = 32
 SHARDS = 40
 QUALITY_THRESHOLD = 0.3
 URL_RULES = (
@@ -116,3 +122,43 @@ def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_classes(documents_in(spark, sf_dir)).select("doc_id", "class_id", "n_links")
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its component under links of at most two bits."""
+    return simhash_components(documents_in(spark, sf_dir)).select("doc_id", "fingerprint", "component_id")
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how a byte-level and a SentencePiece tokenizer align on it, and how usual its links are."""
+    sides = [read_tokenizer(spark, name) for name in ALIGNED_TOKENIZERS]
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_links": "link_a"}
+    sizes = [F.size(column).cast("long").alias(name) for name, column in counted.items()]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = align_tokens(documents_in(spark, sf_dir), *sides).select("doc_id", *sizes, "n_groups", digest, "pairs")
+    figures = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return score_links(aligned).select("doc_id", *figures, "groups_sha256")
+
+
+def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of each usable embedding, after its entries are put on an integer grid.
+
+    ``deviation`` is the exact squared distance from the mean, times n squared; null if that exceeds 64 bits.
+    An entry too large for the grid's 64 bits makes its vector unusable, like one that is not finite.
+    """
+    on_grid = f"transform(embedding, c -> IF(abs(c) < {2**56}D, floor(64 * double(c)) + 1000000, NULL)) AS x"
+    result = whiten(table(spark, sf_dir, "embeddings").selectExpr("vec_id", on_grid), "x", WHITENED_COMPONENTS)
+    n = F.lit(result.fit.weight).cast("long")
+    sums = F.lit(list(map(str, result.fit.sums))).try_cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap)))
+    per_vector = result.rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    return per_vector.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(result.fit.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+    )
