@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType
 _CHUNK_BYTES = 2**20
 _CHUNK_ROWS = 4096
 _LONG_SPAN = 256
+_COUNTS_AT_ONCE = 2**20
+HASHED_BYTES = 8
 # The odd constants of the SplitMix64 generator.
 GOLDEN, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -61,6 +63,25 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield held
 
 
+def totals_by_key(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Add up tables of a key and a ``count`` whenever many rows are held, and let go if too many are distinct."""
+
+    def added_up(held: list[pa.Table]) -> pa.Table:
+        key = held[0].column_names[0]
+        totals = pa.concat_tables(held).group_by(key, use_threads=False).aggregate([("count", "sum")])
+        return totals.select([key, "count_sum"]).rename_columns([key, "count"])
+
+    held = []
+    for table in tables:
+        held.append(table)
+        if sum(map(len, held)) > _COUNTS_AT_ONCE:
+            held = [added_up(held)]
+            if len(held[0]) > _COUNTS_AT_ONCE // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from added_up(held).to_batches()
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     return np.flatnonzero(opens_run(values))
@@ -72,6 +93,14 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def recurs(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    order, found = np.argsort(values), np.empty(len(values), bool)
+    opens = opens_run(values[order])
+    found[order] = ~(opens & np.roll(opens, -1))
+    return found
+
+
 def offsets(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where each of several consecutive pieces begins, and where the last one ends."""
     lengths = lengths if isinstance(lengths, np.ndarray) else np.fromiter(lengths, np.int64)
@@ -118,6 +147,16 @@ def octets(data: bytes) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
 
 
+def sliding_hashes(data: bytes, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each window of ``width`` bytes, the 32-bit hashes of its eight-byte runs, combined by doubling."""
+    hashes = ((octets(data)[: len(data) - HASHED_BYTES + 1] * GOLDEN) >> np.uint64(32)).astype(np.uint32)
+    covered, runs = 1, width - HASHED_BYTES + 1
+    while covered < runs:
+        step = min(covered, runs - covered)
+        hashes, covered = combine(hashes[:-step], hashes[step:]), covered + step
+    return hashes
+
+
 def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes."""
     eights = octets(data)

@@ -1,280 +1,103 @@
-"""Removing long repeated byte strings, by suffix arrays built from a prefix-free parse.
+"""Removing long repeated byte strings, by the suffix order that a prefix-free parse gives.
 
-Triggers cut each text into phrases that overlap in them (Boucher et al., 2019). A stretch of bytes is a
-trigger if its least rolling hash is its first or its last, which depends on nothing around it and
-leaves no long gap. Every suffix of the corpus is then a suffix of a phrase, up to the end of the next
-trigger, followed by a suffix of the parse. Phrase suffixes are prefix-free, so the corpus order is the
-order of the dictionary's suffixes, with ties settled by the order of the parse's suffixes.
+The suffixes of the corpus, ordered by their first ``length`` bytes, fall into blocks of equal ones. All but the
+earliest of a block are repeats. That order is never built from the corpus, but from its two smaller parts:
 
-Only the first ``length`` bytes of a suffix matter here, and they always hold that trigger whole.
-So the suffix array falls apart by trigger, and most of it need never be built:
+* If those bytes lie within one phrase, the suffix array of the dictionary places the suffix. Its block is all
+  that the parse lists for the equal dictionary suffixes.
+* If they reach past the phrase's end, the suffix is a dictionary suffix followed by a suffix of the parse. It
+  is placed by the first, and among equals by the suffix array of the parse.
 
-1. Parse the corpus and shuffle only hashes. A trigger that occurs once takes part in no repeat. If
-   it recurs with the same phrase before it and the same parse after it, the later one is all repeats.
-2. For the other triggers, fetch the distinct phrases with their continuations, sort the dictionary
-   and the parse, and combine the two orders. Neighbours with a long common prefix are repeats.
-
-Both steps first settle what they can within a task. A trigger that very many different phrases share
-is spread over tasks suffix by suffix.
+So the bytes of a phrase are sorted once, however often it occurs, and the parse is sorted as arrays of ranks.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import GOLDEN, chunks, merge_spans, mix, octets, offsets, opens_run, run_starts, span_hashes
-from farehouse.llm.corpus import Corpus, few_ids, freeing_shuffles, shuffle_partitions, whole_text
+from farehouse.llm.arrays import HASHED_BYTES, merge_spans
+from farehouse.llm.corpus import Corpus, freeing_shuffles, join_counted, whole_text
+from farehouse.llm.prefix_free import ParsedCorpus, Parser
+from farehouse.llm.suffix_order import SuffixSorter
+from farehouse.operators.frames import union_all
+from farehouse.operators.ordered import number_rows
 from farehouse.storage import materialize, release
 
-_HASHED_BYTES = 8
-_SLAB_BYTES = 2**20
-_COMBINED_RECORDS = 2**19
-_TEXT_BYTES_PER_PART = 2**23
-_PHRASES_PER_PART = 2**15
-# A trigger outside the busiest ones has less than this share of the phrases.
-_BUSIEST_TRIGGERS = 2**16
-
-# A record stands for the suffixes that start ``near`` to ``far`` bytes before the trigger ``at`` some byte.
-# Its state says that nothing is known of them yet, that they are repeats, or that only sorting can tell.
-# A witness has no place: it tells a trigger's part that some task has seen it in several contexts.
-_UNDECIDED, _REPEATED, _TO_SORT, _WITNESS = range(4)
-_PLACE = [("row", "<i8"), ("at", "<i4"), ("near", "<i2"), ("far", "<i2"), ("state", "u1"), ("trigger", "<i8")]
-_OCCURRENCE = np.dtype([*_PLACE, ("context", "<u8")])
-_MARKS = "row long, at int, near short, far short, state byte, trigger long"
-_PARCELS = "part long, records binary"
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
 
-def _parcels(records: np.ndarray, keys: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row for all records of a part, field by field, as the shuffle compresses that best.
-
-    Records that are already decided only pass through, so they go with their document.
-    """
-    by_document = mix(records["row"].astype(np.uint64)).view(np.int64)
-    part = np.where(np.isin(records["state"], (_REPEATED, _TO_SORT)), by_document, keys) % parts
-    order = np.argsort(part, kind="stable")
-    starts = run_starts(part[order])
-    groups = np.split(records[order], starts[1:])[: len(starts)]
-    packed = [b"".join(group[name].tobytes() for name in records.dtype.names) for group in groups]
-    return pa.record_batch({"part": part[order][starts], "records": pa.array(packed, pa.binary())})
-
-
-def _unpacked(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
-    blobs = parcels["records"].to_pylist()
-    bounds = offsets(len(blob) // dtype.itemsize for blob in blobs).tolist()
-    records = np.empty(bounds[-1], dtype)
-    for blob, first, stop in zip(blobs, bounds, bounds[1:]):
-        for name, (kind, offset) in dtype.fields.items():
-            records[name][first:stop] = np.frombuffer(blob, kind, stop - first, offset * (stop - first))
-    return records
-
-
-def _marks(records: np.ndarray) -> pa.Table:
-    columns = {name: records[name] for name, _ in _PLACE}
-    trigger = np.where(records["state"] == _TO_SORT, records["trigger"], 0)
-    return pa.table(columns | {"state": records["state"].astype(np.int8), "trigger": trigger})
-
-
-def _settled(records: np.ndarray) -> np.ndarray:
-    """Decide later copies of a context, and the earliest ones of triggers that have other contexts or a witness."""
-    records = records[np.lexsort((records["at"], records["row"]))]
-    open_ = np.flatnonzero(np.isin(records["state"], (_UNDECIDED, _WITNESS)))
-    open_ = open_[np.argsort(records["trigger"][open_], kind="stable")]
-    opens = opens_run(records["trigger"][open_])
-    open_ = open_[~(opens & np.roll(opens, -1))]
-    open_ = open_[np.lexsort((records["context"][open_], records["trigger"][open_]))]
-    new_trigger, asking = opens_run(records["trigger"][open_]), records["state"][open_] == _UNDECIDED
-    earliest = new_trigger | opens_run(records["context"][open_])
-    group = np.cumsum(new_trigger) - 1
-    records["state"][open_[asking & ~earliest]] = _REPEATED
-    records["state"][open_[asking & earliest & (np.bincount(group, earliest)[group] > 1)]] = _TO_SORT
-    return records
-
-
-def _neighbour_order(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's rank in byte order, and for each rank the common prefix length with the rank before."""
-    strings = np.ascontiguousarray(strings)
-    order = np.argsort(strings.view(f"S{strings.shape[1]}").ravel())
-    differs = strings[order[1:]] != strings[order[:-1]]
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    return rank, np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), strings.shape[1]))
-
-
-@dataclass(frozen=True)
-class _Parser:
-    length: int
-
-    @property
-    def gap(self) -> int:
-        """The most bytes between the start of a suffix and its trigger."""
-        return (self.length - _HASHED_BYTES - 1) // 2
-
-    @property
-    def width(self) -> int:
-        """The bytes of a trigger."""
-        return self.gap + 1 + _HASHED_BYTES
-
-    @property
-    def phrase_type(self) -> np.dtype:
-        return np.dtype([*_PLACE, ("bytes", "u1", (self.gap + self.length,))])
-
-    def triggers(self, data: bytes) -> np.ndarray:
-        hashes = ((octets(data)[: len(data) - _HASHED_BYTES + 1] * GOLDEN) >> np.uint64(32)).astype(np.uint32)
-        least, covered, span = hashes, 1, self.gap + 2
-        while covered < span:
-            step = min(covered, span - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        return np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[span - 1 :]))
-
-    def parse(self, rows: np.ndarray, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """One record for each trigger that is the first of some suffix of at least ``length`` bytes."""
-        joined, bounds = b"".join(texts), offsets(map(len, texts))
-        for base in range(0, len(joined) - self.length + 1, 2 * _SLAB_BYTES):
-            slab = joined[base : base + 2 * _SLAB_BYTES + self.length - 1]
-            at = self.triggers(slab)
-            text = np.searchsorted(bounds, at + base, "right") - 1
-            far = np.minimum(np.diff(at, prepend=-1) - 1, at + base - bounds[text])
-            near = np.maximum(at + self.length - np.minimum(bounds[text + 1] - base, len(slab)), 0)
-            at, text, near, far = (column[near <= far] for column in (at, text, near, far))
-            records = np.zeros(len(at), _OCCURRENCE)
-            records["row"], records["at"] = rows[text], at + base - bounds[text]
-            records["near"], records["far"] = near, far
-            records["trigger"] = span_hashes(slab, at, np.full(len(at), self.width)).view(np.int64)
-            records["context"] = span_hashes(slab, at - far, far - near + self.length) + far.astype(np.uint64)
-            yield records
-
-    def occurrences(self, batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-        """Parse and combine. Of a trigger with several contexts only one witness has to reach its part."""
-        parsed = (
-            records
-            for batch in batches
-            for rows, texts in chunks(batch["text"])
-            for records in self.parse(batch["row"].to_numpy()[rows], texts)
-        )
-        for records in _gathered(parsed, _COMBINED_RECORDS):
-            records = _settled(records)
-            crowded = np.unique(records["trigger"][records["state"] == _TO_SORT])
-            witnesses = np.zeros(len(crowded), _OCCURRENCE)
-            witnesses["trigger"], witnesses["state"] = crowded, _WITNESS
-            records["context"][records["state"] != _UNDECIDED] = 0
-            records["trigger"][records["state"] == _REPEATED] = 0
-            records = np.concatenate([records, witnesses])
-            yield _parcels(records, records["trigger"], parts)
-
-    def repeated_suffixes(self, phrases: np.ndarray) -> np.ndarray:
-        """For each phrase and distance to its trigger, whether an earlier suffix has the same first bytes."""
-        repeated = np.zeros((len(phrases), self.gap + 1), bool)
-        if not len(phrases):
-            return repeated
-        # Phrase suffixes of equal length are adjacent in the order of the reversed dictionary.
-        dictionary_rank, common_end = _neighbour_order(phrases["bytes"][:, self.gap + self.width - 1 :: -1])
-        parse_rank, common_start = _neighbour_order(phrases["bytes"][:, self.gap :])
-        by_place = np.lexsort((phrases["at"], phrases["row"]))
-        near, far = phrases["near"][by_place], phrases["far"][by_place]
-        for distance in range(self.gap + 1):
-            live = by_place[(near <= distance) & (distance <= far)]
-            phrase_suffix = np.cumsum(common_end < distance + self.width)[dictionary_rank[live]]
-            parse_suffix = np.cumsum(common_start < self.length - distance)[parse_rank[live]]
-            combined = phrase_suffix * (len(phrases) + 1) + parse_suffix
-            corpus_order = np.argsort(combined, kind="stable")
-            repeated[live[corpus_order[~opens_run(combined[corpus_order])]], distance] = True
-        return repeated
-
-    def as_repeats(self, phrases: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-        """The repeats of one trigger overlap, so the nearest and the farthest describe them all."""
-        found = repeated.any(axis=1)
-        repeats = phrases[found]
-        repeats["near"] = repeated[found].argmax(axis=1)
-        repeats["far"] = self.gap - repeated[found, ::-1].argmax(axis=1)
-        repeats["state"], repeats["trigger"], repeats["bytes"] = _REPEATED, 0, 0
-        return repeats
-
-    def fetch(self, batch: pa.RecordBatch, rows: slice, texts: list[bytes]) -> np.ndarray:
-        marks = batch["marks"][rows]
-        fields, counts = marks.flatten(), marks.value_lengths().to_numpy()
-        phrases = np.zeros(len(fields), self.phrase_type)
-        phrases["row"] = np.repeat(batch["row"].to_numpy()[rows], counts)
-        for name in ("at", "near", "far", "trigger"):
-            phrases[name] = fields.field(name).to_numpy()
-        data = np.frombuffer(b"".join([bytes(self.gap), *texts, bytes(self.length)]), np.uint8)
-        starts = np.repeat(offsets(map(len, texts))[:-1], counts) + phrases["at"]
-        phrases["bytes"] = sliding_window_view(data, self.gap + self.length)[starts]
-        return phrases
-
-    def phrases(self, batches: Iterable[pa.RecordBatch], hot: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-        """Send phrases to their trigger's part, but those of a hot one as single suffixes to parts of their own."""
-        fetched = (self.fetch(batch, *chunk) for batch in batches for chunk in chunks(batch["text"]))
-        for phrases in _gathered(fetched, _PHRASES_PER_PART):
-            is_hot = np.isin(phrases["trigger"], hot)
-            crowded, calm = phrases[is_hot], phrases[~is_hot]
-            repeated, distances = self.repeated_suffixes(crowded), np.arange(self.gap + 1)
-            owned = (crowded["near"][:, None] <= distances) & (distances <= crowded["far"][:, None])
-            phrase, distance = np.nonzero(owned & ~repeated)
-            singles = crowded[phrase]
-            singles["near"] = singles["far"] = distance
-            starts = phrase * (self.gap + self.length) + self.gap - distance
-            keys = span_hashes(crowded["bytes"].tobytes(), starts, np.full(len(starts), self.length))
-            singles["trigger"] = keys.view(np.int64)
-            records = np.concatenate([calm, singles, self.as_repeats(crowded, repeated)])
-            yield _parcels(records, records["trigger"], parts)
-
-    def sort_part(self, parcels: pa.Table) -> pa.Table:
-        records = _unpacked(parcels, self.phrase_type)
-        decided = records["state"] == _REPEATED
-        repeats = self.as_repeats(records[~decided], self.repeated_suffixes(records[~decided]))
-        return _marks(np.concatenate([records[decided], repeats]))
-
-
-def _gathered(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """Join consecutive arrays until they have ``size`` elements."""
-    held, count = [], 0
-    for piece in pieces:
-        held.append(piece)
-        count += len(piece)
-        if count >= size:
-            yield np.concatenate(held)
-            held, count = [], 0
-    if count:
-        yield np.concatenate(held)
-
-
-def _settle_part(parcels: pa.Table) -> pa.Table:
-    records = _settled(_unpacked(parcels, _OCCURRENCE))
-    return _marks(records[np.isin(records["state"], (_REPEATED, _TO_SORT))])
-
-
-def _by_part(rows: DataFrame, send: Callable, receive: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Shuffle the parcels that ``send`` makes, and store the marks that ``receive`` finds in each part."""
-    parcels = rows.mapInArrow(send, _PARCELS)
-    return materialize(parcels.groupBy("part").applyInArrow(lambda part: receive(part), _MARKS))
-
-
-def _repeats(texts: DataFrame, length: int, hot_trigger: int) -> DataFrame:
+def _crossings(parse: DataFrame, sorter: SuffixSorter) -> DataFrame:
+    """For each trigger, the place of the suffixes that reach past it. ``ranks`` are the phrase that they start
+    in and then the suffix of the parse, as far as they reach into it."""
+    in_text = Window.partitionBy("row").orderBy("at")
+    in_reach = in_text.rangeBetween(0, sorter.gap - 1)
+    end = F.max(F.col("at") + F.col("size")).over(in_reach)
+    return parse.select(
+        "row",
+        "at",
+        F.greatest(F.col("at") + sorter.length - end, F.lit(1)).alias("near"),
+        F.least(F.col("at") - F.lag("at", default=0).over(in_text), F.lit(sorter.gap)).alias("far"),
+        F.col("trigger").alias("anchor"),
+        F.array_prepend(F.collect_list("rank").over(in_reach), F.lag("rank").over(in_text)).alias("ranks"),
+    ).where("near <= far")
+
+
+def _with_bytes(crossings: DataFrame, dictionary: DataFrame, sorter: SuffixSorter) -> DataFrame:
+    """Spell out the bytes around each stored crossing's trigger, from the two ends of its phrases."""
+    gap, width = sorter.gap, sorter.width
+    uses = crossings.select("order", F.posexplode("ranks").alias("place", "rank"))
+    # A phrase's last bytes are the trigger that opens the next, so each phrase but the first brings its own.
+    ends = dictionary.selectExpr(
+        "rank",
+        f"substring(phrase, 1, {sorter.length}) AS head",
+        f"substring(lpad(substring(phrase, -{gap + width}), {gap + width}, X'00'), 1, {gap}) AS tail",
+    )
+    needed = materialize(uses.groupBy("rank").count().join(ends, "rank"))
+    piece = f"CASE place WHEN 0 THEN tail WHEN 1 THEN head ELSE substring(head, {width + 1}) END AS piece"
+    joined = f"reduce(sort_array(collect_list(struct(place, {piece}))).piece, X'', (text, piece) -> text || piece)"
+    pieces = join_counted(uses, needed, ["rank"], "count", F.col("order")).groupBy("order")
+    spelled = pieces.agg(F.expr(f"rpad({joined}, {gap + sorter.length}, X'00') AS bytes"))
+    stretches = materialize(crossings.drop("ranks").join(spelled.hint("merge"), "order"))
+    release(needed)
+    return stretches
+
+
+def _repeats_across_phrases(parsed: ParsedCorpus, sorter: SuffixSorter) -> list[DataFrame]:
+    crossings = materialize(_crossings(parsed.parse, sorter))
+    # Crossings of the same ranks tie in both orders, so they are sorted as one, at the earliest of their places.
+    earliest = F.min(F.struct("row", "at")).alias("earliest")
+    ties = materialize(crossings.groupBy("ranks", "anchor", "near", "far").agg(earliest, F.count("*").alias("count")))
+    recurring = ties.where("count > 1").select("ranks", "earliest", "count")
+    tied = join_counted(crossings, recurring, ["ranks"], "count", F.struct("row", "at"))
+    later = materialize(tied.where("struct(row, at) <> earliest").select("row", "at", "near", "far"))
+
+    shared = materialize(ties.groupBy("anchor").count().where("count > 1"))
+    contested = join_counted(ties.drop("count"), shared, ["anchor"], "count", F.col("ranks"))
+    contested = contested.select("earliest.*", "near", "far", "anchor", "ranks")
+    parse_suffix_array = number_rows(contested, [F.expr("slice(ranks, 2, size(ranks))"), "row", "at"], "order")
+    stretches = _with_bytes(parse_suffix_array, parsed.dictionary, sorter)
+    repeats = sorter.repeats_among(stretches)
+    release(crossings, ties, shared, stretches)
+    return [later, repeats]
+
+
+def _repeats_within_phrases(parsed: ParsedCorpus, sorter: SuffixSorter) -> list[DataFrame]:
+    [size] = parsed.parse.where("is_first").agg(F.sum("size")).first()
+    # A dictionary suffix stands for every occurrence of its phrase, and only the first can be earliest in its block.
+    later = parsed.parse.where(f"NOT is_first AND size >= {sorter.length}").selectExpr(
+        "row", f"at + size - {sorter.length} AS at", "0 AS near", f"size - {sorter.length} AS far"
+    )
+    return [later, sorter.repeats_within(parsed.dictionary.where(F.length("phrase") >= sorter.length), size or 0)]
+
+
+def _repeats(texts: DataFrame, sorter: SuffixSorter, phrase_bytes: int) -> DataFrame:
     """For each document with repeats, the ``starts`` and ``stops`` of byte ranges that cover them."""
-    parser, least_parts = _Parser(length), 4 * shuffle_partitions(texts.sparkSession)
-    [size] = texts.agg(F.sum(F.length("text"))).first()
-    parts = max(least_parts, (size or 0) // _TEXT_BYTES_PER_PART)
-    marks = _by_part(texts, lambda batches: parser.occurrences(batches, parts), _settle_part)
-
-    open_ = marks.where(F.col("state") == _TO_SORT)
-    busiest = open_.groupBy("trigger").count().where(F.col("count") > hot_trigger).orderBy(F.desc("count"), "trigger")
-    hot = busiest.limit(_BUSIEST_TRIGGERS).toArrow()
-    hot_triggers, singles = hot["trigger"].to_numpy(), int(hot["count"].to_numpy().sum()) * parser.gap // 2
-    parts = max(least_parts, (open_.count() + singles) // _PHRASES_PER_PART)
-    wanted = materialize(open_.groupBy("row").agg(F.expr("collect_list(struct(at, near, far, trigger)) AS marks")))
-    sources = texts.join(few_ids(wanted.select("row")), "row", "left_semi").join(wanted, "row")
-    found = _by_part(sources, lambda batches: parser.phrases(batches, hot_triggers, parts), parser.sort_part)
-
-    repeats = marks.where(F.col("state") == _REPEATED).unionByName(found)
-    ranges = F.expr("collect_list(at - far) AS starts"), F.expr(f"collect_list(at - near + {length}) AS stops")
-    per_document = materialize(repeats.groupBy("row").agg(*ranges))
-    release(marks, wanted, found)
+    parsed = Parser(sorter.width, phrase_bytes, sorter.length).parse(texts)
+    places = _repeats_within_phrases(parsed, sorter) + _repeats_across_phrases(parsed, sorter)
+    ranges = F.expr("collect_list(at - far) AS starts"), F.expr(f"collect_list(at - near + {sorter.length}) AS stops")
+    per_document = materialize(union_all(places).groupBy("row").agg(*ranges))
+    release(parsed.stored, *places)
     return per_document
 
 
@@ -289,7 +112,9 @@ def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["kept", "spans"])
 
 
-def dedup_substrings(documents: DataFrame, length: int = 100, hot_trigger: int = 1000) -> DataFrame:
+def dedup_substrings(
+    documents: DataFrame, length: int = 100, hot_trigger: int = 1000, phrase_bytes: int = 384
+) -> DataFrame:
     """Add the bytes that are ``kept``, and the maximal removed runs as half-open byte ``spans``.
 
     A byte of a text's UTF-8 form is removed if a string of ``length`` bytes covers it that also starts
@@ -300,14 +125,14 @@ def dedup_substrings(documents: DataFrame, length: int = 100, hot_trigger: int =
     loses all of its text if that is long enough. Null ids, clashing columns and empty tables follow the
     package's rules.
 
-    ``hot_trigger`` is the number of phrases above which a trigger is spread over tasks; it doesn't affect
-    the result. Whole contexts are taken as equal if 128 bits of hashes are, and all else is compared as bytes.
+    ``phrase_bytes`` is the mean distance between triggers, and ``hot_trigger`` the number of different contexts
+    above which the suffixes around one are spread over tasks. Neither affects the result, and nor does any hash.
     """
-    if not 2 * _HASHED_BYTES <= length <= 1000:
-        raise ValueError("length must be from 16 to 1000")
-    corpus = Corpus.of(documents)
+    if not 2 * HASHED_BYTES <= length <= 1000 or phrase_bytes < 1:
+        raise ValueError("length must be from 16 to 1000, and phrase_bytes positive")
+    corpus, sorter = Corpus.of(documents), SuffixSorter(length, hot_trigger)
     with freeing_shuffles(documents.sparkSession):
-        repeats = _repeats(corpus.texts.select("row", F.col("text").cast("binary")), length, hot_trigger)
+        repeats = _repeats(corpus.texts.select("row", F.col("text").cast("binary")), sorter, phrase_bytes)
     cut = F.arrow_udf(_cut, "kept binary, spans array<struct<start:long,stop:long>>")
 
     def result(facts: Column) -> Column:

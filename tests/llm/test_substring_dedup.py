@@ -5,10 +5,14 @@ import numpy as np
 import pytest
 
 from farehouse.llm import queries
-from farehouse.llm.substring_dedup import _Parser, dedup_substrings
+from farehouse.llm.prefix_free import Parser
+from farehouse.llm.substring_dedup import dedup_substrings
+from farehouse.llm.suffix_order import SuffixSorter
 from tests.llm.brute_force import without_repeats
 from tests.llm.samples import LONG, REPEATED, by_id, documents, keeps_clashes, odd_documents, prose
 
+SETTINGS = [(100, 1000, 384), (100, 2, 20), (16, 1000, 3), (23, 1, 40)]
+
 
 def results(spark, texts: dict, **options) -> dict:
     found = by_id(dedup_substrings(documents(spark, texts), **options), "kept", "spans")
@@ -24,15 +28,43 @@ def test_the_query_matches_brute_force(spark, small_dir, small_texts):
     assert by_id(queries.repeated_byte_removal(spark, small_dir), *columns) == expected
 
 
-@pytest.mark.parametrize(("length", "hot_trigger"), [(100, 1000), (100, 2), (16, 1000), (23, 1)])
-def test_repetitive_texts_match_brute_force(spark, length, hot_trigger):
+@pytest.mark.parametrize("length, hot_trigger, phrase_bytes", SETTINGS)
+def test_repetitive_texts_match_brute_force(spark, length, hot_trigger, phrase_bytes):
     draw, passage = random.Random(length), prose(40, seed=7, lang="bb")
     texts = ["a" * 99, "a" * 100, "a" * 101, "\x00" * 250, "ab" * 300, "é" * 200, passage[:60], passage[60:120]]
     for _ in range(120):
         start, noise = draw.randrange(150), "".join(draw.choices("ab\x00", k=draw.randrange(70)))
         texts.append(noise + passage[start : start + draw.randrange(80, 130)] + noise[::-1] * draw.randrange(4))
     texts = dict(zip(draw.sample(range(-(2**62), 2**62, 2**40), len(texts)), texts))
-    assert results(spark, texts, length=length, hot_trigger=hot_trigger) == without_repeats(texts, length)
+    found = results(spark, texts, length=length, hot_trigger=hot_trigger, phrase_bytes=phrase_bytes)
+    assert found == without_repeats(texts, length)
+
+
+def test_the_dictionary_is_distinct_and_sorted_and_the_parse_spells_the_corpus(spark):
+    """The first passage is so frequent that its phrases fill several tasks of the sort."""
+    texts = {n: prose(30, seed=n if n % 10 == 0 else 1) for n in range(400)}
+    parser = Parser(width=10, spacing=100, depth=20)
+    dictionary, parse, _ = parser.parse(documents(spark, texts).selectExpr("doc_id AS row", "binary(text) AS text"))
+    ranks, phrases, *firsts = zip(*sorted(dictionary.collect()))
+    assert ranks == tuple(range(1, len(set(phrases)) + 1)) and list(phrases) == sorted(phrases, key=lambda p: p[:20])
+
+    spelled, earliest = dict.fromkeys(texts, b""), {}
+    for row, at, _, rank, is_first, _ in sorted(parse.collect()):
+        spelled[row] += phrases[rank - 1][parser.width if at else 0 :]
+        assert is_first == (earliest.setdefault(rank, (row, at)) == (row, at))
+    assert spelled == {n: text.encode() for n, text in texts.items()} and earliest == dict(zip(ranks, zip(*firsts)))
+
+
+def test_strings_with_equal_hashes_are_told_apart(spark):
+    # Two texts that were made up to collide in the hash that picks buckets.
+    start = "dwtgmlqucavltalsfyxaaoyjfkaflmggflhavoqezwdissykvrhpwwnpagukeosrjlnunkmabszpkenz"
+    texts = {1: start + "uowgnyplhoyauvxtvnol", 2: start + "orawtqykm[Y/w:bVvnol"}
+    assert results(spark, texts, hot_trigger=1) == {doc_id: (text.encode(), 0) for doc_id, text in texts.items()}
+
+
+def test_no_run_of_one_byte_is_cut_into_a_phrase_per_byte():
+    parser = Parser(SuffixSorter(100).width, 384, 100)
+    assert not any(len(parser.triggers(bytes([byte]) * 200)) for byte in range(128))
 
 
 def test_a_text_longer_than_a_slab_is_parsed_whole(spark):
@@ -42,10 +74,10 @@ def test_a_text_longer_than_a_slab_is_parsed_whole(spark):
 
 
 @pytest.mark.parametrize("length", [16, 17, 100])
-def test_every_string_holds_a_whole_trigger(length):
-    parser = _Parser(length)
-    triggers = parser.triggers(np.random.default_rng(0).bytes(200_000))
-    assert np.diff(triggers, prepend=-1).max() - 1 <= parser.gap <= length - parser.width
+def test_every_string_holds_a_whole_anchor(length):
+    sorter = SuffixSorter(length)
+    anchors = sorter.anchors(np.random.default_rng(0).bytes(200_000))
+    assert np.diff(anchors, prepend=-1).max() - 1 <= sorter.gap <= length - sorter.width
 
 
 def test_odd_rows(spark):
