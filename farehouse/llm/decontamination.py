@@ -5,11 +5,10 @@ them. A document can contain the window only if it holds all of them, so the pre
 joined is the one rarest shingle. A match fixes where the window would lie. It is dropped if the
 document is too short or the window would overhang it, and the rest are compared word by word.
 
-The benchmark is indexed in blocks of bounded size, each of which costs two scans of the corpus.
-No text is shuffled to find the matches.
+Windows, counts and prefixes are tables, so the corpus is scanned twice however large the benchmark
+is: to count, and to match. A Bloom filter of bounded size keeps other shingles out of both joins.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,151 +17,119 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import Words, chunks, merge_spans, per_text, ranges, run_starts, shingle_hashes, split_words
-from farehouse.llm.corpus import Corpus, fold_ascii, whole_text
-from farehouse.operators.frames import union_all
+from farehouse.llm.arrays import Words, chunks, per_text, shingle_hashes, split_words, totals_by_key
+from farehouse.llm.corpus import Corpus, fold_ascii, join_counted, whole_text
 from farehouse.storage import materialize, release
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _SHINGLE_WORDS = 3
-_SIEVE_BITS = 22
-_SPANS = "array<struct<start:long,stop:long>>"
-_MATCHES = f"n_words long, spans {_SPANS}, item_ids array<string>"
-
-
-class _ShingleSet:
-    """Shingle hashes of some sizes, which can be looked for among a chunk's words."""
-
-    def __init__(self, hashes: np.ndarray, sizes: list[int]):
-        self.hashes, self.sizes = np.unique(hashes), sizes
-        self.sieve = np.zeros(2**_SIEVE_BITS, bool)
-        self.sieve[self.hashes >> np.uint64(64 - _SIEVE_BITS)] = True
-
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The word positions at which a shingle of the set starts, and its index in ``hashes``."""
-        found = []
+# A hash picks a 64-bit block of the filter by its high bits, and three bits of that block at these shifts.
+_BIT_SHIFTS = (0, 6, 12)
+_PROBES = "n_words long, probes array<struct<shingle: long, position: long, context: binary>>"
+_SHAPE = ["shingle", "offset", "length"]
+
+
+class _BloomFilter(NamedTuple):
+    """Holds shingles of some ``sizes``. An overfull filter passes more of the others, and loses none."""
+
+    blocks: np.ndarray
+    sizes: list[int]
+
+    @classmethod
+    def of(cls, shingles: DataFrame, most_bytes: int) -> "_BloomFilter":
+        count, sizes = shingles.agg(F.count("*"), F.collect_set(F.least("length", F.lit(_SHINGLE_WORDS)))).first()
+        bits = max(min(4 * count, most_bytes // 8), 2).bit_length() - 1
+        mask = " | ".join(f"shiftleft(1L, int((shingle >> {shift}) & 63))" for shift in _BIT_SHIFTS)
+        filled = shingles.groupBy(F.shiftrightunsigned("shingle", 64 - bits)).agg(F.expr(f"bit_or({mask})")).toArrow()
+        blocks = np.zeros(2**bits, np.int64)
+        blocks[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(blocks.view(np.uint64), sizes)
+
+    def find(self, words: Words) -> np.ndarray:
+        """The positions and hashes of the shingles that pass, in text order."""
+        found = [np.zeros((2, 0), np.int64)]
         for size in self.sizes:
             hashes = shingle_hashes(words.hashes, size)
-            positions = np.flatnonzero(self.sieve[(hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)])
-            index = np.searchsorted(self.hashes, hashes[positions]) % len(self.hashes)
-            inside = positions + size <= words.first[words.text_of(positions) + 1]
-            found.append(np.stack([positions, index])[:, (self.hashes[index] == hashes[positions]) & inside])
-        return tuple(np.concatenate(found, axis=1))
-
-
-class _PrefixIndex(NamedTuple):
-    """Windows sorted by their rarest shingle, with that shingle's ``offset`` in them."""
-
-    prefixes: _ShingleSet
-    postings: np.ndarray
-    offset: np.ndarray
-    length: np.ndarray
-    last_word: np.ndarray
-    windows: list[bytes]
-    items: list[list[str]]
-
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The text, first word and window of every occurrence."""
-        positions, prefix = self.prefixes.find(words)
-        text, window, stop = words.text_of(positions), self.postings[prefix], self.postings[prefix + 1]
-        while len(window):
-            start = positions - self.offset[window]
-            end = start + self.length[window]
-            fits = np.flatnonzero((start >= words.first[text]) & (end <= words.first[text + 1]))
-            fits = fits[words.hashes[end[fits] - 1] == self.last_word[window[fits]]]
-            spans = zip(words.starts[start[fits]].tolist(), words.stops[end[fits] - 1].tolist())
-            for (a, b), *match in zip(spans, text[fits].tolist(), start[fits].tolist(), window[fits].tolist()):
-                if b" ".join(words.folded[a:b].split()) == self.windows[match[2]]:
-                    yield match
-            more = window + 1 < stop
-            positions, text, window, stop = positions[more], text[more], window[more] + 1, stop[more]
-
-    def match(self, texts: list[bytes]) -> tuple[np.ndarray, list, list]:
-        words, found = split_words(texts), defaultdict(list)
-        for text, start, window in self.occurrences(words):
-            found[text].append((start, window))
-        spans, items = [[] for _ in texts], [[] for _ in texts]
-        for text, matches in found.items():
-            starts, windows = np.array(matches).T
-            starts = starts - words.first[text]
-            spans[text] = list(zip(*(ends.tolist() for ends in merge_spans(starts, starts + self.length[windows]))))
-            items[text] = sorted({item for window in set(windows.tolist()) for item in self.items[window]})
-        return np.diff(words.first), spans, items
+            blocks = self.blocks[(hashes >> 65 - len(self.blocks).bit_length()).view(np.int64)]
+            passes = np.bitwise_and.reduce([blocks >> (hashes >> shift & 63) for shift in _BIT_SHIFTS]) & 1
+            positions = np.flatnonzero(passes)
+            positions = positions[positions + size <= words.first[words.text_of(positions) + 1]]
+            found.append(np.stack([positions, hashes[positions].view(np.int64)]))
+        found = np.hstack(found)
+        return found[:, np.argsort(found[0])]
+
+    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (self.find(split_words(texts))[1] for batch in batches for _, texts in chunks(batch["text"]))
+        return totals_by_key(pa.table({"shingle": hashes, "count": np.ones_like(hashes)}) for hashes in found)
+
+    def probe(self, texts: list[bytes], reach: int) -> tuple[np.ndarray, pa.Array]:
+        """Each text's number of words, and its shingles that pass, with the words within ``reach`` of their start."""
+        words = split_words(texts)
+        positions, hashes = self.find(words)
+        text = words.text_of(positions)
+        starts = words.starts[np.maximum(positions - reach, words.first[text])]
+        stops = words.stops[np.minimum(positions + reach, words.first[text + 1] - 1)]
+        contexts = [b" ".join(words.folded[a:b].split()) for a, b in zip(starts.tolist(), stops.tolist())]
+        fields = {"shingle": hashes, "position": positions - words.first[text], "context": pa.array(contexts, "binary")}
+        bounds = np.searchsorted(positions, words.first).astype(np.int32)
+        return np.diff(words.first), pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
+
+
+def _window_shingles(windows: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each window's number of words and the hashes of its shingles. A shorter window is one shingle."""
+    words = split_words(windows)
+    by_size = [shingle_hashes(words.hashes, size + 1).view(np.int64) for size in range(_SHINGLE_WORDS)]
+    lengths = np.diff(words.first)
+    spans = zip(words.first.tolist(), words.first[1:].tolist(), (np.minimum(lengths, _SHINGLE_WORDS) - 1).tolist())
+    return lengths, [by_size[more][first : stop - more] for first, stop, more in spans]
 
 
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:
+    """Each distinct ``window`` with its ``item_ids``, its ``length`` in words and its ``shingles``."""
     words = F.regexp_extract_all(fold_ascii(whole_text()), F.lit(WORD_PATTERN), 0)
     items = benchmark.select(F.col("item_id").cast("string"), words.alias("words")).where("size(words) > 0")
     starts = items.select("*", F.expr(f"explode(sequence(0, greatest(size(words) - {size}, 0))) AS start"))
     window = F.concat_ws(" ", *(F.get("words", F.col("start") + step) for step in range(size)))
-    return starts.select("item_id", window.cast("binary").alias("window")).distinct()
-
-
-def _corpus_counts(texts: DataFrame, shingles: _ShingleSet) -> np.ndarray:
-    """How often the whole corpus holds each shingle of the set."""
-    shared = texts.sparkSession.sparkContext.broadcast((shingles.hashes, shingles.sizes))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = _ShingleSet(*shared.value)
-        counts = np.zeros(len(wanted.hashes), np.int64)
-        for batch in batches:
-            for _, chunk in chunks(batch["text"]):
-                np.add.at(counts, wanted.find(split_words(chunk))[1], 1)
-        yield pa.record_batch({"shingle": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    partial = texts.select(F.col("text").cast("binary")).mapInArrow(count, "shingle long, count long")
-    totals = partial.groupBy("shingle").agg(F.sum("count").alias("count")).toArrow()
-    shared.destroy()
-    counts = np.zeros(len(shingles.hashes), np.int64)
-    counts[totals["shingle"].to_numpy()] = totals["count"].to_numpy()
-    return counts
-
-
-def _index(texts: DataFrame, block: pa.Table) -> _PrefixIndex:
-    items = defaultdict(list)
-    for window, item in zip(block["window"].to_pylist(), block["item_id"].to_pylist()):
-        items[window] += [] if item is None else [item]
-    windows = list(items)
-    words = split_words(windows)
-    length = np.diff(words.first)
-    size = np.minimum(length, _SHINGLE_WORDS)
-    sizes = np.unique(size).tolist()
-    positions = ranges(words.first[:-1], length - size + 1)
-    owner = words.text_of(positions)
-    hashes = np.zeros(len(positions), np.uint64)
-    for one in sizes:
-        hashes[size[owner] == one] = shingle_hashes(words.hashes, one)[positions[size[owner] == one]]
-
-    shingles = _ShingleSet(hashes, sizes)
-    by_rarity = np.lexsort((_corpus_counts(texts, shingles)[np.searchsorted(shingles.hashes, hashes)], owner))
-    rarest = by_rarity[run_starts(owner[by_rarity])]
-    order = np.argsort(hashes[rarest])
-    rarest = rarest[order]
-    return _PrefixIndex(
-        prefixes=_ShingleSet(hashes[rarest], sizes),
-        postings=np.append(run_starts(hashes[rarest]), len(order)),
-        offset=positions[rarest] - words.first[order],
-        length=length[order],
-        last_word=words.hashes[words.first[order + 1] - 1],
-        windows=[windows[window] for window in order],
-        items=[items[windows[window]] for window in order],
-    )
+    windows = starts.groupBy(window.alias("window")).agg(F.collect_set("item_id").alias("item_ids"))
+    hashed = per_text(F.col("window"), "length long, shingles array<long>", lambda: _window_shingles)
+    return windows.withColumn("hashed", hashed).select("window", "item_ids", "hashed.*")
 
 
-def _matches(texts: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> list[DataFrame]:
-    """For each block of the benchmark that has windows, a stored table with one row per document."""
+def _prefixes(texts: DataFrame, benchmark: DataFrame, window: int, filter_bytes: int) -> DataFrame:
+    """Each window with its rarest ``shingle``, that one's ``offset`` in it and its ``count`` in the corpus.
+    A window is left out if the corpus lacks one of its shingles."""
     windows = materialize(_windows(benchmark, window))
-    [total] = windows.selectExpr("sum(length(window) + coalesce(octet_length(item_id), 0))").first()
-    blocks, tables = -(-(total or 0) // block_bytes), []
-    for number in range(blocks):
-        block = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(blocks)) == number).toArrow()
-        if len(block):
-            index = _index(texts, block)
-            found = per_text(F.col("text"), _MATCHES, lambda index=index: index.match)
-            tables.append(materialize(texts.select("row", found.alias("found")).select("row", "found.*")))
-    release(windows)
-    return tables
+    shingles = windows.select("window", "item_ids", "length", F.posexplode("shingles").alias("offset", "shingle"))
+    partial = texts.select("text").mapInArrow(_BloomFilter.of(shingles, filter_bytes).count, "shingle long, count long")
+    tallies = partial.unionByName(shingles.selectExpr("shingle", "1L AS windows"), allowMissingColumns=True)
+    counts = materialize(tallies.groupBy("shingle").agg(*(F.sum(c).alias(c) for c in ("count", "windows"))).dropna())
+    counted = join_counted(shingles, counts, ["shingle"], "windows", F.col("window"))
+    rarest = F.min(F.struct("count", "shingle", "offset")).alias("rarest"), F.count("*").alias("found")
+    whole = counted.groupBy("window", "item_ids", "length").agg(*rarest).where(f"found > length - {_SHINGLE_WORDS}")
+    prefixes = materialize(whole.select("window", "item_ids", "length", "rarest.*"))
+    release(windows, counts)
+    return prefixes
+
+
+def _occurrences(corpus: Corpus, benchmark: DataFrame, window: int, filter_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``n_words``, and each occurrence of a window as ``row``, ``span`` and ``item_ids``."""
+    texts = corpus.texts.select("row", F.col("text").cast("binary"))
+    prefixes = _prefixes(texts, benchmark, window, filter_bytes)
+    sieve, reach = _BloomFilter.of(prefixes, filter_bytes), window - 1
+    probed = per_text(F.col("text"), _PROBES, lambda: lambda chunk: sieve.probe(chunk, reach))
+    probed = materialize(texts.select("row", probed.alias("probed")).select("row", "probed.*"))
+
+    # Any number of windows can share a prefix, but they can lie around it in few ways. A probe meets only these.
+    shapes = prefixes.groupBy("shingle", "count").agg(F.collect_set(F.struct("offset", "length")).alias("shapes"))
+    probes, place = probed.select("row", "n_words", F.inline("probes")), F.struct("row", "position")
+    placed = join_counted(probes, shapes, ["shingle"], "count", place).select("*", F.inline("shapes"))
+    in_bounds = placed.where("position >= offset AND position - offset + length <= n_words")
+    words_there = f"array_join(slice(split(string(context), ' '), least(position, {reach}) - offset + 1, length), ' ')"
+    candidates = in_bounds.selectExpr("row", "position", *_SHAPE, f"{words_there} AS window")
+    verified = join_counted(candidates, prefixes, ["window", *_SHAPE], "count", place)
+    span = "struct(position - offset AS start, position - offset + length AS stop) AS span"
+    return probed.select("row", "n_words"), verified.selectExpr("row", span, "item_ids")
 
 
 def _summary(facts: Column) -> Column:
@@ -182,7 +149,7 @@ def _summary(facts: Column) -> Column:
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 16 * 2**20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, filter_bytes: int = 16 * 2**20
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``contaminated``.
 
@@ -194,28 +161,23 @@ def find_contamination(
     A null or empty text has no words, and such an item has no window. An item without an id hits
     words but isn't listed, and a repeated item is listed once. Long texts are searched whole.
     Repeated rows get equal results; clashing columns and empty tables follow the package's rules.
+
+    ``filter_bytes`` bounds the Bloom filter that every task gets. It doesn't affect the result.
     """
     corpus = Corpus.of(documents)
-    tables = _matches(corpus.texts, benchmark, window, block_bytes) or [
-        corpus.texts.select(
-            "row",
-            F.regexp_count(fold_ascii(F.col("text")), F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
-            F.array().cast(_SPANS).alias("spans"),
-            F.array().cast("array<string>").alias("item_ids"),
-        )
-    ]
-    united = [F.expr(f"sort_array(array_distinct(flatten(collect_list({c})))) AS {c}") for c in ("spans", "item_ids")]
-    return corpus.annotate(union_all(tables).groupBy("row").agg(F.max("n_words").alias("n_words"), *united), _summary)
+    sizes, found = _occurrences(corpus, benchmark, window, filter_bytes)
+    facts = sizes.unionByName(found, allowMissingColumns=True).groupBy("row").agg(
+        F.expr("max(n_words) AS n_words"),
+        F.expr("sort_array(collect_list(span)) AS spans"),
+        F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+    )
+    return corpus.annotate(facts, _summary)
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 16 * 2**20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, filter_bytes: int = 16 * 2**20
 ) -> DataFrame:
     """The documents that ``find_contamination`` finds clean, with their own columns."""
     corpus = Corpus.of(documents)
-    tables = _matches(corpus.texts, benchmark, window, block_bytes)
-    if not tables:
-        return documents
-    hit = materialize(union_all(tables).where("size(spans) > 0").select("row").distinct())
-    release(*tables)
-    return corpus.without(hit)
+    _, found = _occurrences(corpus, benchmark, window, filter_bytes)
+    return corpus.without(materialize(found.select("row").distinct()))

@@ -18,6 +18,30 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(WORD_PATTERN, (text or "").translate(_LOWER))
 
 
+def contamination(texts: dict, items: dict, size: int) -> dict[int, tuple[int, int, list[str]]]:
+    """The words, the words hit and the items found of each text."""
+    holders, results = defaultdict(set), {}
+    for item_id, words in zip(items, map(words_of, items.values())):
+        for at in range(max(len(words) - size, 0) + 1):
+            holders[tuple(words[at : at + size])].add(str(item_id))
+    for doc_id, words in zip(texts, map(words_of, texts.values())):
+        spans = [(a, b) for b in range(len(words) + 1) for a in range(b) if tuple(words[a:b]) in holders]
+        found = {item_id for a, b in spans for item_id in holders[tuple(words[a:b])]}
+        results[doc_id] = len(words), len({at for a, b in spans for at in range(a, b)}), sorted(found)
+    return results
+
+
+def without_shared_lines(texts: dict[int, str | None]) -> dict[int, tuple[str, int, int]]:
+    """The kept text, the lines and the dropped lines of each text."""
+    earliest, results = {}, {}
+    for doc_id in sorted(texts):
+        lines = (texts[doc_id] or "").split("\n")
+        keys = [line.strip(string.whitespace).translate(_LOWER) for line in lines]
+        kept = [line for line, key in zip(lines, keys) if len(key) < 10 or earliest.setdefault(key, doc_id) == doc_id]
+        results[doc_id] = "\n".join(kept), len(lines), len(lines) - len(kept)
+    return results
+
+
 def without_repeats(texts: dict[int, str | None], length: int) -> dict[int, tuple[bytes, int]]:
     """The kept bytes and the number of removed runs of each text."""
     seen, results = set(), {}
@@ -76,3 +100,32 @@ def hamming_components(bits: dict[int, int], radius: int) -> dict[int, int]:
 def rank_file(name: str) -> dict[bytes, int]:
     lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def _chained_hash(*values: bytes) -> int:
+    """Spark's xxhash64 of several values, unsigned: each is hashed with the hash so far as its seed."""
+    seed = 42
+    for value in values:
+        seed = xxhash.xxh64_intdigest(value, seed)
+    return seed
+
+
+def order_minhash(text: str) -> str:
+    """64 entries of two five-word k-mers. Elements are dealt until there are 512, at most once to each entry."""
+
+    def as_bytes(number: int, size: int = 8) -> bytes:
+        return (number % 256**size).to_bytes(size, "little")
+
+    words = [word for run in text.split() for word in (run if len(run.encode()) > 32 else [run])]
+    kmers = [_chained_hash(*map(str.encode, words[at : at + 5])) for at in range(max(len(words) - 5, 0) + 1)]
+    seen, entries = Counter(), defaultdict(list)
+    for position, kmer in enumerate(kmers):
+        bits = (kmer ^ _chained_hash(as_bytes(seen[kmer], 4)) if seen[kmer] else kmer) % 2**36
+        identity = bits - 2**36 * (bits >> 35)
+        seen[kmer] += 1
+        for deal in range(min(-(-512 // len(kmers)), 64)):
+            rank = _chained_hash(as_bytes(identity), as_bytes(deal)) % 2**51 >> 28
+            entries[(identity + deal * (identity >> 20 | 1)) % 64].append((deal, rank, position))
+    in_text_order = [sorted(position for *_, position in sorted(entries[entry])[:2]) for entry in range(64)]
+    tuples = [[as_bytes(2 * n, 4), *(as_bytes(kmers[at]) for at in places)] for n, places in enumerate(in_text_order)]
+    return "".join(f"{_chained_hash(*one) % 2**16:04x}" for one in tuples)

@@ -1,9 +1,12 @@
+import random
+
 import pytest
 
 from farehouse.llm import queries
 from farehouse.llm.decontamination import drop_contaminated, find_contamination
 from farehouse.operators.frames import literal_rows
 from tests.comparison import assert_matches_sql
+from tests.llm import brute_force
 from tests.llm.samples import LONG, REPEATED, by_id, documents, keeps_clashes, odd_documents
 
 WORDS = "zero one two three four five six seven eight nine ten eleven twelve thirteen".split()
@@ -18,8 +21,8 @@ def test_the_query_matches_its_sql(spark, small_dir, small_tables):
     assert_matches_sql(result, small_tables, queries.statement("benchmark_contamination"))
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 150])
-def test_windows_hit_their_words_in_blocks_of_any_size(spark, block_bytes):
+@pytest.mark.parametrize("filter_bytes", [2**20, 1])
+def test_windows_hit_their_words_with_a_filter_of_any_size(spark, filter_bytes):
     items = [(10, " ".join(WORDS)), (9, "Two, three!"), (9, "Two, three!"), (7, "?!"), (6, None), (None, "Über")]
     texts = {
         1: "so " + "-".join(WORDS[1:12]).upper() + " on",
@@ -30,7 +33,7 @@ def test_windows_hit_their_words_in_blocks_of_any_size(spark, block_bytes):
         6: "three two three two three",
         7: " ".join(WORDS[4:8] + WORDS[9:] + WORDS[8:9]),
     }
-    found = find_contamination(documents(spark, texts).coalesce(1), benchmark(spark, items), block_bytes=block_bytes)
+    found = find_contamination(documents(spark, texts).coalesce(1), benchmark(spark, items), filter_bytes=filter_bytes)
     assert by_id(found, "n_words", "n_hit", "item_ids", "contaminated") == {
         1: (13, 11, ["10", "9"], True),
         2: (9, 0, [], False),
@@ -42,6 +45,15 @@ def test_windows_hit_their_words_in_blocks_of_any_size(spark, block_bytes):
     }
 
 
+def test_a_benchmark_of_few_words_that_overfills_the_filter_matches_brute_force(spark):
+    """With four words every shingle is frequent, and many windows share their rarest."""
+    draw = random.Random(0)
+    items = {n: " ".join(draw.choices("abcÉ", k=1 + n if n < 3 else draw.randint(5, 12))) for n in range(300)}
+    texts = {n: ", ".join(draw.choices("aBcÉ", k=draw.randrange(40))) for n in range(400)}
+    found = find_contamination(documents(spark, texts), benchmark(spark, list(items.items())), 6, filter_bytes=16)
+    assert by_id(found, "n_words", "n_hit", "item_ids") == brute_force.contamination(texts, items, 6)
+
+
 def test_odd_rows(spark):
     items = benchmark(spark, [(1, REPEATED), (2, LONG.splitlines()[-1])])
     rows = find_contamination(odd_documents(spark), items).collect()

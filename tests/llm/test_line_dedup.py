@@ -1,6 +1,9 @@
+import random
+
 from farehouse.llm import queries
 from farehouse.llm.line_dedup import dedup_lines, drop_shared_lines
 from tests.comparison import assert_matches_sql
+from tests.llm import brute_force
 from tests.llm.samples import LONG, REPEATED, by_id, documents, keeps_clashes, odd_documents
 
 FOOTER = "All rights reserved"
@@ -48,3 +51,13 @@ def test_null_stays_null_and_an_empty_table_stays_empty(spark):
     deduped = drop_shared_lines(documents(spark, {1: None, 2: FOOTER, 3: FOOTER}))
     assert by_id(deduped, "text") == {1: None, 2: FOOTER, 3: ""}
     assert dedup_lines(documents(spark, {})).collect() == []
+
+
+def test_random_mixtures_of_similar_lines_match_brute_force(spark):
+    draw = random.Random(0)
+    stems = ["", "short", "nine char", "ten chars!", "Ünïcode LINE", "ünïcode line"]
+    stems += [f"Line {n:05}" for n in range(60)]
+    lines = [edge + case(stem) + edge for stem in stems for case in (str, str.upper) for edge in ("", " \r", "\xa0")]
+    texts = {n: "\n".join(draw.choices(lines, k=draw.randrange(6))) for n in draw.sample(range(-99, 999), 200)}
+    found = by_id(dedup_lines(documents(spark, texts)), "kept_text", "n_lines", "n_dropped")
+    assert found == brute_force.without_shared_lines(texts)
