@@ -85,7 +85,7 @@ class Corpus:
 
 def few_ids(ids: DataFrame) -> DataFrame:
     """Mark one stored bigint column for broadcast if it is counted and found small. Else it is shuffled."""
-    return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+    return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids.hint("merge")
 
 
 def join_counted(rows: DataFrame, stored: DataFrame, keys: Sequence[str], count: str, spread_by: Column) -> DataFrame:

@@ -4,13 +4,17 @@ This follows BayesLSH-Lite (Satuluri and Parthasarathy, 2012):
 
 1. Documents with equal shingle sets collapse into one node, which gets a MinHash signature.
 2. Nodes that agree in a band of the signature are candidates. Their signatures are compared a few
-   values at a time, and a pair is dropped once it is too unlikely to reach the threshold.
+   values at a time, in the first band that they share, and a pair is dropped once it is too unlikely
+   to reach the threshold.
 3. The pairs that are left are verified on their whole shingle sets.
 
 Pairs exist only as array entries inside a task, never as rows. Large buckets are cut into tiles of
 bounded size. For verification, every node joins a pack of bounded size, which similar nodes tend to
 share, and two packs meet only with those of their nodes that still have a candidate in the other.
 Each pair is thus verified in one place, which reports counts and a spanning forest of its links.
+
+Where only the classes are wanted, the nodes of a crowd are first verified against one pivot. Those that
+are linked to it needn't meet each other, so a large group of near copies takes about linear work.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import (
     chunks,
+    least_connected,
     mix,
     offsets,
     opens_run,
@@ -37,14 +42,15 @@ from farehouse.llm.arrays import (
 )
 from farehouse.llm.corpus import Corpus, few_ids, freeing_shuffles, join_counted
 from farehouse.operators.clusters import connected_components
-from farehouse.storage import materialize, release
+from farehouse.storage import materialize, no_rows, release
 
 # One byte of each MinHash value is kept, so unequal values agree by chance this often.
 _CHANCE = 1 / 256
 _VALUES_PER_STEP = 32
 _PAIRS_AT_ONCE = 2**17
 _CELLS_AT_ONCE = 2**22
-_SHINGLES_PER_PACKED_NODE = 1024
+_BYTES_PER_PACKED_NODE = 8192
+_LINKS = "node long, links long, root long"
 
 
 @dataclass(frozen=True)
@@ -63,6 +69,10 @@ class JaccardSearch:
     tolerance: float = 1e-7
     tile: int = 512
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.band_size <= 8:
+            raise ValueError("a band has 1 to 8 values")
+
     @property
     def values(self) -> int:
         return self.bands * self.band_size
@@ -104,7 +114,7 @@ class JaccardSearch:
         return sets
 
     def sketch(self, texts: list[bytes]) -> Iterable:
-        """The digest, size and signature of each text's shingle set."""
+        """The digest and the signature of each text's shingle set, and the text's size."""
         sets = self.shingle_sets(texts)
         shingles, starts = np.concatenate(sets).astype(np.uint32), offsets(map(len, sets))[:-1]
         seeds = mix(np.arange(1, 2 * self.values + 1, dtype=np.uint64)).astype(np.uint32).reshape(-1, 2)
@@ -113,17 +123,20 @@ class JaccardSearch:
             np.multiply(np.bitwise_xor(shingles, mask, out=permuted), factor | 1, out=permuted)
             least[:, value] = np.minimum.reduceat(permuted, starts)
         digests = [xxhash.xxh3_128_digest(one) for one in sets]
-        return digests, [len(one) for one in sets], [signature.tobytes() for signature in mix(least).astype(np.uint8)]
+        return digests, [signature.tobytes() for signature in mix(least).astype(np.uint8)], list(map(len, texts))
 
-    def candidates(self, tiles: pa.Table, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Unpruned pairs of rows. Tiles begin at ``starts``, and pair ``side`` 0 with 1, or all of side 2."""
+    def candidates(self, tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of rows that survive pruning, share no ``band`` before their tile's and differ in ``label``."""
         signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.uint8).reshape(-1, self.values)
-        side, sizes = tiles["side"].to_numpy(), np.diff(starts, append=len(tiles))
-        second_side = np.repeat(starts + np.add.reduceat(side == 0, starts, dtype=np.int64), sizes)
-        first_partner = np.where(side == 2, np.arange(len(tiles)) + 1, second_side)
-        partners = np.where(side == 1, 0, np.repeat(starts + sizes, sizes) - first_partner)
-        for rows in np.split(np.arange(len(tiles)), run_starts(np.cumsum(partners) // _PAIRS_AT_ONCE)[1:]):
-            yield self.prune(signatures, np.repeat(rows, partners[rows]), ranges(first_partner[rows], partners[rows]))
+        by_band = signatures.reshape(-1, self.bands, self.band_size).transpose(1, 0, 2)
+        keys = by_band @ 256 ** np.arange(self.band_size, dtype=np.uint64)
+        bands, labels = tiles["band"].to_numpy(), tiles["label"].to_numpy()
+        for left, right in _tile_pairs(tiles["side"].to_numpy(), run_starts(tiles["tile"].to_numpy())):
+            for band, key in enumerate(keys):
+                is_new = (key[left] != key[right]) | (bands[left] <= band)
+                left, right = left[is_new], right[is_new]
+            apart = labels[left] != labels[right]
+            yield self.prune(signatures, left[apart], right[apart])
 
     def needed_meetings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each node, the packs in which it has candidates that survive pruning."""
@@ -131,7 +144,7 @@ class JaccardSearch:
             packs, pack_of = np.unique(tiles["pack"].to_numpy(), return_inverse=True)
             nodes, first_row, node_of = np.unique(tiles["node"].to_numpy(), return_index=True, return_inverse=True)
             needs = [np.zeros(0, np.int64)]
-            for left, right in self.candidates(tiles, run_starts(tiles["tile"].to_numpy())):
+            for left, right in self.candidates(tiles):
                 for one, other in ((left, right), (right, left)):
                     needs.append(np.unique(node_of[one] * len(packs) + pack_of[other]))
             node, pack = np.divmod(np.unique(np.concatenate(needs)), len(packs))
@@ -142,19 +155,24 @@ class JaccardSearch:
 
     def verify(self, meeting: pa.Table) -> pa.Table:
         """For each linked node of a meeting, the documents it is linked to and the least node it is connected with."""
-        meeting = meeting.sort_by([("side", "ascending"), ("node", "ascending")])
-        left, right = map(np.concatenate, zip(*self.candidates(meeting, np.zeros(1, np.int64))))
+        meeting = meeting.sort_by("node")
         sets = [one for _, texts in chunks(meeting["text"].combine_chunks()) for one in self.shingle_sets(texts)]
-        sizes = np.array([len(one) for one in sets])
-        shared = _intersection_sizes(sets)[left, right]
-        linked = shared / (sizes[left] + sizes[right] - shared) >= self.threshold
-        ends, others = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
+        sizes, shared, side = np.array(list(map(len, sets))), _intersection_sizes(sets), meeting["side"].to_numpy()
+        paired = ((side[:, None] != side) | (side == 2)) & ~np.eye(len(sets), dtype=bool)
+        ends, others = np.nonzero(paired & (shared / (sizes[:, None] + sizes - shared) >= self.threshold))
         links = np.bincount(ends, meeting["copies"].to_numpy()[others], len(meeting)).astype(np.int64)
-        nodes = meeting["node"].to_numpy()
-        roots = nodes.copy()
-        while (roots[ends] != roots[others]).any():
-            np.minimum.at(roots, ends, roots[others])
-        return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+        roots = meeting["node"].take(least_connected(len(meeting), ends, others))
+        return pa.table({"node": meeting["node"], "links": links, "root": roots}).filter(links > 0)
+
+
+def _tile_pairs(side: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows, a bounded number at a time. Tiles begin at ``starts``, and pair side 0 with 1, or all of 2."""
+    rows, sizes = np.arange(len(side)), np.diff(starts, append=len(side))
+    second_side = np.repeat(starts + np.add.reduceat(side == 0, starts, dtype=np.int64), sizes)
+    first_partner = np.where(side == 2, rows + 1, second_side)
+    partners = np.where(side == 1, 0, np.repeat(starts + sizes, sizes) - first_partner)
+    for some in np.split(rows, run_starts(np.cumsum(partners) // _PAIRS_AT_ONCE)[1:]):
+        yield np.repeat(some, partners[some]), ranges(first_partner[some], partners[some])
 
 
 def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
@@ -184,49 +202,80 @@ def _side(own: str, other: str) -> Column:
 
 
 def _packed_candidates(nodes: DataFrame, search: JaccardSearch) -> DataFrame:
-    """The nodes that share a band with another, with these ``buckets`` and their ``pack``."""
+    """The nodes that share a band with another: their ``buckets``, the least node in them as their ``leader``,
+    their ``pack``, and whether that leader's nodes are a crowd, which needs several packs."""
     size = search.band_size
     keys = [F.xxhash64(F.lit(band), F.substring("signature", band * size + 1, size)) for band in range(search.bands)]
-    members = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
+    members = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     filled = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("leader"))
     shared = materialize(filled.where("members > 1"))
-    buckets = F.collect_list(F.struct("bucket", F.ceil(F.col("members") / search.tile).alias("parts")))
+    buckets = F.collect_list(F.struct("bucket", "band", F.ceil(F.col("members") / search.tile).alias("parts")))
     led = join_counted(members, shared, ["bucket"], "members", F.col("node")).groupBy("node")
     led = materialize(led.agg(F.min("leader").alias("leader"), buckets.alias("buckets")).join(nodes, "node"))
-    room = F.ceil(F.col("shingles") / _SHINGLES_PER_PACKED_NODE)
+    room = F.floor(F.col("bytes") / _BYTES_PER_PACKED_NODE) + 1
     loads = materialize(led.groupBy("leader").agg(F.sum(room).alias("load")))
     pack = F.xxhash64("leader", _part(F.ceil(F.col("load") / search.tile))).alias("pack")
     packed = join_counted(led, loads, ["leader"], "load", F.col("node"))
-    packed = materialize(packed.select("node", "signature", "buckets", pack))
+    in_crowd = (F.col("load") > search.tile).alias("in_crowd")
+    packed = materialize(packed.select("node", "signature", "buckets", "leader", pack, in_crowd))
     release(shared, led, loads)
     return packed
 
 
-def _meetings(packed: DataFrame, search: JaccardSearch) -> DataFrame:
-    """The nodes with a candidate that survives pruning, with their ``pack`` and the packs to be ``met``."""
+def _pivot_seats(crowds: DataFrame) -> DataFrame:
+    """Each pack of a crowd meets its leader."""
+    guests = crowds.selectExpr("node", "pack", "1Y AS side")
+    hosts = crowds.selectExpr("leader AS node", "pack", "0Y AS side").distinct()
+    return guests.union(hosts).groupBy("node").agg(F.expr("collect_list(struct(pack low, pack high, side)) AS seats"))
+
+
+def _all_members(packed: DataFrame) -> DataFrame:
+    """Each node in each of its buckets, with its ``own`` part of it and the number of ``parts`` that it meets."""
+    members = packed.select("node", "pack", "signature", F.col("node").alias("label"), F.inline("buckets"))
+    return members.withColumn("own", _part(F.col("parts")))
+
+
+def _unsettled_members(packed: DataFrame, known: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Like ``_all_members``, but the parts of a bucket's largest group by ``known`` links don't meet each other."""
+    labels = known.groupBy("node").agg(F.min("root").alias("root"))
+    labelled = packed.join(labels, "node", "left").withColumn("label", F.coalesce("root", "node"))
+    members = labelled.select("node", "pack", "signature", "label", F.inline("buckets"))
+    groups = members.groupBy("bucket", "label").count().groupBy("bucket")
+    sizes = groups.agg(F.expr("max(struct(count, label)) AS main"), F.sum("count").alias("members"))
+    unsettled = materialize(sizes.where("main.count < members"))
+    mixed = join_counted(members, unsettled, ["bucket"], "members", F.col("node"))
+    inner, outer = (F.ceil(F.expr(count) / search.tile) for count in ("main.count", "members - main.count"))
+    in_main = F.col("label") == F.col("main.label")
+    own = F.when(in_main, outer + _part(inner)).otherwise(_part(outer))
+    return mixed.withColumns({"own": own, "parts": F.when(in_main, outer).otherwise(outer + inner)})
+
+
+def _candidate_seats(members: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Each node sits in a meeting with every pack in which it has a candidate that survives pruning."""
     tiles = (
-        packed.select("node", "pack", "signature", F.inline("buckets"))
-        .withColumn("own", _part(F.col("parts")))
-        .withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
-        .withColumn("tile", F.expr("xxhash64(bucket, least(own, other), greatest(own, other))"))
-        .select("tile", _side("own", "other"), "node", "pack", "signature")
+        members.withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
+        .withColumn("tile", F.expr("xxhash64(bucket, band, least(own, other), greatest(own, other))"))
+        .select("tile", _side("own", "other"), "band", "node", "label", "pack", "signature")
     )
     needs = tiles.repartition("tile").sortWithinPartitions("tile", "side")
     needs = needs.mapInArrow(search.needed_meetings, "node long, pack long, met array<long>")
-    return materialize(needs.groupBy("node", "pack").agg(F.expr("array_distinct(flatten(collect_list(met))) AS met")))
+    seat = F.struct(F.least("pack", "col").alias("low"), F.greatest("pack", "col").alias("high"), _side("pack", "col"))
+    return needs.select("node", "pack", F.explode("met")).groupBy("node").agg(F.collect_set(seat).alias("seats"))
 
 
-def _verified(corpus: Corpus, nodes: DataFrame, meetings: DataFrame, search: JaccardSearch) -> DataFrame:
+def _verified(corpus: Corpus, nodes: DataFrame, seats: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Send each node's text to the meetings of its ``seats``, and store the links that they find."""
+    seats = materialize(seats)
     texts = corpus.texts.select(F.col("row").alias("node"), F.col("text").cast("binary"))
-    wanted = texts.join(few_ids(meetings.select("node")), "node", "left_semi")
-    sent = meetings.join(nodes, "node").join(wanted, "node").withColumn("other", F.explode("met"))
-    places = F.least("pack", "other").alias("low"), F.greatest("pack", "other").alias("high")
-    sent = sent.select(*places, _side("pack", "other"), "node", "copies", "signature", "text")
+    wanted = texts.join(few_ids(seats.select("node")), "node", "left_semi")
+    sent = seats.join(nodes, "node").join(wanted, "node").select(F.inline("seats"), "node", "copies", "text")
 
     def verify(meeting: pa.Table) -> pa.Table:
         return search.verify(meeting)
 
-    return materialize(sent.groupBy("low", "high").applyInArrow(verify, "node long, links long, root long"))
+    links = materialize(sent.groupBy("low", "high").applyInArrow(verify, _LINKS))
+    release(seats)
+    return links
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -247,24 +296,29 @@ def _classes(links: DataFrame) -> DataFrame:
     return classes
 
 
-def _memberships(corpus: Corpus, search: JaccardSearch) -> DataFrame:
-    """For each document with a link, its ``row``, its ``n_links`` and the ``least`` row of its class."""
-    sketch = per_text(F.col("text"), "digest binary, shingles long, signature binary", lambda: search.sketch)
+def _memberships(corpus: Corpus, search: JaccardSearch, all_links: bool) -> DataFrame:
+    """For each document with a link, its ``row``, the ``least`` row of its class and the ``n_links`` found."""
+    sketch = per_text(F.col("text"), "digest binary, signature binary, bytes long", lambda: search.sketch)
     with freeing_shuffles(corpus.rows.sparkSession):
         sketches = materialize(corpus.texts.select("row", sketch.alias("sketch")).select("row", "sketch.*"))
-        sets = sketches.groupBy("digest", "shingles", "signature")
-        nodes = materialize(sets.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
+        earliest = F.min("row").alias("node"), F.min_by("bytes", "row").alias("bytes")
+        nodes = materialize(sketches.groupBy("digest", "signature").agg(*earliest, F.count("*").alias("copies")))
         packed = _packed_candidates(nodes, search)
-        meetings = _meetings(packed, search)
-        links = _verified(corpus, nodes, meetings, search)
-        classes = _classes(links)
+        crowds = packed.where("in_crowd AND node <> leader")
+        if all_links or crowds.isEmpty():
+            known, members = no_rows(nodes.sparkSession, _LINKS), _all_members(packed)
+        else:
+            known = _verified(corpus, nodes, _pivot_seats(crowds), search)
+            members = _unsettled_members(packed, known, search)
+        links = _verified(corpus, nodes, _candidate_seats(members, search), search)
+        classes = _classes(links.union(known))
         linked = nodes.join(classes, "node", "left").selectExpr(
             "digest", "copies", "coalesce(least, node) AS least", "copies - 1 + coalesce(links, 0) AS n_links"
         )
         linked = materialize(linked.where("n_links > 0"))
         members = join_counted(sketches.select("row", "digest"), linked, ["digest"], "copies", F.col("row"))
         members = materialize(members.select("row", "least", "n_links"))
-    release(sketches, nodes, packed, meetings, links, classes, linked)
+    release(sketches, nodes, packed, known, links, classes, linked)
     return members
 
 
@@ -282,7 +336,7 @@ def jaccard_classes(documents: DataFrame, search: JaccardSearch = JaccardSearch(
     which are spread over tiles.
     """
     corpus = Corpus.of(documents)
-    members = _memberships(corpus, search)
+    members = _memberships(corpus, search, all_links=True)
     sizes = members.groupBy("least").count()
     names = materialize(sizes.join(corpus.texts.selectExpr("row AS least", "doc_id AS class_id"), "least"))
     named = join_counted(members, names, ["least"], "count", F.col("row")).select("row", "class_id", "n_links")
@@ -295,6 +349,9 @@ def jaccard_classes(documents: DataFrame, search: JaccardSearch = JaccardSearch(
 
 
 def drop_near_duplicates(documents: DataFrame, search: JaccardSearch = JaccardSearch()) -> DataFrame:
-    """The earliest document of each class of ``jaccard_classes``, with its own columns."""
+    """The earliest document of each class of ``jaccard_classes``, with its own columns.
+
+    No links are counted, so near copies that are all linked to their earliest are not compared with each other.
+    """
     corpus = Corpus.of(documents)
-    return corpus.without(_memberships(corpus, search).where("row <> least"))
+    return corpus.without(_memberships(corpus, search, all_links=False).where("row <> least"))

@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from farehouse.llm import queries
+from farehouse.llm import corpus, jaccard_join, queries
 from farehouse.llm.jaccard_join import JaccardSearch, drop_near_duplicates, jaccard_classes
 from tests.llm import brute_force
 from tests.llm.samples import by_id, documents, keeps_clashes, odd_documents, prose
@@ -27,7 +28,29 @@ def test_groups_chains_and_borderline_pairs_match_brute_force(spark, tile):
     texts += texts[::7] + [texts[50]] * 100
     texts = dict(zip(draw.sample(range(-5000, 5000), len(texts)), texts))
     found = jaccard_classes(documents(spark, texts), JaccardSearch(tile=tile))
-    assert by_id(found, "class_id", "n_links") == brute_force.jaccard_classes(texts)
+    expected = brute_force.jaccard_classes(texts)
+    assert by_id(found, "class_id", "n_links") == expected
+    kept = drop_near_duplicates(documents(spark, texts), JaccardSearch(tile=tile))
+    assert by_id(kept, "text").keys() == {class_id for class_id, _ in expected.values()}
+
+
+def test_a_crowd_of_near_copies_is_dropped_without_pairing_its_members(spark, monkeypatch):
+    texts, tiled, seat = {n: f"{prose(120, seed=5)} x{n}" for n in range(3000)}, [], jaccard_join._candidate_seats
+
+    def counting(members, search):
+        tiled.append(members.selectExpr("coalesce(sum(parts), 0)").first()[0])
+        return seat(members, search)
+
+    monkeypatch.setattr(jaccard_join, "_candidate_seats", counting)
+    monkeypatch.setattr(corpus, "_BROADCAST_IDS", 0)
+    assert list(by_id(drop_near_duplicates(documents(spark, texts)), "text")) == [0] and tiled == [0]
+
+
+def test_a_pair_is_pruned_only_in_the_first_band_that_it_shares():
+    search, one = JaccardSearch(), bytes(range(160))
+    pair = [one, b"x" + one[1:5] + b"y" + one[6:]]
+    rows = [{"tile": b, "band": b, "side": 2, "label": n, "signature": pair[n]} for b in range(2, 32) for n in (0, 1)]
+    assert [np.stack(found).tolist() for found in search.candidates(pa.Table.from_pylist(rows))] == [[[0], [1]]]
 
 
 def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold():
