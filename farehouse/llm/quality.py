@@ -8,14 +8,25 @@ Labels exist for documents only. Training therefore gives each line its document
 short passages of different documents end to end, so that the model also sees the label change.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import GOLDEN, offsets, opens_run, per_text, ranges, span_hashes, split_words
+from farehouse.llm.arrays import (
+    GOLDEN,
+    offsets,
+    opens_run,
+    per_text,
+    ranges,
+    recurs,
+    run_starts,
+    span_hashes,
+    split_words,
+)
 from farehouse.llm.corpus import whole_text, with_fields
 
 # Bytes fall into these classes or are other symbols. Those outside ASCII count as lower case.
@@ -31,19 +42,37 @@ _CLASS_OF = bytes(next((at for at, one in enumerate(_CLASSES) if byte in one), l
 _SENTENCE_ENDS = np.frombuffer(b".!?\"", np.uint8)
 _FEATURES = 2 * (len(_CLASSES) + 1) + 7
 
+_SLAB_BYTES, _BYTES_PER_LINE = 2**21, 64
+_BLOCK_LINES = 64
 _PASSAGE_LINES = 8
 _CHAIN_LINES = 48
 _STEPS, _LEARNING_RATE, _MOMENTUM, _DECAY = 200, 0.05, 0.9, 1e-3
 
 
-def _line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features and the length of every line, and the index of each text's first line."""
-    joined = b"\n".join([*texts, b""])
-    data = np.frombuffer(joined, np.uint8)
-    ends = np.flatnonzero(data == 0x0A)
-    starts = np.append(0, ends[:-1] + 1)
-    lengths, lines = ends - starts, len(ends)
-    first = np.searchsorted(starts, offsets(len(text) + 1 for text in texts))
+class _Lines:
+    """The lines of several texts. ``first`` has the index of each text's first line, and then their number."""
+
+    def __init__(self, texts: list[bytes]):
+        self.joined = b"\n".join([*texts, b""])
+        self.bounds = np.append(0, np.flatnonzero(np.frombuffer(self.joined, np.uint8) == 0x0A) + 1)
+        self.lengths = np.diff(self.bounds) - 1
+        self.first = np.searchsorted(self.bounds, offsets(len(text) + 1 for text in texts))
+
+    def features(self) -> Iterator[np.ndarray]:
+        """The features of all lines, a slab of bounded size at a time."""
+        owner = np.repeat(np.arange(len(self.first) - 1, dtype=np.uint64), np.diff(self.first))
+        repeated = recurs(span_hashes(self.joined, self.bounds[:-1], self.lengths) + owner * GOLDEN)
+        cuts = run_starts(np.cumsum(self.lengths + _BYTES_PER_LINE) // _SLAB_BYTES).tolist()
+        for start, stop in zip(cuts, [*cuts[1:], len(self.lengths)]):
+            slab = self.joined[self.bounds[start] : self.bounds[stop]]
+            yield _line_features(slab, self.lengths[start:stop], repeated[start:stop])
+
+
+def _line_features(joined: bytes, lengths: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """The features of some whole lines, given which of them their text has more than once."""
+    data, lines = np.frombuffer(joined, np.uint8), len(lengths)
+    starts = offsets(lengths + 1)[:-1]
+    ends = starts + lengths
 
     classes = np.frombuffer(joined.translate(_CLASS_OF), np.uint8)
     counts = [np.add.reduceat(classes == one, starts, dtype=np.int32) for one in range(len(_CLASSES) + 1)]
@@ -59,9 +88,6 @@ def _line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     def per_word(values: np.ndarray) -> np.ndarray:
         return np.bincount(line_of, values, lines) / np.maximum(n_words, 1)
 
-    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(first))
-    in_text = span_hashes(joined, starts, lengths) + owner * GOLDEN
-    _, same, copies = np.unique(in_text, return_inverse=True, return_counts=True)
     others = [
         np.log1p(lengths),
         np.log1p(n_words),
@@ -69,34 +95,59 @@ def _line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         per_word(~opens_run(in_line)),
         per_word(~opens_run(by_word)),
         np.isin(data[ends - 1], _SENTENCE_ENDS),
-        copies[same] > 1,
+        repeated,
     ]
-    return np.column_stack([shares, np.sqrt(shares), *others]).astype(np.float32), lengths, first
+    return np.column_stack([shares, np.sqrt(shares), *others]).astype(np.float32)
 
 
-def _with_neighbours(features: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Each line's features, its neighbours' and a constant. At a chain's ends a line is its own neighbour."""
-    before, after = np.arange(len(features)) - 1, np.arange(len(features)) + 1
+def _neighbours(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line before and the line after each line. At a chain's ends a line is its own neighbour."""
+    before, after = np.arange(first[-1]) - 1, np.arange(first[-1]) + 1
     before[first[:-1]], after[first[1:] - 1] = first[:-1], first[1:] - 1
+    return before, after
+
+
+def _with_neighbours(features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each line's features, its neighbours' and a constant."""
+    before, after = _neighbours(first)
     return np.column_stack([features, features[before], features[after], np.ones(len(features), features.dtype)])
 
 
-def forward_backward(evidence: np.ndarray, transitions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For chains that start at ``first``: each line's log-odds of being good given the lines up to it,
-    and what the later lines add to them. All chains advance together."""
-    forward, backward = evidence.astype(np.float64), np.zeros(len(evidence))
-    lengths = np.diff(first)
-    longest_first = np.argsort(-lengths)
-    heads, tails, lengths = first[longest_first], first[longest_first + 1] - 1, lengths[longest_first]
+def _log_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The products of two stacks of 2 by 2 matrices, all given by their logarithms."""
+    return np.logaddexp(left[:, :, :1] + right[:, :1], left[:, :, 1:] + right[:, 1:])
+
+
+def _incoming(evidence: np.ndarray, transitions: np.ndarray, heads: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """The log-odds that earlier lines pass to the first line of each block that has ``depths`` blocks before it."""
+    own_line = np.array([[0], [1]])
+    steps = (transitions + evidence[heads - back, None, None] * own_line for back in range(_BLOCK_LINES, 0, -1))
+    transfer = reduce(_log_product, steps)
+    for shift in 2 ** np.arange(int(depths.max()).bit_length()):
+        later = np.flatnonzero(depths > shift)
+        transfer[later] = _log_product(transfer[later - shift], transfer[later])
+    return np.diff(np.logaddexp(transfer[:, 0], transfer[:, 1]))[:, 0]
 
-    def passed_on(odds: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return np.logaddexp(weights[0, 1], odds + weights[1, 1]) - np.logaddexp(weights[0, 0], odds + weights[1, 0])
 
-    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(1, lengths[0])), 1):
-        ahead, behind = heads[:running] + step, tails[:running] - step
-        forward[ahead] += passed_on(forward[ahead - 1], transitions)
-        backward[behind] = passed_on(evidence[behind + 1] + backward[behind + 1], transitions.T)
-    return forward, backward
+def _forward(evidence: np.ndarray, transitions: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A blocked scan: chains are cut into blocks, which learn by doubling what reaches them and advance together."""
+    odds, blocks = evidence.astype(np.float64), -(-np.diff(first) // _BLOCK_LINES)
+    depths = ranges(np.zeros_like(blocks), blocks)
+    lines, stops = np.repeat(first[:-1], blocks) + depths * _BLOCK_LINES, np.repeat(first[1:], blocks)
+    if depths.any():
+        odds[lines[depths > 0]] += _incoming(evidence, transitions, lines[depths > 0], depths[depths > 0])
+    for _ in range(_BLOCK_LINES - 1):
+        lines, stops = lines[lines + 1 < stops] + 1, stops[lines + 1 < stops]
+        reaching = [np.logaddexp(transitions[0, label], odds[lines - 1] + transitions[1, label]) for label in (0, 1)]
+        odds[lines] += reaching[1] - reaching[0]
+    return odds
+
+
+def forward_backward(evidence: np.ndarray, transitions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For chains that start at ``first``: each line's log-odds of being good given the lines up to it,
+    and what the later lines add to them. The number of steps grows with the logarithm of a chain's length."""
+    from_the_end = _forward(evidence[::-1], transitions.T, len(evidence) - first[::-1])[::-1]
+    return _forward(evidence, transitions, first), from_the_end - evidence
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
@@ -112,8 +163,11 @@ class QualityModel(NamedTuple):
     transitions: np.ndarray
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
-        features, lengths, first = _line_features(texts)
-        evidence = _with_neighbours((features - self.mean) / self.scale, first) @ self.weights
+        lines, by_role = _Lines(texts), self.weights[:-1].reshape(3, _FEATURES).T
+        lengths, first, (before, after) = lines.lengths, lines.first, _neighbours(lines.first)
+        # Of each slab's features only three numbers a line are kept: what it says of itself and of each neighbour.
+        says = np.concatenate([(features - self.mean) / self.scale @ by_role for features in lines.features()])
+        evidence = says[:, 0] + says[before, 1] + says[after, 2] + self.weights[-1]
         good = _logistic(sum(forward_backward(evidence, self.transitions, first)))
         scores = np.add.reduceat(good * (lengths + 1), first[:-1]) / np.add.reduceat(lengths + 1, first[:-1])
         return scores.clip(0, 1), np.split(good, first[1:-1])
@@ -144,10 +198,10 @@ def _train(features: np.ndarray, good: np.ndarray) -> QualityModel:
 
 
 def _passages(texts: list[bytes]) -> Iterable:
-    features, _, first = _line_features(texts)
+    lines = _Lines(texts)
     yield [
-        [lines[at : at + _PASSAGE_LINES].tobytes() for at in range(0, len(lines), _PASSAGE_LINES)]
-        for lines in np.split(features, first[1:-1])
+        [own[at : at + _PASSAGE_LINES].tobytes() for at in range(0, len(own), _PASSAGE_LINES)]
+        for own in np.split(np.concatenate(list(lines.features())), lines.first[1:-1])
     ]
 
 
@@ -175,9 +229,9 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and each line's probability of being good as ``line_scores``.
 
     Only the text is an input. A line weighs its bytes plus one, so a null or empty text, which is one
-    empty line, has a score too. Long texts are scored whole. Rows don't affect each other, so repeated
-    rows get equal scores and nothing is shuffled. Clashing columns and empty tables follow the
-    package's rules.
+    empty line, has a score too. Long texts are scored whole, with a few numbers in memory for each line.
+    Rows don't affect each other, so repeated rows get equal scores and nothing is shuffled. Clashing
+    columns and empty tables follow the package's rules.
     """
     scores = per_text(whole_text(), "score double, line_scores array<double>", lambda: model.score)
     return with_fields(documents, scores)
