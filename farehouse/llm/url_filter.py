@@ -16,6 +16,7 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)"
 # A token's block rate is pulled towards the overall one as if by this many more URLs.
 _PRIOR_URLS = 10
+_FOLDS = 5
 
 
 class Rule(NamedTuple):
@@ -88,16 +89,32 @@ def _features(url: Column, statistics: Sequence[Column], block_rate: float) -> C
     return array_to_vector(F.array(*(value.cast("double") for value in values)))
 
 
-def _with_features(pages: DataFrame, model: UrlModel, name: str) -> DataFrame:
+def _with_features(pages: DataFrame, model: UrlModel, name: str, fold: Column | None = None) -> DataFrame:
     """The model has at most two tokens per URL of its bounded sample, which is what allows the broadcast."""
     url, found = whole_text("url"), []
     for token in _tokens(url):
         found.append(column := unused_name(pages, "_token"))
         known = F.broadcast(model.tokens.select(F.struct("*").alias(column)))
-        pages = pages.join(known, token == F.col(column)["token"], "left")
+        in_fold = F.lit(True) if fold is None else fold == F.col(column)["fold"]
+        pages = pages.join(known, (token == F.col(column)["token"]) & in_fold, "left")
     return pages.withColumn(name, _features(url, [F.col(column) for column in found], model.block_rate)).drop(*found)
 
 
+def _token_statistics(sample: DataFrame, block_rate: float, *keys: str) -> DataFrame:
+    rate = (F.sum("label") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
+    by_token = sample.withColumn("token", F.explode(F.array(*_tokens(F.col("url"))))).groupBy(*keys, "token")
+    return by_token.agg(F.count("*").alias("urls"), rate.alias("block_rate"))
+
+
+def _out_of_fold_features(sample: DataFrame, block_rate: float) -> DataFrame:
+    """Hosts are dealt to folds, and a URL gets its tokens' statistics from the other folds. So the trees never see
+    a label through its own statistics, and learn how far these hold for a host that is new."""
+    fold = F.pmod(F.xxhash64(_host(F.col("url"))), F.lit(_FOLDS))
+    for_others = sample.withColumn("fold", F.explode(F.lit(list(range(_FOLDS))))).where(F.col("fold") != fold)
+    tokens = _token_statistics(for_others, block_rate, "fold").withColumn("urls", F.col("urls") * _FOLDS / (_FOLDS - 1))
+    return _with_features(sample, UrlModel(None, tokens, block_rate), "features", fold)
+
+
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``host``, ``path``, the longest ``rule`` that fits and its ``verdict``, or nulls for these two.
 
@@ -124,11 +141,9 @@ def fit_url_model(labelled: DataFrame, sample_size: int = 50_000, trees: int = 2
     rows = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(whole_text("url").alias("url"), blocked)
     sample = materialize(rows.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(sample_size))
     block_rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    rate = (F.sum("label") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
-    by_token = sample.select("label", F.explode(F.array(*_tokens(F.col("url")))).alias("token")).groupBy("token")
-    model = UrlModel(None, materialize(by_token.agg(F.count("*").alias("urls"), rate.alias("block_rate"))), block_rate)
+    model = UrlModel(None, materialize(_token_statistics(sample, block_rate)), block_rate)
     if 0 < block_rate < 1:
-        training = materialize(_with_features(sample, model, "features").select("label", "features"))
+        training = materialize(_out_of_fold_features(sample, block_rate).select("label", "features"))
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=0)
         # The sample is bounded, and boosting's many small steps are quickest on one partition.
         model = model._replace(trees=booster.fit(training.coalesce(1)))
