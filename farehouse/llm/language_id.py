@@ -5,7 +5,7 @@ several centroids, so that its registers and topics need not be averaged into on
 much further from its nearest centroid than training texts of its length do is rejected.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,6 @@ _BUCKET_BITS = 18
 _BUCKETS = 2**_BUCKET_BITS
 _ODD = np.uint32(0x9E3779B1)
 _KMEANS_STEPS = 10
-_MAX_LANGUAGES = 512
 # Texts are compared with others whose number of distinct n-grams has the same bit length.
 _LENGTH_CLASSES = _BUCKET_BITS + 2
 
@@ -144,31 +143,32 @@ def _cluster_language(idf: np.ndarray, clusters: int) -> Callable[[pa.Table], pa
     return fit
 
 
-def _sample(texts: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:
+def _sample(texts: DataFrame, sizes: dict[str, int], sample_size: int, sample_bytes: int) -> DataFrame:
     """At most ``sample_size`` distinct texts per language. ``sizes`` says about how many each has."""
     shares = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, sample_size / size)))
     share = shares.cast("map<string,double>")[F.col("lang")]
     drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53).where(F.col("draw") < share)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return drawn.dropDuplicates(["lang", "draw"]).withColumn("place", place).where(F.col("place") <= sample_size)
+    earlier = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    is_full = (F.count("*").over(earlier) >= sample_size) | (F.sum(F.length("text")).over(earlier) >= sample_bytes)
+    return drawn.dropDuplicates(["lang", "draw"]).withColumn("is_full", is_full).where("is_full IS NOT TRUE")
 
 
-def fit_languages(labelled: DataFrame, clusters: int = 4, sample_size: int = 2000) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, clusters: int = 4, sample_size: int = 2000, sample_bytes: int = 32 * 2**20
+) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
 
     Document frequencies are counted over all rows. Each language's centroids are fitted in a task of
-    its own, on at most ``sample_size`` whole texts, which are drawn by a hash of the text.
+    its own, on at most ``sample_size`` whole texts, which are drawn by a hash of the text until they
+    have ``sample_bytes``.
     """
     texts = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}"))
     texts = texts.select(F.col("lang").cast("string"), whole_text().cast("binary").alias("text"))
-    counts = texts.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
-    sizes = counts.limit(_MAX_LANGUAGES + 1).collect()
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"more than {_MAX_LANGUAGES} languages")
+    sizes = texts.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).collect()
     idf = _inverse_frequencies(texts, sum(rows for _, rows, _ in sizes))
 
     schema = "lang string, buckets array<long>, weights array<float>, usual array<double>"
-    samples = _sample(texts, {lang: distinct for lang, _, distinct in sizes}, sample_size).groupBy("lang")
+    samples = _sample(texts, {lang: distinct for lang, _, distinct in sizes}, sample_size, sample_bytes).groupBy("lang")
     found = samples.applyInArrow(_cluster_language(idf, clusters), schema).toArrow().sort_by("lang")
 
     used = np.unique(found["buckets"].combine_chunks().flatten().to_numpy())
@@ -215,6 +215,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_closeness
     return with_fields(documents, _identified(documents, model, min_closeness))
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel, min_closeness: float = 0.25) -> DataFrame:
-    """The documents that ``identify_languages`` doesn't reject, with their own columns."""
-    return documents.where(~_identified(documents, model, min_closeness)["rejected"])
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_closeness: float = 0.25, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """The documents that ``identify_languages`` doesn't reject, with their own columns.
+
+    If ``wanted`` is given, only those whose predicted language is in it.
+    """
+    found = _identified(documents, model, min_closeness)
+    return documents.where(~found["rejected"] & (F.lit(True) if wanted is None else found["lang_pred"].isin(*wanted)))

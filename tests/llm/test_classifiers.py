@@ -1,17 +1,22 @@
 """Language ID, quality scoring and URL filtering. The junk texts and all URLs are made up for the tests."""
 
 import itertools
+import math
 import random
+import re
+import tracemalloc
 import zlib
+from collections import Counter
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.llm import queries
+from farehouse.llm import quality, queries, url_filter
 from farehouse.llm.language_id import drop_unidentified, fit_languages, identify_languages
-from farehouse.llm.quality import fit_quality, forward_backward, score_quality
-from farehouse.llm.url_filter import ALLOW, BLOCK, apply_rules, filter_urls, fit_url_model
+from farehouse.llm.quality import QualityModel, fit_quality, forward_backward, score_quality
+from farehouse.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_urls, fit_url_model
 from farehouse.operators.frames import literal_rows
 from tests.llm.samples import by_id, documents, keeps_clashes, odd_documents, prose, with_clashes
 
@@ -41,6 +46,30 @@ def test_distant_texts_are_rejected_and_short_ones_are_not(spark, languages):
     assert found == {1: ("bb", False), 2: ("aa", False), 3: (found[3][0], True), 4: ("und", True)}
     assert found[3][0] in ("aa", "bb")
     assert by_id(drop_unidentified(documents(spark, texts), languages), "text").keys() == {1, 2}
+    assert by_id(drop_unidentified(documents(spark, texts), languages, wanted=["bb"]), "text").keys() == {1}
+
+
+def test_scores_are_cosines_of_plain_tf_idf_vectors_and_ties_go_to_the_first_language(spark):
+    def grams(text: str) -> Counter:
+        marked = re.sub(r"[\W\d_]", " ", f" {text.lower()} ")
+        runs = [marked[at : at + size] for size in (1, 2, 3) for at in range(len(marked) - size + 1)]
+        return Counter(run for run in runs if (run[1] if len(run) == 3 else run).strip())
+
+    def unit(weights: dict) -> Counter:
+        return Counter({gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + holders[gram])) for gram in grams(text)}
+        return unit({gram: (1 + math.log(count)) * idf[gram] for gram, count in grams(text).items()})
+
+    rows = [(prose(20, n, like), lang) for n in range(5) for lang, like in [("zz", "aa"), ("bb", "bb"), ("aa", "aa")]]
+    holders = Counter(gram for text, _ in rows for gram in grams(text))
+    centroids = {lang: unit(sum((vector(t) for t, own in rows if own == lang), Counter())) for lang in ("aa", "bb")}
+    texts = literal_rows(spark, [(lang, prose(30, 99, lang)) for lang in centroids], "lang string, text string")
+    model = fit_languages(literal_rows(spark, rows, "text string, lang string"), clusters=1)
+    for row in identify_languages(texts, model).collect():
+        cosine = sum(weight * centroids[row.lang][gram] for gram, weight in vector(row.text).items())
+        assert (row.lang_pred, row.score) == (row.lang, pytest.approx(cosine, rel=1e-4))
 
 
 def test_languages_of_odd_rows(spark, languages):
@@ -61,9 +90,11 @@ def test_a_model_without_languages_rejects_only_texts_without_letters(spark):
     assert by_id(found, "lang_pred", "rejected") == {1: ("und", False), 2: ("und", True)}
 
 
-def test_forward_backward_equals_summing_over_all_labellings():
-    draw, first = np.random.default_rng(0), np.array([0, 1, 7, 10])
-    evidence, transitions = draw.normal(size=10), draw.normal(size=(2, 2))
+@pytest.mark.parametrize("block_lines", [64, 3, 1])
+def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, block_lines):
+    monkeypatch.setattr(quality, "_BLOCK_LINES", block_lines)
+    draw, first = np.random.default_rng(0), np.array([0, 1, 7, 10, 23])
+    evidence, transitions = draw.normal(size=23), draw.normal(size=(2, 2))
     found = 1 / (1 + np.exp(-sum(forward_backward(evidence, transitions, first))))
     for start, stop in itertools.pairwise(first):
         labels = np.array(list(itertools.product((0, 1), repeat=stop - start)))
@@ -71,12 +102,49 @@ def test_forward_backward_equals_summing_over_all_labellings():
         assert found[start:stop] == pytest.approx(weights @ labels / weights.sum())
 
 
+def random_quality_model() -> QualityModel:
+    draw = np.random.default_rng(1)
+    return QualityModel(draw.normal(size=21), 1 + draw.random(21), draw.normal(size=64) / 5, draw.normal(size=(2, 2)))
+
+
+def test_scores_equal_weighing_all_labellings_of_plainly_described_lines(monkeypatch):
+    def features(line: str, lines: list[str]) -> list[float]:
+        classes = ["a-z\x80-\xff", "A-Z", "0-9", " \t-\r", ".,;:'\"()-", "!?"]
+        counts = [len(re.findall(f"[{one}]", f"{line}\n")) for one in classes]
+        shares = np.array([*counts, len(line) + 1 - sum(counts)]) / (len(line) + 1)
+        words = re.findall(b"[a-z0-9\x80-\xff]+", line.encode("latin-1").lower())
+        repeats = sum(a == b for a, b in itertools.pairwise(words)), len(words) - len(set(words))
+        letters, *repeats = np.array([sum(map(len, words)), *repeats]) / max(len(words), 1)
+        marks = line.endswith(tuple('.!?"')), lines.count(line) > 1
+        return [*shares, *np.sqrt(shares), *np.log1p([len(line), len(words), letters]), *repeats, *marks]
+
+    monkeypatch.setattr(quality, "_SLAB_BYTES", 200)
+    model, texts = random_quality_model(), [prose(60, 0, "bb"), "", "BUY now now $$ 12 buy!\n\nmenu\n(a)\nmenu", "menu"]
+    for text, found in zip(texts, model.score([text.encode() for text in texts])[0]):
+        lines = text.encode().decode("latin-1").split("\n")
+        own = (np.array([features(line, lines) for line in lines]) - model.mean) / model.scale
+        around = np.vstack([own[:1], own, own[-1:]])
+        evidence = np.hstack([own, around[:-2], around[2:]]) @ model.weights[:-1] + model.weights[-1]
+        labels = np.array(list(itertools.product((0, 1), repeat=len(lines))))
+        weights = np.exp(labels @ evidence + model.transitions[labels[:, :-1], labels[:, 1:]].sum(axis=1))
+        good = weights @ labels / weights.sum()
+        assert found == pytest.approx(np.average(good, weights=[len(line) + 1 for line in lines]), rel=1e-5)
+
+
+def test_a_text_of_a_million_lines_is_scored_in_little_memory():
+    tracemalloc.start()
+    [score], [line_scores] = random_quality_model().score([b"a\n" * 999_999])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 150e6 and len(line_scores) == 10**6 and score == pytest.approx(line_scores[500_000], rel=1e-3)
+
+
 def test_held_out_quality_is_predicted(spark, medium_dir):
     scores = queries.quality_scores(spark, medium_dir)
     rows = scores.join(queries.table(spark, medium_dir, "labels"), "doc_id", "left").collect()
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.3) for row in rows)
-    for quality in (0, 1):
-        assert np.mean([row.predicted == quality for row in rows if row.held_out and row.quality == quality]) > 0.9
+    for label in (0, 1):
+        assert np.mean([row.predicted == label for row in rows if row.held_out and row.quality == label]) > 0.9
 
 
 def test_lines_are_labelled_and_weighed_by_length(spark):
@@ -119,6 +187,43 @@ def test_the_longest_fitting_rule_wins(spark):
     assert {row[0]: tuple(row[1:]) for row in ruled.collect()} == expected
 
 
+def test_rules_match_trying_each_and_of_equally_long_ones_a_block_wins(spark):
+    rules = [*queries.URL_RULES, Rule(ALLOW, "b.org", "/e"), Rule(BLOCK, "org", "/en/"), Rule(ALLOW, "net", "/fr/")]
+    hosts = [a + b for a in ("", "www.", "b.", "example.", "www.example.", "xb.") for b in ("com", "net", "org")]
+    places = list(itertools.product(hosts, ["", "/", "/e", "/en", "/en/x", "/es/", "/fr/"]))
+    pages = literal_rows(spark, [(f"http://{host}{path}",) for host, path in places], "url string")
+    found = {(row.host, row.path): row.verdict for row in apply_rules(pages, rules).collect()}
+    for host, path in places:
+        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        assert found[host, path] == max(((len(r.host + r.path), r.verdict) for r in fitting), default=(0, None))[1]
+    assert found["b.org", "/en/x"] == found["net", "/fr/"] == BLOCK
+
+
+def test_features_equal_plain_counts_and_never_reflect_the_labels_of_their_own_host(spark):
+    def entropy(text: str) -> float:
+        return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
+
+    labelled = [("http://a-1.b.one/x/y.html?p=1&q=22#top", 1.0), ("https://c.two/z/", 0.0), ("ftp://d.three", 0.0)]
+    sample = literal_rows(spark, labelled, "url string, label double")
+    for url, _, features in url_filter._out_of_fold_features(sample, 0.25).collect():
+        _, host, path, query, _ = urlsplit(url)
+        shape = [*map(len, (url, host, path, query)), len(path.replace("/", " ").split()), host.count(".") + 1]
+        digits = [sum(map(str.isdigit, text)) / len(text) for text in (url, host)]
+        parameters = len(query.replace("&", " ").split()), query.count("=")
+        endings = len(host.rpartition(".")[2]), len(path.partition(".")[2])
+        lexical = [*shape, host.count("-"), *digits, entropy(url), entropy(host), *parameters, *endings]
+        assert list(features) == pytest.approx([*lexical, 0.25, 0.25, 0, 0])
+
+
+def test_hosts_that_were_held_out_are_judged_by_what_carries_over(spark):
+    """Every host has a path section of its own, whose block rate would give its label away in training."""
+    urls = [(f"http://h{n}.test/s{n}/{'go?id=' if n % 2 else 'p'}{page}", n) for n in range(300) for page in range(3)]
+    pages = literal_rows(spark, urls, "url string, n int").withColumn("truth", F.lit([ALLOW, BLOCK])[F.col("n") % 2])
+    noisy = F.when(F.col("n") % 10 == 0, BLOCK).otherwise(F.col("truth"))
+    model = fit_url_model(pages.where("n < 200").withColumn("verdict", noisy), trees=3, depth=1)
+    assert filter_urls(pages.where("n >= 200"), [], model).where("verdict <> truth").isEmpty()
+
+
 def test_trees_judge_unseen_urls_where_no_rule_fits(spark):
     draw = random.Random(0)
 
