@@ -5,6 +5,8 @@ different element. Every entry of the fingerprint selects the few elements with
 them in the order of the text, and hashes that tuple. Two texts agree in an entry only if they share
 those elements in the same order, so likeness falls with edit distance even where the sets are equal.
 
+Text without white space, such as Chinese, has no such words, so a long run counts character by character.
+
 Instead of hashing every element once per entry, one hash deals it to an entry and ranks it there.
 A short text is dealt again, at a worse rank each time, until all entries are well supplied.
 
@@ -21,10 +23,19 @@ from farehouse.llm.corpus import let, whole_text
 _POSITION_BITS = 28
 _POSITION = 2**_POSITION_BITS - 1
 _HEX_DIGITS = 4
+_LONGEST_WORD_BYTES = 32
 # Elements dealt for each one that is selected.
 _SUPPLY = 4
 
 
+def _long_runs_spelled_out(words: Column) -> Column:
+    def is_long(word: Column) -> Column:
+        return F.octet_length(word) > _LONGEST_WORD_BYTES
+
+    spelled = F.transform(words, lambda word: F.when(is_long(word), F.split(word, "")).otherwise(F.array(word)))
+    return F.when(F.exists(words, is_long), F.flatten(spelled)).otherwise(words)
+
+
 def _same_kmer(one: Column, other: Column) -> Column:
     return F.shiftright(one.bitwiseXOR(other), _POSITION_BITS) == 0
 
@@ -103,7 +114,10 @@ class OrderMinHash:
         return F.lower(F.array_join(F.transform(firsts, entry), ""))
 
     def fingerprint(self, text: Column) -> Column:
-        """Hex digits. Words are separated by white space, and a text of fewer than ``words`` is one k-mer."""
+        """Hex digits. Words are separated by white space, and a text of fewer than ``words`` is one k-mer.
+
+        Each character of a run of over 32 bytes is a word of its own.
+        """
 
         def of_kmers(kmers: Column) -> Column:
             placed = F.transform(kmers, lambda kmer, at: F.shiftleft(kmer, _POSITION_BITS).bitwiseOR(at))
@@ -111,7 +125,7 @@ class OrderMinHash:
             return let(selected, lambda positions: self._hashed_tuples(kmers, positions))
 
         words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s"), "")
-        return let(let(words, self._kmers), of_kmers)
+        return let(let(let(words, _long_runs_spelled_out), self._kmers), of_kmers)
 
     def likeness(self, one: Column, other: Column) -> Column:
         """The share of entries in which two fingerprint columns agree; null if either is null."""

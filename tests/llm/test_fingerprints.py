@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.fingerprints import OrderMinHash, add_fingerprints
 from farehouse.operators.frames import literal_rows
-from tests.llm.samples import LONG, documents, keeps_clashes, odd_documents, prose
+from tests.llm import brute_force
+from tests.llm.samples import LONG, by_id, documents, keeps_clashes, odd_documents, prose
 
 
 def likenesses(spark, pairs: list[tuple[str, str]], method: OrderMinHash) -> list[float]:
@@ -39,6 +40,19 @@ def test_repeats_are_numbered(spark):
     assert found < 0.1
 
 
+def test_one_edit_to_a_text_without_white_space_keeps_likeness_high(spark):
+    draw = random.Random(0)
+    text, other = ("".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(3000)) for _ in range(2))
+    edited, unrelated = likenesses(spark, [(text, f"{text[:1500]}x{text[1501:]}"), (text, other)], OrderMinHash())
+    assert edited > 0.9 and unrelated < 0.05
+
+
+def test_fingerprints_equal_those_of_a_plain_version(spark):
+    texts = dict(enumerate(["", "one", prose(6, 0), prose(40, 1), prose(900, 2), "a b " * 200, "x 😀" + "日本語" * 30]))
+    found = by_id(add_fingerprints(documents(spark, texts)), "fingerprint")
+    assert found == {doc_id: brute_force.order_minhash(text) for doc_id, text in texts.items()}
+
+
 def test_the_end_of_a_long_text_counts(spark):
     [found] = likenesses(spark, [(LONG, LONG[: len(LONG) * 9 // 10])], OrderMinHash())
     assert 0.6 < found < 1
