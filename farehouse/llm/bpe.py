@@ -8,6 +8,7 @@ only one compatible encoding, so no position is reached twice.
 
 import base64
 import os
+import re
 import struct
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -27,8 +28,21 @@ from farehouse.llm.corpus import whole_text, with_fields
 # The split pattern that the public rank files are meant to be used with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has gained since version 16. The ``regex`` package knows them, but the
+# tokenizers that rank files are used with still split text by version 16, in which they are unassigned.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda digits: chr(int(digits[1], 16)), _NEWER_CHARACTERS)
+# Most text has no character as high as the first of them, which is quicker to see.
+_NEWER = re.compile(f"[{_NEWER_RANGES[0]}-{_NEWER_RANGES[-1]}](?<=[{_NEWER_RANGES}])")
+_UNASSIGNED = "\uffff"
+
 _ID_BYTES = 4
-_MAX_TOKENS = 2_000_000
 _MEMO_ENTRIES = 500_000
 _MEMO_KEY_LENGTH = 64
 # The id of the empty token that stands before a piece's first.
@@ -43,14 +57,14 @@ class Vocabulary:
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
-        if len(self.ranks) > _MAX_TOKENS or any(chr(byte) not in self.ranks for byte in range(256)):
-            raise ValueError(f"a vocabulary needs all 256 bytes and at most {_MAX_TOKENS} tokens")
+        if any(chr(byte) not in self.ranks for byte in range(256)):
+            raise ValueError("a vocabulary needs all 256 bytes")
 
 
 def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Vocabulary:
     """Read a file of base64 tokens and ranks from any file system; by default from ``TOKENIZER_DIR``."""
     folder = folder or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-    lines = spark.read.text(f"{folder}/{name}").where("value <> ''").limit(_MAX_TOKENS + 1).toArrow()["value"]
+    lines = spark.read.text(f"{folder}/{name}").where("value <> ''").toArrow()["value"]
     entries = (line.split() for line in lines.to_pylist())
     return Vocabulary({base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in entries})
 
@@ -120,10 +134,17 @@ class _PieceEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _split(pattern: "regex.Pattern", text: str) -> list[str]:
+    """The pattern's matches, with the character classes of Unicode 16."""
+    if text.isascii() or not _NEWER.search(text):
+        # By default the interpreter lock is given up and taken again for every match.
+        return pattern.findall(text, concurrent=False)
+    return [text[match.start() : match.end()] for match in pattern.finditer(_NEWER.sub(_UNASSIGNED, text))]
+
+
 def _encoder(ranks: dict[str, int], pattern: str) -> Callable[[bytes], bytes]:
     """No memo refers back to its owner, so a reused worker frees them as soon as their task ends."""
-    # By default the interpreter lock is given up and taken again for every match.
-    split = partial(regex.compile(pattern).findall, concurrent=False)
+    split = partial(_split, regex.compile(pattern))
     packed = _Memo(_PieceEncoder(ranks).pack)
     return lambda text: b"".join(map(packed.__getitem__, split(text.decode(errors="replace"))))
 

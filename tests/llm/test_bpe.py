@@ -34,12 +34,22 @@ def test_the_query_gives_the_librarys_ids_and_decodes_them(spark, small_dir, sma
 
 
 def test_unusual_texts_give_the_librarys_ids(spark, vocabulary):
-    draw, alphabet = random.Random(0), "aeinst AE'\n\t\r\x00\x1c\x85\u00a0\u3000.,09²é́ßЖ中文🙂"
+    draw, alphabet = random.Random(0), "aeinst AE'\n\t\r\x00\x1c\x85\u00a0\u3000.,09²é\u0301ßЖ中文🙂"
     texts = ["a" * 5001, " " * 999 + "x", "<|endoftext|>", "I'll've 'T", "=" * 777]
     texts = dict(enumerate(texts + ["".join(draw.choices(alphabet, k=80)) for _ in range(300)]))
     assert by_id(encode_documents(documents(spark, texts), vocabulary), "token_ids") == library_ids(vocabulary, texts)
 
 
+def test_every_code_point_is_split_off_as_in_the_library(spark):
+    """Any byte merges with an ``a``, a ``1`` or a ``.`` after it, so the ids show which share its class."""
+    pairs = [chr(byte) + after for byte in range(256) for after in "a1."]
+    vocabulary = Vocabulary(BYTES | {pair: 256 + rank for rank, pair in enumerate(pairs)})
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = {n: "".join(f"{c}a{c}1{c}." for c in points[n : n + 4096]) for n in range(0, len(points), 4096)}
+    found = encode_documents(documents(spark, texts).repartition(8), vocabulary)
+    assert by_id(found, "token_ids") == library_ids(vocabulary, texts)
+
+
 def test_backtracking_equals_merging_for_any_ranks(spark):
     """Random ranks make tokens that no merge reaches and longest matches that lead nowhere."""
     draw = random.Random(1)
