@@ -5,6 +5,9 @@ return the columns that they were given. Null, empty and very long texts, repeat
 and empty tables are handled as ``farehouse.llm`` and each operator describe.
 """
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,14 @@ from farehouse.llm.queries import VOCABULARY_FILE, documents_in, table
 from farehouse.storage import materialize, release
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts that are far from all of them or have no letter."""
-    return drop_unidentified(docs, fit_languages(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Learn the languages from ``lang``, and drop texts that are far from all of them or have no letter.
+
+    If ``languages`` are named, texts that are predicted to be in any other go too.
+    """
+    return drop_unidentified(docs, fit_languages(docs), wanted=languages)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +37,11 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each group of exact and near copies. Empty texts are one group."""
-    return drop_near_duplicates(docs)
+    """Keep the earliest document of each group of exact and near copies, as their texts now are.
+
+    No blank text stays: if it ever had lines, they are all in earlier documents.
+    """
+    return drop_near_duplicates(docs).where(F.col("text").rlike(r"\S"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +65,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet in the shared folder."""
     docs = documents_in(spark, sf_dir)
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        step = partial(stage, languages=languages) if stage is keep_known_languages else stage
+        before, docs = docs, materialize(step(spark, docs, sf_dir))
         release(before)
     return docs
