@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +7,8 @@ import corpus_pipeline
 from farehouse.llm.queries import table
 from farehouse.operators.frames import literal_rows
 from farehouse.storage import materialize
-from tests.llm.samples import ODD, by_id, keeps_clashes, prose, with_clashes
+from tests.llm import brute_force
+from tests.llm.samples import ODD, REPEATED, by_id, keeps_clashes, prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,14 +42,34 @@ def test_each_stage_takes_out_its_own_cases(spark, small_dir):
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_dir, rows):
     filled = [(doc_id, text, "aa" if doc_id else None, None, None) for doc_id, text in rows]
-    docs, sizes = with_clashes(literal_rows(spark, filled, DOCUMENTS)), []
-    for name, stage in corpus_pipeline.STAGES:
+    results = {name: F.lit(name) for name in ("n_tokens", "token_ids", "decoded", "lossless", "lang_pred", "spans")}
+    docs, found = with_clashes(literal_rows(spark, filled, DOCUMENTS)).withColumns(results), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, small_dir)
-        sizes.append(len(found := result.collect()))
-        assert name == "byte_bpe" or (result.columns == docs.columns and keeps_clashes(found))
-    assert sizes == ([6, 8, 5, 8, 8] if rows else [0] * 5)
+        assert result.columns == docs.columns and keeps_clashes(kept := result.collect())
+        found[name] = Counter((row.doc_id, row.text) for row in kept)
+    blank, later_copies = Counter(rows[:2]), Counter([(3, REPEATED), (None, REPEATED)])
+    assert found == {
+        "language_id": Counter(rows) - blank,
+        "line_dedup": Counter(rows) - later_copies + Counter([(3, ""), (None, "")] if rows else []),
+        "jaccard_join": Counter(rows) - blank - later_copies,
+        "decontamination": Counter(rows),
+    }
+    tokenized = corpus_pipeline.tokenize(spark, docs, small_dir).collect()
+    assert Counter((row.doc_id, row.n_tokens > 0) for row in tokenized) == Counter((n, bool(t)) for n, t in rows)
+    assert all(row.lossless is True and len(row.token_ids) == 4 * row.n_tokens for row in tokenized)
+
+
+def test_no_later_member_of_a_class_and_no_blank_text_is_tokenized(spark, small_dir):
+    results = stages(spark, table(spark, small_dir, "documents"), small_dir)
+    texts, tokenized = by_id(results["line_dedup"], "text"), by_id(results["byte_bpe"], "lossless")
+    earliest = {class_id for class_id, _ in brute_force.jaccard_classes(texts).values() if texts[class_id].strip()}
+    assert tokenized.keys() <= by_id(results["jaccard_join"], "text").keys() == earliest
+    assert 0.75 * len(texts) < len(tokenized) < len(texts) and all(tokenized.values())
 
 
-def test_a_run_keeps_most_documents(spark, small_dir, small_texts):
-    rows = corpus_pipeline.run(spark, small_dir).collect()
-    assert 0.75 * len(small_texts) < len(rows) < len(small_texts) and all(row.lossless for row in rows)
+def test_a_run_keeps_just_the_wanted_languages(spark, small_dir):
+    languages = by_id(table(spark, small_dir, "documents"), "lang")
+    [(wanted, count)] = Counter(languages.values()).most_common(1)
+    kept = Counter(languages[row.doc_id] for row in corpus_pipeline.run(spark, small_dir, [wanted]).collect())
+    assert kept[wanted] > 0.75 * count and kept.total() - kept[wanted] <= 2
