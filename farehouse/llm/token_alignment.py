@@ -7,9 +7,9 @@ two tokens of a link end at the same byte, a group ends.
 Each text is tokenized once. What is kept of it for the corpus-wide counts is its distinct id pairs.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import chunks, offsets, per_text, run_starts
+from farehouse.llm.arrays import chunks, offsets, per_text, run_starts, totals_by_key
 from farehouse.llm.corpus import unused_name, whole_text, with_fields
 from farehouse.llm.tokenizer_files import Tokenizer, TokenizerFile
 from farehouse.storage import materialize, release
@@ -27,10 +27,9 @@ _ALIGNMENT = """
     a_ids array<int>, b_ids array<int>, link_a array<int>, link_b array<int>, n_groups long, groups string, pairs binary
 """
 _SCORES = "n_best long, count_sum long, rare array<struct<pair: long, links: int>>"
-_SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
-_WORDS_AT_ONCE = 4096
-_REMEMBERED_WORDS = 2**17
-_PAIRS_AT_ONCE = 2**20
+_PLAIN_WORD = r"^ [\p{L}\p{N}\p{P}]+$"
+_WORDS_PER_LINE, _LINES_AT_ONCE = 16, 256
+_REMEMBERED_BYTES = 2**22
 # An id pair, as A's id times 2 ** 32 plus B's, and the number of a document's links that hold it.
 _PAIR = np.dtype([("pair", "<i8"), ("links", "<i4")])
 
@@ -83,6 +82,32 @@ def _unpacked(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(np.hstack(planes).tobytes("F"), _PAIR), offsets(one.shape[1] for one in planes)
 
 
+def _single_spaces(text: bytes) -> np.ndarray:
+    """Spaces with no white space next to them. Outside ASCII, white space starts with the byte C2, or E1 to E3."""
+    data = np.frombuffer(text + bytes(3), np.uint8)
+    at, wide = np.flatnonzero(data == 0x20), (data >= 0xE1) & (data <= 0xE3)
+    blank_before = (data[at - 1] <= 0x20) | (data[at - 2] == 0xC2) | wide[at - 3]
+    blank_after = (data[at + 1] <= 0x20) | (data[at + 1] == 0xC2) | wide[at + 1]
+    return at[~(blank_before | blank_after)]
+
+
+def _encode_each(side: Tokenizer, spaced: pa.Array) -> pa.Array:
+    encoded = (side.encode([text[1:] for text in some]) for some in batched(spaced.to_pylist(), _LINES_AT_ONCE))
+    return pa.array(chain.from_iterable(encoded), pa.list_(pa.int32()))
+
+
+def _encode_words(side: Tokenizer, words: pa.Array, plain: np.ndarray) -> pa.Array:
+    """The ids of each word. A call costs more than a word, so the plain ones go in lines, which are cut again
+    before each token that starts with a space."""
+    lines = _lists(np.append(np.arange(0, plain.sum(), _WORDS_PER_LINE), plain.sum()), words.filter(plain))
+    ids = _encode_each(side, pc.binary_join(lines, "")).values
+    firsts = pc.indices_nonzero(pc.starts_with(side.token_bytes, " ").take(ids)).to_numpy()
+    if len(firsts) != plain.sum():
+        return _encode_each(side, words)
+    both = [_lists(np.append(firsts, len(ids)), ids), _encode_each(side, words.filter(~plain))]
+    return pa.concat_arrays(both).take(np.where(plain, np.cumsum(plain), len(firsts) + np.cumsum(~plain)) - 1)
+
+
 class _Aligner:
     """Aligns batches of texts. It remembers the tokens of a bounded number of words, if the tokenizers allow it."""
 
@@ -95,21 +120,21 @@ class _Aligner:
 
     def _encode(self, texts: list[bytes]) -> list[pa.Array]:
         """Each side's ids of each text. Only words that are new to this task reach the tokenizers."""
-        split = _SINGLE_SPACE.split if self.by_word else lambda text: [text]
-        words = pa.array([split(text.decode(errors="replace")) for text in texts], pa.list_(pa.string()))
-        coded, known = pa.concat_arrays([self.known_words, words.values]).dictionary_encode(), len(self.known_words)
-        new, uses = coded.dictionary[known:].to_pylist(), coded.indices[known:]
-        groups = [new[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE)]
-        tables = [
-            pa.concat_arrays([ids, *(pa.array(side.encode(group), ids.type) for group in groups)])
-            for side, ids in zip(self.sides, self.known_ids)
-        ]
-        if self.by_word and known < _REMEMBERED_WORDS:
-            recurs = np.bincount(coded.indices) > 1
-            recurs[:known] = True
-            self.known_words, self.known_ids = coded.dictionary.filter(recurs), [ids.filter(recurs) for ids in tables]
+        spaced = [f" {text.decode(errors='replace')}".encode() for text in texts]
+        joined, bounds = b"".join(spaced), offsets(map(len, spaced))
+        cuts = np.sort(np.append(bounds, _single_spaces(joined))) if self.by_word else bounds
+        cuts = cuts[run_starts(cuts)].astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+        coded, known = pa.concat_arrays([self.known_words, words]).dictionary_encode(), len(self.known_words)
+        new, uses = coded.dictionary[known:], coded.indices[known:]
+        plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.by_word
+        added = [_encode_words(side, new, plain) for side in self.sides]
+        tables = [pa.concat_arrays(both) for both in zip(self.known_ids, added)]
+        # A full memory starts again from the words that recur in this batch.
+        stays = (np.bincount(coded.indices) > 1) | (coded.dictionary.nbytes <= _REMEMBERED_BYTES)
+        self.known_words, self.known_ids = coded.dictionary.filter(stays), [ids.filter(stays) for ids in tables]
         per_word = [table.take(uses) for table in tables]
-        return [_lists(ids.offsets.to_numpy()[words.offsets.to_numpy()], ids.values) for ids in per_word]
+        return [_lists(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)], ids.values) for ids in per_word]
 
     def _tokens(self, texts: list[bytes]) -> Iterator[_Tokens]:
         """Each side's tokens of the texts that both sides spell exactly."""
@@ -156,22 +181,8 @@ def align_tokens(documents: DataFrame, a: TokenizerFile, b: TokenizerFile) -> Da
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's links per pair. It adds up whenever it holds many, and lets go if too many are distinct."""
-
-    def added_up(tables: list[pa.Table]) -> pa.Table:
-        totals = pa.concat_tables(tables).group_by("pair", use_threads=False).aggregate([("count", "sum")])
-        return totals.select(["pair", "count_sum"]).rename_columns(["pair", "count"])
-
-    held = []
-    for blobs in (blobs for batch in batches for _, blobs in chunks(batch["pairs"])):
-        records, _ = _unpacked(blobs)
-        held.append(pa.table({"pair": records["pair"], "count": records["links"].astype(np.int64)}))
-        if sum(map(len, held)) > _PAIRS_AT_ONCE:
-            held = [added_up(held)]
-            if len(held[0]) > _PAIRS_AT_ONCE // 2:
-                yield from held.pop().to_batches()
-    if held:
-        yield from added_up(held).to_batches()
+    found = (_unpacked(blobs)[0] for batch in batches for _, blobs in chunks(batch["pairs"]))
+    return totals_by_key(pa.table({"pair": some["pair"], "count": some["links"].astype(np.int64)}) for some in found)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
