@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse.functions.values import literal, quoted
-from farehouse.storage import qualified
+from farehouse.storage import materialize, qualified
 
 ROWS_PER_BUCKET = 1_000_000
 # The largest power of two that Spark allows. Beyond it buckets grow, and come in several files.
-_MOST_BUCKETS = 2**16
+MOST_BUCKETS = 2**16
 
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """The least power of two that is enough. Spark can still pair the buckets of tables whose counts differ so."""
     needed = max(-(-rows // rows_per_bucket), 1)
-    return min(2 ** (needed - 1).bit_length(), _MOST_BUCKETS)
+    return min(2 ** (needed - 1).bit_length(), MOST_BUCKETS)
 
 
 @contextmanager
@@ -34,13 +34,27 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write a new folder. A rebalance, unlike a repartition, gives the bucket of a hot key to several tasks."""
-    writer = rows.hint("rebalance", buckets, quoted(key)).write.bucketBy(buckets, key).sortBy(key)
+def _save(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    writer = rows.write.bucketBy(buckets, key).sortBy(key)
     with _passing_name(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=qualified(rows.sparkSession, path))
 
 
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write a new folder. A rebalance, unlike a repartition, gives the bucket of a hot key to several tasks."""
+    _save(rows.hint("rebalance", buckets, quoted(key)), path, key, buckets)
+
+
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``materialize`` rows in buckets, without a shuffle. A task writes a file for each of its keys' buckets."""
+
+    def store(rows: DataFrame, path: str) -> DataFrame:
+        _save(rows, path, key, buckets)
+        return read_bucketed(rows.sparkSession, path, rows.schema, key, buckets)
+
+    return materialize(rows, store)
+
+
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> DataFrame:
     """Open a folder that ``write_bucketed`` wrote with the same key and number of buckets."""
     layout = f"CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {int(buckets)} BUCKETS"

@@ -160,16 +160,20 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str],
     writer.option("mapreduce.output.basename", file_name).partitionBy(*partition_by).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage.
+def _as_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def materialize(rows: DataFrame, store: Callable[[DataFrame, str], DataFrame] = _as_parquet) -> DataFrame:
+    """Compute rows once and cut their lineage. ``store`` writes them to a new folder and reads them back.
 
     Unlike an RDD checkpoint, the result is columnar and has a measured size, so later steps read
     only the columns they need and the planner broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
     path = f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    stored = read_table(spark, path, rows.schema)
+    stored = store(rows, path)
     _SCRATCH_TABLES[stored] = path
     return stored
 
