@@ -1,7 +1,7 @@
 """Identifying documents, and joining results to them without a hot task."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,11 +107,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(name, before)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each action's shuffle files when it ends, not at some later garbage collection."""
+    return session_setting(spark, _FREE_SHUFFLES, "true")

@@ -7,22 +7,26 @@ are ordered by the phrase suffixes that they start with, and if those are equal,
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import chunks, offsets, sliding_hashes
-from farehouse.llm.corpus import shuffle_partitions
+from farehouse.llm.corpus import session_setting, shuffle_partitions
+from farehouse.sources.buckets import MOST_BUCKETS, materialize_bucketed
 from farehouse.storage import materialize
 
 _SLAB_BYTES = 2**21
 _BASE = np.uint32(0x9E3779B1)
 _PHRASE = "phrase binary, row long, at long"
+# A rank is the task of the sort in which its phrase begins, and the phrase's number there.
+_RANK = "shiftleft(bigint(task), 32) + local_rank"
 _RANKED = "local_rank long, is_new boolean, edges array<binary>"
 
 
@@ -32,6 +36,7 @@ class ParsedCorpus(NamedTuple):
     Attributes:
         dictionary: Each distinct ``phrase`` under its ``rank``, with the ``row`` and the byte ``at`` which it first
             occurs. Phrases are told apart by all their bytes, and ranked by as many as the parser's ``depth``.
+            Ranks rise with gaps. The entries lie in buckets by the ``task`` that ranked them.
         parse: Each occurrence: its ``row``, ``at``, ``size`` and ``rank``, whether it ``is_first`` of that rank, and a
             hash of the ``trigger`` that opens it.
     """
@@ -40,6 +45,16 @@ class ParsedCorpus(NamedTuple):
     parse: DataFrame
     stored: DataFrame
 
+    def with_phrases(self, rows: DataFrame) -> DataFrame:
+        """Add the dictionary's columns to rows of distinct ``rank``. Under ``joining_in_place`` no phrase moves."""
+        located = rows.withColumn("task", F.expr("int(rank >> 32)")).hint("merge")
+        return self.dictionary.join(located, ["task", "rank"])
+
+
+def joining_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let joins use a table's buckets although these rest on only one of their keys."""
+    return session_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
 
 @dataclass(frozen=True)
 class Parser:
@@ -81,7 +96,8 @@ class Parser:
         phrases = texts.where(F.length("text") >= self.depth).mapInArrow(self._phrases, _PHRASE)
         # Spark samples the range keys, so they hold no whole phrase.
         leading = F.substring("phrase", 1, self.depth), F.xxhash64("phrase")
-        ranged = phrases.repartitionByRange(shuffle_partitions(texts.sparkSession), *leading, "row", "at")
+        tasks = shuffle_partitions(texts.sparkSession)
+        ranged = phrases.repartitionByRange(tasks, *leading, "row", "at")
         ordered = ranged.sortWithinPartitions(*leading, "phrase", "row", "at").selectExpr(
             "spark_partition_id() AS task",
             "row",
@@ -90,13 +106,15 @@ class Parser:
             f"xxhash64(substring(phrase, 1, {self.width})) AS trigger",
             "phrase",
         )
-        stored = materialize(ordered.mapInArrow(_ranked, f"{ordered.schema.toNullable().toDDL()}, {_RANKED}"))
+        numbered = ordered.mapInArrow(_ranked, f"{ordered.schema.toNullable().toDDL()}, {_RANKED}")
+        stored = materialize_bucketed(numbered, "task", min(2 * tasks, MOST_BUCKETS))
         # One row for each task of the sort.
-        ranked = stored.join(F.broadcast(materialize(_task_offsets(stored))), "task").where("row IS NOT NULL")
-        is_first = F.expr("is_new AND NOT (continues AND local_rank = 1)")
-        ranked = ranked.withColumns({"rank": F.expr("earlier + local_rank"), "is_first": is_first})
+        ranked = stored.join(F.broadcast(materialize(_carried_ranks(stored))), "task").where("row IS NOT NULL")
+        carried = F.expr("IF(local_rank = 1, carried, NULL)")
+        rank, is_first = F.coalesce(carried, F.expr(_RANK)), F.col("is_new") & carried.isNull()
+        ranked = ranked.withColumns({"rank": rank, "is_first": is_first})
         return ParsedCorpus(
-            ranked.where("is_first").select("rank", "phrase", "row", "at"),
+            ranked.where("is_first").select("rank", "phrase", "row", "at", "task"),
             ranked.select("row", "at", "size", "rank", "is_first", "trigger"),
             stored,
         )
@@ -120,10 +138,10 @@ def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([summary], ranked.schema)
 
 
-def _task_offsets(stored: DataFrame) -> DataFrame:
-    """Whether each task ``continues`` with the last phrase of the one before, and what to add to its ranks."""
+def _carried_ranks(stored: DataFrame) -> DataFrame:
+    """For each task, the rank that is ``carried`` over to its first phrase if the task before ended with the same."""
     in_order = Window.orderBy("task")
     tasks = stored.where("row IS NULL").withColumn("before", F.lag(F.col("edges")[1]).over(in_order))
-    tasks = tasks.withColumn("continues", F.expr("edges[0] <=> before"))
-    so_far = F.sum(F.expr("local_rank - int(continues)")).over(in_order)
-    return tasks.select("task", "continues", (so_far - F.col("local_rank")).alias("earlier"))
+    last_begun = F.expr(f"IF(edges[0] = before AND local_rank = 1, NULL, {_RANK})")
+    reaching = F.last(last_begun, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return tasks.select("task", F.when(F.expr("edges[0] = before"), reaching).alias("carried"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import HASHED_BYTES, merge_spans
 from farehouse.llm.corpus import Corpus, freeing_shuffles, join_counted, whole_text
-from farehouse.llm.prefix_free import ParsedCorpus, Parser
+from farehouse.llm.prefix_free import ParsedCorpus, Parser, joining_in_place
 from farehouse.llm.suffix_order import SuffixSorter
 from farehouse.operators.frames import union_all
 from farehouse.operators.ordered import number_rows
@@ -43,17 +43,18 @@ def _crossings(parse: DataFrame, sorter: SuffixSorter) -> DataFrame:
     ).where("near <= far")
 
 
-def _with_bytes(crossings: DataFrame, dictionary: DataFrame, sorter: SuffixSorter) -> DataFrame:
+def _with_bytes(crossings: DataFrame, parsed: ParsedCorpus, sorter: SuffixSorter) -> DataFrame:
     """Spell out the bytes around each stored crossing's trigger, from the two ends of its phrases."""
     gap, width = sorter.gap, sorter.width
     uses = crossings.select("order", F.posexplode("ranks").alias("place", "rank"))
-    # A phrase's last bytes are the trigger that opens the next, so each phrase but the first brings its own.
-    ends = dictionary.selectExpr(
+    ends = parsed.with_phrases(uses.groupBy("rank").count()).selectExpr(
         "rank",
+        "count",
         f"substring(phrase, 1, {sorter.length}) AS head",
         f"substring(lpad(substring(phrase, -{gap + width}), {gap + width}, X'00'), 1, {gap}) AS tail",
     )
-    needed = materialize(uses.groupBy("rank").count().join(ends, "rank"))
+    needed = materialize(ends)
+    # Neighbouring phrases overlap in a trigger, which only one of them may spell.
     piece = f"CASE place WHEN 0 THEN tail WHEN 1 THEN head ELSE substring(head, {width + 1}) END AS piece"
     joined = f"reduce(sort_array(collect_list(struct(place, {piece}))).piece, X'', (text, piece) -> text || piece)"
     pieces = join_counted(uses, needed, ["rank"], "count", F.col("order")).groupBy("order")
@@ -76,19 +77,18 @@ def _repeats_across_phrases(parsed: ParsedCorpus, sorter: SuffixSorter) -> list[
     contested = join_counted(ties.drop("count"), shared, ["anchor"], "count", F.col("ranks"))
     contested = contested.select("earliest.*", "near", "far", "anchor", "ranks")
     parse_suffix_array = number_rows(contested, [F.expr("slice(ranks, 2, size(ranks))"), "row", "at"], "order")
-    stretches = _with_bytes(parse_suffix_array, parsed.dictionary, sorter)
+    stretches = _with_bytes(parse_suffix_array, parsed, sorter)
     repeats = sorter.repeats_among(stretches)
     release(crossings, ties, shared, stretches)
     return [later, repeats]
 
 
 def _repeats_within_phrases(parsed: ParsedCorpus, sorter: SuffixSorter) -> list[DataFrame]:
-    [size] = parsed.parse.where("is_first").agg(F.sum("size")).first()
     # A dictionary suffix stands for every occurrence of its phrase, and only the first can be earliest in its block.
     later = parsed.parse.where(f"NOT is_first AND size >= {sorter.length}").selectExpr(
         "row", f"at + size - {sorter.length} AS at", "0 AS near", f"size - {sorter.length} AS far"
     )
-    return [later, sorter.repeats_within(parsed.dictionary.where(F.length("phrase") >= sorter.length), size or 0)]
+    return [later, sorter.repeats_within(parsed)]
 
 
 def _repeats(texts: DataFrame, sorter: SuffixSorter, phrase_bytes: int) -> DataFrame:
@@ -131,7 +131,7 @@ def dedup_substrings(
     if not 2 * HASHED_BYTES <= length <= 1000 or phrase_bytes < 1:
         raise ValueError("length must be from 16 to 1000, and phrase_bytes positive")
     corpus, sorter = Corpus.of(documents), SuffixSorter(length, hot_trigger)
-    with freeing_shuffles(documents.sparkSession):
+    with freeing_shuffles(documents.sparkSession), joining_in_place(documents.sparkSession):
         repeats = _repeats(corpus.texts.select("row", F.col("text").cast("binary")), sorter, phrase_bytes)
     cut = F.arrow_udf(_cut, "kept binary, spans array<struct<start:long,stop:long>>")
 

@@ -27,6 +27,7 @@ from farehouse.llm.arrays import (
     span_hashes,
 )
 from farehouse.llm.corpus import shuffle_partitions
+from farehouse.llm.prefix_free import ParsedCorpus
 from farehouse.storage import materialize, release
 
 _SLAB_BYTES = 2**21
@@ -127,17 +128,15 @@ class SuffixSorter:
         least = sliding_hashes(data, span + HASHED_BYTES, np.minimum)
         return np.flatnonzero((least == hashes[:-span]) | (least == hashes[span:]))
 
-    def repeats_within(self, dictionary: DataFrame, size: int) -> DataFrame:
-        """Sort the suffixes that fit into a ``phrase``, and store those that an earlier one equals.
-
-        The phrases have ``size`` bytes in all, a unique ``rank``, and the ``row`` and ``at`` of their place.
-        """
-        parts = max(4 * shuffle_partitions(dictionary.sparkSession), size // _TEXT_BYTES_PER_PART)
-        phrases = dictionary.select("rank", "phrase")
+    def repeats_within(self, parsed: ParsedCorpus) -> DataFrame:
+        """Sort the dictionary's suffixes of at least ``length`` bytes, and store those that an earlier one equals."""
+        [size] = parsed.parse.where("is_first").agg(F.sum("size")).first()
+        parts = max(4 * shuffle_partitions(parsed.parse.sparkSession), (size or 0) // _TEXT_BYTES_PER_PART)
+        phrases = parsed.dictionary.where(F.length("phrase") >= self.length).select("rank", "phrase")
         marks = _by_part(phrases, lambda batches: self._send_marks(batches, parts), _MARK, _recurring_marks)
         by_phrase = marks.groupBy(F.col("row").alias("rank"))
         wanted = by_phrase.agg(F.expr("collect_list(struct(at, near, far, anchor)) AS marks"))
-        repeats = self._repeats(dictionary.join(wanted.hint("merge"), "rank"), self._cut_stretches, marks, [])
+        repeats = self._repeats(parsed.with_phrases(wanted), self._cut_stretches, marks, [])
         release(marks)
         return repeats
 

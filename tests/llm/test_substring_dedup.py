@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 
 from farehouse.llm import queries
-from farehouse.llm.prefix_free import Parser
+from farehouse.llm.prefix_free import Parser, joining_in_place
 from farehouse.llm.substring_dedup import dedup_substrings
 from farehouse.llm.suffix_order import SuffixSorter
+from tests.comparison import final_plan
 from tests.llm.brute_force import without_repeats
 from tests.llm.samples import LONG, REPEATED, by_id, documents, keeps_clashes, odd_documents, prose
 
@@ -44,15 +45,19 @@ def test_the_dictionary_is_distinct_and_sorted_and_the_parse_spells_the_corpus(s
     """The first passage is so frequent that its phrases fill several tasks of the sort."""
     texts = {n: prose(30, seed=n if n % 10 == 0 else 1) for n in range(400)}
     parser = Parser(width=10, spacing=100, depth=20)
-    dictionary, parse, _ = parser.parse(documents(spark, texts).selectExpr("doc_id AS row", "binary(text) AS text"))
-    ranks, phrases, *firsts = zip(*sorted(dictionary.collect()))
-    assert ranks == tuple(range(1, len(set(phrases)) + 1)) and list(phrases) == sorted(phrases, key=lambda p: p[:20])
+    parsed = parser.parse(documents(spark, texts).selectExpr("doc_id AS row", "binary(text) AS text"))
+    ranks, phrases, *firsts = zip(*sorted(parsed.dictionary.drop("task").collect()))
+    assert len(ranks) == len(set(ranks)) == len(set(phrases))
+    assert list(phrases) == sorted(phrases, key=lambda p: p[:20])
 
     spelled, earliest = dict.fromkeys(texts, b""), {}
-    for row, at, _, rank, is_first, _ in sorted(parse.collect()):
-        spelled[row] += phrases[rank - 1][parser.width if at else 0 :]
+    for row, at, _, rank, is_first, _ in sorted(parsed.parse.collect()):
+        spelled[row] += phrases[ranks.index(rank)][parser.width if at else 0 :]
         assert is_first == (earliest.setdefault(rank, (row, at)) == (row, at))
     assert spelled == {n: text.encode() for n, text in texts.items()} and earliest == dict(zip(ranks, zip(*firsts)))
+    with joining_in_place(spark):
+        plan = final_plan(parsed.with_phrases(spark.range(9).toDF("rank")))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
 
 
 def test_strings_with_equal_hashes_are_told_apart(spark):
