@@ -23,19 +23,12 @@ from farehouse.llm.corpus import let, whole_text
 _POSITION_BITS = 28
 _POSITION = 2**_POSITION_BITS - 1
 _HEX_DIGITS = 4
-_LONGEST_WORD_BYTES = 32
+# A whole run of up to 32 characters between white space, or else one character.
+_WORD = r"(?<!\S)\S{1,32}+(?!\S)|\S"
 # Elements dealt for each one that is selected.
 _SUPPLY = 4
 
 
-def _long_runs_spelled_out(words: Column) -> Column:
-    def is_long(word: Column) -> Column:
-        return F.octet_length(word) > _LONGEST_WORD_BYTES
-
-    spelled = F.transform(words, lambda word: F.when(is_long(word), F.split(word, "")).otherwise(F.array(word)))
-    return F.when(F.exists(words, is_long), F.flatten(spelled)).otherwise(words)
-
-
 def _same_kmer(one: Column, other: Column) -> Column:
     return F.shiftright(one.bitwiseXOR(other), _POSITION_BITS) == 0
 
@@ -116,7 +109,7 @@ class OrderMinHash:
     def fingerprint(self, text: Column) -> Column:
         """Hex digits. Words are separated by white space, and a text of fewer than ``words`` is one k-mer.
 
-        Each character of a run of over 32 bytes is a word of its own.
+        Each character of a run of over 32 is a word of its own.
         """
 
         def of_kmers(kmers: Column) -> Column:
@@ -124,8 +117,8 @@ class OrderMinHash:
             selected = let(let(let(F.sort_array(placed), _numbered), self._dealt), self._selected)
             return let(selected, lambda positions: self._hashed_tuples(kmers, positions))
 
-        words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s"), "")
-        return let(let(let(words, _long_runs_spelled_out), self._kmers), of_kmers)
+        words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+        return let(let(words, self._kmers), of_kmers)
 
     def likeness(self, one: Column, other: Column) -> Column:
         """The share of entries in which two fingerprint columns agree; null if either is null."""

@@ -116,7 +116,7 @@ def order_minhash(text: str) -> str:
     def as_bytes(number: int, size: int = 8) -> bytes:
         return (number % 256**size).to_bytes(size, "little")
 
-    words = [word for run in text.split() for word in (run if len(run.encode()) > 32 else [run])]
+    words = [word for run in text.split() for word in (run if len(run) > 32 else [run])]
     kmers = [_chained_hash(*map(str.encode, words[at : at + 5])) for at in range(max(len(words) - 5, 0) + 1)]
     seen, entries = Counter(), defaultdict(list)
     for position, kmer in enumerate(kmers):
