@@ -25,6 +25,12 @@ def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     return min(2 ** (needed - 1).bit_length(), MOST_BUCKETS)
 
 
+def grown_bucket_count(present: int, rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """The ``present`` count until its buckets are twice too full. It then grows fourfold or more, up to Spark's
+    limit, so all the rewriting that a table's growth ever causes is proportional to its size."""
+    return needed if (needed := bucket_count(rows, rows_per_bucket)) > min(2 * present, MOST_BUCKETS - 1) else present
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     name = f"farehouse_{uuid.uuid4().hex}"
@@ -56,7 +62,7 @@ def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> DataFrame:
-    """Open a folder that ``write_bucketed`` wrote with the same key and number of buckets."""
+    """Open a folder, or a glob of folders, that ``write_bucketed`` wrote with the same key and number of buckets."""
     layout = f"CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {int(buckets)} BUCKETS"
     location = literal(qualified(spark, path))
     with _passing_name(spark) as name:

@@ -8,7 +8,7 @@
 
 Creating that one empty file is the whole commit. Nothing is renamed, so it is atomic on object stores too. A
 rollback is one more log entry. A version can take folders over from its parent, so a change to a few parts of
-a table writes only those.
+a table writes only those, and so does adding rows to it.
 """
 
 import json
@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse import storage
+from farehouse.functions.values import quoted
 from farehouse.operators.frames import literal_rows
 from farehouse.sources import buckets, datasets
 
 _LOG_ENTRY = re.compile(r"(\d+)-(publish|rollback)-(\d+)")
 # The name of the only part of a table that isn't divided by date.
 _WHOLE = ""
+# Every append adds a file to each bucket, so the newest parts are merged when a table has this many.
+MOST_PARTS = 16
 
 
 class VersionError(Exception):
@@ -70,19 +73,29 @@ class _StoredTable:
         if not paths:
             return storage.no_rows(spark, schema)
         if self.buckets:
-            return buckets.read_bucketed(spark, paths[0], schema, self.layout.bucket_by, self.buckets)
+            folders = paths[0] if len(paths) == 1 else f"{base}/{{{','.join(self.folders.values())}}}"
+            return buckets.read_bucketed(spark, folders, schema, self.layout.bucket_by, self.buckets)
         return datasets.read_dataset(spark, paths, self.layout.file_format, schema)
 
     def only(self, parts: Collection[str]) -> "_StoredTable":
         kept = sorted(self.folders.keys() & set(parts))
         return replace(self, folders={p: self.folders[p] for p in kept}, rows={p: self.rows[p] for p in kept})
 
+    def with_part(self, part: str, written: "_StoredTable") -> "_StoredTable":
+        """These parts and one more, in the buckets of the undivided table that was ``written`` for it."""
+        folders, rows = self.folders | {part: written.folders[_WHOLE]}, self.rows | {part: written.rows[_WHOLE]}
+        return replace(written, folders=folders, rows=rows)
+
 
 class Version(Mapping[str, DataFrame]):
-    """The tables of one version by name. They stay as they are, whatever is published later."""
+    """The tables of one version by name. They stay as they are, whatever is published later.
+
+    ``notes`` are JSON values that its writer left for the next one.
+    """
 
     def __init__(self, location: "VersionedTables", number: int, parent: int | None, label: str | None):
         self.location, self.number, self.parent, self.label = location, number, parent, label
+        self.notes: dict[str, object] = {}
         self._tables: dict[str, _StoredTable] = {}
         self._opened: dict[str, DataFrame] = {}
 
@@ -91,6 +104,9 @@ class Version(Mapping[str, DataFrame]):
             self._opened[name] = self._tables[name].read(self.location.spark, self.location.base)
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._tables
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
@@ -105,6 +121,14 @@ class Version(Mapping[str, DataFrame]):
         """The rows of some parts of a table. No other folder is listed."""
         return self._tables[name].only([str(day) for day in dates]).read(self.location.spark, self.location.base)
 
+    def appended(self, name: str) -> DataFrame:
+        """The rows that this very version appended to a table. No other folder is listed."""
+        return self.parts(name, [self._own_part])
+
+    @property
+    def _own_part(self) -> str:
+        return f"{self.number:09}"
+
 
 class Draft(Version):
     """A version that only its writer can see, until ``commit``."""
@@ -136,6 +160,58 @@ class Draft(Version):
             self._tables[name] = written
             self._opened.pop(name, None)
 
+    def append(
+        self,
+        tables: Mapping[str, DataFrame],
+        layouts: Mapping[str, Layout] | None = None,
+        rows_per_bucket: int = buckets.ROWS_PER_BUCKET,
+    ) -> None:
+        """Add rows to tables that aren't divided by date, checked as by ``write``. ``layouts`` is for new tables.
+
+        The rows go to the buckets that the tables have, so a table that grows daily still joins without a
+        shuffle. Stored rows are written again in two cases only, and earlier versions keep their files in both:
+        all of them when the tables have outgrown their buckets, and the newest when there are too many parts.
+        """
+        spark, given = self.location.spark, layouts or {}
+        layouts = {name: self._tables[name].layout if name in self else given.get(name, Layout()) for name in tables}
+        tables = {name: self._appendable(name, rows, layouts[name]) for name, rows in tables.items()}
+        counts = dict(zip(tables, storage.side_by_side(spark, *(rows.count for rows in tables.values()))))
+        stored = {name: self._tables.get(name, _StoredTable({}, layouts[name], None, {}, {})) for name in tables}
+        sizes = [sum(stored[name].rows.values()) + counts[name] for name in tables if layouts[name].bucket_by]
+        present = max((table.buckets or 0 for table in stored.values()), default=0)
+        shared = buckets.grown_bucket_count(present, max(sizes, default=0), rows_per_bucket)
+
+        def grown(name: str) -> _StoredTable:
+            table = self._merged(name, stored[name], shared)
+            if name in self and not counts[name]:
+                return table
+            written = self._write(name, tables[name], table.layout, {_WHOLE: counts[name]}, shared)
+            return table.with_part(self._own_part, written)
+
+        for name, table in zip(tables, storage.side_by_side(spark, *(partial(grown, name) for name in tables))):
+            self._tables[name] = table
+            self._opened.pop(name, None)
+
+    def _appendable(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
+        """The rows with their columns in the stored order."""
+        if layout.part_by:
+            raise ValueError(f"{name} is divided by date; write its parts instead")
+        if storage.exists(self.location.spark, f"{self.location.base}/version={self.number}/{name}"):
+            raise ValueError(f"this draft has written {name} already")
+        stored = StructType.fromJson(self._tables[name].schema) if name in self else rows.schema
+        if sorted((field.name, field.dataType.simpleString()) for field in stored) != sorted(rows.dtypes):
+            raise VersionError(f"{name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+        return rows.select(*map(quoted, stored.names))
+
+    def _merged(self, name: str, table: _StoredTable, shared: int) -> _StoredTable:
+        """The table in ``shared`` buckets, if it has any, and with room for one more part."""
+        outgrown = table.layout.bucket_by and table.buckets != shared
+        if not (parts := sorted(table.rows) if outgrown else parts_to_merge(table.rows)):
+            return table
+        rows = table.only(parts).read(self.location.spark, self.location.base)
+        written = self._write(f"{name}.merged", rows, table.layout, {_WHOLE: sum(map(table.rows.get, parts))}, shared)
+        return table.only(table.rows.keys() - parts).with_part(parts[0], written)
+
     def _write(self, name: str, rows: DataFrame, layout: Layout, counts: dict[str, int], shared: int) -> _StoredTable:
         folder = f"version={self.number}/{name}"
         path = f"{self.location.base}/{folder}"
@@ -153,12 +229,23 @@ class Draft(Version):
     def commit(self) -> Version:
         """Show all tables to readers at once. This raises if another version has become current meanwhile."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        manifest = json.dumps({"parent": self.parent, "label": self.label, "tables": tables}, indent=1)
-        storage.write_text(self.location.spark, self.location._manifest(self.number), manifest)
+        manifest = {"parent": self.parent, "label": self.label, "notes": self.notes, "tables": tables}
+        storage.write_text(self.location.spark, self.location._manifest(self.number), json.dumps(manifest, indent=1))
         self.location._record("publish", self.number, instead_of=self.parent)
         return self.location.open(self.number)
 
 
+def parts_to_merge(rows: Mapping[str, int]) -> list[str]:
+    """None while there is room. Else the two newest, and each older part that isn't larger than all of those
+    after it together, so that large parts are seldom written again."""
+    if len(parts := sorted(rows)) < MOST_PARTS:
+        return []
+    merged = [parts.pop(), parts.pop()]
+    while parts and rows[parts[-1]] <= sum(map(rows.get, merged)):
+        merged.append(parts.pop())
+    return merged[::-1]
+
+
 def _rows_by_part(rows: DataFrame, layout: Layout) -> dict[str, int]:
     if not layout.part_by:
         return {_WHOLE: rows.count()}
@@ -202,7 +289,8 @@ class VersionedTables:
         while not storage.mark(self.spark, f"{self.base}/version={number}/_BEGUN"):
             number += 1
         draft = Draft(self, number, parent, label)
-        draft._tables.update({} if amending is None else amending._tables)
+        if amending is not None:
+            draft.notes, draft._tables = dict(amending.notes), dict(amending._tables)
         return draft
 
     def current(self) -> int | None:
@@ -217,6 +305,7 @@ class VersionedTables:
             raise VersionError(f"{self.base} has no published version{'' if number is None else f' {number}'}")
         manifest = json.loads(storage.read_text(self.spark, self._manifest(number)))
         version = Version(self, number, manifest["parent"], manifest["label"])
+        version.notes = manifest.get("notes", {})
         for name, table in manifest["tables"].items():
             version._tables[name] = _StoredTable(**table | {"layout": Layout(**table["layout"])})
         return version

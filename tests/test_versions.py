@@ -8,7 +8,7 @@ import pytest
 from farehouse import storage
 from farehouse.__main__ import main
 from farehouse.sources import buckets, datasets
-from farehouse.sources.versions import Layout, VersionedTables, VersionError
+from farehouse.sources.versions import MOST_PARTS, Layout, VersionedTables, VersionError, parts_to_merge
 from tests.comparison import final_plan, rows_of
 from tests.rows import frame
 from tests.test_updates import Stopped, data_files
@@ -138,3 +138,48 @@ def test_the_bucket_of_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
 def test_bucket_counts_are_powers_of_two_that_grow_with_the_rows():
     sizes = [0, 1, 10**6, 10**6 + 1, 5 * 10**6, 10**12]
     assert list(map(buckets.bucket_count, sizes)) == [1, 1, 1, 2, 8, 2**16]
+
+
+def test_appended_tables_join_without_a_shuffle_while_parts_merge_and_buckets_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("farehouse.sources.versions.MOST_PARTS", 3)
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    versions, published = VersionedTables(reader, str(tmp_path / "the star's, grown")), [None]
+    layouts = dict.fromkeys(["all", "some"], LAYOUTS["facts"]) | {"notes": LAYOUTS["notes"]}
+    for first, stop, bucket_count in [(0, 150, 2), (150, 151, 2), (151, 152, 2), (152, 400, 2), (400, 410, 8)]:
+        draft, new = versions.draft(amending=published[-1]), reader.range(first, stop).selectExpr("id", "-id AS v")
+        reordered = new.select("v", "id") if first else new
+        draft.append({"all": new, "some": new.where("id % 2 = 0").drop("v"), "notes": reordered}, layouts, 100)
+        published.append(version := draft.commit())
+        plan = final_plan(joined := version["all"].join(version["some"], "id"))
+        assert plan.count(f"{bucket_count} out of {bucket_count}") == 2 and "Exchange" not in plan
+        assert sorted(rows_of(joined)) == [(n, -n) for n in range(0, stop, 2)]
+        assert version.appended("all").count() == stop - first
+
+    assert sorted(rows_of(version["notes"])) == [(n, -n) for n in range(410)]
+    assert [earlier["all"].count() for earlier in published[1:]] == [150, 151, 152, 400, 410]
+    rewritten = {path.parent.name: reader.read.parquet(str(path)).count() for path in tmp_path.rglob("all.merged")}
+    assert rewritten == {"version=4": 2, "version=5": 400}
+
+
+def test_an_append_of_other_columns_or_to_a_table_just_written_is_refused(spark, versions):
+    draft = versions.draft(amending=versions.open())
+    with pytest.raises(VersionError, match="holds struct"):
+        draft.append({"facts": frame(spark, [(1, 2)], "id bigint, mark int")})
+    draft.append(tables(spark, "b", 1))
+    with pytest.raises(ValueError, match="already"):
+        draft.append(tables(spark, "c", 1))
+    assert marks(versions.open()) == dict.fromkeys(LAYOUTS, "aaa")
+    assert marks(draft.commit()) == dict.fromkeys(LAYOUTS, "abaa")
+
+
+def test_ten_years_of_daily_appends_leave_few_parts_and_rewrite_a_row_a_few_times():
+    parts, count, rewritten, daily = {}, 0, 0, 10**6
+    for day in range(3650):
+        before, count = count, buckets.grown_bucket_count(count, (day + 1) * daily)
+        if merged := sorted(parts) if count != before else parts_to_merge(parts):
+            parts[merged[0]] = sum(map(parts.pop, merged))
+            rewritten += parts[merged[0]]
+        parts[f"{day:09}"] = daily
+        assert len(parts) <= MOST_PARTS and sum(parts.values()) <= 2 * count * buckets.ROWS_PER_BUCKET
+    assert rewritten < 10 * sum(parts.values())
