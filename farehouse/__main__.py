@@ -19,6 +19,7 @@ from farehouse.session import create_session
 from farehouse.sources.folders import PIECE_BYTES
 from farehouse.sources.versions import VersionedTables, VersionError
 from farehouse.warehouse import load, star
+from farehouse.warehouse.deliveries import DeliveredWarehouse
 from farehouse.warehouse.trip_csv import load_trip_csv
 from farehouse.warehouse.withdrawals import RevocableWarehouse
 
@@ -46,6 +47,7 @@ _JOB_OPTIONS = {
     "reload": {"type": date.fromisoformat, "help": "a date in the month to publish again"},
     "loads": {"type": date.fromisoformat, "nargs": "*", "help": "the dates whose loads to withdraw"},
     "miles": {"type": float, "help": "the distance beyond which a trip is long"},
+    "spellings": {"type": _spelling, "nargs": "+", "help": "the accepted times, beside those of earlier loads"},
     "url": {"help": "the JDBC address to load"},
     "jdbc": {"type": _read_options, "help": "a file of name=value lines with JDBC options such as the login"},
     "with_zones": {"action": "store_true", "default": None, "help": "also keep the trip dimension"},
@@ -79,8 +81,12 @@ def _parser() -> argparse.ArgumentParser:
 
     build = commands.add_parser("build", parents=[csv], help="build the star schema from CSV and JSON files")
     build.add_argument("zones", help="the column-oriented zone JSON file")
-    build.add_argument("warehouse", help="where to write")
-    build.add_argument("--strict", action="store_true", help="report a failed check, and then publish nothing")
+    update = commands.add_parser("update", parents=[csv], help="add newly delivered CSV and JSON files to the star")
+    update.add_argument("zones", help="a column-oriented zone JSON file or a folder of them")
+    update.add_argument("--through", **_JOB_OPTIONS["through"])
+    for command in (build, update):
+        command.add_argument("warehouse", help="where to write")
+        command.add_argument("--strict", action="store_true", help="report a failed check, and then publish nothing")
 
     versions = commands.add_parser("versions", help="list a warehouse's publications and rollbacks")
     rollback = commands.add_parser("rollback", help="make an earlier version of a warehouse current again")
@@ -124,6 +130,11 @@ def _results(spark: SparkSession, given: argparse.Namespace) -> list[DataFrame]:
             built = load.build_from_files(spark, given.trips, given.zones, given.warehouse, given.strict, *reading)
             refused = spark.read.parquet(f"{given.warehouse}/delivery_ledger").where("status <> 'loaded'")
             return [refused, built.report, built.long_trips]
+        case "update":
+            warehouse = DeliveredWarehouse(spark, given.warehouse, spellings=given.spellings)
+            warehouse.update_from(given.trips, given.zones, given.through, given.strict, given.piece_bytes)
+            results = [spark.read.parquet(f"{given.warehouse}/{name}") for name in ("quality_report", "long_trips")]
+            return [warehouse.file_ledger().where("status <> 'loaded'"), *results]
         case "compact":
             table = DatedTable(spark, given.table, given.column)
             table.compact(given.target_bytes)

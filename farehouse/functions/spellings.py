@@ -92,3 +92,11 @@ def spelling_index_sql(text: str, spellings: Sequence[str] = SPELLINGS) -> str:
         return f"int({is_twelve_hour_sql(text)})"
     cases = [f"WHEN {_reading_sql(text, one)} IS NOT NULL THEN {index}" for index, one in enumerate(spellings)]
     return f"CASE {' '.join(cases)} END"
+
+
+def spelling_pair_sql(first: str, second: str, spellings: Sequence[str] = SPELLINGS) -> str:
+    """One number for the spellings of two readable times. It stays the same when the list is extended."""
+    count = len(spellings)
+    place = f"{spelling_index_sql(first, spellings)} * {count} + {spelling_index_sql(second, spellings)}"
+    numbers = [b * b + a if a < b else a * a + a + b for a in range(count) for b in range(count)]
+    return place if numbers == sorted(numbers) else f"array({', '.join(map(str, numbers))})[{place}]"

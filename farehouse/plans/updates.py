@@ -1,9 +1,11 @@
 """Jobs that keep stored tables up to date. Run one again on the same output and it resumes."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.functions.spellings import SPELLINGS
 from farehouse.plans.inputs import LOAD_YEAR, Inputs
 from farehouse.reports import dashboard
 from farehouse.storage import output_folder
@@ -19,24 +21,31 @@ def daily_refresh(
     output: str | None = None,
     through: date | None = None,
     with_zones: bool = False,
+    spellings: Sequence[str] = SPELLINGS,
 ) -> DataFrame:
     """Add the feed's dates up to ``through`` to the warehouse, and return the ledger of all loads.
 
     ``with_zones``, given from the first run on, also keeps ``trips`` and ``locations`` from the lookup.
     """
-    data = Inputs(spark, data_dir)
-    warehouse = DailyWarehouse(spark, output_folder(spark, output), data.locations if with_zones else None)
+    data, base = Inputs(spark, data_dir), output_folder(spark, output)
+    warehouse = DailyWarehouse(spark, base, data.locations if with_zones else None, spellings=spellings)
     warehouse.start(data["raw_trips"])
     warehouse.refresh_from(data.path("trip_feed"), through)
     return warehouse.ledger()
 
 
 def update_star_from_deliveries(
-    spark: SparkSession, data_dir: str, output: str | None = None, through: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    through: date | None = None,
+    strict: bool = False,
+    spellings: Sequence[str] = SPELLINGS,
 ) -> DataFrame:
     """Bring the four star tables up to date from new trip files and zone exports, and return each trip's dates."""
-    data, warehouse = Inputs(spark, data_dir), DeliveredWarehouse(spark, output_folder(spark, output))
-    warehouse.update(data["trip_files"], data["zone_files"], through)
+    data = Inputs(spark, data_dir)
+    warehouse = DeliveredWarehouse(spark, output_folder(spark, output), spellings=spellings)
+    warehouse.update(data["trip_files"], data["zone_files"], through, strict)
     return warehouse.history()
 
 

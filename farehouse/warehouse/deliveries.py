@@ -5,21 +5,24 @@ are known, under their names of that moment. Since each zone's state is stored p
 dates is caught up in one pass, with the result of loading them one by one.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse import schemas, storage
 from farehouse.functions.times import pickup_date
-from farehouse.operators.checks import VERDICT, add_up
+from farehouse.operators.checks import VERDICT, add_up, raise_on_failure
 from farehouse.operators.frames import stack_named, union_all
 from farehouse.operators.ordered import as_of, number_rows
 from farehouse.quality.star import check_stored
 from farehouse.schemas import DELIVERY, HELD_TRIP, NAMING, ZONE_DAY
+from farehouse.sources import csv_files, folders
 from farehouse.warehouse import star, trip_files, zone_exports
-from farehouse.warehouse.loads import NumberedLoads
+from farehouse.warehouse.loads import Load, NumberedLoads
 from farehouse.warehouse.trips import RECORD, complete_records, rejected_rows, typed
 from farehouse.warehouse.zones import ATTRIBUTES, at_both_ends
 
@@ -27,6 +30,9 @@ _ENDS = {"pulocationid": "pickup_location", "dolocationid": "dropoff_location"}
 _LOAD_ORDER = ["loaded_on", *star.TRIP_ORDER, "spelling"]
 _DAYS_PER_BLOCK = 366
 _GROWING = ("payments", "admin", "trips")
+_FILE_ENTRY = """
+    file_id bigint, file_name string, status string, records bigint, accepted bigint, rejected bigint, fault_line bigint
+"""
 
 
 class DeliveredWarehouse(NumberedLoads):
@@ -36,32 +42,52 @@ class DeliveredWarehouse(NumberedLoads):
     ``delivery_ledger`` accounts for each file. ``held`` keeps the trips that had to wait for a zone.
     """
 
-    def update(self, files: DataFrame, exports: DataFrame, through: date | None = None) -> None:
-        """Load the deliveries up to ``through`` whose ids no earlier load has had, and check the tables."""
-        offered = {
-            "file": files.selectExpr("file_id AS delivery_id", "date(received_at) AS delivered_on"),
-            "export": exports.selectExpr("export_id AS delivery_id", "date(exported_at) AS delivered_on"),
-        }
-        in_time = stack_named(offered, "kind").where(F.col("delivered_on") <= (through or date.max))
-        due = storage.materialize(in_time.join(self.read("ledger", DELIVERY), ["kind", "delivery_id"], "left_anti"))
-        if not due.isEmpty():
-            load = self._finished_loads()
-            keyed, zone_days = storage.side_by_side(
-                self.spark,
-                lambda: self._load_files(_due_rows(files, "file_id", due.where("kind = 'file'")), load),
-                lambda: self._load_exports(_due_rows(exports, "export_id", due.where("kind = 'export'")), load),
-            )
-            self._add_trips(keyed, union_all([self.read("zone_days", ZONE_DAY), zone_days]), load)
-            storage.write_table(self._check_load(load), self._folder("checks", load))
-            storage.write_table(due, self._folder("ledger", load))
-            storage.release(keyed)
-        storage.release(due)
-        self._report()
+    def update(self, files: DataFrame, exports: DataFrame, through: date | None = None, strict: bool = False) -> None:
+        """Load the deliveries up to ``through`` whose ids no earlier load has had, and check the tables.
+
+        With ``strict``, a failed check raises once it is reported. Readers then keep the previous version, and
+        the deliveries stay due.
+        """
+        offered = {"file": files.select("file_id", "received_at"), "export": exports.select("export_id", "exported_at")}
+        due = self._due({kind: rows.toDF("delivery_id", "at") for kind, rows in offered.items()}, through)
+        self._load(
+            due,
+            lambda: _due_rows(files, "file_id", due.where("kind = 'file'")),
+            lambda: _due_rows(exports, "export_id", due.where("kind = 'export'")),
+            strict,
+        )
+
+    def update_from(
+        self,
+        trip_folder: str,
+        zone_folder: str,
+        through: date | None = None,
+        strict: bool = False,
+        piece_bytes: int = folders.PIECE_BYTES,
+    ) -> None:
+        """Like ``update``, from folders of trip CSV files of any size and of zone JSON files.
+
+        A delivery is a file's path, size and modification time, whose date in UTC is its date. Only the files
+        that are due are opened, and the others may be rotated away. A file whose quotes would garble its records
+        loads nothing, and ``delivery_ledger`` says why. Once it is mended, or added to, it is a new delivery, of
+        which the trips that aren't stored yet are loaded. Upload under a name that begins with an underscore
+        or a point, so that no half-written file is read.
+        """
+        identity = "xxhash64(uri, bytes, modified) AS delivery_id", "modified AS at", "path_id", "uri"
+        listed = {"file": trip_folder, "export": zone_folder}
+        offered = {kind: folders.list_files(self.spark, path).selectExpr(*identity) for kind, path in listed.items()}
+        due, read_csv = self._due(offered, through), partial(folders.read_csv_files, piece_bytes=piece_bytes)
+        files, exports = due.where("kind = 'file'"), due.where("kind = 'export'")
+        self._load(
+            due,
+            lambda: _due_files(read_csv, schemas.TRIP_FILES, "received_at", files),
+            lambda: _due_files(folders.read_json_files, schemas.ZONE_FILES, "exported_at", exports),
+            strict,
+        )
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The four star tables, as the finished loads left them."""
-        tables = {name: self.read(name, schemas.STAR[name]) for name in _GROWING}
-        return tables | {"locations": storage.read_or_empty(self.spark, f"{self.base}/locations", schemas.LOCATIONS)}
+    def file_ledger(self) -> DataFrame:
+        """What became of each delivered trip file, and for one with bad quotes, the line at which they show."""
+        return self.read("delivery_ledger", StructType.fromDDL(_FILE_ENTRY))
 
     def waiting(self) -> DataFrame:
         """The trips that no export has supplied both zones for yet."""
@@ -78,23 +104,56 @@ class DeliveredWarehouse(NumberedLoads):
             .select("tripid", "loaded_on", "named_on", "pickup_time", *_ENDS.values(), "distance", "total_amount")
         )
 
-    def _load_files(self, files: DataFrame, load: int) -> DataFrame:
+    def _due(self, offered: dict[str, DataFrame], through: date | None) -> DataFrame:
+        """Of each kind's ``delivery_id`` values and the times ``at`` which they came, those that are to be loaded."""
+        dated = stack_named(offered, "kind").withColumn("delivered_on", F.to_date("at"))
+        in_time = dated.where(F.col("delivered_on") <= (through or date.max))
+        return storage.materialize(in_time.join(self.read("ledger", DELIVERY), ["kind", "delivery_id"], "left_anti"))
+
+    def _load(
+        self, due: DataFrame, files: Callable[[], DataFrame], exports: Callable[[], DataFrame], strict: bool
+    ) -> None:
+        """Load, check and publish the ``due`` deliveries, whose contents the two functions read."""
+        verdicts = self.read("checks", VERDICT)
+        if due.isEmpty():
+            self._report(self.tables(), verdicts, strict)
+        else:
+            load = self._begin()
+            keyed, new_days = storage.side_by_side(
+                self.spark, lambda: self._load_files(files(), load), lambda: self._load_exports(exports(), load.number)
+            )
+            zone_days = union_all([self.read("zone_days", ZONE_DAY), new_days])
+            storage.side_by_side(
+                self.spark,
+                lambda: self._add_trips(keyed, zone_days, load),
+                lambda: load.draft.write({"locations": _last_said(zone_days).select(*schemas.LOCATIONS.names)}),
+                lambda: storage.write_table(due.select(*DELIVERY.names), self._folder("ledger", load.number)),
+            )
+            added = storage.write_table(self._check_load(load), self._folder("checks", load.number))
+            self._report(load.draft, verdicts.unionByName(added.select(*VERDICT.names)), strict)
+            load.draft.commit()
+            storage.release(keyed)
+        storage.release(due)
+
+    def _load_files(self, files: DataFrame, load: Load) -> DataFrame:
         """The files' new records under their ids, which don't depend on how dates are split among loads."""
-        delivery = trip_files.load(files, self._folder("deliveries", load))
+        delivery = trip_files.load(files, self._folder("deliveries", load.number))
 
         def key_new_records() -> DataFrame:
-            dated = delivery.accepted.join(files.selectExpr("file_id", "date(received_at) AS loaded_on"), "file_id")
-            firsts = complete_records(dated, "loaded_on").groupBy(*RECORD).agg(F.min("loaded_on").alias("loaded_on"))
+            dates = csv_files.first_pieces(files).selectExpr("file_id", "date(received_at) AS loaded_on")
+            records = complete_records(delivery.accepted.join(dates, "file_id"), "loaded_on", spellings=load.spellings)
+            firsts = records.groupBy(*RECORD).agg(F.min("loaded_on").alias("loaded_on"))
             arrivals = storage.materialize(firsts.select("*", pickup_date()))
-            first_id = self.read("admin", schemas.ADMIN).count()
-            keyed = number_rows(self._unstored(arrivals), _LOAD_ORDER, "tripid", first_id)
+            keyed = number_rows(self._unstored(arrivals), _LOAD_ORDER, "tripid", load.first_id)
             storage.release(arrivals)
             return keyed
 
-        set_aside = {"delivery_ledger": delivery.ledger(files), "rejected_trips": rejected_rows(delivery.accepted)}
-        return storage.side_by_side(
-            self.spark, key_new_records, lambda: storage.write_tables(set_aside, lambda name: self._folder(name, load))
-        )[0]
+        def set_aside() -> None:
+            rejected = rejected_rows(delivery.accepted, load.spellings)
+            books = {"delivery_ledger": delivery.ledger(files), "rejected_trips": rejected}
+            storage.write_tables(books, lambda name: self._folder(name, load.number))
+
+        return storage.side_by_side(self.spark, key_new_records, set_aside)[0]
 
     def _load_exports(self, exports: DataFrame, load: int) -> DataFrame:
         """What the exports last said of each zone on each day."""
@@ -103,7 +162,7 @@ class DeliveredWarehouse(NumberedLoads):
         days = _last_said(said, F.to_date("exported_at")).withColumn("seen_in", F.lit(load).cast("long"))
         return storage.write_table(days.select(*ZONE_DAY.names), self._folder("zone_days", load))
 
-    def _add_trips(self, keyed: DataFrame, zone_days: DataFrame, load: int) -> None:
+    def _add_trips(self, keyed: DataFrame, zone_days: DataFrame, load: Load) -> None:
         """Write the new trips' rows, and those of held trips whose last unknown zone came with this load."""
         new = typed(keyed, "tripid", "loaded_on")
         first_seen = F.expr("date(min(exported_at)) AS day"), F.expr("min(seen_in) AS load")
@@ -111,7 +170,8 @@ class DeliveredWarehouse(NumberedLoads):
         arrived = at_both_ends(new.select(*HELD_TRIP.names), known, how="left", day="day")
         is_known = "pickup_day IS NOT NULL AND dropoff_day IS NOT NULL"
         held = at_both_ends(self.read("held", HELD_TRIP), known, day="day", load="load")
-        ready = union_all([arrived.where(is_known), held.where(f"greatest(pickup_load, dropoff_load) = {load}")])
+        freed = held.where(F.greatest("pickup_load", "dropoff_load") == load.number)
+        ready = union_all([arrived.where(is_known), freed])
         ready = ready.withColumn("named_on", F.greatest("loaded_on", "pickup_day", "dropoff_day"))
 
         names = storage.materialize(_names_on(ready, zone_days))
@@ -127,28 +187,37 @@ class DeliveredWarehouse(NumberedLoads):
         self._write_load(load, keyed, star.trip_tables(new, None) | tables)
         storage.release(known, names)
 
-    def _check_load(self, load: int) -> DataFrame:
+    def _check_load(self, load: Load) -> DataFrame:
         """What a load's written rows add to each verdict, so that no later run has to read them again."""
-        folders = {name: self._folder(name, load) for name in _GROWING}
-        added = {name: storage.read_table(self.spark, path, schemas.STAR[name]) for name, path in folders.items()}
-        clashes = [self._ids_stored_before(name, rows) for name, rows in added.items()] if load else []
+        added = {name: load.draft.appended(name) for name in _GROWING}
+        clashes = [self._ids_stored_before(name, rows) for name, rows in added.items()] if load.number else []
         return union_all([check_stored(added), *clashes]).repartition(1)
 
     def _ids_stored_before(self, name: str, added: DataFrame) -> DataFrame:
         """The range of the new ids lets the scan skip nearly all earlier files."""
         first, last = added.agg(F.min("tripid"), F.max("tripid")).first()
-        earlier = self.read(name, schemas.STAR[name]).where(F.col("tripid").between(F.lit(first), F.lit(last)))
+        earlier = self.versions.open()[name].where(F.col("tripid").between(F.lit(first), F.lit(last)))
         check = "'unique_key' AS check_name", f"'{name}' AS table_name", "'tripid' AS column_name"
         return earlier.join(added, "tripid", "left_semi").selectExpr(*check, "count(DISTINCT tripid) AS observed")
 
-    def _report(self) -> None:
-        current = _last_said(self.read("zone_days", ZONE_DAY)).select(*schemas.LOCATIONS.names)
-        storage.write_table(current, f"{self.base}/locations")
-        tables = self.tables()
-        before_any_load = check_stored(tables | {name: tables[name].limit(0) for name in _GROWING})
-        report = add_up(before_any_load.unionByName(self.read("checks", VERDICT)))
+    def _report(self, tables: Mapping[str, DataFrame], verdicts: DataFrame, strict: bool) -> None:
+        before_any_load = check_stored({**tables, **{name: tables[name].limit(0) for name in _GROWING}})
+        report = add_up(before_any_load.unionByName(verdicts))
         results = {"quality_report": report, "long_trips": star.long_trips(tables)}
-        storage.write_tables(results, lambda name: f"{self.base}/{name}")
+        written = storage.write_tables(results, lambda name: f"{self.base}/{name}")
+        if strict:
+            raise_on_failure(written["quality_report"])
+
+
+def _due_files(
+    read: Callable[[SparkSession, list[str]], DataFrame], schema: StructType, time: str, due: DataFrame
+) -> DataFrame:
+    """Open the files that are due, and give their rows the id and the time of their delivery."""
+    if not (paths := [storage.exact_path(uri) for (uri,) in due.select("uri").collect()]):
+        return storage.no_rows(due.sparkSession, schema)
+    key = schema.names[0]
+    contents = read(due.sparkSession, paths).withColumnRenamed(key, "path_id").drop(time)
+    return contents.join(due.selectExpr("path_id", f"delivery_id AS {key}", f"at AS {time}"), "path_id").drop("path_id")
 
 
 def _due_rows(deliveries: DataFrame, key: str, due: DataFrame) -> DataFrame:

@@ -1,41 +1,93 @@
-"""Warehouses that grow by numbered loads.
+"""Warehouses that grow by numbered loads, each of which is one version of the star.
 
-A load writes ``<table>/load=<n>`` and writes its ledger entries last. A load without them doesn't
-count, and the next run takes its number and replaces its folders.
+A load appends to the bucketed star tables of a draft, and writes its own books to ``<table>/load=<n>``. Committing
+the draft finishes it. Until then no reader sees any of it, and the next run takes its number and replaces its
+books. The same goes for a load that is rolled back, so what it had received is due again.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farehouse import storage
+from farehouse import schemas, storage
+from farehouse.functions.spellings import SPELLINGS
 from farehouse.functions.times import pickup_month
 from farehouse.operators.incremental import distinct_dates, on_dates, unseen
+from farehouse.sources.versions import Draft, Version, VersionedTables, VersionError
+from farehouse.warehouse import star
 from farehouse.warehouse.trips import RECORD
 
 
+@dataclass(frozen=True)
+class Load:
+    """A load under way, with the first ``tripid`` that it gives out and the time spellings that it accepts."""
+
+    number: int
+    draft: Draft
+    first_id: int
+    spellings: Sequence[str]
+
+
 @dataclass(frozen=True)
 class NumberedLoads:
-    """Tables under ``base``. One is ``records``: each trip as written, against which later ones are checked."""
+    """Tables under ``base``. One is ``records``: each trip as written, against which later ones are checked.
+
+    A load accepts the time spellings of the loads before it, and after those ``spellings``. So a text that was
+    readable once always names the same time, and its trip is recognised when it is sent again.
+    """
 
     spark: SparkSession
     base: str
+    spellings: Sequence[str] = field(default=SPELLINGS, kw_only=True)
+
+    @property
+    def versions(self) -> VersionedTables:
+        return VersionedTables(self.spark, self.base)
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The rows that finished loads added to a table."""
+        if table in schemas.STAR:
+            return self.tables()[table]
         with_load = StructType(list(schema)).add("load", "long")
         rows = storage.read_or_empty(self.spark, f"{self.base}/{table}", with_load)
-        return rows.where(F.col("load") < self._finished_loads()).drop("load")
+        return rows.where(F.col("load") < len(self._finished_loads())).drop("load")
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The four star tables, all as the same load left them. One that no load has written is empty."""
+        current, empty = self._current() or {}, partial(storage.no_rows, self.spark)
+        return {name: current[name] if name in current else empty(schema) for name, schema in schemas.STAR.items()}
+
+    def _current(self) -> Version | None:
+        return None if (number := self.versions.current()) is None else self.versions.open(number)
 
     def _folder(self, table: str, load: int) -> str:
         return f"{self.base}/{table}/load={load}"
 
-    def _finished_loads(self) -> int:
-        begun = len(storage.partition_values(self.spark, f"{self.base}/ledger", "load"))
-        stopped = begun and not storage.is_written(self.spark, self._folder("ledger", begun - 1))
-        return begun - 1 if stopped else begun
+    def _finished_loads(self) -> list[int]:
+        """The version of each load that the current one rests on. This raises if their books aren't at hand."""
+        current, marks = self._current(), storage.modification_times(self.spark, f"{self.base}/begun")
+        if (current is not None and "loads" not in current.notes) or (not marks and self._has_books()):
+            raise VersionError(f"{self.base} holds a warehouse of another kind; load into a location of its own")
+        last_begun = dict(sorted(tuple(map(int, mark.split("-"))) for mark in marks))
+        versions = [last_begun[load] for load in range(0 if current is None else current.notes["loads"])]
+        if versions and max(versions) > current.number:
+            raise VersionError(f"version {current.number} of {self.base} was loaded over; it can only be read")
+        return versions
+
+    def _has_books(self) -> bool:
+        return storage.exists(self.spark, f"{self.base}/ledger")
+
+    def _begin(self) -> Load:
+        current, number = self._current(), len(self._finished_loads())
+        draft = self.versions.draft(f"load {number}", current)
+        spellings = list(dict.fromkeys([*draft.notes.get("spellings", []), *self.spellings]))
+        draft.notes |= {"loads": number + 1, "spellings": spellings}
+        storage.mark(self.spark, f"{self.base}/begun/{number}-{draft.number}")
+        return Load(number, draft, 0 if current is None else current.row_count("payments"), spellings)
 
     def _unstored(self, arrivals: DataFrame) -> DataFrame:
         """Only the stored records of the arrivals' pickup months are opened."""
@@ -44,10 +96,14 @@ class NumberedLoads:
         stored = self.read("records", StructType(list(arrivals.schema)).add("pickup_month", "date"))
         return unseen(arrivals, stored.where(in_reach), RECORD)
 
-    def _write_load(self, load: int, records: DataFrame, tables: dict[str, DataFrame]) -> None:
+    def _write_load(self, load: Load, records: DataFrame, tables: dict[str, DataFrame]) -> None:
+        """Append to the star tables among ``tables``. The others are books."""
         by_month = records.select("*", pickup_month())
+        growing = {name: rows for name, rows in tables.items() if name in star.LAYOUTS}
+        books = {self._folder(name, load.number): rows for name, rows in tables.items() if name not in growing}
         storage.side_by_side(
             self.spark,
-            lambda: storage.write_table(by_month, self._folder("records", load), ["pickup_month"]),
-            lambda: storage.write_tables(tables, lambda name: self._folder(name, load)),
+            lambda: load.draft.append(growing, star.LAYOUTS),
+            lambda: storage.write_table(by_month, self._folder("records", load.number), ["pickup_month"]),
+            *(partial(storage.write_table, rows, path) for path, rows in books.items()),
         )

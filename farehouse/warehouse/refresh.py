@@ -1,5 +1,6 @@
 """The daily refresh: adding each day's submissions to the warehouse without rebuilding it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,13 +16,13 @@ from farehouse.operators.incremental import distinct_dates, on_dates
 from farehouse.operators.ordered import number_rows
 from farehouse.schemas import LEDGER_ENTRY, TRIP_FEED
 from farehouse.warehouse import star
-from farehouse.warehouse.loads import NumberedLoads
+from farehouse.warehouse.loads import Load, NumberedLoads
 from farehouse.warehouse.trips import RECORD, complete_records, rejected_rows, typed
 
 _RECEIPT = "load_date date, receipt struct<submission_id: bigint, digest: bigint>, copies bigint"
 _FILE = ["_metadata.file_path AS path", "_metadata.file_size AS size", "_metadata.file_modification_time AS modified"]
 _FILE_KEY = ["path", "size", "modified"]
-_FILE_DATE = "path string, size bigint, modified timestamp, load_date date"
+_FILE_DATE = "path string, size bigint, modified timestamp, load_date date, version int"
 
 
 @dataclass(frozen=True)
@@ -57,11 +58,12 @@ class DailyWarehouse(NumberedLoads):
         """Fill the warehouse with the trips it begins with, unless that is already done."""
         if self._finished_loads():
             return
+        load = self._begin()
         if self.locations is not None:
-            storage.write_table(self.locations, f"{self.base}/locations")
-        records = complete_records(raw_trips).distinct().select("*", pickup_date())
-        keyed = self._store(records, load=0, first_id=0)
-        self._finish(0, keyed.selectExpr("count(*) AS added"))
+            load.draft.write({"locations": self.locations})
+        records = complete_records(raw_trips, spellings=load.spellings).distinct().select("*", pickup_date())
+        keyed = self._store(records, load)
+        self._finish(load, keyed.selectExpr("count(*) AS added"))
         storage.release(keyed)
 
     def refresh_from(self, feed_path: str, through: date | None = None) -> None:
@@ -72,6 +74,7 @@ class DailyWarehouse(NumberedLoads):
         """
         listing = self.spark.read.format("binaryFile").load(feed_path).selectExpr(*_FILE)
         finished = storage.read_or_empty(self.spark, f"{self.base}/finished_files", _FILE_DATE)
+        finished = finished.where(F.col("version").isin(self._finished_loads())).drop("version")
         fresh = listing.join(finished, _FILE_KEY, "left_anti")
         if not (fresh_paths := _paths(fresh)):
             return
@@ -84,6 +87,7 @@ class DailyWarehouse(NumberedLoads):
             due_files = union_all([held, still_there]).where(on_dates("load_date", dates))
             self._load(_dated(reader.parquet(*_paths(due_files))), dates)
             done = held.join(held.where(~is_due), "path", "left_anti")
+            done = done.withColumn("version", F.lit(self._finished_loads()[-1]))
             done.coalesce(1).write.mode("append").parquet(f"{self.base}/finished_files")
         storage.release(held)
 
@@ -98,20 +102,19 @@ class DailyWarehouse(NumberedLoads):
         self._load(dated, distinct_dates(dated.where(F.col("load_date") <= (through or date.max)), "load_date"))
 
     def _load(self, dated_feed: DataFrame, dates: list[date]) -> None:
-        load = self._finished_loads()
-        if not load:
+        if not self._finished_loads():
             raise FileNotFoundError(f"no warehouse has been started under {self.base}")
         due = storage.materialize(self._unreceived(dated_feed, dates))
         if not due.isEmpty():
-            first_id = self.read("ledger", LEDGER_ENTRY).agg(F.sum("added")).first()[0]
-            arrivals, receipts = _arrivals(due), due.select("load_date", "receipt", "copies")
-            repeated = rejected_rows(due).withColumn("copies", F.expr("explode(sequence(1, copies))"))
+            load = self._begin()
+            arrivals, receipts = _arrivals(due, load.spellings), due.select("load_date", "receipt", "copies")
+            repeated = rejected_rows(due, load.spellings).withColumn("copies", F.expr("explode(sequence(1, copies))"))
             set_aside = repeated.drop("receipt", "copies")
             keyed, rejected, _ = storage.side_by_side(
                 self.spark,
-                lambda: self._store(self._unstored(arrivals), load, first_id),
-                lambda: storage.write_table(set_aside, self._folder("rejected", load)),
-                lambda: storage.write_table(receipts, self._folder("receipts", load)),
+                lambda: self._store(self._unstored(arrivals), load),
+                lambda: storage.write_table(set_aside, self._folder("rejected", load.number)),
+                lambda: storage.write_table(receipts, self._folder("receipts", load.number)),
             )
             added = F.count("*").alias("added"), cents_sum("total_amount").alias("added_cents")
             figures = [
@@ -138,15 +141,16 @@ class DailyWarehouse(NumberedLoads):
             .drop("count")
         )
 
-    def _store(self, records: DataFrame, load: int, first_id: int) -> DataFrame:
-        keyed = number_rows(records, [*star.TRIP_ORDER, "spelling"], "tripid", first_id)
+    def _store(self, records: DataFrame, load: Load) -> DataFrame:
+        keyed = number_rows(records, [*star.TRIP_ORDER, "spelling"], "tripid", load.first_id)
         self._write_load(load, keyed, star.trip_tables(typed(keyed, "tripid"), self.locations))
         return keyed
 
-    def _finish(self, load: int, figures: DataFrame) -> None:
-        """Write a load's ledger entries, in which the figures that aren't given are 0."""
+    def _finish(self, load: Load, figures: DataFrame) -> None:
+        """Write a load's ledger entries, in which the figures that aren't given are 0, and publish it."""
         blank = storage.no_rows(self.spark, LEDGER_ENTRY)
-        storage.write_table(union_all([blank, figures]).fillna(0).coalesce(1), self._folder("ledger", load))
+        storage.write_table(union_all([blank, figures]).fillna(0).coalesce(1), self._folder("ledger", load.number))
+        load.draft.commit()
 
 
 def _paths(files: DataFrame) -> list[str]:
@@ -158,7 +162,7 @@ def _dated(feed: DataFrame) -> DataFrame:
     return feed if "load_date" in feed.columns else feed.withColumn("load_date", F.to_date("received_at"))
 
 
-def _arrivals(due: DataFrame) -> DataFrame:
+def _arrivals(due: DataFrame, spellings: Sequence[str]) -> DataFrame:
     """The distinct complete records, each with the first date that brought it."""
-    records = complete_records(due, "load_date").groupBy(*RECORD).agg(F.min("load_date").alias("load_date"))
-    return storage.materialize(records.select("*", pickup_date()))
+    records = complete_records(due, "load_date", spellings=spellings).groupBy(*RECORD)
+    return storage.materialize(records.agg(F.min("load_date").alias("load_date")).select("*", pickup_date()))

@@ -9,7 +9,6 @@ from farehouse import schemas
 from farehouse.functions.times import duration, hour_start, weekend
 from farehouse.operators.ordered import number_rows
 from farehouse.sources.versions import Layout, VersionedTables
-from farehouse.storage import read_table
 from farehouse.warehouse.zones import at_both_ends
 
 _TIMES = ["pickup_time", "dropoff_time"]
@@ -94,12 +93,9 @@ def star_tables(keyed: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
 
 
 def read_star(spark: SparkSession, base: str, version: int | None = None) -> dict[str, DataFrame]:
-    """The four tables of the warehouse under ``base``: one version of them, or those that daily loads add to."""
-    versions = VersionedTables(spark, base)
-    if version is None and versions.current() is None:
-        return {name: read_table(spark, f"{base}/{name}", schema) for name, schema in schemas.STAR.items()}
-    opened = versions.open(version)
-    return {name: opened[name] for name in schemas.STAR}
+    """The star tables that one version of the warehouse under ``base`` has, by default the current one."""
+    opened = VersionedTables(spark, base).open(version)
+    return {name: opened[name] for name in schemas.STAR if name in opened}
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
-from farehouse.functions.spellings import SPELLINGS, parse_time_sql, spelling_index_sql
+from farehouse.functions.spellings import SPELLINGS, parse_time_sql, spelling_pair_sql
 from farehouse.functions.times import DURATION_S
 from farehouse.functions.values import in_range_sql, is_float, literal, missing_sql, usable_sql
 from farehouse.schemas import CLEAN_NAMES, CLEAN_TRIP, RAW_TIME_COLUMNS, TRIP_VALUES
@@ -57,8 +57,7 @@ def complete_records(raw: DataFrame, *keep: str, spellings: Sequence[str] = SPEL
     The time texts are replaced by their parsed values and one number for their ``spelling``. That
     loses nothing and makes the rows that deduplication shuffles a fifth narrower.
     """
-    pickup, dropoff = (spelling_index_sql(name, spellings) for name in RAW_TIME_COLUMNS)
-    spelling = f"{pickup} * {len(spellings)} + {dropoff}"
+    spelling = spelling_pair_sql(*RAW_TIME_COLUMNS, spellings)
     times = ", ".join(f"{parse_time_sql(name, spellings)} AS {CLEAN_NAMES[name]}" for name in RAW_TIME_COLUMNS)
     others = [f"{field.name} AS {CLEAN_NAMES.get(field.name, field.name)}" for field in _OTHER_FIELDS]
     # As a plain projection, the parsing would be copied into every filter on a time.

@@ -50,7 +50,7 @@ def test_deliveries_in_steps_with_a_stop_name_each_trip_when_its_zones_are_known
     warehouse = DeliveredWarehouse(spark, str(tmp_path))
     warehouse.update(*inputs, through=june(2))
     assert warehouse.waiting().count() == 2
-    first_load = data_files(tmp_path / "payments") | data_files(tmp_path / "trips")
+    first_load = data_files(tmp_path / "version=1" / "payments") | data_files(tmp_path / "version=1" / "trips")
     with stopping_at("write_table", "/ledger/"):
         warehouse.update(*inputs, through=june(3))
     assert warehouse.tables()["trips"].count() == 1
@@ -63,7 +63,7 @@ def test_deliveries_in_steps_with_a_stop_name_each_trip_when_its_zones_are_known
         (2, june(2), None, None, None),
         (3, june(4), june(4), "Renamed", "Zone 2"),
     ]
-    assert first_load <= data_files(tmp_path)
+    assert first_load and first_load <= data_files(tmp_path)
     assert storage.partition_values(spark, f"{tmp_path}/ledger", "load") == ["0", "1"]
     assert rows_of(warehouse.tables()["locations"].select("zone")) == [("Last",), ("Zone 2",), ("Zone 3",)]
     sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("rejected_trips", "invalid_exports")]
