@@ -18,11 +18,13 @@ from farehouse.llm.substring_dedup import dedup_substrings
 from farehouse.llm.token_alignment import align_tokens, score_links
 from farehouse.llm.tokenizer_files import read_tokenizer
 from farehouse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from farehouse.llm.vectors import Grid
 from farehouse.llm.whitening import whiten
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 WHITENED_COMPONENTS = 32
+EMBEDDING_GRID = Grid(scale=64, offset=1_000_000)
 SHARDS = 40
 QUALITY_THRESHOLD = 0.3
 URL_RULES = (
@@ -146,17 +148,11 @@ def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``deviation`` is the exact squared distance from the mean, times n squared; null if that exceeds 64 bits.
     An entry too large for the grid's 64 bits makes its vector unusable, like one that is not finite.
     """
-    on_grid = f"transform(embedding, c -> IF(abs(c) < {2**56}D, floor(64 * double(c)) + 1000000, NULL)) AS x"
-    result = whiten(table(spark, sf_dir, "embeddings").selectExpr("vec_id", on_grid), "x", WHITENED_COMPONENTS)
-    n = F.lit(result.fit.weight).cast("long")
-    sums = F.lit(list(map(str, result.fit.sums))).try_cast("array<long>")
-    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
-    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap)))
-    per_vector = result.rows.select("vec_id", deviation.alias("deviation"), "whitened")
-    return per_vector.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+    result = whiten(table(spark, sf_dir, "embeddings"), components=WHITENED_COMPONENTS, grid=EMBEDDING_GRID)
+    return result.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
-        n.alias("n"),
+        F.lit(result.fit.weight).cast("long").alias("n"),
         "deviation",
         "whitened",
         F.get(F.lit(result.fit.explained).cast("array<double>"), "place").alias("explained"),

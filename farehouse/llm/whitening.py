@@ -1,6 +1,6 @@
 """PCA whitening of embeddings, from a covariance that weighs each distinct vector by its multiplicity.
 
-Identical vectors are grouped first, and all arithmetic runs on the groups: one pass for the weighted mean, one
+Vectors are packed and grouped first, and all arithmetic runs on the groups: one pass for the weighted mean, one
 in which each task multiplies its centred vectors, and one that whitens each of them. The results are joined back
 to the rows, a much-repeated vector in several tasks. Only sums and one square matrix reach the driver.
 """
@@ -16,11 +16,10 @@ from pyspark.sql.types import IntegralType
 
 from farehouse.functions.values import quoted
 from farehouse.llm.corpus import freeing_shuffles, join_counted
+from farehouse.llm.vectors import Grid, Space, packed
 from farehouse.operators.frames import union_all
 from farehouse.storage import materialize, release
 
-_CELLS_AT_ONCE = 2**20
-
 
 @dataclass(frozen=True)
 class Whitening:
@@ -49,6 +48,18 @@ class Whitening:
         """Whiten the rows of a matrix."""
         return (vectors - _mean(self.sums, self.weight)) @ (self.axes / np.sqrt(self.variances))
 
+    def deviations(self, vectors: np.ndarray) -> pa.Array:
+        """Each row's squared distance from the mean, times ``weight`` squared, which makes it whole for integer
+        vectors. For those it is exact, or null if it exceeds 64 bits."""
+        centred = vectors - _mean(self.sums, self.weight)
+        if vectors.dtype != np.int64:
+            return pa.array(np.square(self.weight * centred).sum(axis=1))
+        floors, rests = np.array([divmod(total, self.weight) for total in self.sums]).T
+        # Integers wrap around. Doubles tell whether they did, except near 2 ** 63, where the sign does.
+        wrapped = np.square(self.weight * (steps := vectors - floors) - rests).sum(axis=1)
+        rounded = np.square(float(self.weight) * steps - rests).sum(axis=1)
+        return pa.array(wrapped, mask=(wrapped < 0) | (rounded > 1.5 * 2**63) | (np.abs(centred).max(axis=1) > 2**62))
+
 
 @dataclass(frozen=True)
 class Whitened:
@@ -64,28 +75,33 @@ def _mean(sums: list[int] | list[float], weight: int) -> np.ndarray:
     return np.array([total / weight for total in sums])
 
 
-def _matrices(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches of bounded size, each with its ``vector`` column as a matrix of doubles."""
-    rows = max(_CELLS_AT_ONCE // dimensions, 1)
-    for part in (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows)):
-        yield part, part["vector"].flatten().to_numpy().reshape(-1, dimensions).astype(np.float64)
+def _exact_sums(weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Weighted sums as Python integers. Entries are added up 16 bits at a time, so that nothing overflows."""
+    limbs = {shift: vectors >> shift & 0xFFFF for shift in (0, 16, 32)} | {48: vectors >> 48}
+    return sum(np.einsum("r,rd->d", weights, limb).astype(object) << shift for shift, limb in limbs.items())
 
 
-def _sums(groups: DataFrame) -> list[int] | list[float]:
+def _sums(groups: DataFrame, space: Space) -> list[int] | list[float]:
     """The sum of ``weight`` times ``vector``."""
-    is_integral = isinstance(groups.schema["vector"].dataType.elementType, IntegralType)
-    entries = groups.select("weight", F.posexplode("vector"))
-    total = F.sum(F.col("col").cast("decimal(19, 0)" if is_integral else "double") * F.col("weight"))
-    return [(int if is_integral else float)(value) for _, value in sorted(entries.groupBy("pos").agg(total).collect())]
+    number, add, sql_type = (int, _exact_sums, "decimal(38, 0)") if space.is_integral else (float, np.dot, "double")
+
+    def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, vectors in space.matrices(batches):
+            sums = add(batch["weight"].to_numpy(), vectors).tolist()
+            totals = pa.array(sums, pa.decimal128(38) if space.is_integral else pa.float64())
+            yield pa.record_batch({"place": np.arange(space.dimensions), "total": totals})
+
+    partial = groups.select("vector", "weight").mapInArrow(subtotals, f"place long, total {sql_type}")
+    return [number(total) for _, total in sorted(partial.groupBy("place").sum("total").collect())]
 
 
-def _covariance(groups: DataFrame, mean: np.ndarray, weight: int) -> np.ndarray:
+def _covariance(groups: DataFrame, space: Space, mean: np.ndarray, weight: int) -> np.ndarray:
     """Vectors are centred before they are multiplied, so an offset that dwarfs their spread costs no precision."""
-    size = len(mean)
+    size = space.dimensions
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
-        for batch, vectors in _matrices(batches, size):
+        for batch, vectors in space.matrices(batches):
             centred = vectors - mean
             total += (centred.T * batch["weight"].to_numpy()) @ centred
         cells = np.flatnonzero(np.tril(total))
@@ -97,11 +113,11 @@ def _covariance(groups: DataFrame, mean: np.ndarray, weight: int) -> np.ndarray:
     return lower + np.tril(lower, -1).T
 
 
-def _fit(groups: DataFrame, weight: int, components: int | None) -> Whitening:
-    if not (sums := _sums(groups)):
+def _fit(groups: DataFrame, space: Space, weight: int, components: int | None) -> Whitening:
+    if not (sums := _sums(groups, space)):
         return Whitening(0, [], np.zeros((0, 0)), np.zeros(0), 0.0)
     mean = _mean(sums, weight)
-    covariance = _covariance(groups, mean, weight)
+    covariance = _covariance(groups, space, mean, weight)
     variances, axes = np.linalg.eigh(covariance)
     # Rounding, of the matrix or of the mean, can explain a variance below this. Whitening would only inflate it.
     precision = len(sums) * np.finfo(float).eps
@@ -111,32 +127,27 @@ def _fit(groups: DataFrame, weight: int, components: int | None) -> Whitening:
     return Whitening(weight, sums, (axes * signs)[:, kept], variances[kept], float(np.trace(covariance)))
 
 
-def _whitened(groups: DataFrame, fit: Whitening) -> DataFrame:
+def _whitened(groups: DataFrame, space: Space, fit: Whitening) -> DataFrame:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, vectors in _matrices(batches, max(len(fit.sums), 1)):
+        for batch, vectors in space.matrices(batches):
             bounds = np.arange(len(batch) + 1, dtype=np.int32) * len(fit.variances)
             whitened = pa.ListArray.from_arrays(bounds, fit.apply(vectors).ravel())
-            yield batch.select(["digest", "copies"]).append_column("whitened", whitened)
+            results = {"whitened": whitened, "deviation": fit.deviations(vectors)}
+            yield pa.record_batch({"digest": batch["digest"], "copies": batch["copies"]} | results)
 
-    return groups.mapInArrow(project, "digest binary, copies long, whitened array<double>")
+    deviation = "long" if space.is_integral else "double"
+    return groups.mapInArrow(project, f"digest binary, copies long, whitened array<double>, deviation {deviation}")
 
 
-def _identity_error(whitened: DataFrame, weight: int) -> float:
-    if not (sums := _sums(whitened)):
+def _identity_error(whitened: DataFrame, fit: Whitening) -> float:
+    if not (space := Space(len(fit.variances))).dimensions:
         return 0.0
-    return float(np.abs(_covariance(whitened, _mean(sums, weight), weight) - np.eye(len(sums))).max())
+    covariance = _covariance(whitened, space, _mean(_sums(whitened, space), fit.weight), fit.weight)
+    return float(np.abs(covariance - np.eye(space.dimensions)).max())
 
 
-def _finite(vector: Column, is_integral: bool) -> Column:
-    """The vector, or null if it is empty or has an entry that is no finite number. Adding zero turns -0.0 into 0.0."""
-    if is_integral:
-        return F.when((F.size(vector) > 0) & F.forall(vector, lambda entry: entry.isNotNull()), vector)
-    is_finite = F.forall(vector, lambda entry: F.abs(entry) < float("inf"))
-    return F.when((F.size(vector) > 0) & is_finite, F.transform(vector, lambda entry: entry + 0))
-
-
-def _digest(vector: Column) -> Column:
-    return F.unhex(F.sha2(F.coalesce(vector.cast("string"), F.lit("")), 256)).alias("digest")
+def _digest() -> Column:
+    return F.expr("unhex(sha2(concat(binary(length || ':'), vector), 256)) AS digest")
 
 
 def whiten(
@@ -145,33 +156,36 @@ def whiten(
     components: int | None = None,
     count_copies: bool = True,
     id_column: str = "vec_id",
+    grid: Grid | None = None,
 ) -> Whitened:
     """Fit a whitening on all vectors of a column, and add each row's first ``components`` as ``whitened``.
 
     A distinct vector weighs as much as it has rows, or with ``count_copies`` off, one. ``id_column`` only spreads
-    the rows of a repeated vector over tasks; its values may be null or repeat.
-
-    Every row stays. A vector that is null or empty, has a null or non-finite entry, or isn't of the commonest
-    length (the longest, in a tie) takes no part in the fit and gets null. Directions without variance are left
-    out, so few or equal vectors give fewer components, or none. Axes of equal variance are some orthonormal basis
-    of their space, the same for all rows. Other columns pass through, except one called ``whitened``. An empty
-    table gives an empty table and a fit without components.
+    the rows of a repeated vector over tasks; its values may be null or repeat. With a ``grid``, all of this is
+    done to the vectors' places on it. Each row also gets its ``deviation``, as ``Whitening.deviations`` has it.
+
+    Every row stays. A vector that is null or empty, has an entry that is null, not finite or off the grid, or isn't
+    of the commonest length (the longest, in a tie) takes no part in the fit and gets nulls. Directions without
+    variance are left out, so few or equal vectors give fewer components, or none. Axes of equal variance are some
+    orthonormal basis of their space, the same for all rows. Other columns pass through, unless they are named
+    like a result. An empty table gives an empty table and a fit without components.
     """
-    vector = _finite(F.col(quoted(column)), isinstance(rows.schema[column].dataType.elementType, IntegralType))
+    is_integral = grid is not None or isinstance(rows.schema[column].dataType.elementType, IntegralType)
+    others = F.struct(*map(quoted, rows.drop("whitened", "deviation").columns)).alias("others")
+    keyed = rows.select(others, F.col(quoted(id_column)).alias("id"), packed(F.col(quoted(column)), grid).alias("key"))
+    keyed = keyed.select("others", "id", "key.*")
     fit_weight = (F.col("copies") if count_copies else F.lit(1).cast("long")).alias("weight")
     with freeing_shuffles(rows.sparkSession):
-        counted = rows.groupBy(vector.alias("vector")).agg(F.count("*").alias("copies"))
-        distinct = materialize(counted.select(_digest(F.col("vector")), F.array_size("vector").alias("length"), "*"))
+        distinct = materialize(keyed.groupBy("length", "vector").agg(F.count("*").alias("copies")))
         lengths = distinct.where("length > 0").groupBy("length").agg(F.sum("copies").alias("rows"), F.sum(fit_weight))
         length, _, weight = lengths.orderBy(F.desc("rows"), F.desc("length")).first() or (0, 0, 0)
-        fits = F.col("length").eqNullSafe(length)
-        fit = _fit(distinct.where(fits).select("vector", fit_weight), weight, components)
-        left_out = distinct.where(~fits).select("digest", "copies")
-        results = materialize(union_all([_whitened(distinct.where(fits), fit), left_out]))
+        space, fits = Space(length, is_integral, grid.offset if grid else 0), F.col("length") == (length or -1)
+        fit = _fit(distinct.where(fits).select("vector", fit_weight), space, weight, components)
+        named = distinct.select(_digest(), "*")
+        left_out = named.where(~fits).select("digest", "copies")
+        results = materialize(union_all([_whitened(named.where(fits), space, fit), left_out]))
         release(distinct)
-        error = _identity_error(results.select(F.col("whitened").alias("vector"), fit_weight).dropna(), weight)
+        error = _identity_error(results.select(F.col("whitened").alias("vector"), fit_weight).dropna(), fit)
 
-    others = F.struct(*map(quoted, rows.drop("whitened").columns)).alias("others")
-    keyed = rows.select(others, _digest(vector), F.col(quoted(id_column)).alias("id"))
-    joined = join_counted(keyed, results, ["digest"], "copies", F.col("id"))
-    return Whitened(joined.select("others.*", "whitened"), fit, error)
+    joined = join_counted(keyed.select("others", "id", _digest()), results, ["digest"], "copies", F.col("id"))
+    return Whitened(joined.select("others.*", "whitened", "deviation"), fit, error)

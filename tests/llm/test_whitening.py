@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm import queries
-from farehouse.llm.whitening import whiten
+from farehouse.llm.vectors import Grid, Space, pack
+from farehouse.llm.whitening import Whitening, whiten
 from farehouse.operators.frames import literal_rows
 from tests.llm.samples import keeps_clashes, with_clashes
 
@@ -75,3 +76,45 @@ def test_without_variance_there_are_no_components(spark, vectors, whitened):
     result = whiten(vectors_in(spark, vectors))
     assert [row.whitened for row in result.rows.collect()] == whitened
     assert result.fit.explained == [] and result.identity_error == 0
+
+
+@pytest.mark.parametrize(
+    "entries, widths",
+    [
+        ([0, 127, -128, 128, -(2**15), 2**15, 2**31, -(2**63), 2**63 - 1], [1, 1, 1, 2, 2, 4, 8, 8, 8]),
+        ([0.0, -0.0, 0.5, 0.1, 1e300, 5e-324], [4, 4, 4, 8, 8, 8]),
+    ],
+)
+def test_packing_loses_nothing_and_depends_on_no_other_row(entries, widths):
+    vectors = [[entry, entries[0], entries[0]] for entry in entries]
+    together = pack(pa.array([[entries[1]], None, [], [None], *vectors]).slice(1))
+    assert together.field("length").to_pylist() == [0] * 3 + [3] * len(vectors)
+    assert together[3:].to_pylist() == [pack(pa.array([vector]))[0].as_py() for vector in vectors]
+    packed = together.field("vector")[3:]
+    assert [len(one) // 3 for one in packed.to_pylist()] == widths and len(packed.unique()) == len(set(entries))
+    assert Space(3, isinstance(entries[0], int)).unpack(packed).tolist() == vectors
+
+
+def test_the_grid_rounds_down_and_has_no_place_for_huge_entries():
+    packed = pack(pa.array([[-0.01, 0.99], [-0.25, 0.75], [1e308, 0.0], [2.0**60, 0.0]]), Grid(4, 100))
+    assert packed.field("length").to_pylist() == [2, 2, 0, 0]
+    assert Space(2, True, 100).unpack(packed.field("vector")[:2]).tolist() == [[99, 103]] * 2
+
+
+@pytest.mark.parametrize("weight, mean", [(1, 0), (3, 2**62), (7, -(2**63)), (10**9, 10**6)])
+def test_deviations_are_exact_up_to_the_last_value_that_fits(weight, mean):
+    sums, edge = [weight * mean + weight // 2, 0], int(2**31.5) // weight
+    steps = [0, 1, *range(edge - 2, edge + 3), 2**32 // weight, 2**32, 2**63 - 1 - mean]
+    vectors = [[mean + step, other] for step in steps for other in (0, -1, 2**16)]
+    exact = [sum((weight * x - total) ** 2 for x, total in zip(vector, sums)) for vector in vectors]
+    found = Whitening(weight, sums, np.eye(2), np.ones(2), 2.0).deviations(np.array(vectors))
+    assert found.to_pylist() == [value if value < 2**63 else None for value in exact]
+    assert 0 < found.null_count < len(found)
+
+
+def test_integer_sums_are_exact_beyond_64_bits_and_lengths_are_told_apart(spark):
+    # The last two vectors pack into the same two bytes.
+    vectors = [[2**63 - 1, -(2**63)]] * 5 + [[-3, 70_000], [1, 1], [257]]
+    result = whiten(literal_rows(spark, list(enumerate(vectors)), "vec_id long, embedding array<long>"))
+    assert result.fit.sums == list(map(sum, zip(*vectors[:-1])))
+    assert [row.whitened is None for row in sorted(result.rows.collect())] == [False] * 7 + [True]
