@@ -9,7 +9,8 @@ Each text is tokenized once. What is kept of it for the corpus-wide counts is it
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched, chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ _SCORES = "n_best long, count_sum long, rare array<struct<pair: long, links: int
 _PLAIN_WORD = r"^ [\p{L}\p{N}\p{P}]+$"
 _WORDS_PER_LINE, _LINES_AT_ONCE = 16, 256
 _REMEMBERED_BYTES = 2**22
+_SLAB_BYTES, _SEARCHED_BYTES = 2**20, 2**12
 # An id pair, as A's id times 2 ** 32 plus B's, and the number of a document's links that hold it.
 _PAIR = np.dtype([("pair", "<i8"), ("links", "<i4")])
 
@@ -53,6 +55,18 @@ class _Tokens:
         return pd.DataFrame(columns, copy=False)
 
 
+class _Alignment(NamedTuple):
+    """The columns that ``align_tokens`` adds, for some texts."""
+
+    a_ids: pa.Array
+    b_ids: pa.Array
+    link_a: pa.Array
+    link_b: pa.Array
+    n_groups: np.ndarray
+    groups: pa.Array
+    pairs: pa.Array
+
+
 def _covering(asking: pd.DataFrame, other: pd.DataFrame) -> np.ndarray:
     """For each token, the other side's token that holds its first byte."""
     return pd.merge_asof(asking[["document", "start"]], other, on="start", by="document")["token"].to_numpy()
@@ -68,9 +82,8 @@ def _links(a: _Tokens, b: _Tokens) -> tuple[np.ndarray, np.ndarray]:
     return links >> 32, links & 0xFFFFFFFF
 
 
-def _packed(pairs: np.ndarray) -> bytes:
-    """The distinct pairs with their counts. Bytes of equal significance lie together, which compresses well."""
-    distinct, counts = np.unique(pairs, return_counts=True)
+def _packed(distinct: np.ndarray, counts: np.ndarray) -> bytes:
+    """Distinct pairs with their counts. Bytes of equal significance lie together, which compresses well."""
     records = np.empty(len(distinct), _PAIR)
     records["pair"], records["links"] = distinct, counts
     return records.view(np.uint8).reshape(-1, _PAIR.itemsize).tobytes("F")
@@ -91,6 +104,37 @@ def _single_spaces(text: bytes) -> np.ndarray:
     return at[~(blank_before | blank_after)]
 
 
+def _slabs(text: bytes) -> Iterator[bytes]:
+    """The text between single spaces that lie about a slab apart."""
+    start, searched = 0, _SLAB_BYTES
+    while searched < len(text):
+        # A space is judged by the three bytes before it and the one after.
+        spaces = _single_spaces(text[searched - 3 : searched + _SEARCHED_BYTES + 1]) + searched - 3
+        if cuts := spaces[spaces >= searched].tolist():
+            yield text[start : cuts[0]]
+            start = cuts[0] + 1
+        searched = start + _SLAB_BYTES if cuts else searched + _SEARCHED_BYTES
+    yield text[start:]
+
+
+def _joined(slabs: Iterator[_Alignment]) -> _Alignment:
+    """One text's alignment from those of its slabs. It has no tokens if one of them has none."""
+    ids, places, groups = (bytearray(), bytearray()), (bytearray(), bytearray()), bytearray()
+    n_groups, links = 0, pd.Series([], pd.Index([], np.int64), np.int64)
+    for slab in slabs:
+        if not slab.n_groups[0]:
+            return slab
+        for side, (new_ids, new_places) in enumerate([(slab.a_ids, slab.link_a), (slab.b_ids, slab.link_b)]):
+            places[side].extend((new_places.values.to_numpy() + len(ids[side]) // 4).tobytes())
+            ids[side].extend(new_ids.values.to_numpy().tobytes())
+        groups += (b";" if groups else b"") + slab.groups[0].as_buffer().to_pybytes()
+        records, n_groups = _unpacked(slab.pairs.to_pylist())[0], n_groups + slab.n_groups
+        links = links.add(pd.Series(records["links"], records["pair"]), fill_value=0)
+    lists = [_lists(np.array([0, len(held) // 4]), np.frombuffer(held, np.int32)) for held in (*ids, *places)]
+    spelled = pa.StringArray.from_buffers(1, pa.py_buffer(np.array([0, len(groups)], np.int32)), pa.py_buffer(groups))
+    return _Alignment(*lists, n_groups, spelled, pa.array([_packed(links.index, links)]))
+
+
 def _encode_each(side: Tokenizer, spaced: pa.Array) -> pa.Array:
     encoded = (side.encode([text[1:] for text in some]) for some in batched(spaced.to_pylist(), _LINES_AT_ONCE))
     return pa.array(chain.from_iterable(encoded), pa.list_(pa.int32()))
@@ -147,7 +191,20 @@ class _Aligner:
             kept, sizes = ids.filter(exact).flatten().to_numpy(), pc.if_else(exact, ids.value_lengths(), 0).to_numpy()
             yield _Tokens(kept, offsets(sizes), offsets(pc.binary_length(side.token_bytes).to_numpy()[kept]))
 
-    def align(self, texts: list[bytes]) -> list:
+    def align(self, texts: list[bytes]) -> _Alignment:
+        """Both sides end a token before a single space, so a long text is cut at some and aligned slab by slab."""
+        parts = []
+        for is_long, run in groupby(texts, lambda text: self.by_word and len(text) > _SLAB_BYTES):
+            if is_long:
+                parts += [_joined(self._align_whole([slab]) for slab in _slabs(text)) for text in run]
+            else:
+                parts.append(self._align_whole(list(run)))
+        if len(parts) == 1:
+            return parts[0]
+        joins = (np.concatenate if name == "n_groups" else pa.concat_arrays for name in _Alignment._fields)
+        return _Alignment(*(join(column) for join, column in zip(joins, zip(*parts))))
+
+    def _align_whole(self, texts: list[bytes]) -> _Alignment:
         a, b = self._tokens(texts)
         link_a, link_b = _links(a, b)
         ends = np.flatnonzero(a.byte_bounds[link_a + 1] == b.byte_bounds[link_b + 1])
@@ -162,7 +219,8 @@ class _Aligner:
         groups = pc.binary_join(_lists(first_group, pc.binary_join_element_wise(*spelled, "|")), ";")
         pairs = np.split(a.ids[link_a].astype(np.int64) << 32 | b.ids[link_b], first_link[1:-1])
         ids = _lists(a.first, a.ids), _lists(b.first, b.ids)
-        return [*ids, *places, np.diff(first_group), groups, list(map(_packed, pairs))]
+        packed = pa.array([_packed(*np.unique(own, return_counts=True)) for own in pairs], pa.binary())
+        return _Alignment(*ids, *places, np.diff(first_group), groups, packed)
 
 
 def align_tokens(documents: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFrame:
@@ -174,8 +232,9 @@ def align_tokens(documents: DataFrame, a: TokenizerFile, b: TokenizerFile) -> Da
     * ``pairs``: the links' id pairs, packed for ``count_links`` and ``score_links``.
 
     A null or empty text has no tokens, and neither has one that either side's tokens don't spell byte for byte.
-    A long text is aligned whole, in memory proportional to its length. Only ``text`` is read, so nulls elsewhere
-    pass and repeated rows get equal results. Clashing columns and empty tables follow the package's rules.
+    A long text is aligned to its end, about a megabyte at a time where single spaces allow it, so that little but
+    its result is held. Only ``text`` is read, so nulls elsewhere pass and repeated rows get equal results.
+    Clashing columns and empty tables follow the package's rules.
     """
     return with_fields(documents, per_text(whole_text(), _ALIGNMENT, lambda: _Aligner(a.load(), b.load()).align))
 

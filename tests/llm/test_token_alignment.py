@@ -98,6 +98,30 @@ def test_texts_are_encoded_whole_if_tokens_can_span_words(sides):
     assert list(by_word.align(texts)[4] > 0) == [True, False, False]
 
 
+@pytest.mark.parametrize("slab_bytes, searched_bytes", [(3, 1), (10, 4), (60, 4096)])
+def test_texts_that_are_cut_into_slabs_align_as_they_do_whole(sides, align, monkeypatch, slab_bytes, searched_bytes):
+    draw, aligner = random.Random(slab_bytes), token_alignment._Aligner(*(side.load() for side in sides))
+    texts = ["", "x" * 200, "ab", f"{'word ' * 30}lossy ▁ word", *(f"some{one} {one} end{one} x" for one in FRAGMENTS)]
+    texts += ["".join(draw.choices(FRAGMENTS, k=40)) for _ in range(40)]
+    whole = aligner.align([text.encode() for text in texts])
+    monkeypatch.setattr(token_alignment, "_SLAB_BYTES", slab_bytes)
+    monkeypatch.setattr(token_alignment, "_SEARCHED_BYTES", searched_bytes)
+    cut = aligner.align([text.encode() for text in texts])
+    assert sum(len(list(token_alignment._slabs(text.encode()))) > 1 for text in texts) > 20
+    rows = zip(*(column.to_pylist() for column in (*cut[:4], cut.groups)))
+    assert [(a, b, list(zip(*links)), groups) for a, b, *links, groups in rows] == list(map(align, texts))
+    assert cut.pairs == whole.pairs and list(cut.n_groups) == list(whole.n_groups)
+
+
+def test_a_text_of_several_slabs_is_scored_beside_short_ones(spark, sides, align, small_texts):
+    prose = " ".join(text for text in small_texts.values() if align(text)[0])
+    texts = ["before it", " ".join([prose] * (2**20 // len(prose) + 1)), "after it"]
+    rows = sorted(score_links(align_tokens(documents(spark, dict(enumerate(texts))).coalesce(1), *sides)).collect())
+    alignments = list(map(align, texts))
+    assert list(map(as_alignment, rows)) == alignments and rows[1].n_groups > 100_000
+    assert [(row.n_best, row.count_sum) for row in rows] == scored(alignments)[0]
+
+
 def test_odd_rows_and_tables_without_tokens(spark, sides, align):
     rows = score_links(align_tokens(odd_documents(spark).withColumn("_row", F.lit(7)), *sides)).collect()
     alignments = [align(row.text) for row in rows]
