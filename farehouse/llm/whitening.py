@@ -147,7 +147,8 @@ def _identity_error(whitened: DataFrame, fit: Whitening) -> float:
 
 
 def _digest() -> Column:
-    return F.expr("unhex(sha2(concat(binary(length || ':'), vector), 256)) AS digest")
+    """It is declared never null, or a join would add a null filter that packs every vector a second time."""
+    return F.expr("coalesce(unhex(sha2(concat(binary(length || ':'), vector), 256)), X'') AS digest")
 
 
 def whiten(

@@ -10,6 +10,7 @@ from farehouse.llm import queries
 from farehouse.llm.vectors import Grid, Space, pack
 from farehouse.llm.whitening import Whitening, whiten
 from farehouse.operators.frames import literal_rows
+from tests.comparison import final_plan
 from tests.llm.samples import keeps_clashes, with_clashes
 
 BROKEN = [None, [], [1.0, None, 2.0], [1.0, float("nan"), 2.0], [float("-inf"), 1.0, 2.0]]
@@ -58,6 +59,10 @@ def test_copies_weigh_as_asked_and_a_large_offset_costs_no_precision(spark, coun
     assert np.allclose(result.fit.explained, explained) and result.identity_error < 1e-9
 
 
+def test_rows_are_packed_once_on_their_way_to_the_join(spark, small_dir):
+    assert final_plan(queries.whitened_components(spark, small_dir)).count("ArrowEvalPython") == 1
+
+
 def test_odd_rows_stay_and_flat_directions_are_left_out(spark):
     # A square in a plane, whose two variances tie. Its corners come twice, one of them with a negative zero.
     square = [[0.0, 0.0, 7.0], [2.0, 0.0, 7.0], [0.0, 2.0, 7.0], [2.0, 2.0, 7.0]]
