@@ -8,7 +8,7 @@
 
 Creating that one empty file is the whole commit. Nothing is renamed, so it is atomic on object stores too. A
 rollback is one more log entry. A version can take folders over from its parent, so a change to a few parts of
-a table writes only those, and so does adding rows to it.
+a table writes only those, and so does adding rows to it. Of writers that commit at once, at most one succeeds.
 """
 
 import json
@@ -192,6 +192,11 @@ class Draft(Version):
             self._tables[name] = table
             self._opened.pop(name, None)
 
+    def leave_out(self, names: Collection[str]) -> None:
+        """Go on without tables that were taken over. Earlier versions keep them."""
+        self._tables = {name: table for name, table in self._tables.items() if name not in names}
+        self._opened = {}
+
     def _appendable(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
         """The rows with their columns in the stored order."""
         if layout.part_by:
@@ -343,12 +348,16 @@ class VersionedTables:
         return f"{self.base}/version={number}/manifest.json"
 
     def _log(self) -> list[_Entry]:
+        """Of entries with the same number the oldest counts. The others are of writers that lost to it."""
         names = storage.modification_times(self.spark, f"{self.base}/log")
-        matches = filter(None, map(_LOG_ENTRY.fullmatch, names))
-        return sorted(_Entry(int(match[1]), match[2], int(match[3]), names[match[0]]) for match in matches)
+        newest_first = sorted(names, key=lambda name: (names[name], name), reverse=True)
+        matches = {int(match[1]): match for match in map(_LOG_ENTRY.fullmatch, newest_first) if match}
+        return sorted(_Entry(entry, match[2], int(match[3]), names[match[0]]) for entry, match in matches.items())
 
     def _record(self, action: str, number: int, instead_of: int | None) -> None:
         log = self._log()
         if log and log[-1].version != instead_of:
             raise VersionError(f"version {log[-1].version} of {self.base} became current meanwhile")
-        storage.mark(self.spark, f"{self.base}/log/{len(log) + 1:06}-{action}-{number}")
+        entry = f"{log[-1].entry + 1 if log else 1:06}-"
+        if not storage.mark_first(self.spark, f"{self.base}/log/{entry}{action}-{number}", entry):
+            raise VersionError(f"another writer changed {self.base} meanwhile")

@@ -92,6 +92,23 @@ def mark(spark: SparkSession, path: str) -> bool:
     return files.createNewFile(located)
 
 
+def mark_first(spark: SparkSession, path: str, prefix: str) -> bool:
+    """``mark`` a step that others may be marking too, beside it under names with the same prefix, and say who won.
+
+    Each writer lists the folder after creating its file, so of any two the later sees the earlier, and takes its
+    own file back. That needs no lock and no rename. Two that see each other within one clock tick both lose.
+    """
+    folder, _, name = path.rpartition("/")
+    if not mark(spark, path):
+        return False
+    times = modification_times(spark, folder)
+    if all(at > times[name] for rival, at in times.items() if rival.startswith(prefix) and rival != name):
+        return True
+    files, located = _locate(spark.sparkContext, path)
+    files.delete(located, False)
+    return False
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that must not exist yet, without a Spark job."""
     files, located = _locate(spark.sparkContext, path)

@@ -1,7 +1,10 @@
 """Publishing tables as versions: what readers see around stops and rollbacks, and how buckets are joined."""
 
+import os
 from datetime import date
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
@@ -97,6 +100,41 @@ def test_of_two_writers_the_later_commit_fails(spark, versions):
     assert marks(versions.open()) == {"facts": "ccc", "notes": "ccc"}
 
 
+def test_of_writers_that_all_saw_the_same_log_at_most_one_commits(spark, tmp_path, monkeypatch):
+    versions, mark, together = VersionedTables(spark, str(tmp_path)), storage.mark, Barrier(4, timeout=30)
+
+    def mark_together(session, path):
+        if "/log/" in path:
+            together.wait()
+        return mark(session, path)
+
+    def committed(draft) -> int | None:
+        try:
+            return draft.commit().number
+        except VersionError:
+            return None
+
+    monkeypatch.setattr(storage, "mark", mark_together)
+    published = []
+    for _ in range(15):
+        commits = [partial(committed, versions.draft()) for _ in range(together.parties)]
+        winners = list(filter(None, storage.side_by_side(spark, *commits)))
+        published += winners
+        assert len(winners) <= 1 and versions.current() == max(published, default=None)
+    assert [int(entry.name.split("-")[2]) for entry in sorted(tmp_path.glob("log/0*"))] == published
+
+
+def test_the_entry_of_a_writer_that_lost_and_was_then_killed_is_passed_over(spark, tmp_path):
+    versions = VersionedTables(spark, str(tmp_path))
+    winner, loser = versions.draft(), versions.draft()
+    winner.commit()
+    os.utime(tmp_path / "log" / "000001-publish-1", (0, 0))
+    (tmp_path / "log" / f"000001-publish-{loser.number}").touch()
+    assert versions.current() == 1 and versions.unpublished() == [f"{tmp_path}/version=2"]
+    versions.draft().commit()
+    assert rows_of(versions.history().select("entry", "version")) == [(1, 1), (2, 3)]
+
+
 def test_an_amendment_writes_only_the_parts_that_it_changes(spark, tmp_path):
     versions, by_day = VersionedTables(spark, str(tmp_path)), {"days": Layout(part_by="day")}
     days, schema = [date(2020, 6, day) for day in (1, 2, 3)], "id bigint, mark string, day date"
