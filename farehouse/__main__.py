@@ -18,7 +18,7 @@ from farehouse.plans import catalog
 from farehouse.session import create_session
 from farehouse.sources.folders import PIECE_BYTES
 from farehouse.sources.versions import VersionedTables, VersionError
-from farehouse.warehouse import load, star
+from farehouse.warehouse import load, repair, star
 from farehouse.warehouse.deliveries import DeliveredWarehouse
 from farehouse.warehouse.trip_csv import load_trip_csv
 from farehouse.warehouse.withdrawals import RevocableWarehouse
@@ -80,18 +80,22 @@ def _parser() -> argparse.ArgumentParser:
     typing.add_argument("--extra-columns", help="the sender's own columns, as in 'note string, batch bigint'")
 
     build = commands.add_parser("build", parents=[csv], help="build the star schema from CSV and JSON files")
-    build.add_argument("zones", help="the column-oriented zone JSON file")
+    extend = commands.add_parser("append", parents=[csv], help="add another period's CSV files to a built star")
+    extend.add_argument("--name", required=True, help="what to call the load; a name is loaded only once")
+    for command in (build, extend):
+        command.add_argument("zones", help="the column-oriented zone JSON file")
     update = commands.add_parser("update", parents=[csv], help="add newly delivered CSV and JSON files to the star")
     update.add_argument("zones", help="a column-oriented zone JSON file or a folder of them")
     update.add_argument("--through", **_JOB_OPTIONS["through"])
-    for command in (build, update):
+    for command in (build, extend, update):
         command.add_argument("warehouse", help="where to write")
         command.add_argument("--strict", action="store_true", help="report a failed check, and then publish nothing")
 
     versions = commands.add_parser("versions", help="list a warehouse's publications and rollbacks")
     rollback = commands.add_parser("rollback", help="make an earlier version of a warehouse current again")
     withdraw = commands.add_parser("withdraw", help="take daily loads back out of a warehouse")
-    for command in (versions, rollback, withdraw):
+    mend = commands.add_parser("repair", help="publish a warehouse again without repeated or dangling trip ids")
+    for command in (versions, rollback, withdraw, mend):
         command.add_argument("warehouse", help="where the versions were published")
     rollback.add_argument("--to", type=int, help="the version, if not the one before the current")
     withdraw.add_argument("dates", type=date.fromisoformat, nargs="+", help="the dates of the faulty loads")
@@ -130,11 +134,18 @@ def _results(spark: SparkSession, given: argparse.Namespace) -> list[DataFrame]:
             built = load.build_from_files(spark, given.trips, given.zones, given.warehouse, given.strict, *reading)
             refused = spark.read.parquet(f"{given.warehouse}/delivery_ledger").where("status <> 'loaded'")
             return [refused, built.report, built.long_trips]
+        case "append":
+            options = given.name, given.strict, given.spellings, given.piece_bytes
+            growth = load.append_from_files(spark, given.trips, given.zones, given.warehouse, *options)
+            ledger = spark.read.parquet(f"{load.books_of(given.warehouse, given.name)}/delivery_ledger")
+            return [ledger.where("status <> 'loaded'"), growth]
         case "update":
             warehouse = DeliveredWarehouse(spark, given.warehouse, spellings=given.spellings)
             warehouse.update_from(given.trips, given.zones, given.through, given.strict, given.piece_bytes)
-            results = [spark.read.parquet(f"{given.warehouse}/{name}") for name in ("quality_report", "long_trips")]
-            return [warehouse.file_ledger().where("status <> 'loaded'"), *results]
+            report = spark.read.parquet(f"{given.warehouse}/quality_report")
+            return [warehouse.file_ledger().where("status <> 'loaded'"), report, star.long_trips(warehouse.tables())]
+        case "repair":
+            return [repair.repair_published(spark, given.warehouse).orderBy("table_name", "outcome")]
         case "compact":
             table = DatedTable(spark, given.table, given.column)
             table.compact(given.target_bytes)

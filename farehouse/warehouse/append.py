@@ -1,80 +1,103 @@
-"""Appending a load of trips to stored star tables, continuing their ids.
+"""Appending named loads of trips to a published star, continuing its ids.
 
-Each table keeps one folder per load, ``<table>/load=<name>``, so nothing stored is rewritten.
+A load is one version that adds rows to the buckets of the three trip tables. Readers get all of it or none, joins
+on ``tripid`` still shuffle nothing, and it can be rolled back. Its ids are reserved outside the versions, so those
+that readers may have seen before a rollback are never given to another load.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from farehouse import schemas, storage
+from farehouse import storage
+from farehouse.operators.checks import raise_on_failure
 from farehouse.operators.frames import union_all
+from farehouse.quality.star import check_load
+from farehouse.sources.versions import Version, VersionedTables
 from farehouse.warehouse import star
 
 TABLES = ("payments", "admin", "trips")
 
-_COPIED = "copied"
-_ID_RANGE = "first_id bigint, last_id bigint"
+# The note of a version that has the first and the last id of each load in it.
+_ID_RANGES = "appended"
 
+# Reads a load, if it turns out to be due: its trips as ``star.keyed_trips`` stores them, and its zone lookup.
+LoadReader = Callable[[], tuple[DataFrame, DataFrame]]
 
-def _folder(base: str, table: str, load: str) -> str:
-    return f"{base}/{table}/load={load}"
+
+def copy_tables(stored: Mapping[str, DataFrame], base: str) -> None:
+    """Start a warehouse from copies of existing tables, unless one is published there already."""
+    versions = VersionedTables(stored["payments"].sparkSession, base)
+    if versions.current() is None:
+        versions.publish(stored, star.LAYOUTS, "copied")
 
 
-def _write_missing(tables: Mapping[str, DataFrame], base: str, load: str) -> None:
-    missing = {
-        name: rows
-        for name, rows in tables.items()
-        if not storage.is_written(rows.sparkSession, _folder(base, name, load))
-    }
-    if missing:
-        storage.write_tables(missing, lambda name: _folder(base, name, load))
+def _load_name(version: Version) -> Column:
+    """The load that brought a row, or null if it was there before any."""
+    ranges = version.notes.get(_ID_RANGES, {})
+    names = [F.when(F.col("tripid").between(*ids), load) for load, ids in ranges.items()]
+    return F.coalesce(*names, F.lit(None).cast("string"))
 
 
 def read_loads(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """All rows of a table, with the name of the ``load`` that brought each."""
-    schema = StructType([*schemas.STAR[table], StructField("load", StringType())])
-    return storage.read_or_empty(spark, f"{base}/{table}", schema)
+    """All current rows of a table, with the name of the ``load`` that appended each, if one did."""
+    version = VersionedTables(spark, base).open()
+    return version[table].withColumn("load", _load_name(version))
+
+
+def _reserve_ids(stored: Version, load: str, size: int) -> int:
+    """The load's first id. A rerun gets the same one, provided that its trips fit and the ids are still free."""
+    spark, folder, own = stored.location.spark, f"{stored.location.base}/reserved_ids", quote(load, safe="")
+    marks = [mark.split("_", 2) for mark in storage.modification_times(spark, folder)]
+    earlier = max((int(first) for first, ids, name in marks if name == own and int(ids) >= size), default=None)
+    tables = [stored[name].select("tripid") for name in TABLES if name in stored]
+    ids = union_all([storage.no_rows(spark, "tripid bigint"), *tables])
+    in_earlier = F.lit(False) if earlier is None else F.col("tripid").between(earlier, earlier + size - 1)
+    greatest, taken = ids.agg(F.max("tripid"), F.count_if(in_earlier)).first()
+    if earlier is not None and not taken:
+        return earlier
+    first_id = max([0 if greatest is None else greatest + 1, *(int(first) + int(ids) for first, ids, _ in marks)])
+    storage.mark(spark, f"{folder}/{first_id}_{size}_{own}")
+    return first_id
 
 
-def copy_tables(stored: Mapping[str, DataFrame], base: str) -> None:
-    """Start a warehouse from copies of existing tables, unless that is already done."""
-    _write_missing(stored, base, _COPIED)
-
-
-def _reserve_ids(spark: SparkSession, base: str, load: str, size: int) -> int:
-    """The load's first id. It is stored before any trip is, so a rerun gets the same one."""
-    path = _folder(base, "id_ranges", load)
-    if storage.is_written(spark, path):
-        return storage.read_table(spark, path, _ID_RANGE).first().first_id
-    taken = [read_loads(spark, base, table).select("tripid") for table in TABLES]
-    reserved = storage.read_or_empty(spark, f"{base}/id_ranges", _ID_RANGE)
-    greatest = union_all([*taken, reserved.selectExpr("last_id AS tripid")]).agg(F.max("tripid")).first()[0]
-    first_id = 0 if greatest is None else greatest + 1
-    id_range = spark.range(1, numPartitions=1).selectExpr(
-        f"{first_id}L AS first_id", f"{first_id + size - 1}L AS last_id"
+def _publish_load(versions: VersionedTables, load: str, read: LoadReader, strict: bool) -> Version:
+    draft = star.draft_amendment(versions, f"append {load}")
+    keyed, locations = read()
+    first_id = _reserve_ids(draft, load, size := keyed.count())
+    added = star.trip_tables(keyed.withColumn("tripid", F.col("tripid") + first_id), locations)
+    storage.side_by_side(
+        versions.spark, lambda: draft.append(added, star.LAYOUTS), lambda: draft.write({"locations": locations})
     )
-    storage.write_table(id_range, path)
-    return first_id
+    if strict:
+        written = {name: draft.appended(name) for name in TABLES} | {"locations": draft["locations"]}
+        raise_on_failure(storage.write_table(check_load(keyed, written), f"{versions.base}/quality_report"))
+    draft.notes[_ID_RANGES] = draft.notes.get(_ID_RANGES, {}) | {load: [first_id, first_id + size - 1]}
+    storage.release(keyed)
+    return draft.commit()
+
+
+def append_trips(trips: DataFrame, locations: DataFrame, base: str, load: str, strict: bool = False) -> DataFrame:
+    """``append_load`` for clean trips and the lookup that names their zones."""
+    return append_load(trips.sparkSession, base, load, lambda: (star.keyed_trips(trips), locations), strict)
 
 
-def append_trips(trips: DataFrame, locations: DataFrame, base: str, load: str) -> DataFrame:
-    """Append clean trips as the load of that name, and report each table's growth.
+def append_load(spark: SparkSession, base: str, load: str, read: LoadReader, strict: bool = False) -> DataFrame:
+    """Append trips as the load of that name, and report each table's growth as read back.
 
-    Running a load again writes only the tables that it hasn't finished.
+    ``base`` may be empty, or hold a full load, copied tables or earlier appends. The lookup that names the new
+    trips becomes its ``locations``. If the current version has a load of this name, nothing is written, so after
+    a stop, call it again. With ``strict``, the new rows must pass the checks of a full load to be published.
     """
-    spark = trips.sparkSession
-    if not all(storage.is_written(spark, _folder(base, table, load)) for table in TABLES):
-        keyed = star.keyed_trips(trips)
-        first_id = _reserve_ids(spark, base, load, keyed.count())
-        keyed = keyed.withColumn("tripid", F.col("tripid") + first_id)
-        _write_missing(star.trip_tables(keyed, locations), base, load)
-    is_new = F.col("load") == load
+    versions = VersionedTables(spark, base)
+    version = None if versions.current() is None else versions.open()
+    if version is None or load not in version.notes.get(_ID_RANGES, {}):
+        version = _publish_load(versions, load, read, strict)
     return union_all(
-        read_loads(spark, base, table)
-        .select(F.when(is_new, F.col("tripid")).alias("new_id"))
+        version[table]
+        .select(F.when(_load_name(version) == load, F.col("tripid")).alias("new_id"))
         .selectExpr(
             f"'{table}' AS table_name",
             "count(*) - count(new_id) AS rows_before",

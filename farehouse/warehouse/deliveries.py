@@ -36,7 +36,7 @@ _FILE_ENTRY = """
 
 
 class DeliveredWarehouse(NumberedLoads):
-    """The star tables under ``base``, with the ``quality_report`` and ``long_trips`` of the latest run.
+    """The star tables under ``base``, each version of them with its ``quality_report`` and ``long_trips``.
 
     What can't be loaded is set aside in ``deliveries``, ``rejected_trips`` and ``invalid_exports``, and
     ``delivery_ledger`` accounts for each file. ``held`` keeps the trips that had to wait for a zone.
@@ -116,7 +116,9 @@ class DeliveredWarehouse(NumberedLoads):
         """Load, check and publish the ``due`` deliveries, whose contents the two functions read."""
         verdicts = self.read("checks", VERDICT)
         if due.isEmpty():
-            self._report(self.tables(), verdicts, strict)
+            report = storage.write_table(_report(self.tables(), verdicts), f"{self.base}/quality_report")
+            if strict:
+                raise_on_failure(report)
         else:
             load = self._begin()
             keyed, new_days = storage.side_by_side(
@@ -130,7 +132,10 @@ class DeliveredWarehouse(NumberedLoads):
                 lambda: storage.write_table(due.select(*DELIVERY.names), self._folder("ledger", load.number)),
             )
             added = storage.write_table(self._check_load(load), self._folder("checks", load.number))
-            self._report(load.draft, verdicts.unionByName(added.select(*VERDICT.names)), strict)
+            verdicts = verdicts.unionByName(added.select(*VERDICT.names))
+            report = star.add_findings(load.draft, _report(load.draft, verdicts))
+            if strict:
+                raise_on_failure(report)
             load.draft.commit()
             storage.release(keyed)
         storage.release(due)
@@ -200,13 +205,11 @@ class DeliveredWarehouse(NumberedLoads):
         check = "'unique_key' AS check_name", f"'{name}' AS table_name", "'tripid' AS column_name"
         return earlier.join(added, "tripid", "left_semi").selectExpr(*check, "count(DISTINCT tripid) AS observed")
 
-    def _report(self, tables: Mapping[str, DataFrame], verdicts: DataFrame, strict: bool) -> None:
-        before_any_load = check_stored({**tables, **{name: tables[name].limit(0) for name in _GROWING}})
-        report = add_up(before_any_load.unionByName(verdicts))
-        results = {"quality_report": report, "long_trips": star.long_trips(tables)}
-        written = storage.write_tables(results, lambda name: f"{self.base}/{name}")
-        if strict:
-            raise_on_failure(written["quality_report"])
+
+def _report(tables: Mapping[str, DataFrame], verdicts: DataFrame) -> DataFrame:
+    """The loads' ``verdicts`` added up, with those on the present locations."""
+    before_any_load = {name: tables[name].limit(0) for name in _GROWING} | {"locations": tables["locations"]}
+    return add_up(check_stored(before_any_load).unionByName(verdicts))
 
 
 def _due_files(

@@ -1,12 +1,13 @@
 """Full loads: from raw inputs to a written and checked star schema.
 
-The star tables are written as a new version, checked, and only then shown to readers, all four at once.
-Every other step replaces its own folder under the base location. So a load that stops leaves the previous
-star as it was, and is repaired by running it again.
+The star tables are written as a new version, checked, and only then shown to readers, all four at once and with
+their report and long trips. Every other step replaces its own folder under the base location. So a load that stops
+leaves the previous star as it was, and is repaired by running it again.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from farehouse.quality.star import check_load
 from farehouse.sources.datasets import write_datasets
 from farehouse.sources.folders import PIECE_BYTES, read_csv_files, read_json_files
 from farehouse.sources.versions import Layout, Version, VersionedTables
-from farehouse.storage import materialize, release, side_by_side, write_table, write_tables
-from farehouse.warehouse import star, trip_files, zone_exports
+from farehouse.storage import materialize, release, side_by_side, write_table
+from farehouse.warehouse import append, star, trip_files, zone_exports
 from farehouse.warehouse.trips import clean_trips, rejected_rows
 from farehouse.warehouse.zones import clean_locations
 
@@ -32,7 +33,7 @@ _STAGED_AS = {"trips": "csv", "locations": "json"}
 class Warehouse:
     """What a load wrote, as read back."""
 
-    tables: Version
+    tables: dict[str, DataFrame]
     report: DataFrame
     long_trips: DataFrame
 
@@ -58,11 +59,12 @@ def staging_summary(raw: dict[str, DataFrame], staged: Mapping[str, DataFrame])
 def _finish(keyed: DataFrame, locations: DataFrame, base: str, strict: bool) -> Warehouse:
     draft = VersionedTables(keyed.sparkSession, base).draft("full load")
     draft.write(star.star_tables(keyed, locations), star.LAYOUTS)
-    results = {"quality_report": check_load(keyed, draft), "long_trips": star.long_trips(draft)}
-    report, long_trips = write_tables(results, lambda name: f"{base}/{name}").values()
+    report = star.add_findings(draft, check_load(keyed, draft))
     if strict:
         raise_on_failure(report)
-    return Warehouse(draft.commit(), report, long_trips)
+    published = draft.commit()
+    tables = {name: draft[name] for name in published if name not in star.FINDINGS}
+    return Warehouse(tables, report, published["long_trips"])
 
 
 def build_warehouse(
@@ -103,6 +105,13 @@ def build_from_deliveries(
     ``delivery_ledger``. Incomplete trips go to ``rejected_trips`` and unreadable exports to
     ``invalid_exports``.
     """
+    return _finish(*_receive(delivered_trips, delivered_zones, base, spellings), base, strict)
+
+
+def _receive(
+    delivered_trips: DataFrame, delivered_zones: DataFrame, base: str, spellings: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The keyed trips and the lookup. What is set aside on the way, and the ledger, go under ``base``."""
     spark = delivered_trips.sparkSession
 
     def load_trips() -> DataFrame:
@@ -119,8 +128,7 @@ def build_from_deliveries(
         latest = clean_locations(zone_exports.rows(zone_exports.latest_valid(delivered_zones)))
         return write_table(latest, f"{base}/staged/locations")
 
-    keyed, locations = side_by_side(spark, load_trips, load_zones)
-    return _finish(keyed, locations, base, strict)
+    return tuple(side_by_side(spark, load_trips, load_zones))
 
 
 def build_from_files(
@@ -140,6 +148,34 @@ def build_from_files(
     return build_from_deliveries(*files, base, strict, spellings)
 
 
+def append_from_files(
+    spark: SparkSession,
+    trip_folder: str,
+    zone_file: str,
+    base: str,
+    name: str,
+    strict: bool = False,
+    spellings: Sequence[str] = SPELLINGS,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """Add files like those of ``build_from_files`` to a built warehouse as one load, and report its growth.
+
+    Its trips are taken to be new, like another year's. Its ledger and what it sets aside go to ``books_of``.
+    If the warehouse has a load of this ``name`` already, no file is opened.
+    """
+
+    def read() -> tuple[DataFrame, DataFrame]:
+        files = read_csv_files(spark, trip_folder, piece_bytes), read_json_files(spark, zone_file)
+        return _receive(*files, books_of(base, name), spellings)
+
+    return append.append_load(spark, base, name, read, strict)
+
+
+def books_of(base: str, name: str) -> str:
+    """The folder in which an appended load accounts for its files."""
+    return f"{base}/appends/load={quote(name, safe='')}"
+
+
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per star table, and the revenue that ``payments`` and ``trips`` each account for."""
     paid = tables["payments"].select("tripid", "total_amount")

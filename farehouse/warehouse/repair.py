@@ -3,11 +3,13 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import stack_named
-from farehouse.storage import materialize, side_by_side, write_tables
+from farehouse.sources.versions import Draft, VersionedTables
+from farehouse.storage import materialize, release, side_by_side
+from farehouse.warehouse import star
 
 
 def _versions(table: DataFrame) -> DataFrame:
@@ -50,18 +52,31 @@ def _judged(table: DataFrame, faulty: DataFrame) -> DataFrame:
 
 
 def repair(tables: Mapping[str, DataFrame], base: str) -> DataFrame:
-    """Write ``payments``, ``trips`` and ``admin`` again so that they pass the key checks.
+    """Publish ``payments``, ``trips`` and ``admin`` as one bucketed version in which they pass the key checks.
 
     Copies collapse to one row. Rows without an id, and all rows of an id that conflicts in any
     table or lacks its payment or admin row, go to ``<table>_quarantine`` with that ``outcome``.
     Returns the stored rows per table and outcome, and how many distinct rows were written for them.
     """
+    return _repair_into(star.draft_amendment(VersionedTables(tables["payments"].sparkSession, base), "repair"), tables)
+
+
+def repair_published(spark: SparkSession, base: str) -> DataFrame:
+    """``repair`` the current version under ``base`` while it is being read. A rollback undoes the repair."""
+    versions = VersionedTables(spark, base)
+    draft = star.draft_amendment(versions, f"repair version {versions.open().number}")
+    return _repair_into(draft, {role: draft[role] for role in star.LAYOUTS})
+
+
+def _repair_into(draft: Draft, tables: Mapping[str, DataFrame]) -> DataFrame:
     faulty = materialize(_faulty_ids(tables))
     steps = [partial(_judged, rows, faulty) for rows in tables.values()]
     judged = dict(zip(tables, side_by_side(faulty.sparkSession, *steps)))
     kept = {role: rows.where("outcome = 'kept'").select(*tables[role].columns) for role, rows in judged.items()}
     quarantined = {f"{role}_quarantine": rows.where("outcome <> 'kept'") for role, rows in judged.items()}
-    write_tables(kept | quarantined, lambda name: f"{base}/{name}")
+    draft.write(kept | quarantined, star.LAYOUTS)
+    draft.commit()
+    release(faulty)
     return (
         stack_named({role: rows.select("outcome", "copies") for role, rows in judged.items()})
         .groupBy("table_name", "outcome")

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse import schemas
+from farehouse import schemas, storage
 from farehouse.functions.times import duration, hour_start, weekend
 from farehouse.operators.ordered import number_rows
-from farehouse.sources.versions import Layout, VersionedTables
+from farehouse.sources.versions import Draft, Layout, VersionedTables, VersionError
 from farehouse.warehouse.zones import at_both_ends
 
 _TIMES = ["pickup_time", "dropoff_time"]
@@ -22,6 +22,9 @@ TRIP_COLUMNS = [*_TIMES, "pulocationid", "dolocationid", "distance", "passengers
 # The three large tables are bucketed alike, so that no question has to shuffle them to join them.
 LAYOUTS = dict.fromkeys(["payments", "admin", "trips"], Layout(bucket_by="tripid"))
 
+# What a load publishes beside its tables. Both describe that one version.
+FINDINGS = ("quality_report", "long_trips")
+
 # The code columns and the columns that hold their labels.
 CODE_LABELS = {
     "vendorid": "vendor_name",
@@ -98,6 +101,19 @@ def read_star(spark: SparkSession, base: str, version: int | None = None) -> dic
     return {name: opened[name] for name in schemas.STAR if name in opened}
 
 
+def draft_amendment(versions: VersionedTables, label: str) -> Draft:
+    """Begin a version with the current star's tables, if there is one, but without the findings about them.
+
+    A warehouse of daily loads is refused: its ledgers would no longer account for its rows.
+    """
+    current = None if versions.current() is None else versions.open()
+    if current is not None and ("loads" in current.notes or "loads" in current):
+        raise VersionError(f"{versions.base} holds daily loads; change it by loading, withdrawing or rolling back")
+    draft = versions.draft(label, current)
+    draft.leave_out(FINDINGS)
+    return draft
+
+
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make each table queryable under its name in this session, rebinding names in use."""
     for name, rows in tables.items():
@@ -115,6 +131,22 @@ def long_trips(tables: Mapping[str, DataFrame], miles: float = LONG_TRIP_MILES,
     return ask(tables, _FIRST_LONG_TRIPS, miles=float(miles), first=first)
 
 
+def add_findings(draft: Draft, verdicts: DataFrame) -> DataFrame:
+    """Give a load's draft its ``quality_report`` and ``long_trips``, to be published and rolled back with it.
+
+    The report also replaces ``<base>/quality_report``, so that a load that is held back leaves its reasons.
+    """
+    versions = draft.location
+    report, answer = storage.side_by_side(
+        versions.spark,
+        lambda: storage.write_table(verdicts, f"{versions.base}/quality_report"),
+        lambda: storage.materialize(long_trips({name: draft[name] for name in ("trips", "payments")})),
+    )
+    draft.write(dict(zip(FINDINGS, (report.coalesce(1), answer))))
+    storage.release(answer)
+    return draft["quality_report"]
+
+
 def pickup_time_dimension(trips: DataFrame) -> DataFrame:
     """Calendar attributes of every hour in which a trip starts, with its number of pickups."""
     hours = trips.groupBy(hour_start("pickup_time")).agg(F.count("*").alias("trips"))

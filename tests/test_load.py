@@ -78,7 +78,8 @@ def test_a_rerun_replaces_partial_output_with_the_right_tables(spark, awkward_di
         (tmp_path / folder).mkdir(parents=True)
         (tmp_path / folder / "part-half-written.parquet").write_text("made-up debris of a stopped run")
     loading.build_trip_warehouse(spark, awkward_dir, str(tmp_path))
-    written = star.read_star(spark, str(tmp_path)) | {"answer": spark.read.parquet(str(tmp_path / "long_trips"))}
+    answer = VersionedTables(spark, str(tmp_path)).open()["long_trips"]
+    written = star.read_star(spark, str(tmp_path)) | {"answer": answer}
     jobs = ["fact_payments", "dim_admin", "dim_trips", "dim_locations", "long_trips"]
     for rows, job in zip(written.values(), jobs, strict=True):
         assert_matches_sql(rows, open_tables(awkward_dir), catalog.statements()[job])

@@ -13,6 +13,7 @@ from farehouse.operators import incremental
 from farehouse.plans import catalog, updates
 from farehouse.plans.inputs import Inputs
 from farehouse.quality.star import check_stored, unshared_ids
+from farehouse.sources.versions import VersionedTables
 from farehouse.warehouse import append, monthly, star, zone_exports
 from farehouse.warehouse.amendments import AmendableTrips
 from farehouse.warehouse.refresh import DailyWarehouse
@@ -134,7 +135,7 @@ def test_only_scratch_tables_are_released(spark, tmp_path):
 
 
 def test_an_append_that_stopped_is_completed_and_then_adds_nothing(spark, awkward_dir, tmp_path):
-    with stopping_at("write_table", "admin/load=2020"):
+    with stopping_at("read_table", "version=2/admin"):
         updates.append_new_trips(spark, awkward_dir, str(tmp_path))
     updates.append_new_trips(spark, awkward_dir, str(tmp_path))
     finished_files = data_files(tmp_path)
@@ -146,7 +147,7 @@ def test_an_append_that_stopped_is_completed_and_then_adds_nothing(spark, awkwar
 def test_a_stopped_load_keeps_its_ids_while_another_overtakes_it(spark, tmp_path):
     lookup, base = frame(spark, [location(1), location(2)], schemas.LOCATIONS), str(tmp_path)
     first, second = cleaned(spark, [trip(), trip(lasting=9)]), cleaned(spark, [trip(lasting=5)])
-    with stopping_at("write_table", "(payments|admin|trips)/load"):
+    with stopping_at("read_table", "version=1/(payments|admin|trips)"):
         append.append_trips(first, lookup, base, "first")
     append.append_trips(second, lookup, base, "second")
     append.append_trips(first, lookup, base, "first")
@@ -157,11 +158,11 @@ def test_a_stopped_load_keeps_its_ids_while_another_overtakes_it(spark, tmp_path
 def test_repaired_tables_pass_the_key_checks_and_lose_no_row(spark, awkward_dir, tmp_path):
     updates.repair_stored_warehouse(spark, awkward_dir, str(tmp_path))
     stored = Inputs(spark, awkward_dir).stored(*append.TABLES)
-    repaired = {role: spark.read.parquet(str(tmp_path / role)) for role in stored}
+    repaired, version = star.read_star(spark, str(tmp_path)), VersionedTables(spark, str(tmp_path)).open()
     assert check_stored(repaired).where("NOT passed AND (column_name = 'tripid' OR column_name = '*')").isEmpty()
     assert unshared_ids(repaired).where("finding <> 'no_trip'").isEmpty()
     for role, rows in stored.items():
-        quarantined = spark.read.parquet(str(tmp_path / f"{role}_quarantine")).select(*rows.columns)
+        quarantined = version[f"{role}_quarantine"].select(*rows.columns)
         assert_same_rows(rows_of(repaired[role].union(quarantined)), rows_of(rows.distinct()))
 
 

@@ -68,7 +68,8 @@ def test_deliveries_in_steps_with_a_stop_name_each_trip_when_its_zones_are_known
     assert rows_of(warehouse.tables()["locations"].select("zone")) == [("Last",), ("Zone 2",), ("Zone 3",)]
     sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("rejected_trips", "invalid_exports")]
     assert sizes == [1, 1]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/long_trips")) == [(1, "Renamed", "Zone 3", 20.0, 10.8)]
+    assert rows_of(warehouse.versions.open()["long_trips"]) == [(1, "Renamed", "Zone 3", 20.0, 10.8)]
+    assert rows_of(warehouse.versions.open()["quality_report"]) == rows_of(check_stored(warehouse.tables()))
     assert spark.read.parquet(f"{tmp_path}/quality_report").where("NOT passed").isEmpty()
     assert rows_of(spark.read.parquet(f"{tmp_path}/quality_report")) == rows_of(check_stored(warehouse.tables()))
     assert warehouse._ids_stored_before("trips", frame(spark, [(1,), (2,)], "tripid long")).first().observed == 1
