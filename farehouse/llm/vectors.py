@@ -66,14 +66,19 @@ def pack(vectors: pa.Array, grid: Grid | None = None) -> pa.StructArray:
     return pa.StructArray.from_arrays([kept, pa.array(packed, pa.binary())], ["length", "vector"])
 
 
+def pack_in_slices(batches: Iterator[pa.Array], grid: Grid | None = None) -> Iterator[pa.StructArray]:
+    """``pack`` a bounded number of entries at a time."""
+    for batch in batches:
+        rows = max(CELLS_AT_ONCE // (pc.max(batch.value_lengths()).as_py() or 1), 1)
+        yield from (pack(batch.slice(first, rows), grid) for first in range(0, len(batch), rows))
+
+
 def packed(vector: Column, grid: Grid | None = None) -> Column:
     """``pack`` for a column of arrays of numbers."""
 
     @F.arrow_udf("length int, vector binary")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = max(CELLS_AT_ONCE // (pc.max(batch.value_lengths()).as_py() or 1), 1)
-            yield from (pack(batch.slice(first, rows), grid) for first in range(0, len(batch), rows))
+        yield from pack_in_slices(batches, grid)
 
     return apply(vector)
 

@@ -3,22 +3,26 @@
 Vectors are packed and grouped first, and all arithmetic runs on the groups: one pass for the weighted mean, one
 in which each task multiplies its centred vectors, and one that whitens each of them. The results are joined back
 to the rows, a much-repeated vector in several tasks. Only sums and one square matrix reach the driver.
+
+A fit can be stored, and applied to vectors that come later, so that they can be compared with the fitted ones.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from farehouse.functions.values import quoted
 from farehouse.llm.corpus import freeing_shuffles, join_counted
-from farehouse.llm.vectors import Grid, Space, packed
+from farehouse.llm.vectors import Grid, Space, pack_in_slices, packed
 from farehouse.operators.frames import union_all
-from farehouse.storage import materialize, release
+from farehouse.storage import materialize, read_text, release, write_text
 
 
 @dataclass(frozen=True)
@@ -31,6 +35,7 @@ class Whitening:
         axes: Unit eigenvectors of the covariance as columns, each with its largest entry positive.
         variances: Their eigenvalues, falling.
         trace: The sum of all eigenvalues, kept or not.
+        grid: What vectors are put on before all of this, if anything.
     """
 
     weight: int
@@ -38,6 +43,7 @@ class Whitening:
     axes: np.ndarray
     variances: np.ndarray
     trace: float
+    grid: Grid | None = None
 
     @property
     def explained(self) -> list[float]:
@@ -45,7 +51,7 @@ class Whitening:
         return [variance / self.trace for variance in self.variances.tolist()]
 
     def apply(self, vectors: np.ndarray) -> np.ndarray:
-        """Whiten the rows of a matrix."""
+        """Whiten the rows of a matrix, which are on the ``grid`` already."""
         return (vectors - _mean(self.sums, self.weight)) @ (self.axes / np.sqrt(self.variances))
 
     def deviations(self, vectors: np.ndarray) -> pa.Array:
@@ -127,12 +133,19 @@ def _fit(groups: DataFrame, space: Space, weight: int, components: int | None) -
     return Whitening(weight, sums, (axes * signs)[:, kept], variances[kept], float(np.trace(covariance)))
 
 
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def _space(rows: DataFrame, column: str, length: int, grid: Grid | None) -> Space:
+    is_integral = grid is not None or isinstance(rows.schema[column].dataType.elementType, IntegralType)
+    return Space(length, is_integral, grid.offset if grid else 0)
+
+
 def _whitened(groups: DataFrame, space: Space, fit: Whitening) -> DataFrame:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, vectors in space.matrices(batches):
-            bounds = np.arange(len(batch) + 1, dtype=np.int32) * len(fit.variances)
-            whitened = pa.ListArray.from_arrays(bounds, fit.apply(vectors).ravel())
-            results = {"whitened": whitened, "deviation": fit.deviations(vectors)}
+            results = {"whitened": _as_lists(fit.apply(vectors)), "deviation": fit.deviations(vectors)}
             yield pa.record_batch({"digest": batch["digest"], "copies": batch["copies"]} | results)
 
     deviation = "long" if space.is_integral else "double"
@@ -171,7 +184,6 @@ def whiten(
     orthonormal basis of their space, the same for all rows. Other columns pass through, unless they are named
     like a result. An empty table gives an empty table and a fit without components.
     """
-    is_integral = grid is not None or isinstance(rows.schema[column].dataType.elementType, IntegralType)
     others = F.struct(*map(quoted, rows.drop("whitened", "deviation").columns)).alias("others")
     keyed = rows.select(others, F.col(quoted(id_column)).alias("id"), packed(F.col(quoted(column)), grid).alias("key"))
     keyed = keyed.select("others", "id", "key.*")
@@ -180,7 +192,7 @@ def whiten(
         distinct = materialize(keyed.groupBy("length", "vector").agg(F.count("*").alias("copies")))
         lengths = distinct.where("length > 0").groupBy("length").agg(F.sum("copies").alias("rows"), F.sum(fit_weight))
         length, _, weight = lengths.orderBy(F.desc("rows"), F.desc("length")).first() or (0, 0, 0)
-        space, fits = Space(length, is_integral, grid.offset if grid else 0), F.col("length") == (length or -1)
+        space, fits = _space(rows, column, length, grid), F.col("length") == (length or -1)
         fit = _fit(distinct.where(fits).select("vector", fit_weight), space, weight, components)
         named = distinct.select(_digest(), "*")
         left_out = named.where(~fits).select("digest", "copies")
@@ -189,4 +201,35 @@ def whiten(
         error = _identity_error(results.select(F.col("whitened").alias("vector"), fit_weight).dropna(), fit)
 
     joined = join_counted(keyed.select("others", "id", _digest()), results, ["digest"], "copies", F.col("id"))
-    return Whitened(joined.select("others.*", "whitened", "deviation"), fit, error)
+    return Whitened(joined.select("others.*", "whitened", "deviation"), replace(fit, grid=grid), error)
+
+
+def apply_whitening(rows: DataFrame, fit: Whitening, column: str = "embedding") -> DataFrame:
+    """Add ``whitened`` by a fit that ``whiten`` made earlier. Nothing is shuffled or stored, so rows may be a stream.
+
+    Every row stays. A vector that is null or empty, has an entry that is null, not finite or off the fit's grid, or
+    isn't of the fitted length gets null. Equal vectors of a batch are whitened once. Other columns pass through.
+    """
+    space = _space(rows, column, len(fit.sums), fit.grid)
+
+    @F.arrow_udf("array<double>")
+    def project(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for keys in pack_in_slices(batches, fit.grid):
+            fits = pc.equal(keys.field("length"), space.dimensions or -1)
+            coded = pc.if_else(fits, keys.field("vector"), None).dictionary_encode()
+            yield _as_lists(fit.apply(space.unpack(coded.dictionary))).take(coded.indices)
+
+    return rows.withColumn("whitened", project(F.col(quoted(column))))
+
+
+def write_whitening(spark: SparkSession, fit: Whitening, path: str) -> None:
+    """Store a fit, to the last bit, as a new JSON file on any file system that Spark can write to."""
+    write_text(spark, path, json.dumps(asdict(fit), default=np.ndarray.tolist))
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that ``write_whitening`` stored."""
+    stored = json.loads(read_text(spark, path))
+    axes = np.reshape(stored["axes"], (len(stored["sums"]), len(stored["variances"])))
+    grid = stored["grid"] and Grid(**stored["grid"])
+    return Whitening(**stored | {"axes": axes, "variances": np.array(stored["variances"]), "grid": grid})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm import queries
 from farehouse.llm.vectors import Grid, Space, pack
-from farehouse.llm.whitening import Whitening, whiten
+from farehouse.llm.whitening import Whitening, apply_whitening, read_whitening, whiten, write_whitening
 from farehouse.operators.frames import literal_rows
 from tests.comparison import final_plan
 from tests.llm.samples import keeps_clashes, with_clashes
@@ -49,6 +49,38 @@ def test_the_query_equals_a_decomposition_of_all_usable_rows(spark, small_dir, t
     assert found["identity_error"].nunique() == 1 and 0 < found["identity_error"].max() < 1e-10
 
 
+@pytest.mark.parametrize("grid", [None, Grid(64, 10**6)])
+def test_a_stored_fit_whitens_unseen_and_odd_vectors_without_a_shuffle(spark, tmp_path, grid):
+    fitted, unseen = np.random.default_rng(2).normal(size=(2, 50, 3)) * [3, 2, 1]
+    result, path = whiten(vectors_in(spark, fitted.tolist()), components=2, grid=grid), str(tmp_path / "fit.json")
+    write_whitening(spark, result.fit, path)
+    usable = np.vstack([fitted, unseen, unseen[:5]])
+    vectors = list(enumerate([*usable.tolist(), *BROKEN, [1.0] * 4]))
+    later = with_clashes(literal_rows(spark, vectors, "vec_id long, embedding array<double>"))
+    applied = apply_whitening(later, read_whitening(spark, path))
+
+    rows = sorted(applied.collect())
+    found = np.array([row.whitened for row in rows[: len(usable)]])
+    placed = (np.floor(64 * some) if grid else some for some in (fitted, usable))
+    assert equal_up_to_signs(found, by_svd(*placed, 2)[0])
+    assert np.allclose(found[: len(fitted)], [row.whitened for row in sorted(result.rows.collect())], 0, 1e-12)
+    assert [row.whitened for row in rows[len(usable) :]] == [None] * (len(BROKEN) + 1) and keeps_clashes(rows)
+    assert "Exchange" not in final_plan(applied) and apply_whitening(later.limit(0), result.fit).isEmpty()
+
+
+def test_a_stream_is_whitened_and_a_fit_on_nothing_gives_nulls(spark, tmp_path):
+    rows = vectors_in(spark, [[1.0], [3.0], None])
+    write_whitening(spark, whiten(rows.limit(0)).fit, str(tmp_path / "fit.json"))
+    unfitted = apply_whitening(rows, read_whitening(spark, str(tmp_path / "fit.json")))
+    assert [row.whitened for row in unfitted.collect()] == [None] * 3
+
+    rows.write.parquet(str(tmp_path / "in"))
+    stream = apply_whitening(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in")), whiten(rows).fit)
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    assert writer.start(str(tmp_path / "out"), "parquet").awaitTermination(120)
+    assert [row.whitened for row in sorted(spark.read.parquet(str(tmp_path / "out")).collect())] == [[-1], [1], None]
+
+
 @pytest.mark.parametrize("count_copies", [True, False])
 def test_copies_weigh_as_asked_and_a_large_offset_costs_no_precision(spark, count_copies):
     distinct = np.random.default_rng(1).normal(size=(40, 5)) * [5, 4, 3, 2, 1] + 1e6
