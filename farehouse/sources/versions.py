@@ -13,6 +13,7 @@ a table writes only those, and so does adding rows to it. Of writers that commit
 
 import json
 import re
+import uuid
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
@@ -291,7 +292,7 @@ class VersionedTables:
         """Begin a version in a folder of its own, empty or with the tables of the version that it is ``amending``."""
         parent = self.current() if amending is None else amending.number
         number = max(self._begun(), default=0) + 1
-        while not storage.mark(self.spark, f"{self.base}/version={number}/_BEGUN"):
+        while not storage.mark_first(self.spark, f"{self.base}/version={number}/_BEGUN-{uuid.uuid4().hex}", "_BEGUN"):
             number += 1
         draft = Draft(self, number, parent, label)
         if amending is not None:

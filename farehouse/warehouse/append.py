@@ -48,11 +48,14 @@ def read_loads(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 
 def _reserve_ids(stored: Version, load: str, size: int) -> int:
-    """The load's first id. A rerun gets the same one, provided that its trips fit and the ids are still free."""
+    """The load's first id, beyond all that are stored, quarantined or reserved.
+
+    A rerun gets the same one, provided that its trips fit and the ids are still free.
+    """
     spark, folder, own = stored.location.spark, f"{stored.location.base}/reserved_ids", quote(load, safe="")
     marks = [mark.split("_", 2) for mark in storage.modification_times(spark, folder)]
     earlier = max((int(first) for first, ids, name in marks if name == own and int(ids) >= size), default=None)
-    tables = [stored[name].select("tripid") for name in TABLES if name in stored]
+    tables = [stored[name].select("tripid") for name in stored if "tripid" in stored[name].columns]
     ids = union_all([storage.no_rows(spark, "tripid bigint"), *tables])
     in_earlier = F.lit(False) if earlier is None else F.col("tripid").between(earlier, earlier + size - 1)
     greatest, taken = ids.agg(F.max("tripid"), F.count_if(in_earlier)).first()

@@ -105,6 +105,14 @@ def test_a_repair_in_place_shows_all_at_once_and_is_undone_by_a_rollback(spark,
     assert sizes(spark, base) == before
 
 
+def test_an_append_passes_over_the_ids_that_a_repair_has_quarantined(spark, lookup, tmp_path):
+    tables = star.trip_tables(star.keyed_trips(some_trips(spark, 2)), lookup)
+    repair.repair(tables | {"admin": tables["admin"].where("tripid = 0")}, str(tmp_path))
+    append.append_trips(some_trips(spark, 1), lookup, str(tmp_path), "next")
+    loads = append.read_loads(spark, str(tmp_path), "payments").select("tripid", "load")
+    assert rows_of(loads) == [(0, None), (2, "next")]
+
+
 def test_a_warehouse_of_daily_loads_is_neither_appended_to_nor_repaired(spark, lookup, tmp_path):
     draft = VersionedTables(spark, str(tmp_path)).draft()
     draft.notes["loads"] = 1

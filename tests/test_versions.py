@@ -117,7 +117,9 @@ def test_of_writers_that_all_saw_the_same_log_at_most_one_commits(spark, tmp_pat
     monkeypatch.setattr(storage, "mark", mark_together)
     published = []
     for _ in range(15):
-        commits = [partial(committed, versions.draft()) for _ in range(together.parties)]
+        drafts = storage.side_by_side(spark, *[versions.draft] * together.parties)
+        assert len({draft.number for draft in drafts}) == len(drafts)
+        commits = [partial(committed, draft) for draft in drafts]
         winners = list(filter(None, storage.side_by_side(spark, *commits)))
         published += winners
         assert len(winners) <= 1 and versions.current() == max(published, default=None)
