@@ -126,7 +126,8 @@ def dedup_substrings(
     package's rules.
 
     ``phrase_bytes`` is the mean distance between triggers, and ``hot_trigger`` the number of different contexts
-    above which the suffixes around one are spread over tasks. Neither affects the result, and nor does any hash.
+    above which the suffixes around one are spread over tasks, if they would burden a single one. Neither affects
+    the result, and nor does any hash.
     """
     if not 2 * HASHED_BYTES <= length <= 1000 or phrase_bytes < 1:
         raise ValueError("length must be from 16 to 1000, and phrase_bytes positive")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.arrays import (
     HASHED_BYTES,
     chunks,
+    merge_spans,
     mix,
     offsets,
     opens_run,
@@ -36,6 +38,12 @@ _TEXT_BYTES_PER_PART = 2**23
 _STRETCHES_PER_PART = 2**15
 # An anchor outside the busiest ones has less than this share of the stretches.
 _BUSIEST_ANCHORS = 2**16
+# Spreading an anchor costs a record per suffix. It isn't worth that below this share of the stretches, unless the
+# anchor has more of them than one task should hold.
+_HOT_SHARE = 2**12
+_STRETCHES_PER_ANCHOR = 2**17
+# Places are only merged within so many bytes, so that ``far`` stays a short.
+_MERGED_BYTES = 2**14
 
 # A record that is ``settled`` only passes through a shuffle, so it goes with its row and not with its anchor.
 _PLACE = [("row", "<i8"), ("at", "<i4"), ("near", "<i2"), ("far", "<i2"), ("anchor", "<i8")]
@@ -44,22 +52,30 @@ _PLACES = "row long, at int, near short, far short, anchor long"
 
 
 def _parcels(records: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row for all records of a part, field by field, as the shuffle compresses that best."""
+    """One row for all records of a part, field by field, as the shuffle compresses that best.
+
+    A large corpus has many parts and few records in a parcel, so neither this nor unpacking loops over parcels.
+    """
     part = np.where(records["settled"], mix(records["row"].astype(np.uint64)).view(np.int64), records["anchor"]) % parts
     order = np.argsort(part, kind="stable")
     starts = run_starts(part[order])
-    groups = np.split(records[order], starts[1:])[: len(starts)]
-    packed = [b"".join(group[name].tobytes() for name in records.dtype.names) for group in groups]
-    return pa.record_batch({"part": part[order][starts], "records": pa.array(packed, pa.binary())})
+
+    def packed(name: str) -> pa.Array:
+        bounds = (np.append(starts, len(records)) * records.dtype[name].itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(records[name][order].tobytes())]
+        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+    return pa.record_batch({"part": part[order][starts]} | {name: packed(name) for name in records.dtype.names})
 
 
 def _unpacked(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
-    blobs = parcels["records"].to_pylist()
-    bounds = offsets(len(blob) // dtype.itemsize for blob in blobs).tolist()
-    records = np.empty(bounds[-1], dtype)
-    for blob, first, stop in zip(blobs, bounds, bounds[1:]):
-        for name, (kind, offset) in dtype.fields.items():
-            records[name][first:stop] = np.frombuffer(blob, kind, stop - first, offset * (stop - first))
+    def field(name: str) -> np.ndarray:
+        pieces = pa.ListArray.from_arrays([0, len(parcels)], parcels[name].combine_chunks())
+        return np.frombuffer(pc.binary_join(pieces, pa.scalar(b"", pieces.type.value_type))[0].as_buffer(), dtype[name])
+
+    records = np.empty(len(field("settled")), dtype)
+    for name in dtype.names:
+        records[name] = field(name)
     return records
 
 
@@ -70,7 +86,8 @@ def _by_part(rows: DataFrame, send: Callable, dtype: np.dtype, receive: Callable
         found = receive(_unpacked(parcels, dtype))
         return pa.table({name: found[name] for name, _ in _PLACE})
 
-    return materialize(rows.mapInArrow(send, "part long, records binary").groupBy("part").applyInArrow(places, _PLACES))
+    sent = rows.mapInArrow(send, ", ".join(["part long", *(f"{name} binary" for name in dtype.names)]))
+    return materialize(sent.groupBy("part").applyInArrow(places, _PLACES))
 
 
 def _gathered(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -92,6 +109,15 @@ def _recurring_marks(marks: np.ndarray) -> np.ndarray:
     return np.concatenate([marks[marks["settled"]], open_[recurs(open_["anchor"]) & (open_["at"] >= 0)]])
 
 
+def _narrowed(stretches: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The stretches that have a chosen distance, from the nearest such to the farthest."""
+    found = chosen.any(axis=1)
+    narrowed = stretches[found]
+    narrowed["near"] = chosen[found].argmax(axis=1)
+    narrowed["far"] = chosen.shape[1] - 1 - chosen[found, ::-1].argmax(axis=1)
+    return narrowed
+
+
 def _neighbours(strings: np.ndarray, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Each row's rank, by its key or else by its bytes, and each rank's common prefix with the rank before."""
     strings = np.ascontiguousarray(strings)
@@ -104,7 +130,8 @@ def _neighbours(strings: np.ndarray, keys: np.ndarray | None = None) -> tuple[np
 
 @dataclass(frozen=True)
 class SuffixSorter:
-    """Orders suffixes by ``length`` bytes. An anchor with over ``hot_anchor`` stretches is spread over tasks.
+    """Orders suffixes by ``length`` bytes. An anchor with over ``hot_anchor`` stretches is spread over tasks, if they
+    are also a noticeable share of all stretches or too many for one task.
 
     Its results are places: the suffixes ``near`` to ``far`` bytes before the byte ``at`` of a ``row``.
     """
@@ -198,14 +225,17 @@ class SuffixSorter:
 
     def _repeats(self, rows: DataFrame, stretches_of: Callable, places: DataFrame, more_fields: list) -> DataFrame:
         dtype = np.dtype([*_MARK.descr, ("bytes", "u1", (self.gap + self.length,)), *more_fields])
-        busy = places.groupBy("anchor").count().where(F.col("count") > self.hot_anchor)
-        busiest = busy.orderBy(F.desc("count"), "anchor").limit(_BUSIEST_ANCHORS).toArrow()
-        hot, singles = busiest["anchor"].to_numpy(), int(busiest["count"].to_numpy().sum()) * self.gap // 2
-        parts = max(4 * shuffle_partitions(rows.sparkSession), (places.count() + singles) // _STRETCHES_PER_PART)
+        stretches = places.count()
+        by_anchor = places.groupBy("anchor").agg(F.expr("count(*) AS count"), F.expr("sum(far - near + 1) AS suffixes"))
+        most = max(self.hot_anchor, min(stretches // _HOT_SHARE, _STRETCHES_PER_ANCHOR))
+        busiest = by_anchor.where(F.col("count") > most).orderBy(F.desc("count"), "anchor").limit(_BUSIEST_ANCHORS)
+        hot, singles = (column.to_numpy() for column in busiest.select("anchor", "suffixes").toArrow().columns)
+        parts = max(4 * shuffle_partitions(rows.sparkSession), (stretches + int(singles.sum())) // _STRETCHES_PER_PART)
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = (some for batch in batches for some in stretches_of(batch, dtype))
-            return (_parcels(self._spread(some, hot), parts) for some in _gathered(found, _STRETCHES_PER_PART))
+            left = (records for some in _gathered(found, _STRETCHES_PER_PART) for records in self._combined(some, hot))
+            return (_parcels(records, parts) for records in _gathered(left, _STRETCHES_PER_PART))
 
         def receive(records: np.ndarray) -> np.ndarray:
             open_ = records[~records["settled"]]
@@ -213,19 +243,28 @@ class SuffixSorter:
 
         return _by_part(rows, send, dtype, receive)
 
-    def _spread(self, stretches: np.ndarray, hot: np.ndarray) -> np.ndarray:
-        """Sort a hot anchor's stretches here, and give each suffix that is left a bucket by all its bytes."""
-        is_hot = np.isin(stretches["anchor"], hot)
-        crowded, distances = stretches[is_hot], np.arange(self.gap + 1)
-        repeated = self._not_earliest(crowded)
-        owned = (crowded["near"][:, None] <= distances) & (distances <= crowded["far"][:, None])
-        stretch, distance = np.nonzero(owned & ~repeated)
-        singles = crowded[stretch]
-        singles["near"] = singles["far"] = distance
-        starts = stretch * (self.gap + self.length) + self.gap - distance
-        hashes = span_hashes(crowded["bytes"].tobytes(), starts, np.full(len(starts), self.length))
-        singles["anchor"] = hashes.view(np.int64)
-        return np.concatenate([stretches[~is_hot], singles, self._settled(crowded, repeated)])
+    def _combined(self, stretches: np.ndarray, hot: np.ndarray) -> Iterator[np.ndarray]:
+        """Sort the stretches that share an anchor here, so that only the first of their equal suffixes travels on."""
+        is_hot, distances = np.isin(stretches["anchor"], hot), np.arange(self.gap + 1)
+        is_shared = is_hot | recurs(stretches["anchor"])
+        shared, is_hot = stretches[is_shared], is_hot[is_shared]
+        repeated = self._not_earliest(shared)
+        left = (shared["near"][:, None] <= distances) & (distances <= shared["far"][:, None]) & ~repeated
+        yield stretches[~is_shared]
+        yield self._settled(shared, repeated)
+        yield _narrowed(shared[~is_hot], left[~is_hot])
+        yield from self._spread(shared[is_hot], left[is_hot])
+
+    def _spread(self, stretches: np.ndarray, chosen: np.ndarray) -> Iterator[np.ndarray]:
+        """Give each chosen suffix a bucket by all its bytes."""
+        suffixes, data = np.argwhere(chosen), stretches["bytes"].tobytes()
+        for first in range(0, len(suffixes), _STRETCHES_PER_PART):
+            stretch, distance = suffixes[first : first + _STRETCHES_PER_PART].T
+            singles = stretches[stretch]
+            singles["near"] = singles["far"] = distance
+            starts = stretch * (self.gap + self.length) + self.gap - distance
+            singles["anchor"] = span_hashes(data, starts, np.full(len(starts), self.length)).view(np.int64)
+            yield singles
 
     def _not_earliest(self, stretches: np.ndarray) -> np.ndarray:
         """For each stretch and distance to its anchor, whether that suffix's block has an earlier one.
@@ -251,10 +290,15 @@ class SuffixSorter:
         return repeated
 
     def _settled(self, stretches: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-        """The repeats of one stretch overlap, so the nearest and the farthest cover the same bytes as all."""
-        found = repeated.any(axis=1)
-        repeats = stretches[found]
-        repeats["near"] = repeated[found].argmax(axis=1)
-        repeats["far"] = self.gap - repeated[found, ::-1].argmax(axis=1)
-        repeats["settled"], repeats["anchor"], repeats["bytes"] = True, 0, 0
-        return repeats
+        """One place for each run of repeats that touch, as its first and its last cover the same bytes as all."""
+        repeats = _narrowed(stretches, repeated)
+        first, last = (repeats["at"].astype(np.int64) - repeats[end] for end in ("far", "near"))
+        order = np.lexsort((first, repeats["row"]))
+        rows, first, last = repeats["row"][order], first[order], last[order]
+        opens = opens_run(rows) | opens_run(first // _MERGED_BYTES)
+        apart = (np.cumsum(opens) - 1) << 32
+        starts, stops = merge_spans(apart + first, apart + last + self.length)
+        runs = np.zeros(len(starts), stretches.dtype)
+        runs["row"], runs["at"] = rows[opens][starts >> 32], (stops - self.length) % 2**32
+        runs["far"], runs["settled"] = stops - self.length - starts, True
+        return runs

@@ -2,9 +2,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from farehouse.llm import queries
+from farehouse.llm import queries, suffix_order
 from farehouse.llm.prefix_free import Parser, joining_in_place
 from farehouse.llm.substring_dedup import dedup_substrings
 from farehouse.llm.suffix_order import SuffixSorter
@@ -78,6 +79,38 @@ def test_a_text_longer_than_a_slab_is_parsed_whole(spark):
     assert results(spark, {1: data, 2: f"<{across}>", 3: data}) == {1: (data.encode(), 0), 2: (b"<>", 1), 3: (b"", 1)}
 
 
+@pytest.fixture
+def shuffled_bytes(monkeypatch) -> list[int]:
+    """The size of each shuffle of the suffix sort, before compression."""
+    sizes, by_part = [], suffix_order._by_part
+
+    def measured(rows, send, dtype, receive):
+        def sizes_of(batches):
+            return (pa.record_batch({"size": [parcels.nbytes]}) for parcels in send(batches))
+
+        sizes.append(sum(row.size for row in rows.mapInArrow(sizes_of, "size long").collect()))
+        return by_part(rows, send, dtype, receive)
+
+    monkeypatch.setattr(suffix_order, "_by_part", measured)
+    return sizes
+
+
+def test_lines_that_are_a_small_share_of_the_corpus_are_not_shuffled_once_per_byte(spark, shuffled_bytes):
+    """Every line has more contexts than ``hot_trigger``, as ever more lines do when a corpus grows."""
+    draw = random.Random(0)
+    lines = [draw.randbytes(45).hex() for _ in range(3000)]
+    texts = {n: draw.randbytes(30).hex() + line + draw.randbytes(30).hex() for n, line in enumerate(lines * 3)}
+    texts[len(texts)] = texts[0][40:170]
+    assert results(spark, texts, hot_trigger=2) == without_repeats(texts, 100)
+    assert sum(shuffled_bytes) < 8 * sum(map(len, texts.values()))
+
+
+def test_repeats_that_meet_in_one_task_are_settled_there(spark, shuffled_bytes):
+    texts = {n: f"{n:05} again and " * 300 for n in range(100)} | {100: "long " * 20_000}
+    assert results(spark, texts) == without_repeats(texts, 100)
+    assert sum(shuffled_bytes[1:]) < sum(map(len, texts.values()))
+
+
 @pytest.mark.parametrize("length", [16, 17, 100])
 def test_every_string_holds_a_whole_anchor(length):
     sorter = SuffixSorter(length)
